@@ -55,6 +55,8 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _ENTITY = re.compile(r"&(#[0-9]+;?|#x[0-9a-f]+;?|[a-z][a-z0-9]*[;=]?)", _FLAGS)
 _SELECTOR = re.compile(r"((?:\s*+(?:[\w-]++|\*|(?=\.))(?:\.[\w-]++)*+)+)(?:::(text)|::attr\(([^\s()]+)\))?\s*")
 _MAX_KNOWN_TAGS = 50_000
+# As in browsers, elements nested deeper than this become siblings.
+_MAX_DEPTH = 512
 
 
 class Matcher:
@@ -165,6 +167,7 @@ class Matcher:
                         else:
                             wants_text.append((record, index))
         if tag not in _VOID:
+            del stack[_MAX_DEPTH:]
             stack.append((tag, token, scopes, wants_text))
 
 

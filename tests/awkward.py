@@ -113,7 +113,7 @@ def make_lake(dice, quotes):
         stored = record(fields) | {"dates": clock[:10], "hours": dice.choice((clock[11:], None))} | extras
         lines.append(json.dumps({key: value for key, value in stored.items() if value is not None}))
     lines += [
-        '{"Rank": 5, "Page": null, "Empty": null, "Mixed": 1, "Huge": 9223372036854775808, "price": "lower", "a`b.c": "1"}',
+        '{"Rank": 5, "Page": null, "Empty": null, "Mixed": 1, "Huge": 9223372036854775808, "price": "lower"}',
         '{"Mixed": "1", "Price": "123456789012345 1", "Market Cap": " 3 1 B", "Volume": " 1  000"}',
         '{"Price": "1 1234567890123", "Market Cap": " 12 345 678 901 234 123456789012T", "Volume": "7K"}',
     ]

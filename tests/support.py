@@ -1,17 +1,21 @@
 """Builders for made-up input, and the comparison of results."""
 
+import itertools
 import json
 import math
 import uuid
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from quotelake.schema import QUOTE_KEYS
+from quotelake.sources.files import Folder
 from quotelake.sources.tables import SCHEMAS
 from quotelake.specs import specification
 
@@ -79,6 +83,26 @@ def inbox_file(file_id, content, name=None, folder="inbox", modified=START):
     return {"file_id": file_id, "folder": folder, "file_name": name, "modified_at": modified, "file_text": text}
 
 
+def listing_page(page_id, crawl_id, page_no, ranks, next_link=None, fetched=START, without_cap=0):
+    """A page with one row per rank, the first `without_cap` of them lacking their market cap."""
+    cell = '<td class="cmc-table__cell--sort-by__{}">{}'.format
+    cap = cell("market-cap", '<span class="chpohi sc-11478e5d-0">$2.5B</span>')
+    rows = (
+        f"<tr class=cmc-table-row>{cell('rank', f'<div>{rank}</div>')}{cell('symbol', '<div>A&quot;Ξ</div>')}"
+        + cap * (pos >= without_cap)
+        for pos, rank in enumerate(ranks)
+    )
+    link = "" if next_link is None else f'<ul><li class="pagination__item--next"><a href="{next_link}">Next</a></ul>'
+    return {
+        "page_id": page_id,
+        "crawl_id": crawl_id,
+        "page_no": page_no,
+        "url": f"https://site.example/list/?page={page_no}",
+        "fetched_at": fetched,
+        "html": f"<table>{''.join(rows)}</table>{link}",
+    }
+
+
 def arrow_table(name, rows):
     columns = (column.split() for column in SCHEMAS[name].split(", "))
     return pa.Table.from_pylist(list(rows), pa.schema({column: ARROW_TYPES[kind] for column, kind in columns}))
@@ -117,6 +141,22 @@ def settings(spark, values):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@contextmanager
+def stopping_at_commit(number, after):
+    """Expect the block to be stopped just before or `after` its commit of that `number`, counted from 1."""
+    reveal, commits = Folder.reveal, itertools.count(1)
+
+    def interrupted(folder, draft, name):
+        is_due = next(commits) == number
+        if after or not is_due:
+            reveal(folder, draft, name)
+        if is_due:
+            raise ConnectionError("stopped by the test")
+
+    with mock.patch.object(Folder, "reveal", interrupted), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def specified_rows(query, data_dir):
     """What `query` must return for the tables in `data_dir`, by its SQL specification."""
     with duckdb.connect() as database:
