@@ -55,7 +55,7 @@ def learn_segments(features: DataFrame, folder: str, k: int = 5) -> None:
     centres = []
     if cells:
         start = _best_start(np.array([row["mean"] for row in cells]), np.array([row["n"] for row in cells], float), k)
-        centres = _refine(points, start, k)
+        centres = sorted(_refine(points, start, k))
     write_document(features.sparkSession, folder, MODEL, scaling | {"centres": centres})
 
 

@@ -19,9 +19,11 @@ _INCLUDE = re.compile(r"^-- include: (\w+)$", re.MULTILINE)
 def specification(query: Callable) -> str | None:
     """The SQL statement for `query` over its input tables, or None if SQL can't state the result."""
     path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
-    if not path.exists():
-        return None
-    body = path.read_text(encoding="utf-8")
+    return with_terms(path.read_text(encoding="utf-8")) if path.exists() else None
+
+
+def with_terms(body: str) -> str:
+    """Put in front of a statement the shared definitions that it uses."""
     terms = ",\n".join(f"{name} AS MATERIALIZED (\n{sql})" for name, sql in _terms_of(body).items())
     return f"WITH {terms}\nSELECT * FROM (\n{body})" if terms else body
 

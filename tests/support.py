@@ -17,7 +17,7 @@ import pytest
 from quotelake.schema import QUOTE_KEYS
 from quotelake.sources.files import Folder
 from quotelake.sources.tables import SCHEMAS
-from quotelake.specs import specification
+from quotelake.specs import specification, with_terms
 
 START = datetime(2025, 3, 24, tzinfo=UTC)
 UUID_EPOCH = datetime(1582, 10, 15, tzinfo=UTC)
@@ -159,10 +159,19 @@ def stopping_at_commit(number, after):
 
 def specified_rows(query, data_dir):
     """What `query` must return for the tables in `data_dir`, by its SQL specification."""
+    return _run_sql(specification(query), data_dir)
+
+
+def sql_rows(data_dir, term, statement):
+    """Run a statement that builds on one of the shared SQL definitions."""
+    return _run_sql(with_terms(f"-- uses: {term}\n{statement}"), data_dir)
+
+
+def _run_sql(statement, data_dir):
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
-        result = database.sql(specification(query))
+        result = database.sql(statement)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
