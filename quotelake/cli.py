@@ -29,6 +29,9 @@ from quotelake.streaming.runner import DRAIN
 
 Arguments = argparse.Namespace
 
+# Streams run for months, so Spark may discard the checkpoints of batches that are done.
+_SETTINGS = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+
 # Streaming jobs that need nothing but the topic.
 _WATCHERS = {
     "quarantine": screening.start_quarantine,
@@ -223,7 +226,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:27} {inspect.getdoc(query).splitlines()[0]}")
         return
     builder = SparkSession.builder.appName(f"quotelake {args.command}")
-    spark = builder.config(map={"spark.ui.enabled": "false", **dict(args.conf)}).getOrCreate()
+    spark = builder.config(map=_SETTINGS | dict(args.conf)).getOrCreate()
     run, _ = _COMMANDS[args.command]
     result = run(spark, args)
     if isinstance(result, StreamingQuery):

@@ -1,8 +1,8 @@
 """Strict JSON reading on top of `from_json`.
 
 Left alone, `from_json` accepts single quotes and ignores whatever follows the first value. Here a
-text is parsed as the first element of `[text,null]`, which only has two elements if the text is
-exactly one value.
+text is parsed as part of the pair `[text,null]`, which is only a pair if the text is exactly one
+value. The expressions are SQL text, because the lake's catalog view needs them in that form.
 """
 
 from collections.abc import Iterable
@@ -14,64 +14,39 @@ from quotelake.functions import ColumnOrName, as_column
 from quotelake.functions.sql_text import identifier, literal
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_STRING_BODY = r'((?:[^"\\]++|\\.)*+)"'
-_TEXT_MARK = "s"
+_REST_OF_STRING = r'((?:[^"\\]++|\\.)*+)"'
+_MARK = "s"
 
 
 def text_struct(keys: Iterable[str]) -> str:
-    """The type of an object whose `keys` are all read as text."""
+    """The type of an object whose `keys` are read as text; other values than strings give their JSON."""
     return f"struct<{', '.join(f'{identifier(key)}: string' for key in keys)}>"
 
 
-def parse_one_sql(text_sql: str, data_type: str) -> str:
-    """SQL for the one JSON value of `data_type` in a text, or null if the text is anything else."""
-    pair = f"from_json(concat('[', {text_sql}, ',null]'), {literal(f'array<{data_type}>')}, {_STRICT})"
-    return f"transform(array({pair}), pair -> if(size(pair) = 2 and pair[1] is null, pair[0], null))[0]"
+def parse_pair(text_sql: str, data_type: str) -> str:
+    """SQL that parses a text as `data_type`, for `only_value` to unwrap."""
+    return f"from_json(concat('[', {text_sql}, ',null]'), {literal(f'array<{data_type}>')}, {_STRICT})"
 
 
-def parse_object(column: str, keys: Iterable[str]) -> Column:
-    """Read `keys` of a JSON object as text; values of other kinds give their compact JSON."""
-    return F.expr(parse_one_sql(identifier(column), text_struct(keys)))
+def only_value(pair: str) -> str:
+    """SQL for the value in the column `pair`; null unless the text was one value of the right type."""
+    return f"if(size({pair}) = 2 and {pair}[1] is null, {pair}[0], null)"
 
 
-def parse_objects(column: str, keys: Iterable[str]) -> Column:
-    """Read a JSON array that holds only objects; null if the text is anything else."""
-    items = parse_one_sql(identifier(column), f"array<{text_struct(keys)}>")
-    return F.expr(f"get(filter(array({items}), items -> forall(items, item -> item is not null)), 0)")
+def mark_strings(text_sql: str) -> str:
+    """SQL that puts a mark into every string of a JSON text, keys included.
 
-
-def element_texts(column: str) -> Column:
-    """The elements of a JSON array of objects, each as compact JSON with all its keys."""
-    return F.expr(parse_one_sql(identifier(column), "array<string>"))
-
-
-def marked_members(column: str) -> Column:
-    """The top-level members of a JSON object as `(key, value)`, keeping the last of a repeated key.
-
-    Reading values as text would make `1` and `"1"` alike, so every string gets a mark first. Use
-    `member_key`, `member_kind` and `member_json` on the result.
+    Once read as text, `1` and `"1"` would be alike. With the mark, `marked_kind` can tell them apart.
     """
-    pattern, marked = literal(f'"{_STRING_BODY}'), literal(f'"{_TEXT_MARK}$1"')
-    members = parse_one_sql(f"regexp_replace({identifier(column)}, {pattern}, {marked})", "map<string, string>")
-    return F.transform(F.array(F.expr(members)), _last_of_each_key)[0]
-
+    string, marked = '"' + _REST_OF_STRING, f'"{_MARK}$1"'
+    return f"regexp_replace({text_sql}, {literal(string)}, {literal(marked)})"
 
-def _last_of_each_key(members: Column) -> Column:
-    keys, entries = F.map_keys(members), F.map_entries(members)
-    last = F.filter(entries, lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry["key"]))
-    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last)
 
-
-def member_key(key: ColumnOrName) -> Column:
-    """The key of a marked member as it was written."""
-    return F.substr(key, F.lit(len(_TEXT_MARK) + 1))
-
-
-def member_kind(value: ColumnOrName) -> Column:
+def marked_kind(value: ColumnOrName) -> Column:
     """The JSON kind of a marked value: string, null, object, array, boolean or number."""
     value = as_column(value)
     return (
-        F.when(value.startswith(_TEXT_MARK), "string")
+        F.when(value.startswith(_MARK), "string")
         .when(value.isNull(), "null")
         .when(value.startswith("{"), "object")
         .when(value.startswith("["), "array")
@@ -80,6 +55,11 @@ def member_kind(value: ColumnOrName) -> Column:
     )
 
 
-def member_json(value: ColumnOrName) -> Column:
-    """The JSON text of a marked object or array."""
-    return F.regexp_replace(value, f'"{_TEXT_MARK}{_STRING_BODY}', '"$1"')
+def unmarked_key(key: ColumnOrName) -> Column:
+    """A marked key as it was written."""
+    return F.substr(key, F.lit(len(_MARK) + 1))
+
+
+def unmarked_json(value: ColumnOrName) -> Column:
+    """The original JSON text of a marked object or array."""
+    return F.regexp_replace(value, f'"{_MARK}{_REST_OF_STRING}', '"$1"')

@@ -1,5 +1,7 @@
 """Version-1 UUIDs (RFC 9562). A quote has no time field: its id holds the time and the collector."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,15 +16,31 @@ _NODE_MASK = (1 << 48) - 1
 
 MAX_STAMPS_PER_SOURCE = _STEPS_PER_MICRO * _CLOCK_SEQUENCES
 
-_WRAPPED = r"(?s)\A(?:urn:uuid:)?(?:\{(.*)\}|(.*))\z"
-_VERSION_1_DIGITS = r"\A\p{XDigit}{12}1\p{XDigit}{19}\z"
+_USUAL_FORM = r"\A\p{XDigit}{8}-\p{XDigit}{4}-1\p{XDigit}{3}-\p{XDigit}{4}-\p{XDigit}{12}\z"
+_WRAPPING = r"(?s)\A(?:urn:uuid:)?(?:\{(.*)\}|(.*))\z"
+_BARE_DIGITS = r"\A\p{XDigit}{12}1\p{XDigit}{19}\z"
+
+_Digits = Callable[[int, int], Column]
 
 
-def _digits(uuid: ColumnOrName) -> Column:
+def _read(uuid: ColumnOrName, value: Callable[[_Digits], Column]) -> Column:
+    """Compute `value` from `digits(first, count)` of a version-1 UUID; null for any other text.
+
+    Upper case, braces, `urn:uuid:` and missing hyphens are accepted. Nearly all ids have the usual
+    form, and those are read in place.
+    """
     text = as_column(uuid)
-    is_wrapped = text.startswith("urn:") | text.startswith("{")
-    bare = F.when(is_wrapped, F.regexp_replace(text, _WRAPPED, "$1$2")).otherwise(text)
-    return F.replace(bare, F.lit("-"))
+    bare = F.replace(F.regexp_replace(text, _WRAPPING, "$1$2"), F.lit("-"))
+
+    def in_place(first: int, count: int) -> Column:
+        return text.substr(first + sum(first > hyphen_after for hyphen_after in (8, 12, 16, 20)), count)
+
+    return F.when(text.rlike(_USUAL_FORM), value(in_place)).when(bare.rlike(_BARE_DIGITS), value(bare.substr))
+
+
+def _instant(digits: _Digits) -> Column:
+    steps = F.conv(F.concat(digits(14, 3), digits(9, 4), digits(1, 8)), 16, 10).cast("long")
+    return F.timestamp_micros(F.call_function("div", steps, F.lit(_STEPS_PER_MICRO)) - _EPOCH_GAP)
 
 
 def _hex(number: Column, width: int) -> Column:
@@ -30,8 +48,8 @@ def _hex(number: Column, width: int) -> Column:
 
 
 def has_time(uuid: ColumnOrName) -> Column:
-    """True for a version-1 UUID in any spelling: upper case, braces, `urn:uuid:` or no hyphens."""
-    return F.coalesce(_digits(uuid).rlike(_VERSION_1_DIGITS), F.lit(False))
+    """True for a version-1 UUID in any spelling, and otherwise false."""
+    return _read(uuid, lambda digits: F.lit(True)).otherwise(False)
 
 
 def uuid_time(uuid: ColumnOrName, strict: bool = False) -> Column:
@@ -39,10 +57,7 @@ def uuid_time(uuid: ColumnOrName, strict: bool = False) -> Column:
 
     Any other text gives null, or fails the query if `strict` is set.
     """
-    digits = _digits(uuid)
-    clock = F.concat(digits.substr(14, 3), digits.substr(9, 4), digits.substr(1, 8))
-    micros = F.call_function("div", F.conv(clock, 16, 10).cast("long"), F.lit(_STEPS_PER_MICRO))
-    time = F.when(digits.rlike(_VERSION_1_DIGITS), F.timestamp_micros(micros - _EPOCH_GAP))
+    time = _read(uuid, _instant)
     if strict:
         return time.otherwise(F.raise_error(F.concat_ws(" ", F.lit("uuid holds no time:"), uuid)))
     return time
@@ -50,8 +65,7 @@ def uuid_time(uuid: ColumnOrName, strict: bool = False) -> Column:
 
 def uuid_collector(uuid: ColumnOrName) -> Column:
     """The node of a version-1 UUID in lower case, which names the machine that made it."""
-    digits = _digits(uuid)
-    return F.when(digits.rlike(_VERSION_1_DIGITS), F.lower(digits.substr(21, 12)))
+    return _read(uuid, lambda digits: F.lower(digits(21, 12)))
 
 
 def stamp_uuid(time: ColumnOrName, source_id: ColumnOrName, position: ColumnOrName) -> Column:

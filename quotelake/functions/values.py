@@ -3,13 +3,16 @@
 A text outside its form has no value and gives null. Outer spaces are padding.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quotelake.functions import ColumnOrName, as_column
-from quotelake.schema import MISSING
+from quotelake.schema import AMOUNT_COLUMNS, CHANGE_COLUMNS, MISSING
 
 EXACT = "decimal(38,12)"
+DOUBLE = "double"
 UNITS_PER_ONE = 10**12
 
 # Suffix of an amount -> power of ten.
@@ -17,6 +20,8 @@ _MAGNITUDES = {"K": 3, "M": 6, "B": 9, "T": 12}
 
 # The characters that the lake and the history table replace by a space in amounts.
 _SCRUBBED = "[^a-zA-Z0-9 ]"
+# Java matches a class of listed characters several times faster than one of ranges.
+_ORDINARY_AMOUNT = r"\A[0123456789KMBT$,.]*\z"
 
 _WHOLE = r"(?:[0-9]{1,14}|[0-9]{1,3}(?:,[0-9]{3}){1,3}|[0-9]{1,2}(?:,[0-9]{3}){4})"
 _NUMBER = _WHOLE + r"(?:\.[0-9]{1,12})?"
@@ -26,6 +31,21 @@ def _fits(text: ColumnOrName, form: str) -> Column:
     return as_column(text).rlike(rf"\A *{form} *\z")
 
 
+def is_rank(text: ColumnOrName) -> Column:
+    """True for one to nine digits."""
+    return _fits(text, "[0-9]{1,9}")
+
+
+def is_percent(text: ColumnOrName) -> Column:
+    """True for a number that may be negative, without a percent sign."""
+    return _fits(text, "-?" + _NUMBER)
+
+
+def is_amount(text: ColumnOrName, above_zero: bool = False) -> Column:
+    """True for dollars: `$`, a number and perhaps K, M, B or T."""
+    return _fits(text, ("(?=[$0,.]*[1-9])" if above_zero else "") + rf"\${_NUMBER}[KMBT]?")
+
+
 def label(text: ColumnOrName) -> Column:
     """A symbol or name without padding; null if it is empty or marked as missing."""
     trimmed = F.trim(text)
@@ -33,48 +53,39 @@ def label(text: ColumnOrName) -> Column:
 
 
 def rank(text: ColumnOrName) -> Column:
-    """A place in the listing: one to nine digits."""
-    return F.when(_fits(text, "[0-9]{1,9}"), F.trim(text).cast("int"))
+    """The value of a rank."""
+    return F.when(is_rank(text), F.trim(text).cast("int"))
 
 
-def percent(text: ColumnOrName) -> Column:
-    """A number that may be negative, without a percent sign."""
-    return F.when(_fits(text, "-?" + _NUMBER), F.replace(text, F.lit(",")).cast(EXACT))
+def percent(text: ColumnOrName, number_type: str = EXACT) -> Column:
+    """The value of a percent."""
+    return F.when(is_percent(text), F.replace(text, F.lit(",")).cast(number_type))
 
 
-def amount(text: ColumnOrName) -> Column:
-    """Dollars: `$`, a number and perhaps K, M, B or T.
-
-    The suffix becomes an exponent in the text, since multiplying decimals would cost digits.
-    """
+def amount(text: ColumnOrName, number_type: str = EXACT) -> Column:
+    """The value of an amount. Its suffix becomes an exponent, since multiplying decimals would cost digits."""
     text = as_column(text)
     digits = F.replace(F.btrim(text, F.lit(" $KMBT")), F.lit(","))
     exponents = (F.when(text.contains(suffix), f"E{power}") for suffix, power in _MAGNITUDES.items())
     number = F.concat(digits, F.coalesce(*exponents, F.lit("")))
-    return F.when(_fits(text, rf"\${_NUMBER}[KMBT]?"), number.cast(EXACT))
+    return F.when(is_amount(text), number.cast(number_type))
 
 
-FIELD_PARSERS = {
-    "coin_rank": rank,
-    "coin_name": label,
-    "symbol": label,
-    "price": amount,
-    "market_cap": amount,
-    "volume_24h": amount,
-    "change_1h": percent,
-    "change_24h": percent,
-    "change_7d": percent,
-}
-
-
-def field_value(name: str) -> Column:
+def field_value(name: str, number_type: str = EXACT) -> Column:
     """The value of the quote column `name`, read in the form of that field."""
-    return FIELD_PARSERS[name](name)
+    if name in AMOUNT_COLUMNS:
+        return amount(name, number_type)
+    if name in CHANGE_COLUMNS:
+        return percent(name, number_type)
+    return rank(name) if name == "coin_rank" else label(name)
 
 
 def scrub(text: ColumnOrName) -> Column:
     """Turn each character but ASCII letters, digits and space into a space: `$1.5B` gives ` 1 5B`."""
-    return F.regexp_replace(text, _SCRUBBED, " ")
+    text = plain = as_column(text)
+    for mark in "$,.":
+        plain = F.replace(plain, F.lit(mark), F.lit(" "))
+    return F.when(text.rlike(_ORDINARY_AMOUNT), plain).otherwise(F.regexp_replace(text, _SCRUBBED, " "))
 
 
 def recover_amount(text: ColumnOrName, fraction: bool = True, suffix: bool = False) -> Column:
@@ -105,11 +116,21 @@ def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     return units(numerator).cast("double") / units(denominator).cast("double")
 
 
-def differs_by(value: ColumnOrName, base: ColumnOrName, basis_points: int) -> Column:
-    """True if `value` lies at least this share of `base` above or below it.
+def holds_exactly(test: Callable[..., Column], *values: ColumnOrName) -> Column:
+    """Evaluate without rounding a comparison between sums of small whole multiples of `values`.
 
-    The test is exact; doubles decide only where a product would exceed 38 digits.
+    Only values above 10^20, whose multiples might not fit 38 digits, are compared as doubles.
     """
-    distance, base = F.abs(units(value) - units(base)), units(base)
-    exact = F.try_multiply(distance, F.lit(10_000)) >= F.try_multiply(base, F.lit(basis_points))
-    return F.coalesce(exact, distance.cast("double") * 10_000 >= base.cast("double") * basis_points)
+    doubles = [as_column(value).cast(DOUBLE) for value in values]
+    fit = F.greatest(*map(F.abs, doubles)) < 1e20
+    return F.when(fit, test(*map(units, values))).otherwise(test(*doubles))
+
+
+def differs_by(value: ColumnOrName, base: ColumnOrName, basis_points: int) -> Column:
+    """True if `value` lies at least this share of `base` above or below it."""
+    return holds_exactly(lambda new, old: 10_000 * F.abs(new - old) >= basis_points * old, value, base)
+
+
+def difference(minuend: ColumnOrName, subtrahend: ColumnOrName) -> Column:
+    """Subtract exact amounts. Spark's own minus would drop the last fraction digit to make room for a carry."""
+    return F.concat((units(minuend) - units(subtrahend)).cast("string"), F.lit("E-12")).cast(EXACT)

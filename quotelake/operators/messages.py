@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions import ColumnOrName, as_column
-from quotelake.functions.json_text import parse_object, text_struct
+from quotelake.operators.json_records import with_object_fields
 from quotelake.schema import QUOTE_COLUMNS, QUOTE_KEYS
 
 
@@ -22,11 +22,7 @@ def parse_quotes(messages: DataFrame, fields: Sequence[str] = QUOTE_COLUMNS) ->
 
     A value that is not one JSON object keeps its row, with nulls and `is_object` false.
     """
-    parsed = messages.withColumn("_text", F.col("msg_value").cast("string")).withColumn(
-        "_quote", parse_object("_text", [QUOTE_KEYS[name] for name in fields]).cast(text_struct(fields))
-    )
-    flat = F.struct("_quote.*", F.col("_quote").isNotNull().alias("is_object"))
-    return parsed.select(*messages.columns, F.inline(F.array(flat)))
+    return with_object_fields(messages, "string(msg_value)", {name: QUOTE_KEYS[name] for name in fields})
 
 
 def quote_record() -> Column:

@@ -5,16 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.json_text import element_texts, parse_objects, text_struct
-from quotelake.operators.tuning import computed_once
+from quotelake.functions.json_text import only_value, parse_pair, text_struct
+from quotelake.operators.json_records import with_json_value
 from quotelake.schema import QUOTE_COLUMNS, QUOTE_KEYS
 from quotelake.sources.inbox import is_eligible
 
 
 def with_records(files: DataFrame, fields: Sequence[str] = QUOTE_COLUMNS) -> DataFrame:
     """Keep the eligible files and add `records`: their quote columns `fields`, null if unreadable."""
-    records = parse_objects("file_text", [QUOTE_KEYS[name] for name in fields]).cast(f"array<{text_struct(fields)}>")
-    return computed_once(files.where(is_eligible()).withColumn("records", records), "records")
+    stored_type = f"array<{text_struct(QUOTE_KEYS[name] for name in fields)}>"
+    parsed = with_json_value(files.where(is_eligible()), "records", "file_text", stored_type)
+    only_objects = F.forall("records", lambda record: record.isNotNull())
+    return parsed.withColumn("records", F.when(only_objects, F.col("records").cast(f"array<{text_struct(fields)}>")))
 
 
 def record_rows(parsed_files: DataFrame, *file_columns: str) -> DataFrame:
@@ -25,9 +27,8 @@ def record_rows(parsed_files: DataFrame, *file_columns: str) -> DataFrame:
 
 def record_messages(parsed_files: DataFrame) -> DataFrame:
     """One message per record, in the file's order: the rank as key and the whole record as value."""
-    snapshots = parsed_files.where(F.col("records").isNotNull()).select(
-        "file_id", F.col("records.coin_rank").alias("key"), element_texts("file_text").alias("value")
-    )
+    snapshots = parsed_files.where(F.col("records").isNotNull()).withColumn("key", F.col("records.coin_rank"))
+    snapshots = with_json_value(snapshots, "value", "file_text", "array<string>")
     return snapshots.select("file_id", F.posexplode(F.arrays_zip("key", "value"))).selectExpr(
         "file_id as partition_id", "pos as msg_offset", "binary(col.key) as msg_key", "binary(col.value) as msg_value"
     )
@@ -53,6 +54,6 @@ def _reject_reason() -> Column:
     return (
         F.when(text.isNull() | ~text.rlike(r"\S"), "empty")
         .when(~text.rlike(r"\A\s*\["), "not_an_array")
-        .when(element_texts("file_text").isNull(), "malformed")
+        .when(F.expr(only_value(parse_pair("file_text", "array<string>"))).isNull(), "malformed")
         .otherwise("not_only_objects")
     )

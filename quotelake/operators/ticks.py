@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.functions import ColumnOrName
 from quotelake.functions.clock import HOUR, period_start, utc_day
 from quotelake.functions.uuids import uuid_time
-from quotelake.functions.values import amount, field_value, label
+from quotelake.functions.values import EXACT, field_value, is_amount, label
 from quotelake.operators.tuning import computed_once
 
 TICK_ORDER = ("quote_time", "uuid", "price")
@@ -21,48 +22,48 @@ def by_hour() -> Column:
     return period_start("quote_time", HOUR).alias("hour_start")
 
 
-def with_values(rows: DataFrame, *fields: str) -> DataFrame:
+def with_values(rows: DataFrame, *fields: str, number_type: str = EXACT) -> DataFrame:
     """Replace the texts of the quote columns `fields` by their values."""
-    return rows.withColumns({name: field_value(name) for name in fields})
+    return rows.withColumns({name: field_value(name, number_type) for name in fields})
 
 
-def tick_rows(quotes: DataFrame, *extra: Column | str, having: Column | None = None) -> DataFrame:
-    """Return `uuid`, `quote_time`, `coin`, the exact `price` and `extra` of the ticks that meet `having`.
+def tick_texts(quotes: DataFrame, *extra: ColumnOrName, having: Column | None = None) -> DataFrame:
+    """Return `uuid`, `quote_time`, `coin`, the text of `price`, and `extra` of the ticks that meet `having`.
 
-    Repeated quotes stay, which saves a shuffle wherever they can't change the result.
+    Texts pass through shuffles and sorts much faster than wide decimals. Repeated quotes stay,
+    which saves a shuffle wherever they can't change the result.
     """
-    parsed = quotes.select(
-        "uuid",
-        *extra,
-        uuid_time("uuid").alias("quote_time"),
-        label("symbol").alias("coin"),
-        (amount("price") if having is None else F.when(having, amount("price"))).alias("price"),
-    )
-    return computed_once(parsed, "quote_time", "coin", "price").where(
-        "quote_time is not null and coin is not null and price > 0"
-    )
-
-
-def distinct_ticks(quotes: DataFrame, *fields: str) -> DataFrame:
+    is_priced = is_amount("price", above_zero=True)
+    coin = F.when(is_priced if having is None else is_priced & having, label("symbol"))
+    parsed = quotes.select("uuid", "price", *extra, uuid_time("uuid").alias("quote_time"), coin.alias("coin"))
+    return computed_once(parsed, "quote_time", "coin").where("quote_time is not null and coin is not null")
+
+
+def tick_rows(quotes: DataFrame, *extra: ColumnOrName, number_type: str = EXACT) -> DataFrame:
+    """Like `tick_texts`, with the value of the price."""
+    return with_values(tick_texts(quotes, *extra), "price", number_type=number_type)
+
+
+def distinct_ticks(quotes: DataFrame, *fields: str, number_type: str = EXACT) -> DataFrame:
     """One row per tick of an archive, in which rows with one uuid are copies, with values of `fields`."""
-    return tick_rows(quotes, *(field_value(name).alias(name) for name in fields)).distinct()
+    return with_values(tick_texts(quotes, *fields), "price", *fields, number_type=number_type).distinct()
 
 
 def last_ticks(quotes: DataFrame, period: Column | None, *fields: str, having: Column | None = None) -> DataFrame:
-    """Each coin's last tick in each `period`, or overall, with the values of `fields`.
+    """Each coin's last tick of an archive in each `period`, or overall, with the values of `fields`.
 
     Only quotes for which `having` holds take part. Each task reduces its ticks before the shuffle,
-    so a hot coin costs nothing extra, and `fields` are parsed for the winners alone.
+    so a hot coin costs nothing extra, and numbers are parsed for the winners alone.
     """
-    candidates = tick_rows(quotes, *fields, having=having)
+    candidates = tick_texts(quotes, *fields, having=having)
     grouped = candidates.groupBy("coin") if period is None else candidates.groupBy("coin", period)
     last = grouped.agg(F.max(F.struct(*TICK_ORDER, *fields)).alias("_tick"))
-    return with_values(last.select("*", "_tick.*").drop("_tick"), *fields)
+    return with_values(last.select("*", "_tick.*").drop("_tick"), "price", *fields)
 
 
 def last_market_caps(quotes: DataFrame, period: Column | None) -> DataFrame:
     """Each coin's last tick with a market cap above zero, per `period` or overall."""
-    return last_ticks(quotes, period, "market_cap", having=amount("market_cap") > 0)
+    return last_ticks(quotes, period, "market_cap", having=is_amount("market_cap", above_zero=True))
 
 
 def candle() -> list[Column]:

@@ -5,12 +5,21 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.clock import DAY, HOUR, period_number, seconds_between, shifted
 from quotelake.functions.uuids import uuid_collector
-from quotelake.functions.values import UNITS_PER_ONE, units
+from quotelake.functions.values import (
+    DOUBLE,
+    UNITS_PER_ONE,
+    amount,
+    difference,
+    holds_exactly,
+    is_percent,
+    percent,
+    units,
+)
 from quotelake.operators.asof import nearest_event
 from quotelake.operators.lookup import Lookup
 from quotelake.operators.medians import middle_values
 from quotelake.operators.runs import tick_runs
-from quotelake.operators.ticks import TICK_ORDER, by_day, distinct_ticks, tick_rows
+from quotelake.operators.ticks import TICK_ORDER, by_day, distinct_ticks, tick_rows, tick_texts
 from quotelake.sources.tables import read_quotes
 from quotelake.workspace import materialize
 
@@ -22,7 +31,7 @@ def find_gaps(quotes: DataFrame, min_seconds: int = 2 * HOUR) -> DataFrame:
     """
     tick = F.struct(*TICK_ORDER)
     periods = (
-        tick_rows(quotes)
+        tick_rows(quotes, number_type=DOUBLE)
         .groupBy("coin", period_number("quote_time", min_seconds).alias("period"))
         .agg(F.min(tick).alias("first"), F.max(tick).alias("last"))
     )
@@ -32,8 +41,8 @@ def find_gaps(quotes: DataFrame, min_seconds: int = 2 * HOUR) -> DataFrame:
         F.col("before.quote_time").alias("gap_start"),
         F.col("first.quote_time").alias("gap_end"),
         seconds_between("before.quote_time", "first.quote_time").alias("gap_seconds"),
-        F.col("before.price").cast("double").alias("price_before"),
-        F.col("first.price").cast("double").alias("price_after"),
+        F.col("before.price").alias("price_before"),
+        F.col("first.price").alias("price_after"),
     ).where(F.col("gap_seconds") > min_seconds)
 
 
@@ -49,30 +58,32 @@ def find_frozen_runs(quotes: DataFrame, min_ticks: int = 3) -> DataFrame:
 def find_price_outliers(quotes: DataFrame, min_ticks: int = 5, deviations: int = 10, min_percent: int = 2) -> DataFrame:
     """The ticks further from their coin's daily median than `deviations` median deviations and `min_percent`.
 
-    Medians can fall between two prices. To stay in whole units, the work is done on twice the
-    median, twice the distances and four times the median deviation.
+    The median lies midway between two prices and may need a digit more than they have. Distances
+    are therefore taken to the nearer of the two, and half the gap is added only in the final test.
     """
     group = ["coin", "quote_day"]
     ticks = materialize(distinct_ticks(quotes).select("*", by_day()))
     prices = materialize(ticks.groupBy(*group, "price").count())
 
     medians = middle_values(prices, group, "price", "count").where(F.col("n") >= min_ticks)
-    medians = Lookup.of(medians.select(*group, (units("lower") + units("upper")).alias("median_x2")), *group)
-    distance_x2 = F.abs(2 * units("price") - F.col("median_x2"))
-    distances = medians.join(prices).withColumn("distance_x2", distance_x2)
-    spreads = middle_values(distances, [*group, "median_x2"], "distance_x2", "count")
-    spreads = Lookup.of(spreads.selectExpr(*group, "median_x2", "lower + upper as deviation_x4"), *group)
-
-    is_outlier = (
-        (2 * distance_x2 > deviations * F.col("deviation_x4")) & (100 * distance_x2 > min_percent * F.col("median_x2"))
-    )
-    return spreads.join(ticks).where(is_outlier).select(
+    medians = Lookup.of(medians.selectExpr(*group, "lower as low", "upper as high"), *group)
+    beyond = difference(F.greatest("price", "low"), F.least("price", "high"))
+    distances = medians.join(prices).withColumn("beyond", beyond)
+    spreads = Lookup.of(middle_values(distances, [*group, "low", "high"], "beyond", "count"), *group)
+
+    def is_far(price: Column, low: Column, high: Column, lower: Column, upper: Column) -> Column:
+        distance_x2, deviation_x2 = F.abs(2 * price - low - high), lower + upper + high - low
+        return (distance_x2 > deviations * deviation_x2) & (100 * distance_x2 > min_percent * (low + high))
+
+    # The cheap test in doubles spares nearly all ticks the exact one.
+    suspects = spreads.join(ticks).where(f"abs(2 * double(price) / (double(low) + high) - 1) > {min_percent / 200}")
+    return suspects.where(holds_exactly(is_far, "price", "low", "high", "lower", "upper")).select(
         "uuid",
         "coin",
         "quote_time",
-        F.col("price").cast("double"),
-        (F.col("median_x2").cast("double") / (2 * UNITS_PER_ONE)).alias("median_price"),
-        (F.col("deviation_x4").cast("double") / (4 * UNITS_PER_ONE)).alias("median_deviation"),
+        F.col("price").cast(DOUBLE),
+        F.expr("(double(low) + high) / 2").alias("median_price"),
+        ((F.expr("double(lower) + upper") + difference("high", "low")) / 2).alias("median_deviation"),
     )
 
 
@@ -81,19 +92,23 @@ def check_reported_changes(quotes: DataFrame, tolerance_points: int = 2) -> Data
 
     Every tick enters the timeline twice: at its own time as a base, and a day earlier to look for one.
     """
-    roles = distinct_ticks(quotes, "change_24h").withColumn("is_base", F.explode(F.lit([True, False])))
-    timeline = roles.where("is_base or change_24h is not null").withColumns(
-        {
-            "at": F.when(F.col("is_base"), F.col("quote_time")).otherwise(shifted("quote_time", -DAY)),
-            "event": F.when(F.col("is_base"), F.struct("uuid", "price")),
-        }
+    is_base = F.col("is_base")
+    timeline = (
+        tick_texts(quotes, "change_24h")
+        .distinct()
+        .withColumn("is_base", F.explode(F.lit([True, False])))
+        .where(is_base | is_percent("change_24h"))
+        .withColumn("at", F.when(is_base, F.col("quote_time")).otherwise(shifted("quote_time", -DAY)))
+        .withColumn("event", F.when(is_base, F.struct("uuid", "price")))
     )
     based = nearest_event(timeline, ["coin"], "at", within_seconds=HOUR).where("event is not null")
-    based = based.withColumn("base", units("event.price")).withColumn("move", units("price") - F.col("base"))
-    computed = 100 * F.col("move").cast("double") / F.col("base").cast("double")
-    reported = F.col("change_24h").cast("double")
+    in_units = based.withColumn("base", units(amount("event.price"))).withColumns(
+        {"move": units(amount("price")) - F.col("base"), "change_24h": percent("change_24h")}
+    )
+    computed = 100 * F.col("move").cast(DOUBLE) / F.col("base").cast(DOUBLE)
+    reported = F.col("change_24h").cast(DOUBLE)
     is_mismatch = F.coalesce(_exact_mismatch(tolerance_points), F.abs(computed - reported) > tolerance_points)
-    return based.select(
+    return in_units.select(
         "uuid",
         "coin",
         "quote_time",

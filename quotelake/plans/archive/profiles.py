@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.clock import utc_day
 from quotelake.functions.uuids import uuid_collector, uuid_time
-from quotelake.functions.values import field_value, label
+from quotelake.functions.values import DOUBLE, field_value, label
 from quotelake.operators.tuning import computed_once
 from quotelake.schema import LISTING_COLUMNS
 from quotelake.sources.stored import StoredTable
@@ -26,7 +26,7 @@ def profile_fields(quotes: DataFrame) -> DataFrame:
     """
 
     def classes(name: str) -> Column:
-        present, filled, valid = F.count(name), F.count(label(name)), F.count(field_value(name))
+        present, filled, valid = F.count(name), F.count(label(name)), F.count(field_value(name, DOUBLE))
         return F.struct(
             F.lit(name).alias("field_name"),
             F.count("*").alias("n_rows"),

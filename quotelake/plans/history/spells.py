@@ -1,10 +1,11 @@
 """The history of ranks, condensed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.functions.values import is_rank
 from quotelake.operators.runs import tick_runs
-from quotelake.operators.ticks import distinct_ticks
+from quotelake.operators.ticks import tick_texts, with_values
 from quotelake.sources.tables import read_quotes
 
 
@@ -14,10 +15,11 @@ def find_rank_spells(quotes: DataFrame) -> DataFrame:
     Each spell is also filed under the numbers next to its own. Grouping by number then brings it
     together with its neighbours, without sorting all spells of a coin in one place.
     """
-    ranked = distinct_ticks(quotes, "coin_rank").where("coin_rank is not null")
+    ranked = tick_texts(quotes, "coin_rank", having=is_rank("coin_rank")).drop("price")
+    ranked = with_values(ranked, "coin_rank").distinct()
     filed = tick_runs(ranked, ["coin"], ["coin_rank"]).withColumn("step", F.explode(F.lit([-1, 0, 1])))
 
-    def of_spell(step: int, column: str):
+    def of_spell(step: int, column: str) -> Column:
         return F.max(F.when(F.col("step") == step, F.col(column)))
 
     spells = filed.groupBy("coin", (F.col("run_no") - F.col("step")).alias("spell_no")).agg(

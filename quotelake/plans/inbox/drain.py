@@ -24,13 +24,17 @@ def drain_inbox(spark: SparkSession, inbox: InboxFolder, store: str, clean_up: b
     drained.add(receipts_for(with_records(inbox.read(new)), "records"))
 
     receipts = drained.read().select("file_id", "outcome", "n_records")
-    report = listed.select("file_id", "folder", "file_name").join(receipts, "file_id", "left")
-    report = report.fillna({"outcome": "ignored", "n_records": 0})
-    if not clean_up:
-        return report.withColumns({"still_in_inbox": F.lit(True), "removal_error": F.lit(None).cast("string")})
-    stayed = (F.col("outcome") == "ignored") | F.col("error").isNotNull()
-    report = report.join(inbox.remove(receipts), "file_id", "left")
-    return report.withColumns({"still_in_inbox": stayed, "removal_error": F.col("error")}).drop("error")
+    if clean_up:
+        failures = inbox.remove(receipts)
+        remaining = inbox.listing(spark).join(failures, "file_id", "left")
+    else:
+        remaining = listed.withColumn("error", F.lit(None).cast("string"))
+    return (
+        listed.select("file_id", "folder", "file_name")
+        .join(receipts, "file_id", "left")
+        .join(remaining.selectExpr("file_id", "true as still_in_inbox", "error as removal_error"), "file_id", "left")
+        .fillna({"outcome": "ignored", "n_records": 0, "still_in_inbox": False})
+    )
 
 
 def drained_records(spark: SparkSession, store: str) -> DataFrame:

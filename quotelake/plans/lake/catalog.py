@@ -7,16 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotelake.functions.json_text import (
-    marked_members,
-    member_json,
-    member_key,
-    member_kind,
-    parse_one_sql,
-    text_struct,
-)
+from quotelake.functions.json_text import marked_kind, only_value, parse_pair, text_struct, unmarked_json, unmarked_key
 from quotelake.functions.sql_text import identifier, literal
-from quotelake.operators.tuning import computed_once
+from quotelake.operators.json_records import with_members
 from quotelake.schema import LAKE_KEYS
 from quotelake.sources.lake import Lake, LakeArchive, read_lines
 from quotelake.workspace import materialize
@@ -48,28 +41,25 @@ def discover_columns(lines: DataFrame) -> DataFrame:
     Returns `column_name`, `data_type`, `filled_records`, `total_records` and, for arrays and
     structs, the type of their contents as `nested_type`.
     """
-    records = computed_once(
-        lines.select(marked_members("line").alias("members")), "members"
-    ).where("members is not null")
-    members = (
-        records.select(F.posexplode_outer("members")).select("pos", "col.*").withColumn("kind", member_kind("value"))
-    )
+    members = with_members(lines, "line").select(F.posexplode_outer("members")).select("pos", "col.*")
     kind = F.col("kind")
-    counts = members.groupBy("key").agg(
-        F.count("value").alias("filled_records"),
-        F.count_if(F.zeroifnull("pos") == 0).alias("records_begun"),
-        F.count(F.when(kind == "number", F.col("value").try_cast("bigint"))).alias("n_integer"),
-        *(F.count_if(kind == name).alias(f"n_{name}") for name in ("number", "boolean", "array", "object")),
-        F.schema_of_variant_agg(F.when(kind.isin("array", "object"), F.try_parse_json(member_json("value")))).alias(
-            "nested_type"
-        ),
+    nested = F.when(kind.isin("array", "object"), F.try_parse_json(unmarked_json("value")))
+    counts = materialize(
+        members.withColumn("kind", marked_kind("value"))
+        .groupBy("key")
+        .agg(
+            F.count("value").alias("filled_records"),
+            F.count_if(F.zeroifnull("pos") == 0).alias("records_begun"),
+            F.count(F.when(kind == "number", F.col("value").try_cast("bigint"))).alias("n_integer"),
+            *(F.count_if(kind == name).alias(f"n_{name}") for name in ("number", "boolean", "array", "object")),
+            F.schema_of_variant_agg(nested).alias("nested_type"),
+        )
     )
-    counts = materialize(counts)
     types = {"integer": "bigint", "number": "double", "boolean": "boolean", "array": "array", "object": "struct"}
     filled = F.nullif("filled_records", F.lit(0))
     data_type = F.coalesce(*(F.when(F.col(f"n_{name}") == filled, sql) for name, sql in types.items()), F.lit("string"))
     return counts.where("key is not null").select(
-        member_key("key").alias("column_name"),
+        unmarked_key("key").alias("column_name"),
         data_type.alias("data_type"),
         "filled_records",
         counts.agg(F.sum("records_begun")).scalar().alias("total_records"),
@@ -125,8 +115,8 @@ def _create_view(spark: SparkSession, lake: Lake, table: str, types: Mapping[str
         f"""
         CREATE OR REPLACE {"TEMPORARY" if temporary else ""} VIEW {".".join(map(identifier, table.split(".")))} AS
         SELECT {", ".join(columns)}
-        FROM ({lake.lines_sql(spark)})
-        LATERAL VIEW inline(array_compact(array({parse_one_sql("line", text_struct(types))}))) AS {", ".join(texts)}
+        FROM (SELECT {parse_pair("line", text_struct(types))} AS pair FROM ({lake.lines_sql(spark)}))
+        LATERAL VIEW inline(slice(pair, 1, int({only_value("pair")} IS NOT NULL))) AS {", ".join(texts)}
         """
     )
 

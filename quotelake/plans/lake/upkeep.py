@@ -21,7 +21,7 @@ def compact_lake(spark: SparkSession, lake: Lake, output: str) -> DataFrame:
     from the uuid, because some writers stored `dates` in their local zone.
     """
     lines = parse_lines(read_lines(spark, lake).where(F.col("line").rlike(r"\S")), QUOTE_COLUMNS)
-    unreadable = F.when(~F.col("is_record"), F.col("line")).alias("line")
+    unreadable = F.when(~F.col("is_object"), F.col("line")).alias("line")
     counted = materialize(lines.groupBy(*QUOTE_COLUMNS, unreadable).agg(F.count("*").alias("n_copies")))
 
     StoredTable(spark, f"{output}/unreadable").replace(counted.where("line is not null").select("line", "n_copies"))
@@ -52,4 +52,4 @@ def lake_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = LakeArchive(data_dir).restore(spark, new_folder(spark, "lake"))
     backfill_lake(read_table(spark, data_dir, "inbox_files"), lake)
     origin = F.when(F.col("is_backfilled"), "inbox").otherwise("lake")
-    return parse_lines(read_lines(spark, lake)).where("is_record").select(*LAKE_KEYS, origin.alias("origin"))
+    return parse_lines(read_lines(spark, lake)).where("is_object").select(*LAKE_KEYS, origin.alias("origin"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions.values import percent, rank
+from quotelake.functions.values import is_percent, is_rank
 from quotelake.operators.lookup import Lookup
 from quotelake.operators.ordered import accumulate, magnitude_slice, running_sum
 from quotelake.operators.ticks import by_day, last_market_caps, last_ticks
@@ -13,7 +13,7 @@ from quotelake.workspace import materialize
 
 def find_top_movers(quotes: DataFrame, places: int = 10) -> DataFrame:
     """Each day's largest gainers and losers by the last 24-hour change stated for them."""
-    closing = last_ticks(quotes, by_day(), "change_24h", having=percent("change_24h").isNotNull())
+    closing = last_ticks(quotes, by_day(), "change_24h", having=is_percent("change_24h"))
     sides = closing.where("change_24h != 0").withColumn("side", F.expr("if(change_24h > 0, 'gainer', 'loser')"))
     place = F.row_number().over(Window.partitionBy("quote_day", "side").orderBy(F.abs("change_24h").desc(), "coin"))
     return (
@@ -55,7 +55,7 @@ def measure_dominance(quotes: DataFrame) -> DataFrame:
 
 def find_turnover(quotes: DataFrame, top: int = 20) -> DataFrame:
     """The coins ranked 1 to `top` on exactly one of two successive days that both have such coins."""
-    ranks = last_ticks(quotes, by_day(), "coin_rank", having=rank("coin_rank").isNotNull())
+    ranks = last_ticks(quotes, by_day(), "coin_rank", having=is_rank("coin_rank"))
     ranks = materialize(ranks.select("coin", "quote_day", "coin_rank"))
     # A rank is filed under its own day and under the next, where it is the previous one.
     filed = ranks.selectExpr(

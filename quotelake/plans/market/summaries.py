@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.clock import DAY, HOUR, period_number, utc_day
-from quotelake.functions.values import percent
+from quotelake.functions.values import is_percent
 from quotelake.operators.medians import middle_values
 from quotelake.operators.series import hourly_returns
 from quotelake.operators.ticks import by_day, by_hour, last_ticks
@@ -14,7 +14,7 @@ from quotelake.workspace import materialize
 
 def measure_breadth(quotes: DataFrame) -> DataFrame:
     """Per hour, how many coins last stated a rise or a fall, their median and the advance-decline line."""
-    changes = last_ticks(quotes, by_hour(), "change_1h", having=percent("change_1h").isNotNull())
+    changes = last_ticks(quotes, by_hour(), "change_1h", having=is_percent("change_1h"))
     histogram = materialize(changes.groupBy("hour_start", "change_1h").count())
     signs = {"n_up": "> 0", "n_down": "< 0", "n_flat": "= 0"}
     counts = histogram.groupBy("hour_start").agg(

@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quotelake.functions.values import DOUBLE
 from quotelake.operators.lookup import Lookup
 from quotelake.operators.ticks import by_day, distinct_ticks
 from quotelake.sources.documents import MODEL, read_document, write_document
@@ -33,7 +34,7 @@ def tick_deviations(quotes: DataFrame) -> DataFrame:
         "volume": "ln(volume_24h)",
         "rank": "ln(coin_rank + 10)",
     }
-    ticks = distinct_ticks(quotes, "market_cap", "volume_24h", "coin_rank").select(
+    ticks = distinct_ticks(quotes, "market_cap", "volume_24h", "coin_rank", number_type=DOUBLE).select(
         "uuid", "coin", "quote_time", by_day(), *(F.expr(logs[name]).alias(name) for name in FIGURES)
     )
     ticks = materialize(ticks)

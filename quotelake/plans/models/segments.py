@@ -9,7 +9,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.functions.values import DOUBLE
 from quotelake.operators.ticks import distinct_ticks
+from quotelake.operators.tuning import computed_once
 from quotelake.sources.documents import MODEL, read_document, write_document
 from quotelake.sources.tables import read_quotes
 from quotelake.workspace import materialize, new_folder
@@ -26,9 +28,10 @@ _SETTLED_SHARE = 0.01
 
 def coin_features(quotes: DataFrame) -> DataFrame:
     """Each coin's mean logarithms of market cap, of volume per market cap and of the daily move."""
-    ticks = distinct_ticks(quotes, "market_cap", "volume_24h", "change_24h")
+    ticks = distinct_ticks(quotes, "market_cap", "volume_24h", "change_24h", number_type=DOUBLE)
     return (
-        ticks.where("market_cap > 0 and volume_24h > 0 and change_24h is not null")
+        computed_once(ticks, "market_cap", "volume_24h", "change_24h")
+        .where("market_cap > 0 and volume_24h > 0 and change_24h is not null")
         .groupBy("coin")
         .agg(
             F.avg(F.log("market_cap")).alias("log_size"),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.clock import DAY, HOUR, MICROS, utc_day
+from quotelake.functions.values import DOUBLE
 from quotelake.operators.ordered import accumulate, running_min, time_slice
 from quotelake.operators.series import days_away
 from quotelake.operators.ticks import TICK_ORDER, by_day, by_hour, candle, distinct_ticks, tick_rows, with_values
@@ -21,7 +22,7 @@ def update_daily_bars(quotes: DataFrame, path: str, late_days: Sequence[date] |
     Given `late_days`, the days that got new quotes, only those are aggregated and replaced, along
     with the days after them, whose change depends on the new closes.
     """
-    ticks = tick_rows(quotes, "market_cap", "volume_24h").select("*", by_day())
+    ticks = tick_rows(quotes, "market_cap", "volume_24h", number_type=DOUBLE).select("*", by_day())
     replaced = None
     if late_days is not None:
         replaced = _with_neighbours(late_days, 1)
@@ -30,12 +31,8 @@ def update_daily_bars(quotes: DataFrame, path: str, late_days: Sequence[date] |
     bars = ticks.distinct().groupBy("coin", "quote_day").agg(
         *candle(), closing["market_cap"].alias("market_cap"), closing["volume_24h"].alias("volume_24h")
     )
-    bars = with_values(bars, "market_cap", "volume_24h").withColumns(
-        {
-            "market_cap": F.col("market_cap").cast("double"),
-            "volume_24h": F.col("volume_24h").cast("double"),
-            "day_change": F.col("close_price") / days_away("close_price", -1) - 1,
-        }
+    bars = with_values(bars, "market_cap", "volume_24h", number_type=DOUBLE).withColumn(
+        "day_change", F.col("close_price") / days_away("close_price", -1) - 1
     )
     table = StoredTable(quotes.sparkSession, path)
     table.replace(bars, replaced)
@@ -48,7 +45,7 @@ def _with_neighbours(days: Sequence[date], step: int) -> list[date]:
 
 def resample_hourly(quotes: DataFrame, max_carry_hours: int = 24) -> DataFrame:
     """Each coin's hourly closes, repeated into the empty hours that follow, up to `max_carry_hours`."""
-    closes = distinct_ticks(quotes).groupBy("coin", by_hour()).agg(*candle())
+    closes = distinct_ticks(quotes, number_type=DOUBLE).groupBy("coin", by_hour()).agg(*candle())
     second = F.unix_seconds("hour_start")
     empty_hours = (F.lead(second).over(Window.partitionBy("coin").orderBy("hour_start")) - second) / HOUR - 1
     spans = closes.withColumn("span", F.least(F.zeroifnull(empty_hours).cast("int"), F.lit(max_carry_hours)))
@@ -64,8 +61,8 @@ def resample_hourly(quotes: DataFrame, max_carry_hours: int = 24) -> DataFrame:
 
 def weight_by_time(quotes: DataFrame, max_hold_seconds: int = HOUR) -> DataFrame:
     """Each coin's daily mean price, where a price holds until the next tick or for `max_hold_seconds`."""
-    last_price = F.max(F.struct("uuid", "price"))["price"].cast("double").alias("price")
-    instants = tick_rows(quotes).groupBy("coin", "quote_time").agg(last_price)
+    last_price = F.max(F.struct("uuid", "price"))["price"].alias("price")
+    instants = tick_rows(quotes, number_type=DOUBLE).groupBy("coin", "quote_time").agg(last_price)
     following = running_min(F.unix_micros("quote_time"), include_own_row=False)
     chained = accumulate(instants, ["coin"], time_slice("quote_time"), ["quote_time"], descending=True, next=following)
     start = F.unix_micros("quote_time")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.clock import utc_day
-from quotelake.functions.values import amount, ratio, units
+from quotelake.functions.values import holds_exactly, is_amount, ratio
 from quotelake.operators.ordered import accumulate, running_max, time_slice
 from quotelake.operators.series import hourly_returns
 from quotelake.operators.ticks import TICK_ORDER, by_day, distinct_ticks, last_ticks
@@ -63,15 +63,20 @@ def find_max_drawdowns(quotes: DataFrame) -> DataFrame:
 
 def find_volume_spikes(quotes: DataFrame, days: int = 7, min_days: int = 3, factor: int = 2) -> DataFrame:
     """The days on which a coin's closing volume is at least `factor` times its median of the `days` before."""
-    volumes = last_ticks(quotes, by_day(), "volume_24h", having=amount("volume_24h").isNotNull())
+    volumes = last_ticks(quotes, by_day(), "volume_24h", having=is_amount("volume_24h"))
     before = Window.partitionBy("coin").orderBy(F.unix_date("quote_day")).rangeBetween(-days, -1)
     recent = volumes.withColumn("recent", F.sort_array(F.collect_list("volume_24h").over(before)))
-    lower, upper = F.expr("get(recent, int((size(recent) - 1) / 2))"), F.expr("get(recent, int(size(recent) / 2))")
-    volume, baseline = F.col("volume_24h").cast("double"), (lower.cast("double") + upper.cast("double")) / 2
-    exact = F.try_multiply(units("volume_24h"), F.lit(2)) >= F.try_multiply(
-        F.try_add(units(lower), units(upper)), F.lit(factor)
+    recent = recent.where(F.size("recent") >= min_days).withColumns(
+        {
+            "lower": F.expr("get(recent, int((size(recent) - 1) / 2))"),
+            "upper": F.expr("get(recent, int(size(recent) / 2))"),
+        }
     )
-    is_spike = (F.size("recent") >= min_days) & (upper > 0) & F.coalesce(exact, volume >= factor * baseline)
+    volume, baseline = F.col("volume_24h").cast("double"), F.expr("(double(lower) + upper) / 2")
+    reaches = holds_exactly(
+        lambda own, lower, upper: 2 * own >= factor * (lower + upper), "volume_24h", "lower", "upper"
+    )
+    is_spike = (F.col("upper") > 0) & reaches
     return recent.where(is_spike).select(
         "coin",
         "quote_day",

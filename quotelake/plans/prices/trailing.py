@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotelake.functions.clock import HOUR, MINUTE, shifted
+from quotelake.functions.values import DOUBLE, rank
 from quotelake.operators.asof import nearest_event
 from quotelake.operators.ordered import SLICE_SECONDS, time_slice
-from quotelake.operators.ticks import distinct_ticks
+from quotelake.operators.ticks import distinct_ticks, tick_texts
 from quotelake.sources.tables import read_quotes
-from quotelake.workspace import materialize
 
 # Statistic -> how to compute it from prices, and how to combine it from parts.
 _STATISTICS = {"n": (F.count, F.sum), "sum": (F.sum, F.sum), "low": (F.min, F.min), "high": (F.max, F.max)}
@@ -23,7 +23,7 @@ def trailing_statistics(quotes: DataFrame, hours: int = 24) -> DataFrame:
     from one summary row each, and the start of its newest slice. To bring the first and last part
     into one place, every tick is echoed `hours` later. The work stays linear in the ticks.
     """
-    ticks = distinct_ticks(quotes).withColumn("price", F.col("price").cast("double"))
+    ticks = distinct_ticks(quotes, number_type=DOUBLE)
     slices = ticks.groupBy("coin", time_slice("quote_time").alias("slice")).agg(
         *(compute("price").alias(name) for name, (compute, _) in _STATISTICS.items())
     )
@@ -69,20 +69,20 @@ def _part(part: str, belongs: Column, frame: WindowSpec) -> list[Column]:
 
 def cross_rates(quotes: DataFrame, max_age_seconds: int = HOUR) -> DataFrame:
     """Divide each tick's price by the latest price of the leader: the coin most often ranked first."""
-    ticks = materialize(distinct_ticks(quotes, "coin_rank"))
-    leader = ticks.where("coin_rank = 1").groupBy("coin").count().orderBy(F.desc("count"), "coin").first()
-    event = F.when(F.col("coin") == F.lit(leader and leader["coin"]), F.struct("uuid", "price"))
-    timeline = ticks.where(F.lit(leader is not None)).drop("coin_rank").withColumn("event", event)
+    ranked_first = (
+        tick_texts(quotes.where(rank("coin_rank") == 1)).groupBy("coin").agg(F.count_distinct("uuid").alias("n"))
+    )
+    leader = ranked_first.orderBy(F.desc("n"), "coin").first()
+    event = F.when(F.col("coin") == F.lit(leader["coin"] if leader else None), F.struct("uuid", "price"))
+    timeline = distinct_ticks(quotes, number_type=DOUBLE).where(F.lit(leader is not None)).withColumn("event", event)
     # All coins share one timeline, so its slices are finer than usual.
-    matched = nearest_event(timeline, [], "quote_time", max_age_seconds, slice_seconds=MINUTE)
-    leader_price = F.col("event.price").cast("double")
-    return matched.select(
+    return nearest_event(timeline, [], "quote_time", max_age_seconds, slice_seconds=MINUTE).selectExpr(
         "uuid",
         "coin",
         "quote_time",
-        F.col("event.uuid").alias("leader_uuid"),
-        leader_price.alias("leader_price"),
-        (F.col("price").cast("double") / leader_price).alias("cross_rate"),
+        "event.uuid as leader_uuid",
+        "event.price as leader_price",
+        "price / event.price as cross_rate",
     )
 
 

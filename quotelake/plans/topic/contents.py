@@ -5,10 +5,11 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.functions.json_text import marked_members, member_key, member_kind
+from quotelake.functions.json_text import marked_kind, unmarked_key
 from quotelake.functions.uuids import has_time
 from quotelake.functions.values import label
-from quotelake.operators.messages import decode_messages, parse_quotes
+from quotelake.operators.json_records import with_members
+from quotelake.operators.messages import parse_quotes
 from quotelake.schema import LISTING_COLUMNS, QUOTE_KEYS
 from quotelake.sources.tables import read_messages
 
@@ -17,8 +18,8 @@ _SKETCH_ITEMS_PER_REPORTED = 50
 
 def profile_keys(messages: DataFrame) -> DataFrame:
     """Count the messages per top-level key and JSON type, and rate each pair against the quote schema."""
-    members = decode_messages(messages).select("msg_time", F.inline(marked_members("msg_value")))
-    pairs = members.groupBy(member_key("key").alias("json_key"), member_kind("value").alias("json_type")).agg(
+    members = with_members(messages, "string(msg_value)").select("msg_time", F.inline("members"))
+    pairs = members.groupBy(unmarked_key("key").alias("json_key"), marked_kind("value").alias("json_type")).agg(
         F.count("*").alias("n_messages"), F.min("msg_time").alias("first_seen"), F.max("msg_time").alias("last_seen")
     )
     status = (

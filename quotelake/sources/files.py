@@ -14,6 +14,8 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.operators.tuning import over_all_cores
+
 
 class Folder:
     """A folder on any file system that Spark can write to."""
@@ -61,6 +63,12 @@ class Folder:
             stream.close()
         self.reveal(draft, name)
 
+    def write_parquet(self, name: str, rows: DataFrame) -> None:
+        """Add a subfolder of Parquet files that a stream watching this folder sees whole or not at all."""
+        draft = draft_name()
+        rows.write.parquet(f"{self.uri}/{draft}")
+        self.reveal(draft, name)
+
     def reveal(self, draft: str, name: str) -> None:
         """Give a finished draft its final name, which must still be free."""
         if self.has(name) or not self._fs.rename(self._at(draft), self._at(name)):
@@ -96,7 +104,9 @@ def write_named_files(files: DataFrame, folder: Folder) -> int:
             )
             yield pa.record_batch({"added": [added]})
 
-    written = files.select("location", F.col("content").cast("binary")).mapInArrow(write, "added bigint")
+    # The time goes into waiting for the file system, not into bytes, so every core should take part.
+    contents = files.select("location", F.col("content").cast("binary"))
+    written = over_all_cores(contents, "location").mapInArrow(write, "added bigint")
     return written.agg(F.sum("added")).first()[0] or 0
 
 

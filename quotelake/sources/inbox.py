@@ -5,6 +5,7 @@ removes a file from a folder that it was given. Only a `WorkingInbox` removes fi
 """
 
 import logging
+import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quotelake.operators.tuning import over_all_cores
 from quotelake.sources.files import Folder, open_in_task, write_named_files
-from quotelake.sources.tables import stream_table
+from quotelake.sources.tables import FILES_PER_BATCH, stream_table
 from quotelake.workspace import materialize, new_folder
 
 FILE_COLUMNS = ("file_id", "folder", "file_name", "modified_at", "file_text")
@@ -27,6 +28,7 @@ SNAPSHOT_ENDING = ".json"
 FEED_EXPORT = "output.json"
 
 _BINARY_FILE = "path string, modificationTime timestamp_ltz, length bigint, content binary"
+_LISTED = "file_id bigint, folder string, file_name string, modified_at timestamp_ltz, location string"
 _log = logging.getLogger(__name__)
 
 
@@ -109,6 +111,29 @@ class InboxFolder:
         )
 
 
+class IndexedInbox(InboxFolder):
+    """An inbox with too many files for Spark's file source, which keeps all their names in one process.
+
+    `update_index` lists the files in parallel and adds the new ones to a Parquet table. The stream
+    follows that table, and its tasks open the files.
+    """
+
+    def __init__(self, path: str, index: str):
+        super().__init__(path)
+        self._index = index
+
+    def update_index(self, spark: SparkSession) -> None:
+        """Announce the files that have appeared since the last call."""
+        index = Folder(spark, self._index).create()
+        known = spark.read.schema(_LISTED).parquet(index.uri, recursiveFileLookup=True)
+        index.write_parquet(uuid.uuid4().hex, self.listing(spark).join(known, "location", "anti"))
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """Deliver each eligible file once, as it is announced."""
+        reader = spark.readStream.schema(_LISTED).option("maxFilesPerTrigger", FILES_PER_BATCH)
+        return self.read(reader.parquet(Folder(spark, self._index).create().uri, recursiveFileLookup=True))
+
+
 class WorkingInbox(InboxFolder):
     """A new inbox in the shared workspace, filled with copies of `files`, which it may also remove."""
 

@@ -5,11 +5,10 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quotelake.functions.json_text import parse_object, text_struct
 from quotelake.functions.sql_text import identifier
+from quotelake.operators.json_records import with_object_fields
 from quotelake.operators.tuning import leaves_cores_idle
 from quotelake.schema import LAKE_KEYS, to_stored_names
 from quotelake.sources.files import Folder
@@ -80,12 +79,10 @@ def read_lines(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, fields: Sequence[str] = tuple(LAKE_KEYS)) -> DataFrame:
-    """Add the lake columns `fields` as stored, and `is_record`: whether the line is one JSON object."""
-    record = parse_object("line", [LAKE_KEYS[name] for name in fields]).cast(text_struct(fields))
-    flat = F.struct("_record.*", F.col("_record").isNotNull().alias("is_record"))
-    return lines.withColumn("_record", record).select(*lines.columns, F.inline(F.array(flat)))
+    """Add the lake columns `fields` as stored, and `is_object`, which makes a line a record."""
+    return with_object_fields(lines, "line", {name: LAKE_KEYS[name] for name in fields})
 
 
 def read_records(spark: SparkSession, lake: Lake, fields: Sequence[str] = tuple(LAKE_KEYS)) -> DataFrame:
     """The columns `fields` of every record of the lake, repeats included."""
-    return parse_lines(read_lines(spark, lake), fields).where("is_record").select(*fields)
+    return parse_lines(read_lines(spark, lake), fields).where("is_object").select(*fields)

@@ -12,6 +12,7 @@ from quotelake.functions.clock import MINUTE, period_start, utc_day
 from quotelake.functions.values import differs_by, ratio
 from quotelake.operators.lookup import Lookup
 from quotelake.operators.messages import parse_quotes, quote_digest
+from quotelake.operators.repeats import first_seen
 from quotelake.operators.ticks import TICK_ORDER, by_day, candle, tick_rows, with_values
 from quotelake.sources.stored import StoredTable
 from quotelake.sources.tables import read_quotes
@@ -51,7 +52,7 @@ def start_candles(
     minutes: int = 5,
 ) -> StreamingQuery:
     """Keep a candle per coin and `minutes` of quote time in `table`. Exact resends count once."""
-    ticks = _digested_ticks(topic.stream(spark)).dropDuplicates(["digest"])
+    ticks = first_seen(_digested_ticks(topic.stream(spark)), "digest")
     candles = ticks.groupBy("coin", period_start("quote_time", minutes * MINUTE).alias("window_start")).agg(*candle())
     return start_upserts(
         candles.withColumn("quote_day", utc_day("window_start")), table, WINDOW_KEY, checkpoint, interval
@@ -105,11 +106,9 @@ def start_breakouts(
             tick_rows(archive).groupBy("coin").agg(F.min("price").alias("low"), F.max("price").alias("high"))
         )
     ranges = Lookup.of(stored_ranges.read(), "coin")
-    breaking = (
-        ranges.join(_digested_ticks(topic.stream(spark)), keys_like=tick_rows(archive))
-        .where("price not between low and high")
-        .dropDuplicates(["digest"])
-        .withColumn("side", F.expr("if(price > high, 'high', 'low')"))
+    compared = ranges.join(_digested_ticks(topic.stream(spark)), keys_like=tick_rows(archive))
+    breaking = first_seen(compared.where("price not between low and high"), "digest").withColumn(
+        "side", F.expr("if(price > high, 'high', 'low')")
     )
     breakouts = breaking.groupBy("coin", by_day(), "side").agg(
         F.expr("double(if(side = 'high', max(high), min(low))) as archive_price"),

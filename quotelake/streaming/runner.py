@@ -21,6 +21,7 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interv
         # Without a watermark, state only grows; it has to live on disk and be saved by its changes.
         f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
         # Spark would look up the files of a batch with one task for each.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
     }

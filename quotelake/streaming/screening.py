@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotelake.functions.uuids import uuid_time
-from quotelake.functions.values import amount, label
+from quotelake.functions.uuids import has_time, uuid_time
+from quotelake.functions.values import is_amount, label
 from quotelake.operators.messages import parse_quotes, quote_digest
+from quotelake.operators.repeats import first_seen
 from quotelake.schema import QUOTE_COLUMNS
 from quotelake.sources.stored import Batch, StoredTable
 from quotelake.sources.topics import MessageSource, RecordedTopic
@@ -21,9 +22,10 @@ def with_verdict(messages: DataFrame) -> DataFrame:
     reason = (
         F.when(size == 0, "empty")
         .when(~F.col("is_object"), "malformed")
-        .when(uuid_time("uuid").isNull(), "no_time")
+        .when(~has_time("uuid"), "no_time")
         .when(label("symbol").isNull(), "no_coin")
-        .when(F.zeroifnull(amount("price")) == 0, "no_price")
+        .when(is_amount("price", above_zero=True), None)
+        .otherwise("no_price")
     )
     return parse_quotes(messages).withColumns({"reason": reason, "value_bytes": size})
 
@@ -55,12 +57,11 @@ def start_dedup(
     """
     is_timed = F.col("quote_time").isNotNull()
     position = F.concat_ws("/", "partition_id", "msg_offset").cast("binary")
-    first_seen = (
+    identified = (
         parse_quotes(topic.stream(spark))
         .withColumn("quote_time", uuid_time("uuid"))
         .withColumn("msg_value", F.when(~is_timed, F.col("msg_value")))
         .withColumn("identity", F.when(is_timed, quote_digest()).otherwise(position))
-        .dropDuplicates(["identity"])
     )
 
     def split(rows: DataFrame, batch: Batch) -> None:
@@ -70,7 +71,7 @@ def start_dedup(
         StoredTable(spark, f"{output}/untimed").add(rows.where(~is_timed).select(*_ENVELOPE), batch)
         quotes.add(rows.where(is_timed).select(*QUOTE_COLUMNS, "quote_time"), batch)
 
-    return start_batches(first_seen, cached(split), checkpoint, interval)
+    return start_batches(first_seen(identified, "identity"), cached(split), checkpoint, interval)
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.functions.clock import MINUTE, period_number, seconds_between
 from quotelake.functions.uuids import uuid_collector, uuid_time
-from quotelake.functions.values import amount
+from quotelake.functions.values import is_amount
 from quotelake.operators.messages import parse_quotes
 from quotelake.sources.stored import WITHDRAWN, Batch, StoredTable
 from quotelake.sources.topics import MessageSource, RecordedTopic
@@ -52,7 +52,7 @@ def start_collector_sessions(
         uuid_time("uuid").alias("session_start"),
         uuid_time("uuid").alias("session_end"),
         F.lit(1).alias("n_messages"),
-        (F.zeroifnull(amount("price")) == 0).cast("int").alias("n_unpriced"),
+        F.when(is_amount("price", above_zero=True), 0).otherwise(1).alias("n_unpriced"),
     )
     return start_batches(moments, update, checkpoint, interval)
 

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quotelake.functions import clock, json_text, uuids, values
+from quotelake.operators.json_records import with_members, with_object_fields
 from tests.support import at, rows_of, time_of
 
 few_examples = settings(max_examples=4, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
@@ -100,7 +101,10 @@ def test_only_one_whole_object_is_parsed(spark):
         "{}": {"a": None},
     }
     broken = [None, "", "null", "[{}]", "{} x", "{}{}", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}', '{"a": "1", "b": "']
-    assert_maps(spark, json_text.parse_object("x", ["a"]), cases | dict.fromkeys(broken))
+    texts = spark.createDataFrame([(text,) for text in (*cases, *broken)], "x string")
+    parsed = rows_of(with_object_fields(texts, "x", {"a": "a"}))
+    assert {row["x"]: {"a": row["a"]} for row in parsed if row["is_object"]} == cases
+    assert [row["a"] for row in parsed if not row["is_object"]] == [None] * len(broken)
 
 
 json_values = st.recursive(
@@ -115,8 +119,7 @@ KINDS = {str: "string", bool: "boolean", int: "number", float: "number", list: "
 @given(st.lists(st.dictionaries(st.text(), json_values, max_size=3), min_size=25, max_size=25))
 def test_members_keep_their_keys_and_kinds(spark, objects):
     texts = [*map(json.dumps, objects), r'{"a": 1, "b": "1", "a": "\\", "c": {"k": 1, "k": 2}, "d": "true"}']
-    members = F.transform(
-        json_text.marked_members("x"), lambda m: F.array(json_text.member_key(m.key), json_text.member_kind(m.value))
-    )
+    members = with_members(spark.createDataFrame([(text,) for text in texts], "x string"), "x")
+    kinds = F.transform("members", lambda m: F.array(json_text.unmarked_key(m.key), json_text.marked_kind(m.value)))
     expected = [[[key, KINDS.get(type(value), "null")] for key, value in json.loads(text).items()] for text in texts]
-    assert list(map(sorted, evaluate(spark, members, texts))) == list(map(sorted, expected))
+    assert [sorted(found) for (found,) in members.select(kinds).collect()] == list(map(sorted, expected))
