@@ -18,6 +18,7 @@ from quotelake.plans.lake.catalog import DEFAULT_TABLE, catalog_lake, query_lake
 from quotelake.plans.lake.upkeep import backfill_lake, compact_lake
 from quotelake.plans.pages.snapshots import write_snapshots
 from quotelake.queries import all_queries
+from quotelake.session import build_session
 from quotelake.sources.database import DatabaseTable
 from quotelake.sources.inbox import InboxFolder
 from quotelake.sources.lake import LakeFolder
@@ -29,9 +30,6 @@ from quotelake.streaming.runner import DRAIN
 
 Arguments = argparse.Namespace
 
-# Streams run for months, so Spark may discard the checkpoints of batches that are done.
-_SETTINGS = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
-
 # Streaming jobs that need nothing but the topic.
 _WATCHERS = {
     "quarantine": screening.start_quarantine,
@@ -225,8 +223,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name:27} {inspect.getdoc(query).splitlines()[0]}")
         return
-    builder = SparkSession.builder.appName(f"quotelake {args.command}")
-    spark = builder.config(map=_SETTINGS | dict(args.conf)).getOrCreate()
+    spark = build_session(f"quotelake {args.command}", dict(args.conf))
     run, _ = _COMMANDS[args.command]
     result = run(spark, args)
     if isinstance(result, StreamingQuery):

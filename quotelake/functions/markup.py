@@ -7,56 +7,68 @@ reopened, and comments and scripts hold no elements. It makes one pass and build
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 from html import unescape
 from html.entities import html5
 
-
-def _tags(names: str) -> frozenset[str]:
-    return frozenset(names.split())
-
-
-# Element classes and implied end tags of the HTML standard.
-_VOID = _tags("area base br col embed hr img input link meta param source track wbr")
+# Classes of elements in the HTML standard.
+_VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _RAW_TEXT = ("script", "style", "title", "textarea", "xmp", "iframe", "noembed", "noframes")
-_FORMATTING = _tags("a b big code em font i nobr s small strike strong tt u")
-_CELLS = _tags("td th caption")
-_TABLE_PARTS = _CELLS | _tags("tr tbody thead tfoot colgroup")
-_BLOCKS = _tags(
+_FORMATTING = {"a", "b", "big", "code", "em", "font", "i", "nobr", "s", "small", "strike", "strong", "tt", "u"}
+_BLOCKS = set(
     "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form "
-    "h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table ul"
+    "h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table ul".split()
 )
-_TABLE_SCOPE = _tags("table template")
-_SCOPE = _TABLE_SCOPE | _CELLS | _tags("object")
+_CELLS = {"td", "th", "caption"}
+_TABLE_PARTS = _CELLS | {"tr", "tbody", "thead", "tfoot", "colgroup"}
+_TABLE_SCOPE = {"table", "template"}
+_SCOPE = _TABLE_SCOPE | _CELLS | {"object"}
 _STRUCTURE = _BLOCKS | _TABLE_PARTS | _SCOPE
-_ITEM_SCOPE = _STRUCTURE - _tags("address div p")
+_ITEM_SCOPE = _STRUCTURE - {"address", "div", "p"}
+
 # Start tag -> the open elements that it ends, and those beyond which it doesn't look.
-_ENDS = {
-    "a": (_tags("a"), _STRUCTURE),
-    "li": (_tags("li"), _ITEM_SCOPE),
-    "option": (_tags("option"), _tags("select")),
-    "tr": (_CELLS | _tags("tr"), _TABLE_SCOPE),
-    **dict.fromkeys(("dd", "dt"), (_tags("dd dt"), _ITEM_SCOPE)),
-    **dict.fromkeys(("td", "th"), (_CELLS, _TABLE_SCOPE | _tags("tr"))),
+_IMPLIED_ENDS = {
+    **dict.fromkeys(_BLOCKS, ({"p"}, _STRUCTURE)),
+    **dict.fromkeys(("dd", "dt"), ({"dd", "dt", "p"}, _ITEM_SCOPE)),
+    **dict.fromkeys(("td", "th"), (_CELLS, _TABLE_SCOPE | {"tr"})),
     **dict.fromkeys(("tbody", "thead", "tfoot"), (_TABLE_PARTS, _TABLE_SCOPE)),
+    "tr": (_CELLS | {"tr"}, _TABLE_SCOPE),
+    "li": ({"li", "p"}, _ITEM_SCOPE),
+    "a": ({"a"}, _STRUCTURE),
+    "option": ({"option"}, {"select"}),
 }
 # End tag -> the open elements beyond which it doesn't look; for other tags that is any structure.
 _END_SCOPES = {
     **dict.fromkeys(_BLOCKS | _FORMATTING, _SCOPE),
     **dict.fromkeys(_TABLE_PARTS | _TABLE_SCOPE, _TABLE_SCOPE),
-    "li": _SCOPE | _tags("ul ol"),
+    "li": _SCOPE | {"ul", "ol"},
 }
+# As in browsers, elements nested deeper than this become siblings.
+_MAX_DEPTH = 512
+_MAX_KNOWN_TAGS = 50_000
 
 _FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+))*+"""
-_RAW_ELEMENTS = "|".join(rf"{tag}(?=[\s/>]).*?(?=</{tag}[\s/>]|\Z)" for tag in _RAW_TEXT)
-_TOKEN = re.compile(rf"(<(?:{_RAW_ELEMENTS}|/?[a-z]{_ATTRIBUTES}>?|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?))", _FLAGS)
+_RAW_ELEMENT = "|".join(rf"{name}(?=[\s/>]).*?(?=</{name}[\s/>]|\Z)" for name in _RAW_TEXT)
+_COMMENT = r"!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?"
+_TOKEN = re.compile(rf"(<(?:/[a-z]++>|{_RAW_ELEMENT}|/?[a-z]{_ATTRIBUTES}>?|{_COMMENT}))", _FLAGS)
 _TAG = re.compile(rf"<(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>(.*)", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
 _ENTITY = re.compile(r"&(#[0-9]+;?|#x[0-9a-f]+;?|[a-z][a-z0-9]*[;=]?)", _FLAGS)
 _SELECTOR = re.compile(r"((?:\s*+(?:[\w-]++|\*|(?=\.))(?:\.[\w-]++)*+)+)(?:::(text)|::attr\(([^\s()]+)\))?\s*")
-_MAX_KNOWN_TAGS = 50_000
-# As in browsers, elements nested deeper than this become siblings.
-_MAX_DEPTH = 512
+
+Record = list[str | None]
+
+
+@dataclass
+class _Tag:
+    """A piece of markup. Comments and cut-off tags have no name."""
+
+    name: str
+    is_end: bool
+    attributes: dict[str, str]
+    raw_text: str
+    matching_steps: int
 
 
 class Matcher:
@@ -70,141 +82,138 @@ class Matcher:
     """
 
     def __init__(self, rows: str | None, row_fields: Sequence[str] = (), page_fields: Sequence[str] = ()):
-        self._steps: list[tuple[str, frozenset[str]]] = []
+        self._steps: list[tuple[str, set[str]]] = []
         self._fields: list[tuple[int, int, str | None]] = []
-        self._known_tags: dict[str, tuple] = {}
-        self._widths = len(row_fields), len(page_fields)
+        self._known_tags: dict[str, _Tag] = {}
+        self._row_width, self._page_width = len(row_fields), len(page_fields)
         first_row_step, self._last_row_step = self._add(rows, None) if rows else (0, 0)
         self._row_start = sum(self._add(field, index)[0] for index, field in enumerate(row_fields))
         self._page_start = first_row_step + sum(self._add(field, index)[0] for index, field in enumerate(page_fields))
         self._last_steps = self._last_row_step + sum(bit for bit, _, _ in self._fields)
+        # An open element is its tag, its records with their steps, and the fields that await its text.
+        self._open: list[tuple[_Tag, list[tuple[Record, int]], Sequence[tuple[Record, int]]]] = []
+        self._to_reopen: dict[str, _Tag] = {}
+        self._rows: list[Record] = []
 
-    def match(self, html: str | None) -> tuple[list[list], list]:
+    def match(self, html: str | None) -> tuple[list[Record], Record]:
         """Return the fields of each row in document order, and those of the page; None without a match."""
-        rows, page = [], [None] * self._widths[1]
-        # Open elements as (tag, token, scopes, the fields that a text directly inside would fill).
-        stack = [("", "", ((page, self._page_start),), ())]
-        to_reopen, filling = {}, ()
+        page = [None] * self._page_width
+        self._open = elements = [(self._read_tag(""), [(page, self._page_start)], ())]
+        self._to_reopen, self._rows, filling = {}, [], ()
         pieces = _TOKEN.split((html or "").replace("\r\n", "\n").replace("\r", "\n"))
         for token, text in zip(pieces[1::2], pieces[2::2]):
-            tag, is_end, _, _, raw_text = self._known_tags.get(token) or self._read_tag(token)
-            if is_end:
-                if not (to_reopen and to_reopen.pop(tag, None)) and _close(stack, tag, to_reopen):
-                    filling = ()
-            else:
+            tag = self._known_tags.get(token) or self._read_tag(token)
+            if not tag.is_end:
+                filling = ()
+                self._start(tag)
+            elif self._end(tag.name):
                 filling = ()
-                if tag:
-                    self._start(stack, tag, token, to_reopen, rows)
-            if text and to_reopen:
-                self._reopen(stack, to_reopen, rows)
-            if (text or raw_text) and stack[-1][3]:
-                filling = filling or [(record, index) for record, index in stack[-1][3] if record[index] is None]
+            if text or tag.raw_text:
+                self._reopen_formatting()
+                filling = filling or [(record, index) for record, index in elements[-1][2] if record[index] is None]
                 for record, index in filling:
-                    record[index] = (record[index] or "") + (raw_text or unescape(text))
-        return rows, page
+                    record[index] = (record[index] or "") + (tag.raw_text or unescape(text))
+        return self._rows, page
 
-    def _add(self, selector: str, index: int | None) -> tuple[int, int]:
+    def _add(self, selector: str, field_index: int | None) -> tuple[int, int]:
+        """Give each step of a selector its bit, and return the first and the last."""
         parts = _SELECTOR.fullmatch(selector)
-        if not parts or (index is None) == bool(parts[2] or parts[3]):
-            raise ValueError(f"not a valid {'row' if index is None else 'field'} selector: {selector!r}")
+        if not parts or (field_index is None) == bool(parts[2] or parts[3]):
+            raise ValueError(f"not a valid {'row' if field_index is None else 'field'} selector: {selector!r}")
         first = 1 << len(self._steps)
-        for tag, *classes in (step.split(".") for step in parts[1].split()):
-            self._steps.append((tag.lower().strip("*"), frozenset(classes)))
+        for name, *classes in (step.split(".") for step in parts[1].split()):
+            self._steps.append((name.lower().strip("*"), set(classes)))
         last = 1 << (len(self._steps) - 1)
-        if index is not None:
-            self._fields.append((last, index, parts[3] and parts[3].lower()))
+        if field_index is not None:
+            self._fields.append((last, field_index, parts[3] and parts[3].lower()))
         return first, last
 
-    def _read_tag(self, token: str) -> tuple:
-        """Return (tag, is_end, matching steps, attributes, raw text). Comments and cut-off tags have no tag."""
+    def _read_tag(self, token: str) -> _Tag:
+        """Parse a token and remember it, since the pages of a site repeat the same few tags."""
         parts = _TAG.fullmatch(token)
-        slash, tag, attribute_text, raw_text = parts.groups() if parts else ("", "", "", "")
-        tag, attributes = tag.lower(), {}
-        for name, *value in _ATTRIBUTE.findall(attribute_text):
-            attributes.setdefault(name.lower(), _ENTITY.sub(_decode_in_attribute, "".join(value)))
+        slash, name, attribute_text, raw_text = parts.groups() if parts else ("", "", "", "")
+        name, attributes = name.lower(), {}
+        for key, *value in _ATTRIBUTE.findall(attribute_text):
+            attributes.setdefault(key.lower(), _ENTITY.sub(_decode_in_attribute, "".join(value)))
         classes = set(re.findall(r"\S+", attributes.get("class", ""), re.ASCII))
-        steps = sum(
-            1 << bit for bit, (name, needed) in enumerate(self._steps) if name in ("", tag) and needed <= classes
-        )
-        known = tag, bool(slash), steps, attributes, unescape(raw_text) if tag in ("title", "textarea") else raw_text
-        if not raw_text and len(token) < 1_000 and len(self._known_tags) < _MAX_KNOWN_TAGS:
-            self._known_tags[token] = known
-        return known
-
-    def _start(self, stack: list, tag: str, token: str, to_reopen: dict, rows: list) -> None:
-        if tag in _ENDS:
-            _end_implied(stack, *_ENDS[tag], to_reopen)
-        if tag in _BLOCKS:
-            _end_implied(stack, ("p",), _STRUCTURE, to_reopen)
-        elif tag in _TABLE_PARTS:
-            to_reopen.clear()
-            if stack[-1][0] == "table" and tag in ("tr", "td", "th"):
-                self._open(stack, "<tbody>", rows)
-        elif to_reopen:
-            to_reopen.pop(tag, None)
-            self._reopen(stack, to_reopen, rows)
-        self._open(stack, token, rows)
-
-    def _reopen(self, stack: list, to_reopen: dict, rows: list) -> None:
-        while to_reopen:
-            self._open(stack, to_reopen.popitem()[1], rows)
-
-    def _open(self, stack: list, token: str, rows: list) -> None:
-        tag, _, steps, attributes, _ = self._known_tags.get(token) or self._read_tag(token)
-        scopes, wants_text = stack[-1][2], []
-        if steps:
-            outer, scopes = scopes, []
+        fits = (wanted in ("", name) and needed <= classes for wanted, needed in self._steps)
+        raw_text = unescape(raw_text) if name in ("title", "textarea") else raw_text
+        tag = _Tag(name, bool(slash), attributes, raw_text, sum(fit << bit for bit, fit in enumerate(fits)))
+        if len(token) < 1_000 and len(self._known_tags) < _MAX_KNOWN_TAGS:
+            self._known_tags[token] = tag
+        return tag
+
+    def _start(self, tag: _Tag) -> None:
+        if tag.name in _IMPLIED_ENDS:
+            ended, scope = _IMPLIED_ENDS[tag.name]
+            depth = len(self._open) - 1
+            while depth and ((name := self._open[depth][0].name) in ended or name not in scope):
+                if name in ended:
+                    self._close_from(depth)
+                depth -= 1
+        if tag.name in _TABLE_PARTS:
+            self._to_reopen.clear()
+            if self._open[-1][0].name == "table" and tag.name in ("tr", "td", "th"):
+                self._push(self._read_tag("<tbody>"))
+        elif self._to_reopen and tag.name not in _BLOCKS:
+            self._to_reopen.pop(tag.name, None)
+            self._reopen_formatting()
+        if tag.name:
+            self._push(tag)
+
+    def _end(self, name: str) -> bool:
+        """Apply an end tag, and tell whether it ends the text before it."""
+        if name in ("body", "html") or (self._to_reopen and self._to_reopen.pop(name, None)):
+            return False
+        if self._open[-1][0].name != name:
+            scope, depth = _END_SCOPES.get(name, _STRUCTURE), len(self._open) - 1
+            while (found := self._open[depth][0].name) != name:
+                if not depth or found in scope:
+                    return name in ("p", "br")
+                depth -= 1
+            self._close_from(depth + 1)
+        self._open.pop()
+        if self._to_reopen and name in _CELLS:
+            self._to_reopen.clear()
+        return True
+
+    def _close_from(self, depth: int) -> None:
+        """Close elements whose end tags are missing. Their formatting carries on, but not out of a cell."""
+        while len(self._open) > depth:
+            tag = self._open.pop()[0]
+            if tag.name in _FORMATTING:
+                self._to_reopen[tag.name] = tag
+            elif tag.name in _CELLS:
+                self._to_reopen.clear()
+
+    def _reopen_formatting(self) -> None:
+        while self._to_reopen:
+            self._push(self._to_reopen.popitem()[1])
+
+    def _push(self, tag: _Tag) -> None:
+        """Open an element, advancing the selectors that it matches."""
+        scopes, awaiting_text = self._open[-1][1], ()
+        if tag.matching_steps:
+            outer, scopes, awaiting_text = scopes, [], []
             for record, enabled in outer:
-                hit = enabled & steps
-                scopes.append((record, enabled | (hit & ~self._last_steps) << 1))
-                if hit & self._last_row_step:
-                    rows.append([None] * self._widths[0])
-                    scopes.append((rows[-1], self._row_start))
-                for bit, index, attribute in self._fields if hit & self._last_steps else ():
-                    if hit & bit and record[index] is None:
+                matched = enabled & tag.matching_steps
+                completed = matched & self._last_steps
+                scopes.append((record, enabled | (matched - completed) << 1))
+                if completed & self._last_row_step:
+                    self._rows.append([None] * self._row_width)
+                    scopes.append((self._rows[-1], self._row_start))
+                for bit, index, attribute in self._fields if completed else ():
+                    if completed & bit and record[index] is None:
                         if attribute:
-                            record[index] = attributes.get(attribute)
+                            record[index] = tag.attributes.get(attribute)
                         else:
-                            wants_text.append((record, index))
-        if tag not in _VOID:
-            del stack[_MAX_DEPTH:]
-            stack.append((tag, token, scopes, wants_text))
+                            awaiting_text.append((record, index))
+        if tag.name not in _VOID:
+            if len(self._open) > _MAX_DEPTH:
+                self._open.pop()
+            self._open.append((tag, scopes, awaiting_text))
 
 
 def _decode_in_attribute(entity: re.Match) -> str:
     """In an attribute, `&copy=1` and `&region` are parts of a URL and no entities."""
     return unescape(entity[0]) if entity[1].startswith("#") or entity[1] in html5 else entity[0]
-
-
-def _close(stack: list, tag: str, to_reopen: dict) -> bool:
-    """Apply an end tag, and tell whether it ended anything."""
-    if tag in ("body", "html"):
-        return False
-    if stack[-1][0] != tag:
-        scope = _END_SCOPES.get(tag, _STRUCTURE)
-        depth = len(stack) - 1
-        while depth and stack[depth][0] != tag and stack[depth][0] not in scope:
-            depth -= 1
-        if stack[depth][0] != tag:
-            return tag in ("p", "br")
-        _pop_to(stack, depth + 1, to_reopen)
-    if stack.pop()[0] in _CELLS:
-        to_reopen.clear()
-    return True
-
-
-def _end_implied(stack: list, ended: Sequence[str], scope: frozenset[str], to_reopen: dict) -> None:
-    for depth in range(len(stack) - 1, 0, -1):
-        if stack[depth][0] in ended:
-            _pop_to(stack, depth, to_reopen)
-        elif stack[depth][0] in scope:
-            return
-
-
-def _pop_to(stack: list, depth: int, to_reopen: dict) -> None:
-    while len(stack) > depth:
-        tag, token, _, _ = stack.pop()
-        if tag in _FORMATTING:
-            to_reopen[tag] = token
-        elif tag in _CELLS:
-            to_reopen.clear()

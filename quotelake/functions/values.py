@@ -15,6 +15,8 @@ EXACT = "decimal(38,12)"
 DOUBLE = "double"
 UNITS_PER_ONE = 10**12
 
+_WHOLE_NUMBER = "decimal(38,0)"
+
 # Suffix of an amount -> power of ten.
 _MAGNITUDES = {"K": 3, "M": 6, "B": 9, "T": 12}
 
@@ -23,8 +25,8 @@ _SCRUBBED = "[^a-zA-Z0-9 ]"
 # Java matches a class of listed characters several times faster than one of ranges.
 _ORDINARY_AMOUNT = r"\A[0123456789KMBT$,.]*\z"
 
-_WHOLE = r"(?:[0-9]{1,14}|[0-9]{1,3}(?:,[0-9]{3}){1,3}|[0-9]{1,2}(?:,[0-9]{3}){4})"
-_NUMBER = _WHOLE + r"(?:\.[0-9]{1,12})?"
+_DIGITS = r"(?:[0-9]{1,14}|[0-9]{1,3}(?:,[0-9]{3}){1,3}|[0-9]{1,2}(?:,[0-9]{3}){4})"
+_NUMBER = _DIGITS + r"(?:\.[0-9]{1,12})?"
 
 
 def _fits(text: ColumnOrName, form: str) -> Column:
@@ -107,8 +109,10 @@ def units(value: ColumnOrName) -> Column:
     none to lose, so thresholds are tested on these.
     """
     value = as_column(value)
-    parts = (F.pmod(value, F.lit(1)) * UNITS_PER_ONE).cast("decimal(12,0)")
-    return (F.floor(value) * UNITS_PER_ONE + parts).cast("decimal(38,0)")
+    product = F.try_multiply(value, F.lit(UNITS_PER_ONE)).cast(_WHOLE_NUMBER)
+    # The product keeps room for a fraction, so the very largest values have to be taken in two parts.
+    in_parts = F.floor(value) * UNITS_PER_ONE + (F.pmod(value, F.lit(1)) * UNITS_PER_ONE).cast("decimal(12,0)")
+    return F.coalesce(product, in_parts.cast(_WHOLE_NUMBER))
 
 
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
@@ -133,4 +137,5 @@ def differs_by(value: ColumnOrName, base: ColumnOrName, basis_points: int) -> Co
 
 def difference(minuend: ColumnOrName, subtrahend: ColumnOrName) -> Column:
     """Subtract exact amounts. Spark's own minus would drop the last fraction digit to make room for a carry."""
-    return F.concat((units(minuend) - units(subtrahend)).cast("string"), F.lit("E-12")).cast(EXACT)
+    a, b = as_column(minuend), as_column(subtrahend)
+    return F.coalesce(a.try_cast("decimal(37,12)") - b.try_cast("decimal(37,12)"), (a - b).cast(EXACT))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quotelake.operators.tuning import over_all_cores
 
 COINS_PER_BLOCK = 100
-_COLUMNS = {"coin_a": "string", "coin_b": "string", "n_hours": "bigint", "correlation": "double"}
+_PAIRS = "coin_a string, coin_b string, n_hours bigint, correlation double"
 
 
 def correlation_matrix(
@@ -26,38 +26,40 @@ def correlation_matrix(
     Pairs with fewer than `min_hours`, or in which one coin's returns are all equal, give no row.
     """
     n_blocks = max(1, math.ceil(n_coins / coins_per_block))
-    tiles = returns.select(
+    dealt = returns.select(
         "coin",
         F.unix_seconds("hour_start").alias("hour"),
         "log_return",
         F.pmod(F.xxhash64("coin"), F.lit(n_blocks)).alias("block"),
         F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("other"),
-    ).withColumns({"row": F.least("block", "other"), "column": F.greatest("block", "other")})
+    )
+    tiles = dealt.withColumns({"row": F.least("block", "other"), "column": F.greatest("block", "other")})
 
     def correlate(tile: pd.DataFrame) -> pd.DataFrame:
         return _correlate_tile(tile, min_hours)
 
-    schema = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
-    return over_all_cores(tiles, "row", "column").groupBy("row", "column").applyInPandas(correlate, schema)
+    return over_all_cores(tiles, "row", "column").groupBy("row", "column").applyInPandas(correlate, _PAIRS)
 
 
 def _correlate_tile(tile: pd.DataFrame, min_hours: int) -> pd.DataFrame:
-    table = tile.pivot(index=["block", "coin"], columns="hour", values="log_return")
+    """Correlate each coin of the tile's row block with the coins of its column block, each pair once."""
+    table = tile.pivot(index=["coin", "block"], columns="hour", values="log_return").sort_index()
     series = table.to_numpy()
-    blocks, coins = (table.index.get_level_values(level).to_numpy() for level in ("block", "coin"))
+    coins, blocks = (table.index.get_level_values(level).to_numpy() for level in ("coin", "block"))
+    n_hours = np.zeros((len(coins), len(coins)), dtype=np.int64)
+    correlation = np.zeros(n_hours.shape)
     is_partner = blocks == tile["column"].iloc[0]
-    found = []
     for own in np.flatnonzero(blocks == tile["row"].iloc[0]):
         is_partner[own] = False
         hours = ~np.isnan(series[own])
-        usable, n_hours, correlation = _against(series[own, hours], series[is_partner][:, hours], min_hours)
-        partners = coins[is_partner][usable]
-        is_first = partners < coins[own]
-        own_name = coins[own : own + 1]
-        found.append(
-            (np.where(is_first, partners, own_name), np.where(is_first, own_name, partners), n_hours, correlation)
-        )
-    return pd.DataFrame(dict(zip(_COLUMNS, map(np.concatenate, zip(*found)))), columns=list(_COLUMNS))
+        usable, counts, values = _against(series[own, hours], series[np.ix_(is_partner, hours)], min_hours)
+        partners = np.flatnonzero(is_partner)[usable]
+        pairs = np.minimum(own, partners), np.maximum(own, partners)
+        n_hours[pairs], correlation[pairs] = counts, values
+    a, b = np.nonzero(n_hours)
+    return pd.DataFrame(
+        {"coin_a": coins[a], "coin_b": coins[b], "n_hours": n_hours[a, b], "correlation": correlation[a, b]}
+    )
 
 
 def _against(own: np.ndarray, others: np.ndarray, min_hours: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.markup import Matcher
 from quotelake.functions.urls import resolve_link
+from quotelake.operators.top import top_per_group
 from quotelake.schema import MISSING
 
 ROW_LIMIT = 20
@@ -62,9 +63,8 @@ def parse_pages(pages: DataFrame, layout: Layout, *page_columns: str) -> DataFra
 
     base = F.coalesce("url", F.lit("")) if layout.next_link else F.lit("")
     schema = f"{pages.select(*page_columns).schema.toDDL()}, rows array<array<string>>, next_url string"
-    return pages.select(
-        *page_columns, base.alias("_base"), F.make_valid_utf8("html").alias("_html")
-    ).mapInArrow(parse, schema)
+    inputs = pages.select(*page_columns, base.alias("_base"), F.make_valid_utf8("html").alias("_html"))
+    return inputs.mapInArrow(parse, schema)
 
 
 def page_rows(parsed: DataFrame, layout: Layout, *page_columns: str) -> DataFrame:
@@ -81,16 +81,11 @@ def extract_rows(pages: DataFrame, layout: Layout, *page_columns: str) -> DataFr
 def first_rows_per_crawl(parsed: DataFrame, limit: int = ROW_LIMIT) -> DataFrame:
     """Cut parsed pages down to the first `limit` rows of each crawl, and drop pages left without any.
 
-    Those rows lie in a crawl's first `limit` pages with rows. Spark applies that cut in each task
-    before the shuffle, so a crawl of any length arrives as a few pages.
+    Those rows lie in a crawl's first `limit` pages with rows, so only these are ever added up.
     """
+    filled = parsed.where(F.size("rows") > 0).withColumn("rows", F.slice("rows", 1, limit))
+    leading = top_per_group(filled, ["crawl_id"], PAGE_ORDER, limit)
     crawl = Window.partitionBy("crawl_id").orderBy(*PAGE_ORDER)
-    leading = (
-        parsed.where(F.size("rows") > 0)
-        .withColumn("rows", F.slice("rows", 1, limit))
-        .withColumn("_place", F.row_number().over(crawl))
-        .where(F.col("_place") <= limit)
-    )
     room = limit - (F.sum(F.size("rows")).over(crawl) - F.size("rows"))
     kept = leading.withColumn("_room", room).where("_room > 0")
-    return kept.withColumn("rows", F.slice("rows", 1, F.col("_room").cast("int"))).drop("_place", "_room")
+    return kept.withColumn("rows", F.slice("rows", 1, F.col("_room").cast("int"))).drop("place", "_room")

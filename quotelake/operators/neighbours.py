@@ -12,10 +12,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.operators.lookup import Lookup
+from quotelake.operators.top import top_per_group
 from quotelake.operators.vectors import from_matrix, to_matrix
 from quotelake.workspace import materialize
 
@@ -26,6 +27,8 @@ _MAX_CENTRE_BYTES = 64 << 20
 _SCORES_AT_ONCE = 1 << 22
 _DECIMALS = 12
 
+_Vectors = pa.Table | pa.RecordBatch
+
 
 def nearest_neighbours(vectors: DataFrame, k: int, recall: float = 0.95, shard_size: int = SHARD_SIZE) -> DataFrame:
     """For rows of `coin` and a non-zero `vector`, return `coin`, `place`, `neighbour` and `similarity`.
@@ -36,106 +39,92 @@ def nearest_neighbours(vectors: DataFrame, k: int, recall: float = 0.95, shard_s
     n, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
     if n < 2:
         return vectors.limit(0).selectExpr("coin", "0 as place", "coin as neighbour", "0d as similarity")
-    # Of equal vectors only the first k + 1 can be anyone's neighbour, as ties go to the least coin.
-    residents = _best(vectors, ["vector"], [F.col("coin")], k + 1).drop("place")
+
     n_cells = min(math.isqrt(n), _MAX_CENTRE_BYTES // (8 * width))
     drawn = vectors.orderBy(F.xxhash64("coin"), "coin").limit(n_cells + _CALIBRATION_SAMPLE).toArrow()
-    centres = vectors.sparkSession.sparkContext.broadcast(np.unique(_unit(drawn["vector"][-n_cells:]), axis=0))
-    visits = _calibrate(vectors, drawn.slice(0, len(drawn) - n_cells), centres, k, recall)
+    centres = vectors.sparkSession.sparkContext.broadcast(np.unique(_directions(drawn[:n_cells]), axis=0))
+    n_visits = _visits_needed(vectors, drawn[n_cells:], centres, k, recall)
 
-    places = materialize(
-        _in_cells(residents, centres, 1, is_resident=True).unionByName(
-            _in_cells(vectors, centres, visits, is_resident=False)
-        )
-    )
-    places = places.select("coin", "vector", "is_resident", F.explode("cells").alias("cell"))
-    candidates = _in_shards(places, shard_size).groupBy("cell", "resident_shard", "visitor_shard").applyInArrow(
-        lambda group: _search_cell(group, k), "coin string, neighbour string, similarity double"
-    )
-    return _best(candidates, ["coin"], [F.desc("similarity"), F.col("neighbour")], k).select(
-        "coin", "place", "neighbour", "similarity"
+    # Of equal vectors only the first k + 1 can be anyone's neighbour, as ties go to the least coin.
+    eligible = top_per_group(vectors, ["vector"], ["coin"], k + 1).drop("place")
+    residents = _in_nearest_cells(eligible, centres, 1).withColumn("is_resident", F.lit(True))
+    visitors = _in_nearest_cells(vectors, centres, n_visits).withColumn("is_resident", F.lit(False))
+    presences = materialize(residents.unionByName(visitors)).withColumn("cell", F.explode("cells")).drop("cells")
+    candidates = (
+        _in_shards(presences, shard_size)
+        .groupBy("cell", "resident_shard", "visitor_shard")
+        .applyInArrow(lambda group: _search_cell(group, k), "coin string, neighbour string, similarity double")
     )
+    best = top_per_group(candidates, ["coin"], [F.desc("similarity"), "neighbour"], k)
+    return best.select("coin", "place", "neighbour", "similarity")
 
 
-def _best(rows: DataFrame, keys: list[str], order: list, k: int) -> DataFrame:
-    return rows.withColumn(
-        "place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    ).where(F.col("place") <= k)
-
-
-def _unit(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    matrix = to_matrix(vectors)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
-def _nearest_cells(unit: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    count = min(count, len(centres))
-    parts = np.array_split(unit, math.ceil(len(unit) * len(centres) / _SCORES_AT_ONCE))
-    return np.concatenate(
-        [np.argpartition(-part @ centres.T, count - 1, axis=1)[:, :count] for part in parts]
-    ).astype(np.int32)
-
-
-def _top_pairs(askers: pa.Table | pa.RecordBatch, others: pa.Table | pa.RecordBatch, k: int) -> tuple:
-    """Positions and cosines of each asker's `k` best among `others`, ties included, itself not."""
-    scores = (_unit(askers["vector"]) @ _unit(others["vector"]).T).round(_DECIMALS)
-    own = pc.index_in(askers["coin"], value_set=others["coin"]).fill_null(-1).to_numpy()
-    scores[own >= 0, own[own >= 0]] = -np.inf
-    kth = max(0, len(others) - k)
-    asker, other = np.nonzero(scores >= np.maximum(np.partition(scores, kth, axis=1)[:, [kth]], -1.0))
-    return asker, other, scores[asker, other]
-
-
-def _calibrate(vectors: DataFrame, sample: pa.Table, centres: Broadcast, k: int, recall: float) -> int:
-    """How many cells the sample must visit to meet `recall` of its true neighbours."""
+def _visits_needed(vectors: DataFrame, sample: pa.Table, centres: Broadcast, k: int, recall: float) -> int:
+    """How many cells the sample must visit to meet the share `recall` of its true neighbours."""
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            asker, other, score = _top_pairs(sample, batch, k)
-            home = _nearest_cells(_unit(batch["vector"]), centres.value, 1)[other, 0]
-            yield pa.record_batch({"asker": asker, "score": score, "home": home})
-
-    found = vectors.mapInArrow(scan, "asker bigint, score double, home int")
-    true = _best(found, ["asker"], [F.desc("score"), F.col("home")], k).toArrow()
-    closeness = _unit(sample["vector"]) @ centres.value.T
-    needed = [
-        (closeness[asker] >= closeness[asker, home]).sum()
-        for asker, home in zip(*true.select(["asker", "home"]).to_pydict().values())
-    ]
+            asker, other, similarity = _best_pairs(sample, batch, k)
+            homes = _nearest_cells(_directions(batch), centres.value, 1)
+            yield pa.record_batch({"asker": asker, "similarity": similarity, "home": homes[other, 0]})
+
+    found = vectors.mapInArrow(scan, "asker bigint, similarity double, home int")
+    true_neighbours = top_per_group(found, ["asker"], [F.desc("similarity"), "home"], k).collect()
+    closeness = _directions(sample) @ centres.value.T
+    cell_ranks = [(closeness[row.asker] >= closeness[row.asker, row.home]).sum() for row in true_neighbours]
     # Each cell is home to its centre at least, so k + 1 cells always offer k neighbours.
-    return max(k + 1, int(np.quantile(needed, recall, method="higher")))
+    return max(k + 1, int(np.quantile(cell_ranks, recall, method="higher")))
 
 
-def _in_cells(vectors: DataFrame, centres: Broadcast, count: int, is_resident: bool) -> DataFrame:
-    @F.arrow_udf("array<int>")
-    def cells(vector: pa.Array) -> pa.Array:
-        return from_matrix(_nearest_cells(_unit(vector), centres.value, count))
+def _in_nearest_cells(vectors: DataFrame, centres: Broadcast, count: int) -> DataFrame:
+    def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield batch.append_column("cells", from_matrix(_nearest_cells(_directions(batch), centres.value, count)))
 
-    return vectors.select("coin", "vector", F.lit(is_resident).alias("is_resident"), cells("vector").alias("cells"))
+    return vectors.mapInArrow(locate, f"{vectors.schema.toDDL()}, cells array<int>")
 
 
-def _in_shards(places: DataFrame, shard_size: int) -> DataFrame:
+def _in_shards(presences: DataFrame, shard_size: int) -> DataFrame:
     """Split crowded cells: each shard of their visitors meets each shard of their residents."""
-    is_resident = F.col("is_resident")
-    shards = places.groupBy("cell").agg(
-        F.ceil(F.count_if(is_resident) / shard_size).alias("n_resident"),
-        F.ceil(F.count_if(~is_resident) / shard_size).alias("n_visitor"),
+    sides = {"resident": F.col("is_resident"), "visitor": ~F.col("is_resident")}
+    shard_counts = presences.groupBy("cell").agg(
+        *(F.ceil(F.count_if(belongs) / shard_size).alias(f"{side}_shards") for side, belongs in sides.items())
     )
-    sized = Lookup.of(shards.where("n_resident > 0 and n_visitor > 0"), "cell").join(places)
-    for side, is_own in (("resident", is_resident), ("visitor", ~is_resident)):
-        own, every = F.array(F.pmod(F.xxhash64("coin"), f"n_{side}")), F.sequence(F.lit(0), F.col(f"n_{side}") - 1)
-        sized = sized.withColumn(f"{side}_shard", F.explode(F.when(is_own, own).otherwise(every))).drop(f"n_{side}")
-    return sized
+    sharded = Lookup.of(shard_counts.where("resident_shards > 0 and visitor_shards > 0"), "cell").join(presences)
+    for side, belongs in sides.items():
+        own_shard = F.array(F.pmod(F.xxhash64("coin"), f"{side}_shards"))
+        every_shard = F.sequence(F.lit(0), F.col(f"{side}_shards") - 1)
+        sharded = sharded.withColumn(f"{side}_shard", F.explode(F.when(belongs, own_shard).otherwise(every_shard)))
+    return sharded.drop("resident_shards", "visitor_shards")
 
 
 def _search_cell(group: pa.Table, k: int) -> pa.Table:
     residents, visitors = group.filter(pc.field("is_resident")), group.filter(~pc.field("is_resident"))
-    nobody = np.array([], dtype=np.int64)
-    visitor, resident, score = _top_pairs(visitors, residents, k) if len(residents) and len(visitors) else (nobody,) * 3
-    return pa.table(
-        {
-            "coin": visitors["coin"].take(visitor),
-            "neighbour": residents["coin"].take(resident),
-            "similarity": score.astype(float),
-        }
-    )
+    visitor, resident, similarity = _best_pairs(visitors, residents, k)
+    columns = [visitors["coin"].take(visitor), residents["coin"].take(resident), similarity]
+    return pa.table(columns, ["coin", "neighbour", "similarity"])
+
+
+def _directions(rows: _Vectors) -> np.ndarray:
+    matrix = to_matrix(rows["vector"])
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _nearest_cells(directions: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
+    count = min(count, len(centres))
+    parts = np.array_split(directions, math.ceil(len(directions) * len(centres) / _SCORES_AT_ONCE))
+    nearest = [np.argpartition(-part @ centres.T, count - 1)[:, :count].astype(np.int32) for part in parts]
+    return np.concatenate(nearest)
+
+
+def _best_pairs(askers: _Vectors, others: _Vectors, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions and cosines of each asker's `k` best among `others`: ties included, itself not."""
+    if not len(askers) or not len(others):
+        return np.empty(0, int), np.empty(0, int), np.empty(0)
+    cosines = (_directions(askers) @ _directions(others).T).round(_DECIMALS)
+    itself = pc.index_in(askers["coin"], value_set=others["coin"]).fill_null(-1).to_numpy()
+    cosines[itself >= 0, itself[itself >= 0]] = -np.inf
+    kth = max(0, len(others) - k)
+    bar = np.maximum(np.partition(cosines, kth)[:, [kth]], -1.0)
+    asker, other = np.nonzero(cosines >= bar)
+    return asker, other, cosines[asker, other]

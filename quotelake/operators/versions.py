@@ -40,6 +40,5 @@ def closed(versions: DataFrame) -> DataFrame:
     following = running_min("start_date", include_own_row=False)
     chained = accumulate(versions, ["coin"], start_slice(), ["start_date", "uuid"], descending=True, _next=following)
     is_current = F.when(F.col("_next").isNull(), "Y").otherwise("N")
-    return chained.withColumns(
-        {"end_date": F.coalesce("_next", F.lit(OPEN_END)), "is_current": is_current}
-    ).drop("_next")
+    end_date = F.coalesce("_next", F.lit(OPEN_END))
+    return chained.withColumns({"end_date": end_date, "is_current": is_current}).drop("_next")

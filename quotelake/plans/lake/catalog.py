@@ -1,16 +1,17 @@
 """Finding out what the lake holds, and making it available to SQL."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from quotelake.functions.json_text import marked_kind, only_value, parse_pair, text_struct, unmarked_json, unmarked_key
 from quotelake.functions.sql_text import identifier, literal
 from quotelake.operators.json_records import with_members
 from quotelake.schema import LAKE_KEYS
+from quotelake.session import default_settings
 from quotelake.sources.lake import Lake, LakeArchive, read_lines
 from quotelake.workspace import materialize
 
@@ -89,8 +90,8 @@ def catalog_lake(spark: SparkSession, lake: Lake, table: str = DEFAULT_TABLE, te
     if len(found) > MAX_COLUMNS:
         raise ValueError(f"the lake has over {MAX_COLUMNS} keys; register it with an explicit schema")
     types = {name: _discovered_type_sql(data_type, nested) for name, data_type, nested in found}
-    usual = {key: types.get(key, "string") for key in LAKE_KEYS.values() if key in types or not types}
-    _create_view(spark, lake, table, usual | types, temporary)
+    usual_first = {key: types[key] for key in LAKE_KEYS.values() if key in types} | types
+    _create_view(spark, lake, table, usual_first or dict.fromkeys(LAKE_KEYS.values(), "string"), temporary)
     return profile.drop("nested_type")
 
 
@@ -103,25 +104,37 @@ def query_lake(spark: SparkSession, lake: Lake, statement: str, table: str = DEF
 def _create_view(spark: SparkSession, lake: Lake, table: str, types: Mapping[str, str], temporary: bool) -> None:
     """Read every key as text and convert it afterwards, so that one odd value can't spoil its record."""
     texts = [f"c{index}" for index in range(len(types))]
-    columns, taken = [], set()
-    for text, (key, data_type) in zip(texts, types.items()):
-        # JSON keys may differ by case alone, but column names may not.
-        while not key or key.lower() in taken:
-            key += "_"
-        taken.add(key.lower())
-        value = f"from_json({text}, {literal(data_type)})" if "<" in data_type else f"try_cast({text} AS {data_type})"
-        columns.append(f"{value} AS {identifier(key)}")
-    spark.sql(
-        f"""
+    columns = (
+        f"{_converted_sql(text, data_type)} AS {identifier(name)}"
+        for text, name, data_type in zip(texts, _column_names(types), types.values())
+    )
+    statement = f"""
         CREATE OR REPLACE {"TEMPORARY" if temporary else ""} VIEW {".".join(map(identifier, table.split(".")))} AS
         SELECT {", ".join(columns)}
         FROM (SELECT {parse_pair("line", text_struct(types))} AS pair FROM ({lake.lines_sql(spark)}))
         LATERAL VIEW inline(slice(pair, 1, int({only_value("pair")} IS NOT NULL))) AS {", ".join(texts)}
-        """
-    )
+    """
+    # The names come from the data, and Spark would expand `${...}` even inside quotes.
+    with default_settings(spark, {"spark.sql.variable.substitute": "false"}):
+        spark.sql(statement)
+
+
+def _column_names(keys: Iterable[str]) -> Iterator[str]:
+    """JSON keys may be empty or differ by case alone. Column names may not, so such keys get a `_` added."""
+    taken = {""}
+    for name in keys:
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        yield name
+
+
+def _converted_sql(text: str, data_type: str) -> str:
+    is_nested = "<" in data_type
+    return f"from_json({text}, {literal(data_type)})" if is_nested else f"try_cast({text} AS {data_type})"
 
 
-def _type_sql(field) -> str:
+def _type_sql(field: StructField) -> str:
     return StructType().add("c", field.dataType).toDDL().removeprefix("c ")
 
 

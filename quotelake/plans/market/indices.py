@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from quotelake.functions.values import ratio
 from quotelake.operators.lookup import Lookup
 from quotelake.operators.ticks import by_day, last_market_caps, last_ticks
+from quotelake.operators.top import top_per_group
 from quotelake.sources.tables import read_quotes
 from quotelake.workspace import materialize
 
 
 def _largest_per_day(coins: DataFrame, places: int) -> DataFrame:
-    """Spark cuts each task's rows to `places` per day before the shuffle, so no day is sorted whole."""
-    place = F.row_number().over(Window.partitionBy("quote_day").orderBy(F.desc("market_cap"), "coin"))
-    return coins.withColumn("place", place).where(F.col("place") <= places)
+    return top_per_group(coins, ["quote_day"], [F.desc("market_cap"), "coin"], places)
 
 
 def chain_index(quotes: DataFrame, members: int = 20, base_level: float = 1_000.0) -> DataFrame:

@@ -1,12 +1,13 @@
 """Who leads the market each day."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.values import is_percent, is_rank
 from quotelake.operators.lookup import Lookup
 from quotelake.operators.ordered import accumulate, magnitude_slice, running_sum
 from quotelake.operators.ticks import by_day, last_market_caps, last_ticks
+from quotelake.operators.top import top_per_group
 from quotelake.sources.tables import read_quotes
 from quotelake.workspace import materialize
 
@@ -15,11 +16,9 @@ def find_top_movers(quotes: DataFrame, places: int = 10) -> DataFrame:
     """Each day's largest gainers and losers by the last 24-hour change stated for them."""
     closing = last_ticks(quotes, by_day(), "change_24h", having=is_percent("change_24h"))
     sides = closing.where("change_24h != 0").withColumn("side", F.expr("if(change_24h > 0, 'gainer', 'loser')"))
-    place = F.row_number().over(Window.partitionBy("quote_day", "side").orderBy(F.abs("change_24h").desc(), "coin"))
-    return (
-        sides.withColumn("place", place)
-        .where(F.col("place") <= places)
-        .selectExpr("quote_day", "side", "place", "coin", "double(change_24h) as change_24h", "double(price) as price")
+    movers = top_per_group(sides, ["quote_day", "side"], [F.abs("change_24h").desc(), "coin"], places)
+    return movers.selectExpr(
+        "quote_day", "side", "place", "coin", "double(change_24h) as change_24h", "double(price) as price"
     )
 
 
@@ -62,12 +61,11 @@ def find_turnover(quotes: DataFrame, top: int = 20) -> DataFrame:
         "coin",
         "stack(2, quote_day, coin_rank, null, quote_day + 1, null, coin_rank) as (quote_day, coin_rank, previous_rank)",
     )
-    is_member, was_member = (
-        F.coalesce(F.col(name).between(1, top), F.lit(False)) for name in ("coin_rank", "previous_rank")
-    )
+    is_member = F.zeroifnull("coin_rank").between(1, top)
+    was_member = F.zeroifnull("previous_rank").between(1, top)
     days = filed.groupBy("quote_day").agg((F.max(is_member) & F.max(was_member)).alias("is_compared"))
     pairs = filed.groupBy("quote_day", "coin").agg(
-        *(F.max(name).alias(name) for name in ("coin_rank", "previous_rank"))
+        F.max("coin_rank").alias("coin_rank"), F.max("previous_rank").alias("previous_rank")
     )
     moved = Lookup.of(days.where("is_compared"), "quote_day").join(pairs.where(is_member != was_member), "semi")
     movement = F.when(is_member, "entered").otherwise("left").alias("movement")

@@ -16,8 +16,14 @@ from quotelake.sources.documents import MODEL, read_document, write_document
 from quotelake.sources.tables import read_quotes
 from quotelake.workspace import materialize, new_folder
 
-# Supply is the number of coins that price and market cap imply, which should hardly move.
-FIGURES = ("price", "supply", "volume", "rank")
+# Supply is the number of coins that price and market cap imply, which should hardly move. Ranks are
+# shifted, or a swap of the first two places would count as a doubling.
+FIGURES = {
+    "price": "ln(price)",
+    "supply": "ln(market_cap) - ln(price)",
+    "volume": "ln(volume_24h)",
+    "rank": "ln(coin_rank + 10)",
+}
 
 _MIN_TICKS_PER_DAY = 3
 _ORDINARY_SHARE = 0.99
@@ -28,16 +34,9 @@ _SKETCH_ACCURACY = 1_000
 
 def tick_deviations(quotes: DataFrame) -> DataFrame:
     """Each tick's `FIGURES` less the coin's medians of the day, or of three days if that one has few ticks."""
-    logs = {
-        "price": "ln(price)",
-        "supply": "ln(market_cap) - ln(price)",
-        "volume": "ln(volume_24h)",
-        "rank": "ln(coin_rank + 10)",
-    }
-    ticks = distinct_ticks(quotes, "market_cap", "volume_24h", "coin_rank", number_type=DOUBLE).select(
-        "uuid", "coin", "quote_time", by_day(), *(F.expr(logs[name]).alias(name) for name in FIGURES)
-    )
-    ticks = materialize(ticks)
+    values = distinct_ticks(quotes, "market_cap", "volume_24h", "coin_rank", number_type=DOUBLE)
+    figures = (F.expr(formula).alias(name) for name, formula in FIGURES.items())
+    ticks = materialize(values.select("uuid", "coin", "quote_time", by_day(), *figures))
     days = ticks.groupBy("coin", "quote_day").agg(
         F.count("*").alias("n_ticks"),
         *(F.percentile_approx(name, 0.5, _SKETCH_ACCURACY).alias(name) for name in FIGURES),
@@ -59,15 +58,15 @@ def tick_deviations(quotes: DataFrame) -> DataFrame:
 
 def learn_normal(deviations: DataFrame, folder: str) -> None:
     """Store the covariance of the deviations, leaving out the extreme ticks that would mask themselves."""
-    limits = deviations.agg(
-        *(F.percentile_approx(F.abs(name), _ORDINARY_SHARE, _SKETCH_ACCURACY) for name in FIGURES)
-    ).first()
+    quantiles = (F.percentile_approx(F.abs(name), _ORDINARY_SHARE, _SKETCH_ACCURACY) for name in FIGURES)
     ordinary = deviations
-    for name, limit in zip(FIGURES, limits):
+    for name, limit in zip(FIGURES, deviations.agg(*quantiles).first()):
         ordinary = ordinary.where(F.abs(name) <= limit)
     moments = ordinary.agg(*(F.expr(f"coalesce(avg({a} * {b}), 0)") for a in FIGURES for b in FIGURES)).first()
     covariance = np.reshape(moments, (len(FIGURES),) * 2) + _NOISE**2 * np.eye(len(FIGURES))
-    write_document(deviations.sparkSession, folder, MODEL, {"figures": FIGURES, "covariance": covariance.tolist()})
+    write_document(
+        deviations.sparkSession, folder, MODEL, {"figures": list(FIGURES), "covariance": covariance.tolist()}
+    )
 
 
 def score_anomalies(deviations: DataFrame, folder: str, threshold: float = 15.0) -> DataFrame:

@@ -1,15 +1,10 @@
-"""Segments of coins by k-means.
+"""Segments of coins by k-means on their size, liquidity and restlessness."""
 
-Which optimum k-means finds depends on its start. Many starts are therefore tried on a coarse grid
-of counts, which is small however many coins there are, and Spark refines the best one on the coins
-themselves. Nothing depends on how the data is partitioned, so a rerun gives the same segments.
-"""
-
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.values import DOUBLE
+from quotelake.operators.kmeans import fit_centres, nearest_centre
 from quotelake.operators.ticks import distinct_ticks
 from quotelake.operators.tuning import computed_once
 from quotelake.sources.documents import MODEL, read_document, write_document
@@ -18,12 +13,8 @@ from quotelake.workspace import materialize, new_folder
 
 FEATURES = ("log_size", "log_turnover", "log_move")
 
-# Grid cells are a fifth of a standard deviation wide and 41 to a side; the outer ones take the rest.
-_CELLS_PER_DEVIATION = 5
-_OUTER_CELL = 20
-_STARTS = 20
-_MAX_PASSES = 100
-_SETTLED_SHARE = 0.01
+_SCALED = tuple(f"scaled_{name}" for name in FEATURES)
+_CONSTANT = 1e-12
 
 
 def coin_features(quotes: DataFrame) -> DataFrame:
@@ -43,87 +34,25 @@ def coin_features(quotes: DataFrame) -> DataFrame:
 
 def learn_segments(features: DataFrame, folder: str, k: int = 5) -> None:
     """Store in `folder` the scaling of the features and `k` centres, numbered by rising size."""
-    moments = features.agg(F.array(*map(F.avg, FEATURES)), F.array(*map(F.stddev_pop, FEATURES))).first()
-    scaling = {
-        "means": [mean or 0.0 for mean in moments[0]],
-        "factors": [1 / spread if spread and spread > 1e-12 else 0.0 for spread in moments[1]],
+    means, spreads = features.agg(F.array(*map(F.avg, FEATURES)), F.array(*map(F.stddev_pop, FEATURES))).first()
+    model = {
+        "means": [mean or 0.0 for mean in means],
+        "factors": [1 / spread if spread and spread > _CONSTANT else 0.0 for spread in spreads],
     }
-    points = features.select(*(column.alias(name) for name, column in zip(FEATURES, _scaled(scaling))))
-    cell = (
-        F.greatest(F.least(F.rint(F.col(name) * _CELLS_PER_DEVIATION), F.lit(_OUTER_CELL)), F.lit(-_OUTER_CELL))
-        for name in FEATURES
-    )
-    grid = points.groupBy(*cell).agg(F.array(*map(F.avg, FEATURES)).alias("mean"), F.count("*").alias("n"))
-    cells = sorted(grid.collect())
-    centres = []
-    if cells:
-        start = _best_start(np.array([row["mean"] for row in cells]), np.array([row["n"] for row in cells], float), k)
-        centres = sorted(_refine(points, start, k))
-    write_document(features.sparkSession, folder, MODEL, scaling | {"centres": centres})
+    model["centres"] = fit_centres(_scaled(features, model).select(*_SCALED), k) or [[0.0] * len(FEATURES)]
+    write_document(features.sparkSession, folder, MODEL, model)
 
 
 def assign_segments(features: DataFrame, folder: str) -> DataFrame:
     """Add the `segment` of the nearest stored centre, for new coins as for those learned from."""
     model = read_document(features.sparkSession, folder, MODEL)
-    return features.withColumn(
-        "segment", _nearest(_scaled(model), model["centres"] or [[0.0] * len(FEATURES)])["segment"]
-    )
-
-
-def _scaled(scaling: dict) -> list[Column]:
-    return [(F.col(name) - mean) * factor for name, mean, factor in zip(FEATURES, scaling["means"], scaling["factors"])]
-
-
-def _nearest(point: list[Column], centres: list[list[float]]) -> Column:
-    distances = (sum((value - at) * (value - at) for value, at in zip(point, centre)) for centre in centres)
-    return F.array_min(
-        F.array(*(F.struct(d.alias("distance"), F.lit(no).alias("segment")) for no, d in enumerate(distances)))
-    )
-
-
-def _best_start(cells: np.ndarray, weights: np.ndarray, k: int) -> list[list[float]]:
-    """Weighted k-means++ on the grid, several times over."""
-    random = np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((cells[:, None, :] - centres) ** 2).sum(axis=2)
+    segment = nearest_centre(_SCALED, model["centres"])["number"]
+    return _scaled(features, model).select(*features.columns, segment.alias("segment"))
 
-    def attempt() -> tuple[float, list[list[float]]]:
-        centres = cells[[random.choice(len(cells), p=weights / weights.sum())]]
-        while len(centres) < k and (pull := weights * distances(centres).min(axis=1)).any():
-            centres = np.vstack([centres, cells[random.choice(len(cells), p=pull / pull.sum())]])
-        segments = None
-        for _ in range(_MAX_PASSES):
-            before, segments = segments, distances(centres).argmin(axis=1)
-            if np.array_equal(before, segments):
-                break
-            for segment in np.unique(segments):
-                centres[segment] = np.average(cells[segments == segment], axis=0, weights=weights[segments == segment])
-        return weights @ distances(centres).min(axis=1), sorted(centres.tolist())
 
-    return min(attempt() for _ in range(_STARTS))[1]
-
-
-def _refine(points: DataFrame, centres: list[list[float]], k: int) -> list[list[float]]:
-    """Run Lloyd's passes until hardly a coin moves. A spare centre goes to the worst-placed coin."""
-    point, previous = [F.col(name) for name in FEATURES], None
-    for _ in range(_MAX_PASSES):
-        placed = points.select("*", _nearest(point, centres).alias("own"))
-        moved = F.col("own.segment") != _nearest(point, previous)["segment"] if previous else F.lit(True)
-        segments = placed.groupBy("own.segment").agg(
-            F.array(*map(F.avg, FEATURES)).alias("mean"),
-            F.count("*").alias("n"),
-            F.count_if(moved).alias("n_moved"),
-            F.max(F.struct("own.distance", F.array(*FEATURES))).alias("worst"),
-        )
-        segments = sorted(segments.collect())
-        if sum(row["n_moved"] for row in segments) <= _SETTLED_SHARE * sum(row["n"] for row in segments):
-            return previous
-        previous, centres = centres, [row["mean"] for row in segments]
-        distance, worst = max(row["worst"] for row in segments)
-        if len(centres) < k and distance > 1e-24:
-            previous, centres = None, [*centres, worst]
-    return centres
+def _scaled(features: DataFrame, model: dict) -> DataFrame:
+    columns = ((F.col(name) - mean) * factor for name, mean, factor in zip(FEATURES, model["means"], model["factors"]))
+    return features.withColumns(dict(zip(_SCALED, columns)))
 
 
 def coin_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The collector's work on stored pages: from listing pages to snapshot files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.clock import wall_clock
@@ -17,7 +17,7 @@ from quotelake.workspace import materialize, new_folder
 def write_snapshots(pages: DataFrame, folder: str, limit: int = ROW_LIMIT, layout: Layout = LISTING) -> DataFrame:
     """Write each crawl's first `limit` rows as one JSON array per page, and return the pages' next links.
 
-    A file is `yyyyMMdd/HH/yyyyMMdd_HHmmss_<crawl>_<page>.json`, after the time of the fetch in UTC.
+    A file is `yyyyMMdd/HHmm/yyyyMMdd_HHmmss_<crawl>_<page>.json`, after the time of the fetch in UTC.
     The ids keep pages of the same second apart. Names and contents follow from the pages alone, so
     a rerun finds its files in place and adds none.
     """
@@ -30,7 +30,7 @@ def write_snapshots(pages: DataFrame, folder: str, limit: int = ROW_LIMIT, layou
 
 
 def _snapshot_files(kept: DataFrame, layout: Layout) -> DataFrame:
-    def record(row, pos):
+    def record(row: Column, pos: Column) -> Column:
         fields = (
             F.coalesce(row[index], F.lit(MISSING)).alias(QUOTE_KEYS[name]) for index, name in enumerate(layout.fields)
         )
@@ -38,7 +38,7 @@ def _snapshot_files(kept: DataFrame, layout: Layout) -> DataFrame:
 
     stamp = F.translate(wall_clock("fetched_at"), " -:", "_")
     location = F.format_string(
-        f"%s/%s/%s_%d_%d{SNAPSHOT_ENDING}", stamp.substr(1, 8), stamp.substr(10, 2), stamp, "crawl_id", "page_id"
+        f"%s/%s/%s_%d_%d{SNAPSHOT_ENDING}", stamp.substr(1, 8), stamp.substr(10, 4), stamp, "crawl_id", "page_id"
     )
     return kept.select(location.alias("location"), F.to_json(F.transform("rows", record)).alias("content"))
 

@@ -1,6 +1,6 @@
 """Recursive indicators on hourly closes. Empty hours are skipped and nothing ever resets."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.values import UNITS_PER_ONE, units
@@ -35,8 +35,8 @@ def relative_strength_index(quotes: DataFrame, periods: int = 14) -> DataFrame:
     change = (units("price") - F.lag(units("price")).over(series)).cast("double") / UNITS_PER_ONE
     changes = hourly_closes(quotes).withColumns({"change": change, "change_no": F.row_number().over(series) - 1})
 
-    def seeded(sign: int):
-        move = F.greatest(sign * F.col("change"), F.lit(0.0)) + 0.0
+    def seeded(sign: int) -> Column:
+        move = F.when(sign * F.col("change") > 0, F.abs("change")).otherwise(0.0)
         return F.when(F.col("change_no") == periods, F.sum(move).over(series) / periods).otherwise(move)
 
     moves = (

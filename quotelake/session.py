@@ -5,6 +5,22 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Streams run for months, so Spark may discard the checkpoints of batches that are done.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Quotes compress well and are costly per row, so even a small shuffle is worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
+
+
+def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session with the settings that suit these jobs; `settings` take precedence.
+
+    Any other session works too. The library itself changes no setting for good.
+    """
+    return SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
+
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:

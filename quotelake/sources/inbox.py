@@ -29,6 +29,7 @@ FEED_EXPORT = "output.json"
 
 _BINARY_FILE = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 _LISTED = "file_id bigint, folder string, file_name string, modified_at timestamp_ltz, location string"
+_LEVELS_DEALT_OUT = 2
 _log = logging.getLogger(__name__)
 
 
@@ -85,14 +86,15 @@ class InboxFolder:
     def listing(self, spark: SparkSession) -> DataFrame:
         """Return `file_id`, `folder`, `file_name`, `modified_at` and `location` of all files as of now.
 
-        The subfolders are listed in parallel.
+        The folders of the upper levels are dealt out to many tasks, which list them in parallel.
         """
         uri = Folder(spark, self.path).uri
         schema = "location string, modified_at timestamp_ltz, is_file boolean"
-        top = spark.range(1, numPartitions=1).select(F.lit("").alias("location"), F.lit(False).alias("is_file"))
-        entries = top.mapInArrow(partial(_expand_folders, uri, False), schema)
-        files = over_all_cores(entries, "location").mapInArrow(partial(_expand_folders, uri, True), schema)
-        return materialize(self._identify(files.where("is_file").drop("is_file")))
+        entries = spark.range(1, numPartitions=1).selectExpr("'' as location", "false as is_file")
+        for _ in range(_LEVELS_DEALT_OUT):
+            entries = over_all_cores(entries.mapInArrow(partial(_expand_folders, uri, False), schema), "location")
+        files = entries.mapInArrow(partial(_expand_folders, uri, True), schema).where("is_file").drop("is_file")
+        return materialize(self._identify(files))
 
     def read(self, listed: DataFrame) -> DataFrame:
         """Add `file_text` to the eligible files among rows of `listing`."""
@@ -143,9 +145,8 @@ class WorkingInbox(InboxFolder):
         super().__init__(folder.uri)
         # Names in the data never become paths: a copy is named by its id and whether it is eligible.
         ending = F.when(is_eligible(), SNAPSHOT_ENDING).otherwise(".other")
-        placed = files.withColumn(
-            "location", F.format_string("%x/%d%s", F.shiftright("file_id", 10), "file_id", ending)
-        )
+        subfolders = (F.pmod(F.xxhash64("file_id", F.lit(level)), F.lit(64)) for level in range(2))
+        placed = files.withColumn("location", F.format_string("%d/%d/%d%s", *subfolders, "file_id", ending))
         write_named_files(placed.withColumn("content", F.coalesce("file_text", F.lit(""))), folder)
         self._made = placed.select("location", "file_id", "folder", "file_name")
 

@@ -39,23 +39,20 @@ def start_delivery_confirmation(
     """
 
     def match(arrived: DataFrame, batch: Batch) -> None:
-        records, sends = (
-            StoredTable(spark, f"{output}/records", ["file_id", "pos"]),
-            StoredTable(spark, f"{output}/sends"),
-        )
+        records = StoredTable(spark, f"{output}/records", ["file_id", "pos"])
+        sends = StoredTable(spark, f"{output}/sends")
         if sends.holds(batch):
             return
         arrived = arrived.where("quote_day is not null")
-        waiting = arrived.where("file_id is not null").select(*_RECORD, F.lit(True).alias("is_new"))
-        waiting = waiting.withColumn("confirmed_at", F.lit(None).cast("timestamp_ltz"))
-        offered = new_sends = arrived.where("file_id is null").select(*_SEND)
+        new_sends = arrived.where("file_id is null").select(*_SEND)
+        waiting = arrived.where("file_id is not null").selectExpr(
+            *_RECORD, "cast(null as timestamp_ltz) as confirmed_at", "true as is_new"
+        )
+        offered = new_sends
         if sends.exists:
-            mentioned = Lookup.of(arrived.select("uuid", "quote_day").distinct(), "uuid", "quote_day")
-            days, narrow = days_of(mentioned.table), lambda rows: mentioned.join(rows, "semi")
-            waiting = waiting.unionByName(
-                records.read(days, narrow).select(*_RECORD, "confirmed_at", F.lit(False).alias("is_new"))
-            )
-            offered = offered.unionByName(sends.read(days, narrow))
+            stored_records, stored_sends = _stored_with_same_uuid(arrived, records, sends)
+            waiting = waiting.unionByName(stored_records.selectExpr(*_RECORD, "confirmed_at", "false as is_new"))
+            offered = offered.unionByName(stored_sends)
         records.add(_confirmations(waiting, offered, deadline_seconds), batch)
         sends.add(new_sends, batch)
 
@@ -65,6 +62,12 @@ def start_delivery_confirmation(
     return start_batches(both.withColumn("quote_day", utc_day(uuid_time("uuid"))), cached(match), checkpoint, interval)
 
 
+def _stored_with_same_uuid(arrived: DataFrame, *tables: StoredTable) -> list[DataFrame]:
+    mentioned = Lookup.of(arrived.select("uuid", "quote_day").distinct(), "uuid", "quote_day")
+    days = days_of(mentioned.table)
+    return [table.read(days, narrow=lambda rows: mentioned.join(rows, "semi")) for table in tables]
+
+
 def _confirmations(waiting: DataFrame, sends: DataFrame, deadline_seconds: int) -> DataFrame:
     """The rows of the new records, and of the stored ones for which a first or earlier message came."""
     matched = asof_join(waiting, sends.select("uuid", "at").distinct(), ["uuid"], "at", deadline_seconds, forward=True)

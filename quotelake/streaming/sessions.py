@@ -4,7 +4,7 @@ Spark's own session windows need a watermark and emit a session only once it has
 show open sessions, and let a message of any age join two of them.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -57,7 +57,7 @@ def start_collector_sessions(
     return start_batches(moments, update, checkpoint, interval)
 
 
-def _totals() -> list:
+def _totals() -> list[Column]:
     aggregates = {"session_start": F.min, "session_end": F.max, "n_messages": F.sum, "n_unpriced": F.sum}
     return [aggregate(name).alias(name) for name, aggregate in aggregates.items()]
 

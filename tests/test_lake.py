@@ -22,7 +22,8 @@ def test_a_refresh_brings_new_files_and_columns(spark, folder):
     assert spark.table("refreshed").dtypes == [("Rank", "bigint"), ("Price", "string"), ("uuid", "string")]
 
     (folder / "second.json").write_text(
-        '{"Rank": 2.5, "price": "low", "a`b.c\'": true, "Tags": ["x"], "None": [], "From": {"VOID": null, "a b": 1}}\n'
+        '{"Rank": 2.5, "price": "low", "a`b.c\'": true, "Tags": ["x"], '
+        '"${env:HOME}": [], "From": {"VOID": null, "a b": 1}}\n'
     )
     catalog_lake(spark, LakeFolder(folder), "refreshed")
     (added,) = rows_of(spark.sql("SELECT * FROM refreshed WHERE Rank > 1"))
@@ -33,7 +34,7 @@ def test_a_refresh_brings_new_files_and_columns(spark, folder):
         "price_": "low",
         "a`b.c'": True,
         "Tags": ["x"],
-        "None": [],
+        "${env:HOME}": [],
         "From": {"VOID": None, "a b": 1},
     }
 
