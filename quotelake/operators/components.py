@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.operators.lookup import Lookup
-from quotelake.workspace import materialize
+from quotelake.workspace import as_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,10 +22,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = _downwards(links)
     while True:
-        edges = materialize(edges.mapInPandas(_contract, edges.schema).distinct())
+        edges = as_table(edges.mapInPandas(_contract, edges.schema).distinct())
         if _are_stars(edges):
             return edges
-        edges = _small_star(materialize(_large_star(edges)))
+        edges = _small_star(as_table(_large_star(edges)))
 
 
 def _downwards(links: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.markup import Matcher
 from quotelake.functions.urls import resolve_link
 from quotelake.operators.top import top_per_group
-from quotelake.schema import MISSING
+from quotelake.schema import MISSING, schema_plus
 
 ROW_LIMIT = 20
 PAGE_ORDER = ("page_no", "page_id")
@@ -62,7 +62,7 @@ def parse_pages(pages: DataFrame, layout: Layout, *page_columns: str) -> DataFra
             yield pa.record_batch([*batch.columns[:-2], *found], [*page_columns, "rows", "next_url"])
 
     base = F.coalesce("url", F.lit("")) if layout.next_link else F.lit("")
-    schema = f"{pages.select(*page_columns).schema.toDDL()}, rows array<array<string>>, next_url string"
+    schema = schema_plus(pages.select(*page_columns), "rows array<array<string>>, next_url string")
     inputs = pages.select(*page_columns, base.alias("_base"), F.make_valid_utf8("html").alias("_html"))
     return inputs.mapInArrow(parse, schema)
 

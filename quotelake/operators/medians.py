@@ -18,7 +18,7 @@ def middle_values(histogram: DataFrame, keys: Sequence[str], value: str, count:
     Returns the keys, the group's size `n`, and `lower` and `upper`: the two middle values in their
     own type, equal if `n` is odd. The median is their mean.
     """
-    banded = histogram.withColumn("_band", magnitude_slice(value))
+    banded = histogram.withColumn("_band", magnitude_slice(value, resolution=5_000))
     group = Window.partitionBy(*keys)
     bands = (
         banded.groupBy(*keys, "_band")

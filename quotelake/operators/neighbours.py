@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from quotelake.operators.lookup import Lookup
 from quotelake.operators.top import top_per_group
 from quotelake.operators.vectors import from_matrix, to_matrix
+from quotelake.schema import schema_plus
 from quotelake.workspace import materialize
 
 SHARD_SIZE = 4_096
@@ -81,7 +82,7 @@ def _in_nearest_cells(vectors: DataFrame, centres: Broadcast, count: int) -> Dat
         for batch in filter(len, batches):
             yield batch.append_column("cells", from_matrix(_nearest_cells(_directions(batch), centres.value, count)))
 
-    return vectors.mapInArrow(locate, f"{vectors.schema.toDDL()}, cells array<int>")
+    return vectors.mapInArrow(locate, schema_plus(vectors, "cells array<int>"))
 
 
 def _in_shards(presences: DataFrame, shard_size: int) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions import ColumnOrName, as_column
 from quotelake.functions.clock import MINUTE, period_number
+from quotelake.functions.values import UNITS_PER_ONE
 from quotelake.workspace import materialize
 
 SLICE_SECONDS = 5 * MINUTE
@@ -48,9 +49,9 @@ def time_slice(time: ColumnOrName, seconds: int = SLICE_SECONDS) -> Column:
     return F.coalesce(period_number(time, seconds), F.lit(0))
 
 
-def magnitude_slice(value: ColumnOrName, resolution: int = 1_000) -> Column:
+def magnitude_slice(value: ColumnOrName, resolution: int) -> Column:
     """Slices for an order that starts with a number; each spans `1 / resolution` of its magnitude."""
-    number = as_column(value).cast("double")
+    number = as_column(value).cast("double") * UNITS_PER_ONE
     return F.coalesce(F.floor(F.signum(number) * F.log1p(F.abs(number)) * resolution), F.lit(0))
 
 

@@ -1,83 +1,123 @@
 """Shortest hop counts in many separate graphs, such as the links of each crawl.
 
-Nearly all graphs are tiny and are searched inside a task. The few with more than `local_limit`
-edges are searched by joins, doubling the stride so that a long chain takes few passes.
+Nearly all graphs are tiny and are searched inside a task. A graph with more than `local_limit` edges
+is first shortened: about a third of its nodes are bypassed by longer edges, the rest is solved, and
+the bypassed nodes then take one step from there. A chain of any length, also with loops and
+shortcuts, thus takes a logarithmic number of passes.
 """
 
+import heapq
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.operators.lookup import Lookup
-from quotelake.workspace import materialize
+from quotelake.workspace import as_table
 
-LOCAL_LIMIT = 10_000
-_HOPS = "graph bigint, node string, hops int"
-_MAX_GROWTH = 4
+START = "#start"
+LOCAL_LIMIT = 50_000
+
+_NODE = ("graph", "node")
+_MAX_BYPASSED_EDGES = 8
+_MIN_SHRINKAGE = 0.05
 
 
 def hop_counts(edges: DataFrame, local_limit: int = LOCAL_LIMIT) -> DataFrame:
-    """Return `graph`, `node` and `hops` for the nodes that can be reached.
+    """For edges of `graph`, `source` and `target`, return the `hops` from `START` to each `node` it reaches."""
+    return _distances(edges.select("graph", "source", "target").distinct().withColumn("length", F.lit(1)), local_limit)
+
 
-    `edges` has `graph`, `source` and `target`. An edge with a null source leaves the start, so its
-    target is one hop away.
-    """
-    edges = edges.select("graph", "source", "target").distinct()
-    large = Lookup.of(edges.groupBy("graph").count().where(F.col("count") > local_limit).select("graph"), "graph")
+def _distances(edges: DataFrame, local_limit: int) -> DataFrame:
+    sizes = edges.groupBy("graph").count()
+    large = Lookup.of(sizes.where(F.col("count") > local_limit), "graph")
     if large.is_empty:
         return _search_in_tasks(edges)
-    return _search_in_tasks(large.join(edges, "anti")).unionByName(_search_by_joins(large.join(edges, "semi")))
+    small_graphs = _search_in_tasks(large.join(edges, "anti"))
+    edges = as_table(large.join(edges, "semi"))
+
+    bypassed = _nodes_to_bypass(edges)
+    incoming = bypassed.join(edges.withColumnRenamed("target", "node"), "semi")
+    shortened = as_table(_without(bypassed, edges, incoming))
+    if shortened.count() > (1 - _MIN_SHRINKAGE) * edges.count():
+        return small_graphs.unionByName(_search_by_frontier(edges))
+    known = as_table(_distances(shortened, local_limit))
+    return small_graphs.unionByName(known).unionByName(_one_step(known, incoming.withColumnRenamed("node", "target")))
+
+
+def _nodes_to_bypass(edges: DataFrame) -> Lookup:
+    """Nodes with few edges, no two of them neighbours. Of two that are, the greater hash gives way."""
+    degrees = edges.select("graph", F.explode(F.array("source", "target")).alias("node")).groupBy(*_NODE).count()
+    is_simple = (F.col("count") <= _MAX_BYPASSED_EDGES) & (F.col("node") != START)
+    simple = Lookup.of(degrees.where(is_simple).select(*_NODE), *_NODE)
+    # The count differs from pass to pass, so the same nodes don't give way every time.
+    draw = F.lit(edges.count())
+    loser = F.greatest(*(F.struct(F.xxhash64(end, draw), F.col(end).alias("node")) for end in ("source", "target")))
+    conflicts = _with_both_ends(simple, "semi", edges.where("source != target"))
+    return Lookup.of(simple.table.subtract(conflicts.select("graph", loser["node"])), *_NODE)
+
+
+def _without(bypassed: Lookup, edges: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Replace the edges of the bypassed nodes by direct ones of the same total length."""
+    outgoing = bypassed.join(edges.selectExpr("graph", "source as node", "target", "length as onward"), "semi")
+    detours = incoming.where("source != node").join(outgoing.where("target != node"), list(_NODE))
+    direct = detours.selectExpr("graph", "source", "target", "length + onward as length")
+    remaining = _with_both_ends(bypassed, "anti", edges).unionByName(direct).where("source != target")
+    return remaining.groupBy("graph", "source", "target").agg(F.min("length").alias("length"))
+
+
+def _with_both_ends(nodes: Lookup, how: str, edges: DataFrame) -> DataFrame:
+    """The edges with both ends among `nodes` ("semi"), or with neither ("anti")."""
+    for end in ("source", "target"):
+        edges = nodes.join(edges.withColumn("node", F.col(end)), how).drop("node")
+    return edges
+
+
+def _one_step(known: DataFrame, edges: DataFrame) -> DataFrame:
+    """The least distances of the targets of `edges` from `START` or a known source."""
+    from_start = edges.where(F.col("source") == START).withColumn("hops", F.lit(0))
+    steps = edges.join(known.withColumnRenamed("node", "source"), ["graph", "source"]).unionByName(from_start)
+    return steps.groupBy("graph", F.col("target").alias("node")).agg(F.expr("min(hops + length) as hops"))
+
+
+def _search_by_frontier(edges: DataFrame) -> DataFrame:
+    """Advance step by step. This is for graphs too dense to shorten, in which no node is far away."""
+    known = frontier = edges.limit(0).selectExpr("graph", "target as node", "length as hops")
+    while True:
+        offers = _one_step(frontier, edges).join(known.withColumnRenamed("hops", "best"), list(_NODE), "left")
+        frontier = as_table(offers.where("best is null or hops < best").drop("best"))
+        if frontier.isEmpty():
+            return known
+        known = as_table(known.unionByName(frontier).groupBy(*_NODE).agg(F.min("hops").alias("hops")))
 
 
 def _search_in_tasks(edges: DataFrame) -> DataFrame:
-    graphs = edges.groupBy("graph").agg(F.collect_list(F.array("source", "target")).alias("edges"))
-    return graphs.mapInPandas(_breadth_first, _HOPS)
-
-
-def _breadth_first(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        found = []
-        for graph, edges in zip(batch["graph"], batch["edges"]):
-            targets = defaultdict(list)
-            for source, target in edges:
-                targets[source].append(target)
-            frontier, seen, hops = {None}, set(), 0
-            while frontier:
-                hops += 1
-                frontier = {target for node in frontier for target in targets[node] if target not in seen}
-                seen |= frontier
-                found.extend((graph, node, hops) for node in frontier)
-        yield pd.DataFrame(found, columns=["graph", "node", "hops"])
-
-
-def _search_by_joins(edges: DataFrame) -> DataFrame:
-    """Extend the known distances by `stride` at a time, where `jumps` are the walks of that length.
-
-    All distances up to some depth of at least `stride` are always known, so a node less than one
-    stride deeper lies exactly one jump behind a known node.
-    """
-    edges = materialize(edges)
-    reached = edges.where("source is null").selectExpr("graph", "target as node", "1 as hops")
-    jumps, stride = edges.where("source is not null"), 1
-    budget = _MAX_GROWTH * jumps.count()
-    while True:
-        leaving = jumps.withColumnRenamed("source", "node")
-        ahead = reached.join(leaving, ["graph", "node"]).groupBy("graph", F.col("target").alias("node"))
-        new = materialize(ahead.agg((F.min("hops") + stride).alias("hops")).join(reached, ["graph", "node"], "anti"))
-        if new.isEmpty():
-            return reached
-        reached = materialize(reached.unionByName(new).repartition("graph", "node"))
-        if _joined_size(jumps) <= budget:
-            arriving = jumps.withColumnRenamed("target", "node")
-            jumps = materialize(arriving.join(leaving, ["graph", "node"]).drop("node").distinct())
-            stride *= 2
-
-
-def _joined_size(jumps: DataFrame) -> float:
-    """How many rows doubling would make. Heavily branching graphs keep their stride instead."""
-    ends = jumps.selectExpr("graph", "stack(2, source, 1d, target, 0d) as (node, leaves)")
-    through = ends.groupBy("graph", "node").agg(F.expr("sum(leaves) * sum(1 - leaves) as walks"))
-    return through.agg(F.sum("walks")).first()[0] or 0
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema({"graph": pa.int64(), "node": pa.string(), "hops": pa.int32()})
+        for batch in batches:
+            rows = [
+                {"graph": graph["graph"], "node": node, "hops": hops}
+                for graph in batch.to_pylist()
+                for node, hops in _dijkstra(graph["edges"]).items()
+            ]
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    graphs = edges.groupBy("graph").agg(F.collect_list(F.struct("source", "target", "length")).alias("edges"))
+    return graphs.mapInArrow(search, "graph bigint, node string, hops int")
+
+
+def _dijkstra(edges: list[dict]) -> dict[str, int]:
+    leaving = defaultdict(list)
+    for edge in edges:
+        leaving[edge["source"]].append(edge)
+    distances, queue = {}, [(0, START)]
+    while queue:
+        hops, node = heapq.heappop(queue)
+        if node not in distances:
+            distances[node] = hops
+            for edge in leaving[node]:
+                heapq.heappush(queue, (hops + edge["length"], edge["target"]))
+    del distances[START]
+    return distances

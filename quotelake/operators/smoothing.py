@@ -5,7 +5,8 @@ from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, StructField, StructType
+
+from quotelake.schema import schema_plus
 
 
 class Smoothed(NamedTuple):
@@ -22,7 +23,7 @@ def smooth(series: DataFrame, key: str, order: str, outputs: Sequence[Smoothed])
     Sorted rows flow through in Arrow batches, many series to a batch, and only the last result is
     carried from one batch to the next. No series is ever held in memory.
     """
-    schema = StructType([*series.schema, *(StructField(output.name, DoubleType()) for output in outputs)])
+    schema = schema_plus(series, ", ".join(f"{output.name} double" for output in outputs))
     ordered = series.repartition(key).sortWithinPartitions(key, order)
     return ordered.mapInPandas(lambda batches: _smooth_batches(batches, key, outputs), schema)
 

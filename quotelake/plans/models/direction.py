@@ -61,7 +61,7 @@ def predict_direction(examples: DataFrame, folder: str) -> DataFrame:
 def area_under_roc(predictions: DataFrame, *scores: str) -> dict[str, float | None]:
     """How well each of the columns `scores` ranks `went_up`. Scores within 0.1% of each other may count as tied."""
     values = predictions.unpivot("went_up", list(scores), "score", "value")
-    bins = values.groupBy("score", magnitude_slice(F.col("value") * 1e9).alias("bin")).agg(
+    bins = values.groupBy("score", magnitude_slice("value", resolution=1_000).alias("bin")).agg(
         F.count_if("went_up").cast("double").alias("ups"), F.count_if(~F.col("went_up")).cast("double").alias("downs")
     )
     beaten = F.sum("downs").over(Window.partitionBy("score").orderBy("bin")) - F.col("downs") / 2

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quotelake.operators.extraction import LISTING, Layout, parse_pages
 from quotelake.operators.lookup import Lookup
-from quotelake.operators.paths import LOCAL_LIMIT, hop_counts
+from quotelake.operators.paths import LOCAL_LIMIT, START, hop_counts
 from quotelake.sources.tables import read_table
 from quotelake.workspace import materialize
 
@@ -43,7 +43,8 @@ def follow_links(pages: DataFrame, local_limit: int = LOCAL_LIMIT) -> DataFrame:
             _address("next_url").alias("target"),
         )
     )
-    edges = linked.where("target is not null").withColumn("source", F.expr("if(is_start, null, node)"))
+    source = F.when(F.col("is_start"), START).otherwise(F.col("node"))
+    edges = linked.where("target is not null").withColumn("source", source)
     stored = linked.groupBy("graph", "node").agg(F.max("is_start").alias("has_start"))
     addresses = Lookup.of(stored.join(hop_counts(edges, local_limit), ["graph", "node"], "left"), "graph", "node")
 

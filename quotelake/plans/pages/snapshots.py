@@ -58,7 +58,8 @@ def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def listing_to_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the listing pages into snapshot files, and return the records of those files."""
-    folder = new_folder(spark, "snapshots")
-    write_snapshots(read_table(spark, data_dir, "listing_pages"), folder)
-    return read_snapshots(spark, folder)
+    """Turn the listing pages into snapshot files and a table of next links; return the files' records."""
+    output = new_folder(spark, "collected")
+    next_links = write_snapshots(read_table(spark, data_dir, "listing_pages"), f"{output}/snapshots")
+    next_links.write.parquet(f"{output}/next_links")
+    return read_snapshots(spark, f"{output}/snapshots")

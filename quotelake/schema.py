@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Column name -> key in snapshot files, messages, the lake and the history database.
 QUOTE_KEYS = {
@@ -33,6 +34,11 @@ MISSING = "N/A"
 OPEN_END = " "
 
 
+def schema_plus(rows: DataFrame, more_columns: str) -> StructType:
+    """The schema of `rows`, followed by columns given as DDL."""
+    return StructType([*rows.schema, *StructType.fromDDL(more_columns)])
+
+
 def to_stored_names(rows: DataFrame, keys: Mapping[str, str]) -> DataFrame:
     """Select the columns of `keys`, in order, under their stored names."""
     return rows.select(*(F.col(name).alias(key) for name, key in keys.items()))

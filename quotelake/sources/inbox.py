@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.operators.tuning import over_all_cores
+from quotelake.schema import schema_plus
 from quotelake.sources.files import Folder, open_in_task, write_named_files
 from quotelake.sources.tables import FILES_PER_BATCH, stream_table
 from quotelake.workspace import materialize, new_folder
@@ -100,7 +101,7 @@ class InboxFolder:
         """Add `file_text` to the eligible files among rows of `listing`."""
         uri = Folder(listed.sparkSession, self.path).uri
         eligible = over_all_cores(listed.where(is_eligible()), "file_id")
-        loaded = eligible.mapInArrow(partial(_load, uri), f"{eligible.schema.toDDL()}, content binary")
+        loaded = eligible.mapInArrow(partial(_load, uri), schema_plus(eligible, "content binary"))
         return loaded.withColumn("file_text", F.col("content").cast("string")).select(*FILE_COLUMNS)
 
     def _identify(self, files: DataFrame) -> DataFrame:

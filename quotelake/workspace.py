@@ -39,3 +39,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now, keep them in the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def as_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, through a Parquet table; for the state of a loop.
+
+    A checkpoint inherits the size estimate of its plan, which every join squares. After a dozen
+    passes Spark would spend minutes multiplying these numbers. A table has its true size.
+    """
+    path = new_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -17,7 +17,7 @@ from quotelake.operators.medians import middle_values
 from quotelake.operators.messages import decode_messages, encode_quotes, parse_quotes
 from quotelake.operators.neighbours import nearest_neighbours
 from quotelake.operators.ordered import accumulate, magnitude_slice, running_max, running_sum
-from quotelake.operators.paths import hop_counts
+from quotelake.operators.paths import START, hop_counts
 from quotelake.operators.smoothing import Smoothed, smooth
 from quotelake.schema import QUOTE_COLUMNS
 from tests.support import assert_same_rows, at, frame, message, quote, rows_of, settings
@@ -118,14 +118,17 @@ def test_components_of_long_chains_and_stars(spark, dice):
         {"node": node, "root": min(group)} for group in (chain, star, pair) for node in group if node != min(group)
     ]
     assert_same_rows(found, expected)
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**6
 
 
-def test_both_path_searches_agree_on_branching_graphs(spark, dice):
-    edges = [(1, None, "0"), (2, None, "0"), (2, None, "5"), (3, "a", "b")]
-    edges += [(1, str(node), str((node + step) % 40)) for node in range(40) for step in (1, dice.choice((-3, 1, 2)))]
-    edges += [(2, str(dice.randrange(30)), str(dice.randrange(30))) for _ in range(70)]
+@pytest.mark.parametrize("shape", ["chain with loops", "dense"])
+def test_large_graphs_get_the_same_hops_as_small_ones(spark, dice, shape):
+    edges = [(1, START, "0"), (1, START, "5"), (2, START, "0"), (3, "a", "b")]
+    for node in range(40):
+        steps = range(-3, 7) if shape == "dense" else (1, dice.choice((-3, 0, 1, 2)))
+        edges += [(1, str(node), str((node + step) % 40)) for step in steps]
     edges = spark.createDataFrame(edges, "graph bigint, source string, target string")
-    assert_same_rows(hop_counts(edges, local_limit=0), rows_of(hop_counts(edges)))
+    assert_same_rows(hop_counts(edges, local_limit=20), rows_of(hop_counts(edges)))
 
 
 def test_smoothing_carries_on_across_batches(spark, dice):
