@@ -85,7 +85,8 @@ class Matcher:
         self._steps: list[tuple[str, set[str]]] = []
         self._fields: list[tuple[int, int, str | None]] = []
         self._known_tags: dict[str, _Tag] = {}
-        self._row_width, self._page_width = len(row_fields), len(page_fields)
+        self._row_width = len(row_fields)
+        self._page_width = len(page_fields)
         first_row_step, self._last_row_step = self._add(rows, None) if rows else (0, 0)
         self._row_start = sum(self._add(field, index)[0] for index, field in enumerate(row_fields))
         self._page_start = first_row_step + sum(self._add(field, index)[0] for index, field in enumerate(page_fields))
@@ -166,7 +167,8 @@ class Matcher:
         if name in ("body", "html") or (self._to_reopen and self._to_reopen.pop(name, None)):
             return False
         if self._open[-1][0].name != name:
-            scope, depth = _END_SCOPES.get(name, _STRUCTURE), len(self._open) - 1
+            scope = _END_SCOPES.get(name, _STRUCTURE)
+            depth = len(self._open) - 1
             while (found := self._open[depth][0].name) != name:
                 if not depth or found in scope:
                     return name in ("p", "br")

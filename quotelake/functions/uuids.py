@@ -75,7 +75,8 @@ def stamp_uuid(time: ColumnOrName, source_id: ColumnOrName, position: ColumnOrNa
     holds the 64-bit source id with its top 16 bits hashed in. The position, which must be below
     `MAX_STAMPS_PER_SOURCE`, fills the clock sequence and the digit below the microsecond.
     """
-    source_id, position = as_column(source_id).cast("long"), as_column(position)
+    source_id = as_column(source_id).cast("long")
+    position = as_column(position)
     steps = (F.unix_micros(time) + _EPOCH_GAP) * _STEPS_PER_MICRO + F.floor(position / _CLOCK_SEQUENCES)
     clock = _hex(steps, 15)
     node = source_id.bitwiseXOR(F.xxhash64(F.shiftright(source_id, 48))).bitwiseAND(_NODE_MASK)

@@ -25,7 +25,8 @@ def with_object_fields(rows: DataFrame, text_sql: str, keys: Mapping[str, str])
 def with_members(rows: DataFrame, text_sql: str) -> DataFrame:
     """Keep the texts that are objects and add their marked `members`; of a repeated key, the last."""
     parsed = with_json_value(rows, "_object", mark_strings(text_sql), "map<string, string>")
-    keys, entries = F.map_keys("_object"), F.map_entries("_object")
+    keys = F.map_keys("_object")
+    entries = F.map_entries("_object")
     has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
     last = F.filter(entries, lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry["key"]))
     members = F.when(has_repeats, last).otherwise(entries)

@@ -34,7 +34,8 @@ def fit_centres(points: DataFrame, k: int) -> Centres:
     grid = sorted(points.groupBy(*cell).agg(*_mean_and_count(points)).collect())
     if not grid:
         return []
-    cells, weights = np.array([row["mean"] for row in grid]), np.array([row["n"] for row in grid], float)
+    cells = np.array([row["mean"] for row in grid])
+    weights = np.array([row["n"] for row in grid], float)
     random = np.random.default_rng(0)
     _, start = min(_cluster_grid(cells, weights, k, random) for _ in range(_STARTS))
     return sorted(_refine(points, start, k))

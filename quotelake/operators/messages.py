@@ -9,6 +9,8 @@ from quotelake.functions import ColumnOrName, as_column
 from quotelake.operators.json_records import with_object_fields
 from quotelake.schema import QUOTE_COLUMNS, QUOTE_KEYS
 
+_JSON_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
+
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Read `msg_key` and `msg_value` as UTF-8 text; bad bytes become U+FFFD."""
@@ -25,23 +27,17 @@ def parse_quotes(messages: DataFrame, fields: Sequence[str] = QUOTE_COLUMNS) ->
     return with_object_fields(messages, "string(msg_value)", {name: QUOTE_KEYS[name] for name in fields})
 
 
-def quote_record() -> Column:
-    """The ten quote columns as a struct under their stored keys."""
-    return F.struct(*(F.col(name).alias(key) for name, key in QUOTE_KEYS.items()))
-
-
-def to_json_with_nulls(value: Column) -> Column:
-    """JSON text in which null fields are present as `null`."""
-    return F.to_json(value, {"ignoreNullFields": "false"})
+def encode_quotes(quotes: DataFrame, key: ColumnOrName = "coin_rank", extra: Sequence[str] = ()) -> DataFrame:
+    """Replace the quote columns and `extra` by `msg_key` and `msg_value`, both UTF-8 bytes.
 
-
-def encode_quotes(quotes: DataFrame, key: ColumnOrName = "coin_rank") -> DataFrame:
-    """Replace the quote columns by `msg_key` and `msg_value`, both UTF-8 bytes."""
+    In the value, null fields are present as `null`, and dates and times are in ISO form.
+    """
+    record = F.struct(*(F.col(name).alias(stored) for name, stored in QUOTE_KEYS.items()), *extra)
     message = {
         "msg_key": as_column(key).cast("string").cast("binary"),
-        "msg_value": to_json_with_nulls(quote_record()).cast("binary"),
+        "msg_value": F.to_json(record, _JSON_OPTIONS).cast("binary"),
     }
-    return quotes.withColumns(message).drop(*QUOTE_COLUMNS)
+    return quotes.withColumns(message).drop(*QUOTE_COLUMNS, *extra)
 
 
 def quote_digest() -> Column:

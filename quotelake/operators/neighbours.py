@@ -100,7 +100,8 @@ def _in_shards(presences: DataFrame, shard_size: int) -> DataFrame:
 
 
 def _search_cell(group: pa.Table, k: int) -> pa.Table:
-    residents, visitors = group.filter(pc.field("is_resident")), group.filter(~pc.field("is_resident"))
+    residents = group.filter(pc.field("is_resident"))
+    visitors = group.filter(~pc.field("is_resident"))
     visitor, resident, similarity = _best_pairs(visitors, residents, k)
     columns = [visitors["coin"].take(visitor), residents["coin"].take(resident), similarity]
     return pa.table(columns, ["coin", "neighbour", "similarity"])

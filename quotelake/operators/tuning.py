@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.session import parallelism
+
 
 def computed_once(rows: DataFrame, *names: str) -> DataFrame:
     """Keep later filters from evaluating the columns `names` a second time.
@@ -21,4 +23,4 @@ def leaves_cores_idle(scan: DataFrame) -> bool:
 
 def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread `rows` by `keys` into one partition per core."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows.repartition(parallelism(rows.sparkSession), *keys)

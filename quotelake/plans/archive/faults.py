@@ -72,7 +72,8 @@ def find_price_outliers(quotes: DataFrame, min_ticks: int = 5, deviations: int =
     spreads = Lookup.of(middle_values(distances, [*group, "low", "high"], "beyond", "count"), *group)
 
     def is_far(price: Column, low: Column, high: Column, lower: Column, upper: Column) -> Column:
-        distance_x2, deviation_x2 = F.abs(2 * price - low - high), lower + upper + high - low
+        distance_x2 = F.abs(2 * price - low - high)
+        deviation_x2 = lower + upper + high - low
         return (distance_x2 > deviations * deviation_x2) & (100 * distance_x2 > min_percent * (low + high))
 
     # The cheap test in doubles spares nearly all ticks the exact one.

@@ -26,7 +26,9 @@ def profile_fields(quotes: DataFrame) -> DataFrame:
     """
 
     def classes(name: str) -> Column:
-        present, filled, valid = F.count(name), F.count(label(name)), F.count(field_value(name, DOUBLE))
+        present = F.count(name)
+        filled = F.count(label(name))
+        valid = F.count(field_value(name, DOUBLE))
         return F.struct(
             F.lit(name).alias("field_name"),
             F.count("*").alias("n_rows"),

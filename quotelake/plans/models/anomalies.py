@@ -90,6 +90,7 @@ def score_anomalies(deviations: DataFrame, folder: str, threshold: float = 15.0)
 
 def quote_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn how a coin's figures normally move together, and score each tick for manipulation or faults."""
-    deviations, folder = materialize(tick_deviations(read_quotes(spark, data_dir))), new_folder(spark, "anomalies")
+    deviations = materialize(tick_deviations(read_quotes(spark, data_dir)))
+    folder = new_folder(spark, "anomalies")
     learn_normal(deviations, folder)
     return score_anomalies(deviations, folder)

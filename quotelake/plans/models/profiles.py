@@ -61,7 +61,8 @@ def factor_exposures(profiles: Profiles, folder: str) -> DataFrame:
 
 def market_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the three common factors behind the daily returns, and each coin's exposure to them."""
-    profiles, folder = return_profiles(read_quotes(spark, data_dir)), new_folder(spark, "factors")
+    profiles = return_profiles(read_quotes(spark, data_dir))
+    folder = new_folder(spark, "factors")
     learn_factors(profiles, folder)
     return factor_exposures(profiles, folder)
 

@@ -57,6 +57,7 @@ def _scaled(features: DataFrame, model: dict) -> DataFrame:
 
 def coin_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the coins into five segments by size, liquidity and restlessness."""
-    features, folder = materialize(coin_features(read_quotes(spark, data_dir))), new_folder(spark, "segments")
+    features = materialize(coin_features(read_quotes(spark, data_dir)))
+    folder = new_folder(spark, "segments")
     learn_segments(features, folder)
     return assign_segments(features, folder)

@@ -33,7 +33,8 @@ def measure_selector_drift(pages: DataFrame, tolerance: Fraction = Fraction(1, 5
     share = F.col("n_missing") / F.col("n_rows")
     # Shares are compared as cross-multiplied whole numbers, since 0.8 - 0.6 exceeds 0.2 in doubles.
     missing, total = (F.col(name).cast("decimal(18,0)") for name in ("n_missing", "n_rows"))
-    missing_before, total_before = F.lag(missing).over(days), F.lag(total).over(days)
+    missing_before = F.lag(missing).over(days)
+    total_before = F.lag(total).over(days)
     rise = missing * total_before - missing_before * total
     has_drifted = rise * tolerance.denominator > total * total_before * tolerance.numerator
     return counts.select(

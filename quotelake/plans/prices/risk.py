@@ -72,7 +72,8 @@ def find_volume_spikes(quotes: DataFrame, days: int = 7, min_days: int = 3, fact
             "upper": F.expr("get(recent, int(size(recent) / 2))"),
         }
     )
-    volume, baseline = F.col("volume_24h").cast("double"), F.expr("(double(lower) + upper) / 2")
+    volume = F.col("volume_24h").cast("double")
+    baseline = F.expr("(double(lower) + upper) / 2")
     reaches = holds_exactly(
         lambda own, lower, upper: 2 * own >= factor * (lower + upper), "volume_24h", "lower", "upper"
     )

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.functions.clock import HOUR, MICROS, period_start, seconds_between
-from quotelake.functions.uuids import uuid_time
+from quotelake.functions.clock import DAY, HOUR, MICROS, period_start, seconds_between, utc_day
+from quotelake.functions.uuids import uuid_collector, uuid_time
 from quotelake.operators.messages import parse_quotes
 from quotelake.operators.ordered import accumulate, running_max
 from quotelake.operators.tuning import computed_once
@@ -115,6 +115,31 @@ def estimate_delivery_lag(messages: DataFrame, accuracy: int = 2_000) -> DataFra
     )
 
 
+def check_clocks(messages: DataFrame, tolerance_seconds: int = 1, max_age_seconds: int = 365 * DAY) -> DataFrame:
+    """Judge each collector's clock per day by the topic's: no quote can be sent before it was scraped.
+
+    A clock is `fast` if quotes seem to come from over `tolerance_seconds` ahead, and `reset` if they
+    seem older than `max_age_seconds`. One that is slightly slow looks like a delay and can't be told.
+    """
+    lag = seconds_between("quote_time", "msg_time")
+    days = (
+        _timed(messages, "uuid", "msg_time")
+        .groupBy(uuid_collector("uuid").alias("collector"), utc_day("msg_time").alias("sent_day"))
+        .agg(
+            F.count("*").alias("n_messages"),
+            F.count_if(lag < 0).alias("n_from_future"),
+            F.count_if(lag > max_age_seconds).alias("n_ancient"),
+            F.min(lag).alias("least_lag_seconds"),
+        )
+    )
+    verdict = (
+        F.when(F.col("n_ancient") > 0, "reset")
+        .when(F.col("least_lag_seconds") < -tolerance_seconds, "fast")
+        .otherwise("sound")
+    )
+    return days.withColumn("verdict", verdict)
+
+
 def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how unevenly keying by rank loads the topic's partitions, and where offsets are missing."""
     return measure_partitions(scan_table(spark, data_dir, "quote_messages"))
@@ -128,3 +153,8 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate, hour by hour, how long quotes take from the page to the topic."""
     return estimate_delivery_lag(read_messages(spark, data_dir))
+
+
+def collector_clock_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find collectors with wrong clocks, since every quote's time comes from the clock of its collector."""
+    return check_clocks(read_messages(spark, data_dir))

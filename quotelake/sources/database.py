@@ -12,10 +12,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from quotelake.session import is_local
 from quotelake.sources.files import Folder
 from quotelake.sources.stored import Batch
-from quotelake.workspace import is_local, new_folder
+from quotelake.workspace import new_folder
 
 URL_SETTING = "spark.quotelake.jdbcUrl"
 
@@ -34,16 +36,17 @@ class DatabaseTable:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
 
-    def create_if_missing(self, spark: SparkSession, text_columns: Sequence[str]) -> None:
-        """Make the table, with the two load columns and an index on the batch id."""
-        if self._exists(spark):
-            return
-        blank = spark.range(0, numPartitions=1).select(
-            *(F.lit(None).cast("string").alias(name) for name in text_columns)
-        )
-        self._insert(_tagged(blank, 0))
-        index = f"load_{_digest(self.name):x}"
-        self._execute(spark, f"CREATE INDEX {index} ON {self.name} ({self._quoted(spark, _BATCH_ID)})")
+    def prepare(self, spark: SparkSession, schema: StructType) -> None:
+        """Create the table if it is missing, and give it the two load columns and an index if it lacks them."""
+        if not self._exists(spark):
+            self._insert(spark.createDataFrame([], schema).limit(0))
+        present = spark.read.format("jdbc").options(**self._options()).load().columns
+        for column, sql_type in ((_SHARD, "INTEGER"), (_BATCH_ID, "BIGINT")):
+            if column not in present:
+                self._execute(spark, self._dialect(spark).getAddColumnQuery(self.name, column, sql_type))
+        if _BATCH_ID not in present:
+            index = f"load_{_digest(self.name):x}"
+            self._execute(spark, f"CREATE INDEX {index} ON {self.name} ({self._quoted(spark, _BATCH_ID)})")
 
     def append_once(self, rows: DataFrame, batch: Batch) -> None:
         """Make sure that the table holds the rows of `batch` once, whatever earlier attempts left.
@@ -51,7 +54,8 @@ class DatabaseTable:
         The count is checked after writing too: an executor that is lost between its commit and its
         report has its rows written a second time.
         """
-        spark, batch_id = rows.sparkSession, _digest(f"{batch.stream}/{batch.number}")
+        spark = rows.sparkSession
+        batch_id = _digest(f"{batch.stream}/{batch.number}")
         of_batch = f"FROM {self.name} WHERE {self._quoted(spark, _BATCH_ID)} = {batch_id}"
         tagged = _tagged(rows, batch_id).persist()
         try:

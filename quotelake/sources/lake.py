@@ -11,6 +11,7 @@ from quotelake.functions.sql_text import identifier
 from quotelake.operators.json_records import with_object_fields
 from quotelake.operators.tuning import leaves_cores_idle
 from quotelake.schema import LAKE_KEYS, to_stored_names
+from quotelake.session import parallelism
 from quotelake.sources.files import Folder
 from quotelake.sources.tables import scan_table, table_path
 
@@ -62,7 +63,7 @@ class LakeArchive:
     def lines_sql(self, spark: SparkSession) -> str:
         """A query for the `line`s of the committed files, and whether each `is_backfilled`."""
         is_small = leaves_cores_idle(scan_table(spark, self.data_dir, "lake_files"))
-        hint = f"/*+ REPARTITION({spark.sparkContext.defaultParallelism}, file_id) */" if is_small else ""
+        hint = f"/*+ REPARTITION({parallelism(spark)}, file_id) */" if is_small else ""
         table = f"parquet.{identifier(table_path(self.data_dir, 'lake_files'))}"
         files = f"SELECT {hint} file_id, file_text FROM {table} WHERE is_committed"
         return f"SELECT explode(split(file_text, '\\n')) AS line, false AS is_backfilled FROM ({files})"

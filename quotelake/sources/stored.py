@@ -119,7 +119,8 @@ class StoredTable:
         return rows.select(*(name for name in schema.names if name not in (WITHDRAWN, _VERSION)))
 
     def _write(self, rows: DataFrame, replacing: Iterable[str], batch: Batch | None = None) -> None:
-        version, write = self._commit.version + 1, f"write=w{uuid.uuid4().hex}"
+        version = self._commit.version + 1
+        write = f"write=w{uuid.uuid4().hex}"
         if self._keys:
             withdrawn = F.col(WITHDRAWN) if WITHDRAWN in rows.columns else F.lit(False)
             rows = rows.withColumns({WITHDRAWN: withdrawn, _VERSION: F.lit(version)})

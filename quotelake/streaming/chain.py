@@ -24,7 +24,8 @@ def run_chain(pages: DataFrame, root: str, topic: Topic | None = None, limit: in
     """
     spark = pages.sparkSession
     topic = topic or ParquetTopic(f"{root}/topic")
-    inbox, lake = IndexedInbox(f"{root}/inbox", f"{root}/inbox_index"), LakeFolder(f"{root}/lake")
+    inbox = IndexedInbox(f"{root}/inbox", f"{root}/inbox_index")
+    lake = LakeFolder(f"{root}/lake")
     write_snapshots(pages, inbox.path, limit)
     inbox.update_index(spark)
     start_relay(spark, inbox, topic, f"{root}/receipts", f"{root}/checkpoints/relay", DRAIN).awaitTermination()

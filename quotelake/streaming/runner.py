@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from quotelake.session import default_settings
+from quotelake.session import default_settings, parallelism
 from quotelake.sources.stored import Batch, StoredTable
 from quotelake.workspace import new_folder
 
@@ -23,7 +23,9 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interv
         f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
         f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
         # Spark would look up the files of a batch with one task for each.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark)),
+        # Each shuffle partition is a state store of its own, and their number is fixed for good.
+        "spark.sql.shuffle.partitions": str(parallelism(spark)),
     }
     trigger = {"availableNow": True} if interval is DRAIN else {"processingTime": interval}
     with default_settings(spark, settings):

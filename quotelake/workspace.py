@@ -9,11 +9,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def is_local(spark: SparkSession) -> bool:
-    """Tell whether the whole application runs in one process."""
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
+from quotelake.session import is_local
 
 
 def shared_folder(spark: SparkSession) -> str:

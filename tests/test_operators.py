@@ -35,6 +35,13 @@ def test_encoding_then_parsing_gives_the_quote_back(spark):
     assert_same_rows(parse_quotes(encode_quotes(frame(spark, "raw_quotes", quotes))).select(*QUOTE_COLUMNS), quotes)
 
 
+def test_extra_columns_are_encoded_in_iso_form(spark):
+    quotes = frame(spark, "raw_quotes", [quote(at())]).withColumns({"at": F.lit(at(1e-6)), "on": F.lit(at().date())})
+    (row,) = rows_of(encode_quotes(quotes, "symbol", ["at", "on"]))
+    assert row["msg_key"] == b"AAA"
+    assert row["msg_value"].endswith(b'"at":"2025-03-24T00:00:00.000001+00:00","on":"2025-03-24"}')
+
+
 def test_bad_bytes_read_as_replacement_characters(spark):
     messages = frame(spark, "quote_messages", [message(0, b'{"Name": "a\xffb"}', key=b"\xfe")])
     (row,) = rows_of(decode_messages(parse_quotes(messages)))
