@@ -20,7 +20,7 @@ from quotelake.plans.pages.snapshots import write_snapshots
 from quotelake.queries import all_queries
 from quotelake.session import build_session
 from quotelake.sources.database import DatabaseTable
-from quotelake.sources.inbox import InboxFolder
+from quotelake.sources.inbox import InboxFolder, IndexedInbox
 from quotelake.sources.lake import LakeFolder
 from quotelake.sources.tables import read_history, read_quotes, read_table
 from quotelake.sources.topics import DEFAULT_TOPIC, KafkaTopic, ParquetTopic, Topic
@@ -53,6 +53,7 @@ _PAIRS = {"type": _pair, "action": "append", "default": [], "metavar": "NAME=VAL
 _OPTIONS = {
     "--data": {"required": True, "help": "folder of Parquet tables"},
     "--inbox": {"required": True, "help": "folder of snapshot files"},
+    "--index": {"help": "folder of the inbox's index, which the index command keeps; for very many files"},
     "--lake": {"required": True, "help": "folder of the JSON lake"},
     "--output": {"required": True, "help": "folder for the job's tables"},
     "--checkpoint": {"required": True, "help": "folder in which the stream records its progress"},
@@ -91,6 +92,10 @@ def _topic(args: Arguments) -> Topic:
     return KafkaTopic(args.servers, args.topic, dict(args.kafka_option))
 
 
+def _inbox(args: Arguments) -> InboxFolder:
+    return IndexedInbox(args.inbox, args.index) if args.index else InboxFolder(args.inbox)
+
+
 def _schedule(args: Arguments) -> dict:
     """The checkpoint, and the interval unless the job's own default is to apply."""
     interval = {"interval": DRAIN} if args.drain else {"interval": args.interval} if args.interval else {}
@@ -109,10 +114,16 @@ def _extract(spark: SparkSession, args: Arguments) -> DataFrame:
     return extract_rows(read_table(spark, args.data, "pages"), Layout(args.rows, dict(args.field)), "page_id")
 
 
-@_command("--inbox", "--output", *_STREAM)
+@_command("index", "--inbox")
+def _index(spark: SparkSession, args: Arguments) -> None:
+    """Add the new files of an inbox to its index."""
+    IndexedInbox(args.inbox, args.index).update_index(spark)
+
+
+@_command("--inbox", "--index", "--output", *_STREAM)
 def _relay(spark: SparkSession, args: Arguments) -> StreamingQuery:
     """Publish the records of new snapshot files, with a receipt for each file."""
-    return relay.start_relay(spark, InboxFolder(args.inbox), _topic(args), args.output, **_schedule(args))
+    return relay.start_relay(spark, _inbox(args), _topic(args), args.output, **_schedule(args))
 
 
 @_command("--lake", "--zone", *_STREAM)
@@ -148,11 +159,10 @@ def _breakouts(spark: SparkSession, args: Arguments) -> StreamingQuery:
     return prices.start_breakouts(spark, _topic(args), read_quotes(spark, args.data), args.output, **_schedule(args))
 
 
-@_command("--inbox", "--output", *_STREAM)
+@_command("--inbox", "--index", "--output", *_STREAM)
 def _confirm(spark: SparkSession, args: Arguments) -> StreamingQuery:
     """Confirm that the records of the inbox reach the topic in time."""
-    inbox = InboxFolder(args.inbox)
-    return confirmation.start_delivery_confirmation(spark, inbox, _topic(args), args.output, **_schedule(args))
+    return confirmation.start_delivery_confirmation(spark, _inbox(args), _topic(args), args.output, **_schedule(args))
 
 
 @_command("--inbox", "--output", "--save")
@@ -203,6 +213,7 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
 def _parser() -> argparse.ArgumentParser:
     positionals = {
         "statement": {},
+        "index": {},
         "job": {"choices": _WATCHERS},
         "name": {"choices": all_queries(), "metavar": "name"},
     }

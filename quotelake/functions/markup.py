@@ -50,7 +50,7 @@ _MAX_KNOWN_TAGS = 50_000
 _FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+))*+"""
 _RAW_ELEMENT = "|".join(rf"{name}(?=[\s/>]).*?(?=</{name}[\s/>]|\Z)" for name in _RAW_TEXT)
-_COMMENT = r"!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?"
+_COMMENT = r"!--(?:-?>|.*?(?:--!?>|\Z))|(?:[!?]|/(?=.))[^>]*+>?"
 _TOKEN = re.compile(rf"(<(?:/[a-z]++>|{_RAW_ELEMENT}|/?[a-z]{_ATTRIBUTES}>?|{_COMMENT}))", _FLAGS)
 _TAG = re.compile(rf"<(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>(.*)", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)

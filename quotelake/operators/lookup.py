@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.workspace import materialize
@@ -24,13 +24,12 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame, *keys: str) -> "Lookup":
-        """Compute and store `table`, measuring it on the way."""
+        """Compute, store and measure `table`."""
         texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]
         fixed = F.lit(_BYTES_PER_FIELD * len(table.columns))
         row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed)
-        size = Observation()
-        stored = materialize(table.observe(size, F.sum(row_bytes).alias("bytes")))
-        return cls(stored, keys, size.get["bytes"] or 0)
+        stored = materialize(table)
+        return cls(stored, keys, stored.agg(F.sum(row_bytes)).first()[0] or 0)
 
     @property
     def is_empty(self) -> bool:

@@ -9,6 +9,9 @@ from quotelake.sources.stored import StoredTable
 from quotelake.sources.tables import read_table
 from quotelake.workspace import new_folder
 
+# In a folder, the id is only a hash of the path, and among billions of files two may share one.
+_FILE = ["file_id", "folder", "file_name"]
+
 
 def drain_inbox(spark: SparkSession, inbox: InboxFolder, store: str, clean_up: bool = False) -> DataFrame:
     """Store the records of all new snapshots and the bytes of all unreadable files; report on each file.
@@ -20,19 +23,19 @@ def drain_inbox(spark: SparkSession, inbox: InboxFolder, store: str, clean_up: b
     require_own_inbox(inbox, clean_up)
     drained = StoredTable(spark, store)
     listed = inbox.listing(spark)
-    new = listed.join(drained.read().select("file_id"), "file_id", "anti") if drained.exists else listed
+    new = listed.join(drained.read(), _FILE, "anti") if drained.exists else listed
     drained.add(receipts_for(with_records(inbox.read(new)), "records"))
 
-    receipts = drained.read().select("file_id", "outcome", "n_records")
+    receipts = drained.read().select(*_FILE, "outcome", "n_records")
     if clean_up:
         failures = inbox.remove(receipts)
         remaining = inbox.listing(spark).join(failures, "file_id", "left")
     else:
         remaining = listed.withColumn("error", F.lit(None).cast("string"))
     return (
-        listed.select("file_id", "folder", "file_name")
-        .join(receipts, "file_id", "left")
-        .join(remaining.selectExpr("file_id", "true as still_in_inbox", "error as removal_error"), "file_id", "left")
+        listed.select(*_FILE)
+        .join(receipts, _FILE, "left")
+        .join(remaining.selectExpr(*_FILE, "true as still_in_inbox", "error as removal_error"), _FILE, "left")
         .fillna({"outcome": "ignored", "n_records": 0, "still_in_inbox": False})
     )
 

@@ -21,14 +21,10 @@ def scan_snapshots(files: DataFrame) -> DataFrame:
     """
     parsed = materialize(with_records(files).where(F.size("records") > 0).drop("file_text"))
     sizes = parsed.select("file_id", "folder", "file_name", F.size("records").alias("n_records"))
-    offsets = accumulate(
-        with_range_slice(sizes, "names", "folder", "file_name", "file_id"),
-        ["folder"],
-        "names",
-        ["file_name", "file_id"],
-        sent_before=running_sum("n_records", include_own_row=False),
-    )
-    placed = parsed.join(offsets.select("file_id", "sent_before"), "file_id")
+    sliced = with_range_slice(sizes, "slice", "folder", "file_name", "file_id")
+    sent_before = running_sum("n_records", include_own_row=False)
+    offsets = accumulate(sliced, ["folder"], "slice", ["file_name", "file_id"], sent_before=sent_before)
+    placed = Lookup.of(offsets.select("file_id", "sent_before"), "file_id").join(parsed, keys_like=sliced)
     send_order = (F.col("sent_before") + F.col("pos") + 1).alias("send_order")
     records = record_rows(placed, "file_id", "folder", "file_name", "sent_before")
     return records.select("file_id", "folder", "file_name", "pos", send_order, *QUOTE_COLUMNS)

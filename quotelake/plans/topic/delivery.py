@@ -116,7 +116,7 @@ def estimate_delivery_lag(messages: DataFrame, accuracy: int = 2_000) -> DataFra
 
 
 def check_clocks(messages: DataFrame, tolerance_seconds: int = 1, max_age_seconds: int = 365 * DAY) -> DataFrame:
-    """Judge each collector's clock per day by the topic's: no quote can be sent before it was scraped.
+    """Check each collector's clock per day against the topic's: no quote can be sent before it was scraped.
 
     A clock is `fast` if quotes seem to come from over `tolerance_seconds` ahead, and `reset` if they
     seem older than `max_age_seconds`. One that is slightly slow looks like a delay and can't be told.

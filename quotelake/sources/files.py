@@ -63,10 +63,10 @@ class Folder:
             stream.close()
         self.reveal(draft, name)
 
-    def write_parquet(self, name: str, rows: DataFrame) -> None:
+    def write_parquet(self, name: str, rows: DataFrame, **options) -> None:
         """Add a subfolder of Parquet files that a stream watching this folder sees whole or not at all."""
         draft = draft_name()
-        rows.write.parquet(f"{self.uri}/{draft}")
+        rows.write.options(**options).parquet(f"{self.uri}/{draft}")
         self.reveal(draft, name)
 
     def reveal(self, draft: str, name: str) -> None:

@@ -31,6 +31,7 @@ FEED_EXPORT = "output.json"
 _BINARY_FILE = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 _LISTED = "file_id bigint, folder string, file_name string, modified_at timestamp_ltz, location string"
 _LEVELS_DEALT_OUT = 2
+_NAMES_PER_INDEX_FILE = 50_000
 _log = logging.getLogger(__name__)
 
 
@@ -58,7 +59,10 @@ class RecordedInbox:
 
 
 class InboxFolder:
-    """A folder of snapshot files, with any subfolders. Files must be moved in whole, not written in place."""
+    """A folder of snapshot files, with any subfolders.
+
+    A path is read once, so files must be moved in whole and never take the name of an earlier one.
+    """
 
     def __init__(self, path: str, files_per_batch: int = 100_000):
         self.path = str(path)
@@ -129,7 +133,8 @@ class IndexedInbox(InboxFolder):
         """Announce the files that have appeared since the last call."""
         index = Folder(spark, self._index).create()
         known = spark.read.schema(_LISTED).parquet(index.uri, recursiveFileLookup=True)
-        index.write_parquet(uuid.uuid4().hex, self.listing(spark).join(known, "location", "anti"))
+        new = self.listing(spark).join(known, "location", "anti")
+        index.write_parquet(uuid.uuid4().hex, new, maxRecordsPerFile=_NAMES_PER_INDEX_FILE)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Deliver each eligible file once, as it is announced."""
@@ -154,10 +159,8 @@ class WorkingInbox(InboxFolder):
     def remove(self, files: DataFrame) -> DataFrame:
         """Remove the copies with the `file_id`s in `files`. Return those that stayed, with the `error`."""
         own = self._made.join(files.select("file_id"), "file_id", "semi").select("file_id", "location")
-        attempts = over_all_cores(own, "file_id").mapInArrow(
-            partial(_remove, self.path), "file_id bigint, error string"
-        )
-        failures = materialize(attempts)
+        own = over_all_cores(own, "file_id")
+        failures = materialize(own.mapInArrow(partial(_remove, self.path), "file_id bigint, error string"))
         if n_failed := failures.count():
             _log.warning("%d finished files could not be removed from %s", n_failed, self.path)
         return failures
@@ -179,11 +182,12 @@ def _expand_folders(uri: str, recursive: bool, batches: Iterable[pa.RecordBatch]
         entries = batch.to_pylist()
         yield pa.RecordBatch.from_pylist([entry for entry in entries if entry["is_file"]], schema)
         for folder in (entry["location"] for entry in entries if not entry["is_file"]):
-            found = file_system.get_file_info(
-                arrow_fs.FileSelector(f"{root}/{folder}".rstrip("/"), recursive=recursive)
-            )
-            rows = [(info.path[len(root) + 1 :], info.mtime, info.is_file) for info in found]
-            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+            selector = arrow_fs.FileSelector(f"{root}/{folder}".rstrip("/"), recursive=recursive)
+            found = [
+                {"location": info.path[len(root) + 1 :], "modified_at": info.mtime, "is_file": info.is_file}
+                for info in file_system.get_file_info(selector)
+            ]
+            yield pa.RecordBatch.from_pylist(found, schema)
 
 
 def _load(uri: str, batches: Iterable[pa.RecordBatch], files_at_once: int = 256) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,7 @@ readers always see one complete state, also on object stores.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -22,7 +23,6 @@ DAY = "quote_day"
 WITHDRAWN = "_withdrawn"
 MAX_WRITES_PER_DAY = 200
 
-_COMMITS = "_commits"
 _VERSION = "_version"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
@@ -58,9 +58,8 @@ class StoredTable:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._max_writes = max_writes
-        commits = [name for name in self._folder.names(_COMMITS) if name.endswith(".json")]
-        latest = json.loads(self._folder.read_text(f"{_COMMITS}/{commits[-1]}")) if commits else {}
-        self._commit = _Commit(**latest)
+        version = _latest_version(self._folder)
+        self._commit = _Commit(**json.loads(self._folder.read_text(_commit_file(version)))) if version else _Commit()
         self._keys = self._commit.keys or list(keys)
 
     @property
@@ -133,7 +132,7 @@ class StoredTable:
             writes_by_day[day] = [*writes_by_day.get(day, []), write]
         last_batches = self._commit.last_batches | ({batch.stream: batch.number} if batch else {})
         commit = _Commit(version, rows.schema.jsonValue(), self._keys, writes_by_day, last_batches)
-        self._folder.write_text(f"{_COMMITS}/{version:012d}.json", json.dumps(asdict(commit)))
+        self._folder.write_text(_commit_file(version), json.dumps(asdict(commit)))
         self._commit = commit
 
 
@@ -142,6 +141,18 @@ def days_of(rows: DataFrame, column: str = DAY) -> list[Day]:
     return [day for (day,) in rows.select(F.col(column).cast("string")).distinct().collect()]
 
 
+def _commit_file(version: int) -> str:
+    return f"_commits/{version:012d}.json"
+
+
+def _latest_version(folder: Folder) -> int:
+    """Versions have no gaps, so a few probes find the last one, however many a stream has left."""
+    beyond = 1
+    while folder.has(_commit_file(beyond)):
+        beyond *= 2
+    return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda at: not folder.has(_commit_file(at))) - 1
+
+
 def _day_folder(day: Day) -> str:
     return f"{DAY}={_NULL_DAY if day is None else day}"
 

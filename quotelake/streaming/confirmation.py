@@ -39,7 +39,7 @@ def start_delivery_confirmation(
     """
 
     def match(arrived: DataFrame, batch: Batch) -> None:
-        records = StoredTable(spark, f"{output}/records", ["file_id", "pos"])
+        records = StoredTable(spark, f"{output}/records", ["file_id", "pos", "uuid"])
         sends = StoredTable(spark, f"{output}/sends")
         if sends.holds(batch):
             return

@@ -49,13 +49,13 @@ def start_price_jumps(
 
 
 def _alert_changes(ticks: DataFrame, basis_points: int) -> DataFrame:
-    """Judge the new ticks and those that now follow one; the latter may have an alert to withdraw."""
+    """Test the new ticks and those that now follow one; the latter may have an alert to withdraw."""
     before = running_max(F.struct(*TICK_ORDER, "is_new"), include_own_row=False)
     paired = accumulate(ticks, ["coin"], time_slice("quote_time"), TICK_ORDER, before=before)
-    judged = paired.where("is_new or before.is_new").withColumn(
+    tested = paired.where("is_new or before.is_new").withColumn(
         "is_jump", differs_by("price", "before.price", basis_points)
     )
-    return judged.where("is_jump or not is_new").select(
+    return tested.where("is_jump or not is_new").select(
         "coin",
         "uuid",
         "quote_time",

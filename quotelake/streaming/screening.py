@@ -38,10 +38,10 @@ def start_quarantine(
     The quarantine keeps the original bytes, so its rows can be repaired and published again.
     """
 
-    def split(judged: DataFrame, batch: Batch) -> None:
-        accepted = judged.where("reason is null").select("partition_id", "msg_offset", "msg_time", *QUOTE_COLUMNS)
+    def split(checked: DataFrame, batch: Batch) -> None:
+        accepted = checked.where("reason is null").select("partition_id", "msg_offset", "msg_time", *QUOTE_COLUMNS)
         StoredTable(spark, f"{output}/accepted").add(accepted, batch)
-        refused = judged.where("reason is not null").select(*_ENVELOPE, "reason", "value_bytes")
+        refused = checked.where("reason is not null").select(*_ENVELOPE, "reason", "value_bytes")
         StoredTable(spark, f"{output}/quarantine").add(refused, batch)
 
     return start_batches(with_verdict(topic.stream(spark)), cached(split), checkpoint, interval)

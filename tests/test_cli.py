@@ -1,6 +1,7 @@
 import pyarrow.parquet as pq
 
 from quotelake.cli import main
+from quotelake.sources.stored import StoredTable
 from tests.support import add_to_table, listing_page
 
 
@@ -23,6 +24,29 @@ def test_stages_hand_over_through_their_folders(spark, tmp_path, capsys):
     assert spark.table("from_cli").count() == 3
 
 
+def test_the_other_commands_reach_their_jobs(spark, tmp_path):
+    data, inbox, lake = f"--data={tmp_path}", f"--inbox={tmp_path}/chain/inbox", f"--lake={tmp_path}/chain/lake"
+    add_to_table(tmp_path, "listing_pages", [listing_page(1, 1, 1, [1, 2])])
+    add_to_table(tmp_path, "pages", [{"page_id": 1, "html": "<p>one<p>two"}])
+    add_to_table(tmp_path, "history_rows", [])
+
+    def count(table, *command, is_stream=True):
+        output = tmp_path / f"output of {command[0]}"
+        stream = [f"--topic-folder={tmp_path}/chain/topic", f"--checkpoint={tmp_path}/at/{command[0]}", "--drain"]
+        main([*command, f"--output={output}", *(stream if is_stream else [])])
+        return StoredTable(spark, output / table).read().count()
+
+    main(["chain", data, f"--output={tmp_path}/chain"])
+    main(["index", f"{tmp_path}/index", inbox])
+    main(["extract", data, "--rows=p", "--field=bold=b::text", f"--save={tmp_path}/rows"])
+    assert pq.read_table(tmp_path / "rows").num_rows == 2
+    assert count("quarantine", "watch", "quarantine") == 2
+    assert count("history", "merge", data) == 2
+    assert count("records", "confirm", inbox, f"--index={tmp_path}/index") == 2
+    assert count("", "drain", inbox, is_stream=False) == 1
+    assert count("quotes", "compact", lake, is_stream=False) == 2
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

@@ -1,3 +1,5 @@
+"""The column expressions. All ids and texts, the corrupt ones too, are made up for the tests."""
+
 import json
 import uuid
 from datetime import UTC, datetime

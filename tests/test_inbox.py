@@ -11,7 +11,7 @@ from quotelake.sources.topics import ParquetTopic
 from quotelake.streaming.chain import run_chain
 from quotelake.streaming.relay import start_relay
 from quotelake.streaming.runner import DRAIN
-from tests.support import at, frame, inbox_file, listing_page, quote, rows_of, stopping_at_commit
+from tests.support import at, frame, inbox_file, listing_page, quote, rows_of, settings, stopping_at_commit
 
 FILES = {
     "a/20250324_000000.json": json.dumps(
@@ -71,6 +71,14 @@ def test_relay_sends_each_file_once_and_leaves_a_given_inbox_alone(spark, tmp_pa
     assert len(files_in(inbox)) == len(FILES) + 1
 
 
+def test_relay_never_opens_foreign_files(spark, tmp_path):
+    inbox = fill(tmp_path / "inbox", {"1.json": b"[{}]", "output.json": b" " * 100, "1.txt": b" " * 100})
+    topic = ParquetTopic(tmp_path / "topic")
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "10"}):
+        start_relay(spark, inbox, topic, tmp_path / "receipts", tmp_path / "checkpoint", DRAIN).awaitTermination()
+    assert topic.read(spark).count() == 1
+
+
 def test_a_given_inbox_is_never_cleaned_up(spark, tmp_path):
     inbox = fill(tmp_path, FILES)
     with pytest.raises(ValueError, match="WorkingInbox"):

@@ -30,6 +30,8 @@ def first_fields(rows, field, html):
         ("<div/>not void", "not void"),
         ("<script>'<div>no</div>'</script><!-- <div>no</div> --><style><div>no</style><div>yes</div>", "yes"),
         ("<div>cut off", "cut off"),
+        ("<div>cut off</", "cut off</"),
+        ("<div>cut off</di", "cut off"),
         ('<div class="cut > off', None),
         ("<div><td>next cell", None),
     ],

@@ -43,6 +43,7 @@ def test_extra_columns_are_encoded_in_iso_form(spark):
 
 
 def test_bad_bytes_read_as_replacement_characters(spark):
+    # The corrupt bytes are made up for the test.
     messages = frame(spark, "quote_messages", [message(0, b'{"Name": "a\xffb"}', key=b"\xfe")])
     (row,) = rows_of(decode_messages(parse_quotes(messages)))
     assert (row["coin_name"], row["msg_key"], row["msg_value"]) == ("a�b", "�", '{"Name": "a�b"}')

@@ -43,6 +43,14 @@ def test_upserts_withdrawals_and_replays(spark, tmp_path):
         earlier.add(changes(spark, ("z", MONDAY, 0, False)))
 
 
+def test_reopening_finds_the_latest_of_many_commits(spark, tmp_path):
+    for number in range(10):
+        table = StoredTable(spark, tmp_path, max_writes=4)
+        assert table.holds(Batch("s", number - 1)) and not table.holds(Batch("s", number))
+        table.add(spark.range(number, number + 1, numPartitions=1), Batch("s", number))
+    assert sorted(row["id"] for row in rows_of(StoredTable(spark, tmp_path).read())) == list(range(10))
+
+
 def test_a_stopped_or_repeated_rewrite_leaves_a_whole_table(spark, tmp_path):
     untimed = quote(at(), uuid="N/A")
     quotes = frame(spark, "raw_quotes", [quote(at()), quote(at()), quote(at(days=1)), untimed])
