@@ -5,7 +5,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# A Python task whose answer to one batch overflows its socket's buffer can stall on some kernels.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
+
 _DEFAULTS = {
+    **SMALL_ARROW_BATCHES,
     "spark.ui.enabled": "false",
     # Streams run for months, so Spark may discard the checkpoints of batches that are done.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

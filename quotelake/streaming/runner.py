@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from quotelake.session import default_settings, parallelism
+from quotelake.session import SMALL_ARROW_BATCHES, default_settings, parallelism
 from quotelake.sources.stored import Batch, StoredTable
 from quotelake.workspace import new_folder
 
@@ -18,6 +18,7 @@ _STATE = "spark.sql.streaming.stateStore"
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     """Start `writer`. A query keeps the settings that it started with, so the session's stay as they were."""
     settings = {
+        **SMALL_ARROW_BATCHES,
         # Without a watermark, state only grows; it has to live on disk and be saved by its changes.
         f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
