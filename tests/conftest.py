@@ -1,19 +1,18 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from quotelake.operators.lookup import BROADCAST_LIMIT_SETTING
 from tests.awkward import write_awkward_tables
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone whose clocks change during the tested days, since no result may depend on it."""
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "3")
         .config("spark.sql.session.timeZone", "Asia/Beirut")
@@ -41,8 +40,26 @@ def any_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def outcomes_by_test():
+    return {}
+
+
 @pytest.fixture
-def without_broadcasts(spark):
-    """Make every join take the way that it takes on large data."""
-    with settings(spark, {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        yield
+def side_by_side(spark, request, outcomes_by_test):
+    """For a test parametrised by `query`: run `check(session, query)`, and report this query's outcome.
+
+    On small tables a query mostly waits, so the first case runs the checks of all selected cases, a
+    few at a time and each in a session of its own.
+    """
+
+    def run(check):
+        if request.function not in outcomes_by_test:
+            cases = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(4) as pool:
+                outcomes_by_test[request.function] = {
+                    case: pool.submit(check, spark.newSession(), case.callspec.params["query"]) for case in cases
+                }
+        outcomes_by_test[request.function][request.node].result()
+
+    return run

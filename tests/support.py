@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from quotelake.operators.lookup import BROADCAST_LIMIT_SETTING
 from quotelake.schema import QUOTE_KEYS
 from quotelake.sources.files import Folder
 from quotelake.sources.tables import SCHEMAS
@@ -21,6 +22,8 @@ from quotelake.specs import specification, with_terms
 
 START = datetime(2025, 3, 24, tzinfo=UTC)
 UUID_EPOCH = datetime(1582, 10, 15, tzinfo=UTC)
+# With these settings, every join takes the way that it takes on large data.
+NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),

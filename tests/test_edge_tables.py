@@ -6,6 +6,7 @@ from quotelake.queries import all_queries
 from quotelake.sources.tables import SCHEMAS
 from tests.support import add_to_table, at, message, quote, rows_of
 
+QUERIES = all_queries()
 LARGEST, SMALLEST = "$99,999,999,999,999.999999999999T", "$0.000000000001"
 EARLIEST, LATEST = "00000000-0000-1000-8000-000000000000", "ffffffff-ffff-1fff-bfff-ffffffffffff"
 # The queries that do exact arithmetic on amounts, or store rows by their day.
@@ -45,12 +46,16 @@ def extreme_dir(tmp_path_factory):
     return add_to_table(folder, "quote_messages", [message(offset, fields) for offset, fields in enumerate(quotes)])
 
 
-@pytest.mark.parametrize("name", all_queries())
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    found = rows_of(all_queries()[name](spark, empty_dir))
-    assert [list(row.values()) for row in found] == ([["all", 0, 0, 0, 0]] if name == "approx_distinct_counts" else [])
+@pytest.mark.parametrize("query", QUERIES)
+def test_empty_tables_give_no_rows(side_by_side, empty_dir, query):
+    @side_by_side
+    def check(spark, query):
+        found = [list(row.values()) for row in rows_of(QUERIES[query](spark, empty_dir))]
+        assert found == ([["all", 0, 0, 0, 0]] if query == "approx_distinct_counts" else [])
 
 
-@pytest.mark.parametrize("name", SENSITIVE)
-def test_extreme_values_overflow_nothing(spark, extreme_dir, name):
-    assert rows_of(all_queries()[name](spark, extreme_dir))
+@pytest.mark.parametrize("query", SENSITIVE)
+def test_extreme_values_overflow_nothing(side_by_side, extreme_dir, query):
+    @side_by_side
+    def check(spark, query):
+        assert rows_of(QUERIES[query](spark, extreme_dir))

@@ -20,7 +20,7 @@ from quotelake.operators.ordered import accumulate, magnitude_slice, running_max
 from quotelake.operators.paths import START, hop_counts
 from quotelake.operators.smoothing import Smoothed, smooth
 from quotelake.schema import QUOTE_COLUMNS
-from tests.support import assert_same_rows, at, frame, message, quote, rows_of, settings
+from tests.support import NO_BROADCASTS, assert_same_rows, at, frame, message, quote, rows_of, settings
 
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
 
@@ -105,10 +105,10 @@ def test_middle_values_are_exact(spark, dice):
     assert_same_rows(found, expected)
 
 
-def test_large_lookup_spreads_its_hot_key(spark, without_broadcasts):
+def test_large_lookup_spreads_its_hot_key(spark):
     rows = spark.range(3_000).withColumn("key", F.expr("if(id % 2 = 0, 0, nullif(id, 1))"))
     table = spark.range(0, 3_000, 3).selectExpr("id as key", "-id as value")
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
         joined = rows_of(Lookup.of(table, "key").join(rows, "left").withColumn("task", F.spark_partition_id()))
     assert len({row["task"] for row in joined if row["key"] == 0}) > 1
     assert_same_rows(

@@ -4,18 +4,23 @@ import pytest
 
 from quotelake.queries import all_queries
 from quotelake.specs import specification
-from tests.support import assert_same_rows, specified_rows
+from tests.support import NO_BROADCASTS, assert_same_rows, settings, specified_rows
 
 SPECIFIED = [pytest.param(query, id=name) for name, query in all_queries().items() if specification(query)]
 
 
 @pytest.mark.parametrize("query", SPECIFIED)
-def test_on_sample_tables(spark, sample_dir, query):
-    assert_same_rows(query(spark, sample_dir), specified_rows(query, sample_dir))
+def test_on_sample_tables(side_by_side, sample_dir, query):
+    @side_by_side
+    def check(spark, query):
+        assert_same_rows(query(spark, sample_dir), specified_rows(query, sample_dir))
 
 
 @pytest.mark.parametrize("query", SPECIFIED)
-def test_on_awkward_tables(spark, awkward_dir, without_broadcasts, query):
-    expected = specified_rows(query, awkward_dir)
-    assert expected
-    assert_same_rows(query(spark, awkward_dir), expected)
+def test_on_awkward_tables(side_by_side, awkward_dir, query):
+    @side_by_side
+    def check(spark, query):
+        expected = specified_rows(query, awkward_dir)
+        assert expected
+        with settings(spark, NO_BROADCASTS):
+            assert_same_rows(query(spark, awkward_dir), expected)
