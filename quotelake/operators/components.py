@@ -2,10 +2,13 @@
 
 The passes are the large-star and small-star steps of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014). Before each, every task contracts the edges that it holds, just as it
-would pre-aggregate a sum, which settles most small components at once.
+would pre-aggregate a sum, which settles most small components at once. The passes end as soon as
+the remaining edges fit one task.
 """
 
 from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -14,18 +17,22 @@ from pyspark.sql import functions as F
 from quotelake.operators.lookup import Lookup
 from quotelake.workspace import as_table
 
+EDGES_PER_TASK = 250_000
 
-def connected_components(links: DataFrame) -> DataFrame:
+
+def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Given two columns of linked nodes, return each `node` with the least node (`root`) of its component.
 
     Roots have no row of their own.
     """
-    edges = _downwards(links)
-    while True:
-        edges = as_table(edges.mapInPandas(_contract, edges.schema).distinct())
+    contract = partial(_contract, edges_per_task)
+    edges = as_table(_downwards(links))
+    while edges.count() > edges_per_task:
+        edges = as_table(edges.mapInPandas(contract, edges.schema).distinct())
         if _are_stars(edges):
             return edges
-        edges = _small_star(as_table(_large_star(edges)))
+        edges = as_table(_small_star(as_table(_large_star(edges))))
+    return as_table(edges.coalesce(1).mapInPandas(contract, edges.schema))
 
 
 def _downwards(links: DataFrame) -> DataFrame:
@@ -56,14 +63,15 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _downwards(joined.selectExpr("if(root = least, node, root) as node", "least"))
 
 
-def _contract(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+def _contract(edges_at_once: int, batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    edges = (edge for batch in batches for edge in zip(batch["node"], batch["root"]))
+    while held := list(islice(edges, edges_at_once)):
         parents: dict = {}
-        for node, root in zip(batch["node"], batch["root"]):
+        for node, root in held:
             least, greatest = sorted((_find(parents, node), _find(parents, root)))
             if least != greatest:
                 parents[greatest] = least
-        yield pd.DataFrame([(node, _find(parents, node)) for node in parents], columns=batch.columns)
+        yield pd.DataFrame([(node, _find(parents, node)) for node in parents], columns=["node", "root"])
 
 
 def _find(parents: dict, node):

@@ -5,8 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from quotelake.workspace import materialize
+from quotelake.workspace import as_table
 
 BROADCAST_LIMIT_SETTING = "spark.quotelake.broadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 32 << 20
@@ -16,7 +17,7 @@ _HOT_SHARE = 0.001
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table of flat columns with one row per key, and its measured size."""
+    """A stored table with one row per key, and its measured size."""
 
     table: DataFrame
     keys: tuple[str, ...]
@@ -25,10 +26,8 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame, *keys: str) -> "Lookup":
         """Compute, store and measure `table`."""
-        texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]
-        fixed = F.lit(_BYTES_PER_FIELD * len(table.columns))
-        row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed)
-        stored = materialize(table)
+        stored = as_table(table)
+        row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in stored.schema)
         return cls(stored, keys, stored.agg(F.sum(row_bytes)).first()[0] or 0)
 
     @property
@@ -47,9 +46,36 @@ class Lookup:
             return rows.join(F.broadcast(self.table), list(self.keys), how)
         is_hot = _is_hot(rows if keys_like is None else keys_like, self.keys)
         salts = F.when(is_hot, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
-        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts).cast("int"))
-        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+        salt = unused_name(rows, "salt")
+        salted = rows.withColumn(salt, F.pmod(_row_hash(rows), salts).cast("int"))
+        copies = self.table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return salted.join(copies.hint("merge"), [*self.keys, salt], how).drop(salt)
+
+
+def unused_name(rows: DataFrame, purpose: str) -> str:
+    """A name for a helper column that no column of `rows` has."""
+    taken = {name.lower() for name in rows.columns}
+    name = f"_{purpose}"
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        content = sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        sizes = F.transform(value, lambda element: _bytes_of(element, kind.elementType))
+        content = F.aggregate(sizes, F.lit(0).cast("bigint"), lambda total, size: total + size)
+    else:
+        content = F.octet_length(value) if isinstance(kind, StringType | BinaryType) else F.lit(0)
+    return F.zeroifnull(content).cast("bigint") + _BYTES_PER_FIELD
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns but those with maps, which Spark doesn't hash."""
+    names = (name.replace("`", "``") for name, kind in rows.dtypes if "map<" not in kind)
+    return F.xxhash64(*(f"`{name}`" for name in names))
 
 
 def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:

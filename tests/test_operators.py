@@ -116,12 +116,13 @@ def test_large_lookup_spreads_its_hot_key(spark):
     )
 
 
-def test_components_of_long_chains_and_stars(spark, dice):
+@pytest.mark.parametrize("edges_per_task", [20, 1_000])
+def test_components_of_long_chains_and_stars(spark, dice, edges_per_task):
     nodes = [f"n{number:03d}" for number in dice.sample(range(200), 200)]
     chain, star, pair = nodes[:120], nodes[120:198], nodes[198:]
     links = [*zip(chain, chain[1:]), *((max(star), node) for node in star), tuple(pair), tuple(pair[::-1])]
     with settings(spark, SMALL_BATCHES):
-        found = connected_components(spark.createDataFrame(links, "a string, b string"))
+        found = connected_components(spark.createDataFrame(links, "a string, b string"), edges_per_task)
     expected = [
         {"node": node, "root": min(group)} for group in (chain, star, pair) for node in group if node != min(group)
     ]
