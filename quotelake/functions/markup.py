@@ -6,7 +6,8 @@ reopened, and comments and scripts hold no elements. It makes one pass and build
 """
 
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from html import unescape
 from html.entities import html5
@@ -15,9 +16,11 @@ from html.entities import html5
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _RAW_TEXT = ("script", "style", "title", "textarea", "xmp", "iframe", "noembed", "noframes")
 _FORMATTING = {"a", "b", "big", "code", "em", "font", "i", "nobr", "s", "small", "strike", "strong", "tt", "u"}
-_BLOCKS = set(
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_FOREIGN = {"svg", "math"}
+_BLOCKS = _HEADINGS | set(
     "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form "
-    "h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table ul".split()
+    "header hgroup hr li main menu nav ol p pre section summary table ul".split()
 )
 _CELLS = {"td", "th", "caption"}
 _TABLE_PARTS = _CELLS | {"tr", "tbody", "thead", "tfoot", "colgroup"}
@@ -43,8 +46,6 @@ _END_SCOPES = {
     **dict.fromkeys(_TABLE_PARTS | _TABLE_SCOPE, _TABLE_SCOPE),
     "li": _SCOPE | {"ul", "ol"},
 }
-# As in browsers, elements nested deeper than this become siblings.
-_MAX_DEPTH = 512
 _MAX_KNOWN_TAGS = 50_000
 
 _FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE
@@ -55,9 +56,24 @@ _TOKEN = re.compile(rf"(<(?:/[a-z]++>|{_RAW_ELEMENT}|/?[a-z]{_ATTRIBUTES}>?|{_CO
 _TAG = re.compile(rf"<(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>(.*)", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
 _ENTITY = re.compile(r"&(#[0-9]+;?|#x[0-9a-f]+;?|[a-z][a-z0-9]*[;=]?)", _FLAGS)
+# Eight digits are beyond Unicode already, and Python refuses to read a number of thousands.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
 _SELECTOR = re.compile(r"((?:\s*+(?:[\w-]++|\*|(?=\.))(?:\.[\w-]++)*+)+)(?:::(text)|::attr\(([^\s()]+)\))?\s*")
 
-Record = list[str | None]
+
+class Record(list):
+    """The fields of a page or row. Whatever matches inside a row matches for the `outer` rows around it too."""
+
+    outer: "Record | None" = None
+
+    def fill(self, index: int, value: str) -> list[tuple["Record", int]]:
+        """Set a field wherever it is still missing, and return those places."""
+        record, filled = self, []
+        while record is not None and record[index] is None:
+            record[index] = value
+            filled.append((record, index))
+            record = record.outer
+        return filled
 
 
 @dataclass
@@ -66,6 +82,7 @@ class _Tag:
 
     name: str
     is_end: bool
+    is_self_closed: bool
     attributes: dict[str, str]
     raw_text: str
     matching_steps: int
@@ -93,14 +110,15 @@ class Matcher:
         self._last_steps = self._last_row_step + sum(bit for bit, _, _ in self._fields)
         # An open element is its tag, its records with their steps, and the fields that await its text.
         self._open: list[tuple[_Tag, list[tuple[Record, int]], Sequence[tuple[Record, int]]]] = []
+        self._depths: dict[str, list[int]] = {}
         self._to_reopen: dict[str, _Tag] = {}
         self._rows: list[Record] = []
 
     def match(self, html: str | None) -> tuple[list[Record], Record]:
         """Return the fields of each row in document order, and those of the page; None without a match."""
-        page = [None] * self._page_width
+        page = Record([None] * self._page_width)
         self._open = elements = [(self._read_tag(""), [(page, self._page_start)], ())]
-        self._to_reopen, self._rows, filling = {}, [], ()
+        self._depths, self._to_reopen, self._rows, filling = defaultdict(list), {}, [], ()
         pieces = _TOKEN.split((html or "").replace("\r\n", "\n").replace("\r", "\n"))
         for token, text in zip(pieces[1::2], pieces[2::2]):
             tag = self._known_tags.get(token) or self._read_tag(token)
@@ -111,9 +129,9 @@ class Matcher:
                 filling = ()
             if text or tag.raw_text:
                 self._reopen_formatting()
-                filling = filling or [(record, index) for record, index in elements[-1][2] if record[index] is None]
+                filling = filling or [place for record, index in elements[-1][2] for place in record.fill(index, "")]
                 for record, index in filling:
-                    record[index] = (record[index] or "") + (tag.raw_text or unescape(text))
+                    record[index] += tag.raw_text or _decode(text)
         return self._rows, page
 
     def _add(self, selector: str, field_index: int | None) -> tuple[int, int]:
@@ -138,8 +156,9 @@ class Matcher:
             attributes.setdefault(key.lower(), _ENTITY.sub(_decode_in_attribute, "".join(value)))
         classes = set(re.findall(r"\S+", attributes.get("class", ""), re.ASCII))
         fits = (wanted in ("", name) and needed <= classes for wanted, needed in self._steps)
-        raw_text = unescape(raw_text) if name in ("title", "textarea") else raw_text
-        tag = _Tag(name, bool(slash), attributes, raw_text, sum(fit << bit for bit, fit in enumerate(fits)))
+        raw_text = _decode(raw_text) if name in ("title", "textarea") else raw_text
+        is_closed = _ATTRIBUTE.sub(" ", attribute_text).endswith("/")
+        tag = _Tag(name, bool(slash), is_closed, attributes, raw_text, sum(fit << bit for bit, fit in enumerate(fits)))
         if len(token) < 1_000 and len(self._known_tags) < _MAX_KNOWN_TAGS:
             self._known_tags[token] = tag
         return tag
@@ -147,11 +166,10 @@ class Matcher:
     def _start(self, tag: _Tag) -> None:
         if tag.name in _IMPLIED_ENDS:
             ended, scope = _IMPLIED_ENDS[tag.name]
-            depth = len(self._open) - 1
-            while depth and ((name := self._open[depth][0].name) in ended or name not in scope):
-                if name in ended:
-                    self._close_from(depth)
-                depth -= 1
+            while depth := self._in_scope(ended, scope):
+                self._close_from(depth)
+            if tag.name in _HEADINGS and self._open[-1][0].name in _HEADINGS:
+                self._pop()
         if tag.name in _TABLE_PARTS:
             self._to_reopen.clear()
             if self._open[-1][0].name == "table" and tag.name in ("tr", "td", "th"):
@@ -167,22 +185,37 @@ class Matcher:
         if name in ("body", "html") or (self._to_reopen and self._to_reopen.pop(name, None)):
             return False
         if self._open[-1][0].name != name:
-            scope = _END_SCOPES.get(name, _STRUCTURE)
-            depth = len(self._open) - 1
-            while (found := self._open[depth][0].name) != name:
-                if not depth or found in scope:
-                    return name in ("p", "br")
-                depth -= 1
+            depth = self._in_scope(_HEADINGS if name in _HEADINGS else (name,), _END_SCOPES.get(name, _STRUCTURE))
+            if not depth:
+                return name in ("p", "br")
             self._close_from(depth + 1)
-        self._open.pop()
+        self._pop()
         if self._to_reopen and name in _CELLS:
             self._to_reopen.clear()
         return True
 
+    def _innermost(self, names: Iterable[str]) -> int:
+        """The depth of the innermost open element that has one of `names`, or 0."""
+        depth = 0
+        for name in names:
+            if (depths := self._depths.get(name)) and depths[-1] > depth:
+                depth = depths[-1]
+        return depth
+
+    def _in_scope(self, names: Iterable[str], scope: Iterable[str]) -> int:
+        """Like `_innermost`, but 0 if an element of `scope` has been opened since."""
+        depth = self._innermost(names)
+        return depth if depth and depth >= self._innermost(scope) else 0
+
+    def _pop(self) -> _Tag:
+        tag = self._open.pop()[0]
+        self._depths[tag.name].pop()
+        return tag
+
     def _close_from(self, depth: int) -> None:
         """Close elements whose end tags are missing. Their formatting carries on, but not out of a cell."""
         while len(self._open) > depth:
-            tag = self._open.pop()[0]
+            tag = self._pop()
             if tag.name in _FORMATTING:
                 self._to_reopen[tag.name] = tag
             elif tag.name in _CELLS:
@@ -196,26 +229,41 @@ class Matcher:
         """Open an element, advancing the selectors that it matches."""
         scopes, awaiting_text = self._open[-1][1], ()
         if tag.matching_steps:
-            outer, scopes, awaiting_text = scopes, [], []
+            outer, scopes, awaiting_text, starts_row = scopes, [], [], False
             for record, enabled in outer:
                 matched = enabled & tag.matching_steps
                 completed = matched & self._last_steps
                 scopes.append((record, enabled | (matched - completed) << 1))
                 if completed & self._last_row_step:
-                    self._rows.append([None] * self._row_width)
-                    scopes.append((self._rows[-1], self._row_start))
+                    starts_row = True
                 for bit, index, attribute in self._fields if completed else ():
                     if completed & bit and record[index] is None:
-                        if attribute:
-                            record[index] = tag.attributes.get(attribute)
-                        else:
+                        if not attribute:
                             awaiting_text.append((record, index))
-        if tag.name not in _VOID:
-            if len(self._open) > _MAX_DEPTH:
-                self._open.pop()
+                        elif attribute in tag.attributes:
+                            record.fill(index, tag.attributes[attribute])
+            if starts_row:
+                scopes = self._with_new_row(scopes)
+        # A closing slash counts only in SVG and MathML.
+        is_closed = tag.is_self_closed and (tag.name in _FOREIGN or self._in_scope(_FOREIGN, _STRUCTURE))
+        if tag.name not in _VOID and not is_closed:
+            self._depths[tag.name].append(len(self._open))
             self._open.append((tag, scopes, awaiting_text))
 
+    def _with_new_row(self, scopes: list[tuple[Record, int]]) -> list[tuple[Record, int]]:
+        """Add a row. Of nested rows that await the same steps, the innermost stands for all."""
+        page, *around = scopes
+        row = Record([None] * self._row_width)
+        row.outer = around[-1][0] if around else None
+        self._rows.append(row)
+        by_steps = {enabled: record for record, enabled in (*around, (row, self._row_start))}
+        return [page, *((record, enabled) for enabled, record in by_steps.items())]
+
+
+def _decode(text: str) -> str:
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
 
 def _decode_in_attribute(entity: re.Match) -> str:
     """In an attribute, `&copy=1` and `&region` are parts of a URL and no entities."""
-    return unescape(entity[0]) if entity[1].startswith("#") or entity[1] in html5 else entity[0]
+    return _decode(entity[0]) if entity[1].startswith("#") or entity[1] in html5 else entity[0]

@@ -3,6 +3,8 @@
 import time
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from quotelake.functions.markup import Matcher
 from quotelake.functions.urls import resolve_link
@@ -34,6 +36,12 @@ def first_fields(rows, field, html):
         ("<div>cut off</di", "cut off"),
         ('<div class="cut > off', None),
         ("<div><td>next cell", None),
+        ("<div><svg class=i />Home</div>", "Home"),
+        ("<div><svg><g/><path d='M0'/></svg>Home</div>", "Home"),
+        ("<div><svg class=i/>inside</div>", None),
+        ("<div><h2>Title</h3>Home</div>", "Home"),
+        ("<div><h1>One<h2>Two</h2>Home</div>", "Home"),
+        pytest.param(f"<div title='&#{'1' * 5_000};'>&#{'9' * 5_000};&#{'0' * 5_000}65;</div>", "\ufffdA", id="digits"),
     ],
 )
 def test_field_is_the_first_direct_text_node(cell, expected):
@@ -88,8 +96,33 @@ def test_unsupported_selectors_are_refused(rows, field):
 )
 def test_hostile_pages_take_linear_time(piece):
     started = time.process_time()
-    Matcher("li", ["a::text"]).match(piece * 30_000)
+    found = first_fields("li", "a::text", f"<li><a>first</a></li>{piece * 30_000}")
     assert time.process_time() - started < 10
+    assert found == ["first", *[None] * (30_000 * ("<li>" in piece))]
+
+
+def test_a_row_keeps_its_fields_under_thousands_of_open_elements():
+    html = "<div>" * 5_000 + "<table><tr class=row><td class=a><div>1</div><td class=b><p><span>$2</span>"
+    assert Matcher("tr.row", ["td.a div::text", "td.b span::text"]).match(html)[0] == [["1", "$2"]]
+
+
+def test_rows_nested_ever_deeper_take_linear_time():
+    started = time.process_time()
+    html = "<div><b>" * 15_000 + "<i>deep</i><div><i>not below its own b</i>"
+    assert first_fields("div", "b i::text", html) == [*["deep"] * 15_000, None]
+    assert time.process_time() - started < 10
+
+
+TAG_NAMES = "a b p li ul h1 h2 svg td tr table tbody select option script title br template body".split()
+MARKUP = [*"<>/=\"' &#;!-", "<!--", "&#x", "9" * 5_000, " href=", " class=x"]
+MARKUP += [form.format(name) for name in TAG_NAMES for form in ("<{}>", "</{}>", "<{}/>", "<{}")]
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from(MARKUP) | st.text(max_size=2), max_size=40).map("".join))
+def test_no_page_makes_the_matcher_fail(html):
+    rows, page = Matcher("*", ["a::text", "p .x::attr(href)"], ["title::text"]).match(html)
+    assert all(field is None or field.encode() is not None for record in (*rows, page) for field in record)
 
 
 # The examples of RFC 3986, section 5.4, and cases in which nothing may be normalised.
