@@ -36,14 +36,18 @@ class Lookup:
         return self.size_bytes == 0
 
     def join(self, rows: DataFrame, how: str = "inner", keys_like: DataFrame | None = None) -> DataFrame:
-        """Join `rows` to the table: by broadcast if it is small enough, else with hot keys salted.
+        """Join `rows` to the table: by broadcast if it is small enough, else as `join_salted` does."""
+        limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+        if self.size_bytes <= limit:
+            return rows.join(F.broadcast(self.table), list(self.keys), how)
+        return self.join_salted(rows, how, keys_like)
+
+    def join_salted(self, rows: DataFrame, how: str = "inner", keys_like: DataFrame | None = None) -> DataFrame:
+        """Join `rows` to the table by a shuffle that spreads each hot key over all tasks.
 
         The hot keys are found by one pass over `rows`. A stream can't be passed over in advance, so
         it brings `keys_like`, a table in which the keys are about as frequent.
         """
-        limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-        if self.size_bytes <= limit:
-            return rows.join(F.broadcast(self.table), list(self.keys), how)
         is_hot = _is_hot(rows if keys_like is None else keys_like, self.keys)
         salts = F.when(is_hot, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
         salt = unused_name(rows, "salt")

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quotelake.session import SMALL_ARROW_BATCHES, default_settings, parallelism
 from quotelake.sources.stored import Batch, StoredTable
-from quotelake.workspace import new_folder
+from quotelake.workspace import new_folder, temporary_tables
 
 DRAIN = None
 DEFAULT_INTERVAL = "30 seconds"
@@ -44,7 +44,8 @@ def start_batches(
     spark = rows.sparkSession
 
     def identify(batch_rows: DataFrame, number: int) -> None:
-        handle(batch_rows, Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
+        with temporary_tables():
+            handle(batch_rows, Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
     return start(spark, rows.writeStream.outputMode(mode).foreachBatch(identify), checkpoint, interval)
 

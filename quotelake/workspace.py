@@ -6,11 +6,16 @@ any executor.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.session import is_local
 
+_clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's own folder below `spark.checkpoint.dir`.
@@ -38,11 +43,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def as_table(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, through a Parquet table; for the state of a loop.
+    """Like `materialize`, through a Parquet table, which is computed once and can be read by column.
 
     A checkpoint inherits the size estimate of its plan, which every join squares. After a dozen
     passes Spark would spend minutes multiplying these numbers. A table has its true size.
     """
     path = new_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
+    if clean_up := _clean_up.get():
+        made = rows.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        file_system = made.getFileSystem(rows.sparkSession._jsparkSession.sessionState().newHadoopConf())
+        clean_up.callback(file_system.delete, made, True)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove, when the block ends, the tables that `as_table` has made in it, so that a stream leaves none behind."""
+    with ExitStack() as clean_up:
+        clean_up.callback(_clean_up.reset, _clean_up.set(clean_up))
+        yield
