@@ -3,6 +3,9 @@
 Every write goes to a new folder. A small commit file, written last, lists the folders that now make
 up each day, and the last batch that each stream delivered. Nothing is overwritten or removed, so
 readers always see one complete state, also on object stores.
+
+Small writes are merged in tiers: when a day has too many writes of one tier, they become one of the
+next. So a row is copied at most once per tier, however long the table lives.
 """
 
 import json
@@ -20,14 +23,19 @@ from pyspark.sql.types import StructType
 from quotelake.sources.files import Folder
 
 DAY = "quote_day"
+SECOND = "_second"
 WITHDRAWN = "_withdrawn"
-MAX_WRITES_PER_DAY = 200
+MAX_WRITES_PER_TIER = 15
 
+# A write of this tier holds thousands of batches. Merging on would hold up a stream for too long.
+_LAST_TIER = 3
+_ROWS_PER_PAGE = 1_000
 _VERSION = "_version"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 Day = date | str | None
 Narrowing = Callable[[DataFrame], DataFrame]
+_Writes = dict[str, list[str]]
 
 
 class Batch(NamedTuple):
@@ -42,7 +50,7 @@ class _Commit:
     version: int = 0
     schema: dict | None = None
     keys: list[str] = field(default_factory=list)
-    writes_by_day: dict[str, list[str]] = field(default_factory=dict)
+    writes_by_day: _Writes = field(default_factory=dict)
     last_batches: dict[str, int] = field(default_factory=dict)
 
 
@@ -52,9 +60,12 @@ class StoredTable:
     If the table was created with `keys`, an added row supersedes the earlier one of its key, which
     must lie in the same day, and a row with `_withdrawn` set takes it back. Adding thus costs only as
     much as the change. An instance shows the table as it was when opened, plus its own writes.
+
+    Columns that start with `_` are stored but not shown. Files are sorted by `_second`, if there is
+    one, so a filter on it reads only the pages that matter.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), max_writes: int = MAX_WRITES_PER_DAY):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), max_writes: int = MAX_WRITES_PER_TIER):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._max_writes = max_writes
@@ -78,23 +89,29 @@ class StoredTable:
         """
         if not self.exists:
             raise FileNotFoundError(f"no table has been committed at {self._folder.uri}")
-        return self._read(self._commit.writes_by_day if days is None else map(_day_folder, days), narrow)
+        stored = self._commit.writes_by_day
+        chosen = stored if days is None else {day: stored.get(day, []) for day in map(_day_folder, days)}
+        rows = self._read(chosen, narrow)
+        return rows.drop(*(name for name in rows.columns if name.startswith("_")))
 
     def add(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Append or upsert `rows`, unless they are a `batch` that was applied before."""
         if self.holds(batch):
             return
-        self._write(rows, replacing=[], batch=batch)
-        crowded = [day for day, writes in self._commit.writes_by_day.items() if len(writes) > self._max_writes]
-        if crowded:
-            self._write(_in_large_files(self._read(crowded)), replacing=crowded)
+        self._write(rows, replacing={}, batch=batch)
+        for tier in range(_LAST_TIER):
+            stored = self._commit.writes_by_day
+            of_tier = {day: [write for write in writes if _tier(write) == tier] for day, writes in stored.items()}
+            if crowded := {day: writes for day, writes in of_tier.items() if len(writes) > self._max_writes}:
+                self._write(_in_large_files(self._read(crowded)), replacing=crowded, tier=tier + 1)
 
     def replace(self, rows: DataFrame, days: Sequence[date] | None = None) -> None:
         """Put `rows`, in few large files, in the place of the whole table or only of `days`."""
-        if days is None:
-            self._write(_in_large_files(rows), replacing=self._commit.writes_by_day)
-        else:
-            self._write(_in_large_files(rows.where(F.col(DAY).isin(*days))), replacing=map(_day_folder, days))
+        replaced = self._commit.writes_by_day
+        if days is not None:
+            rows = rows.where(F.col(DAY).isin(*days))
+            replaced = {day: replaced.get(day, []) for day in map(_day_folder, days)}
+        self._write(_in_large_files(rows), replaced, tier=_LAST_TIER)
 
     def unused_folders(self) -> list[str]:
         """List the folders of superseded and unfinished writes, for the owner's retention rules."""
@@ -102,9 +119,9 @@ class StoredTable:
         names = (name for name in self._folder.names() if name.startswith("write=") and name not in used)
         return [f"{self._folder.uri}/{name}" for name in names]
 
-    def _read(self, days: Iterable[str], narrow: Narrowing | None = None) -> DataFrame:
+    def _read(self, chosen: _Writes, narrow: Narrowing | None = None) -> DataFrame:
+        """The newest rows among the `chosen` writes. Withdrawals stay if they may concern other writes."""
         schema = StructType.fromJson(self._commit.schema)
-        chosen = {day: self._commit.writes_by_day.get(day, []) for day in days}
         paths = [f"{self._folder.uri}/{write}/{day}" for day, writes in chosen.items() for write in writes]
         reader = self._spark.read.schema(schema).option("basePath", self._folder.uri)
         rows = reader.parquet(*paths).drop("write") if paths else self._spark.createDataFrame([], schema).limit(0)
@@ -113,21 +130,28 @@ class StoredTable:
         if self._keys and any(len(writes) > 1 for writes in chosen.values()):
             newest = F.max_by(F.struct(*rows.drop(*self._keys).columns), _VERSION)
             rows = rows.groupBy(*self._keys).agg(newest.alias("_row")).select(*self._keys, "_row.*")
-        if self._keys:
+        if self._keys and all(writes == self._commit.writes_by_day.get(day, []) for day, writes in chosen.items()):
             rows = rows.where(~F.col(WITHDRAWN))
-        return rows.select(*(name for name in schema.names if name not in (WITHDRAWN, _VERSION)))
+        return rows.select(*schema.names)
 
-    def _write(self, rows: DataFrame, replacing: Iterable[str], batch: Batch | None = None) -> None:
+    def _write(self, rows: DataFrame, replacing: _Writes, batch: Batch | None = None, tier: int = 0) -> None:
         version = self._commit.version + 1
-        write = f"write=w{uuid.uuid4().hex}"
+        write = f"write=w{uuid.uuid4().hex}-{tier}"
         if self._keys:
-            withdrawn = F.col(WITHDRAWN) if WITHDRAWN in rows.columns else F.lit(False)
-            rows = rows.withColumns({WITHDRAWN: withdrawn, _VERSION: F.lit(version)})
+            defaults = {WITHDRAWN: F.lit(False), _VERSION: F.lit(version)}
+            rows = rows.withColumns({name: value for name, value in defaults.items() if name not in rows.columns})
         partitions = [DAY] if DAY in rows.columns else []
-        rows.write.partitionBy(*partitions).parquet(f"{self._folder.uri}/{write}")
-
-        replaced = set(replacing)
-        writes_by_day = {day: writes for day, writes in self._commit.writes_by_day.items() if day not in replaced}
+        writer = rows.write
+        if SECOND in rows.columns:
+            writer = rows.sortWithinPartitions(*partitions, SECOND).write
+            writer = writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
+        writer.partitionBy(*partitions).parquet(f"{self._folder.uri}/{write}")
+
+        writes_by_day = {
+            day: kept
+            for day, writes in self._commit.writes_by_day.items()
+            if (kept := [name for name in writes if name not in replacing.get(day, ())])
+        }
         for day in [name for name in self._folder.names(write) if name.startswith(DAY)] if partitions else [""]:
             writes_by_day[day] = [*writes_by_day.get(day, []), write]
         last_batches = self._commit.last_batches | ({batch.stream: batch.number} if batch else {})
@@ -141,6 +165,10 @@ def days_of(rows: DataFrame, column: str = DAY) -> list[Day]:
     return [day for (day,) in rows.select(F.col(column).cast("string")).distinct().collect()]
 
 
+def _tier(write: str) -> int:
+    return int(write.partition("-")[2] or 0)
+
+
 def _commit_file(version: int) -> str:
     return f"_commits/{version:012d}.json"
 

@@ -1,8 +1,10 @@
 """Stored tables, and the batch jobs that maintain them."""
 
 from datetime import date
+from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from quotelake import workspace
@@ -51,6 +53,35 @@ def test_reopening_finds_the_latest_of_many_commits(spark, tmp_path):
     assert sorted(row["id"] for row in rows_of(StoredTable(spark, tmp_path).read())) == list(range(10))
 
 
+def test_rows_are_copied_once_per_tier_and_not_once_per_merge(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, max_writes=2)
+    for number in range(30):
+        table.add(spark.range(100 * number, 100 * number + 100, numPartitions=1), Batch("s", number))
+    assert sorted(row["id"] for row in rows_of(table.read())) == list(range(3_000))
+    written = sum(pq.read_metadata(path).num_rows for path in tmp_path.glob("write=*/*.parquet"))
+    assert written == 3_000 + 3_000 + 2_700 + 2_700
+    assert len(table.read().inputFiles()) == 2
+
+
+def test_a_withdrawal_outlasts_the_merging_of_newer_writes(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, ["key"], max_writes=1)
+    table.replace(changes(spark, ("a", MONDAY, 1, False), ("b", MONDAY, 1, False)))
+    table.add(changes(spark, ("a", MONDAY, None, True), ("b", MONDAY, 2, False)))
+    table.add(changes(spark, ("b", MONDAY, 3, False)))
+    assert len(table.unused_folders()) == 2 and values(table.read()) == [("b", 3)]
+
+
+def test_only_the_tables_made_in_a_block_are_removed_after_it(spark):
+    def folder_of(table):
+        return Path(table.inputFiles()[0].removeprefix("file:")).parent
+
+    lasting = folder_of(workspace.as_table(spark.range(1)))
+    with workspace.temporary_tables():
+        passing = folder_of(workspace.as_table(spark.range(1)))
+        assert passing.exists()
+    assert lasting.exists() and not passing.exists()
+
+
 def test_a_stopped_or_repeated_rewrite_leaves_a_whole_table(spark, tmp_path):
     untimed = quote(at(), uuid="N/A")
     quotes = frame(spark, "raw_quotes", [quote(at()), quote(at()), quote(at(days=1)), untimed])
