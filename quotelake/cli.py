@@ -14,14 +14,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.operators.extraction import ROW_LIMIT, Layout, extract_rows
 from quotelake.plans.inbox.drain import drain_inbox
-from quotelake.plans.lake.catalog import DEFAULT_TABLE, catalog_lake, query_lake, register_lake
+from quotelake.plans.lake.catalog import DEFAULT_TABLE, catalog_lake, query_lake, register_lake, register_stored
 from quotelake.plans.lake.upkeep import backfill_lake, compact_lake
 from quotelake.plans.pages.snapshots import write_snapshots
 from quotelake.queries import all_queries
 from quotelake.session import build_session
 from quotelake.sources.database import DatabaseTable
-from quotelake.sources.inbox import InboxFolder, IndexedInbox
+from quotelake.sources.inbox import InboxFolder
 from quotelake.sources.lake import LakeFolder
+from quotelake.sources.stored import StoredTable
 from quotelake.sources.tables import read_history, read_quotes, read_table
 from quotelake.sources.topics import DEFAULT_TOPIC, KafkaTopic, ParquetTopic, Topic
 from quotelake.streaming import confirmation, dimension, ingest, jumps, prices, relay, screening, sessions
@@ -53,13 +54,13 @@ _PAIRS = {"type": _pair, "action": "append", "default": [], "metavar": "NAME=VAL
 _OPTIONS = {
     "--data": {"required": True, "help": "folder of Parquet tables"},
     "--inbox": {"required": True, "help": "folder of snapshot files"},
-    "--index": {"help": "folder of the inbox's index, which the index command keeps; for very many files"},
     "--lake": {"required": True, "help": "folder of the JSON lake"},
     "--output": {"required": True, "help": "folder for the job's tables"},
     "--checkpoint": {"required": True, "help": "folder in which the stream records its progress"},
     "--limit": {"type": int, "default": ROW_LIMIT, "help": "rows kept per crawl"},
     "--zone": {"default": "UTC", "help": "time zone of dates and hours"},
     "--table": {"default": DEFAULT_TABLE, "help": "name of the table"},
+    "--catalog": {"help": "folder that keeps the discovered columns; by default _catalog in the lake"},
     "--schema": {"help": "columns as DDL, instead of discovering them"},
     "--rows": {"required": True, "help": "selector of the rows"},
     "--field": {**_PAIRS, "help": "a column and its selector"},
@@ -92,8 +93,8 @@ def _topic(args: Arguments) -> Topic:
     return KafkaTopic(args.servers, args.topic, dict(args.kafka_option))
 
 
-def _inbox(args: Arguments) -> InboxFolder:
-    return IndexedInbox(args.inbox, args.index) if args.index else InboxFolder(args.inbox)
+def _store(args: Arguments) -> str:
+    return args.catalog or f"{args.lake}/_catalog"
 
 
 def _schedule(args: Arguments) -> dict:
@@ -114,16 +115,10 @@ def _extract(spark: SparkSession, args: Arguments) -> DataFrame:
     return extract_rows(read_table(spark, args.data, "pages"), Layout(args.rows, dict(args.field)), "page_id")
 
 
-@_command("index", "--inbox")
-def _index(spark: SparkSession, args: Arguments) -> None:
-    """Add the new files of an inbox to its index."""
-    IndexedInbox(args.inbox, args.index).update_index(spark)
-
-
-@_command("--inbox", "--index", "--output", *_STREAM)
+@_command("--inbox", "--output", *_STREAM)
 def _relay(spark: SparkSession, args: Arguments) -> StreamingQuery:
     """Publish the records of new snapshot files, with a receipt for each file."""
-    return relay.start_relay(spark, _inbox(args), _topic(args), args.output, **_schedule(args))
+    return relay.start_relay(spark, InboxFolder(args.inbox), _topic(args), args.output, **_schedule(args))
 
 
 @_command("--lake", "--zone", *_STREAM)
@@ -159,10 +154,11 @@ def _breakouts(spark: SparkSession, args: Arguments) -> StreamingQuery:
     return prices.start_breakouts(spark, _topic(args), read_quotes(spark, args.data), args.output, **_schedule(args))
 
 
-@_command("--inbox", "--index", "--output", *_STREAM)
+@_command("--inbox", "--output", *_STREAM)
 def _confirm(spark: SparkSession, args: Arguments) -> StreamingQuery:
     """Confirm that the records of the inbox reach the topic in time."""
-    return confirmation.start_delivery_confirmation(spark, _inbox(args), _topic(args), args.output, **_schedule(args))
+    inbox = InboxFolder(args.inbox)
+    return confirmation.start_delivery_confirmation(spark, inbox, _topic(args), args.output, **_schedule(args))
 
 
 @_command("--inbox", "--output", "--save")
@@ -184,18 +180,21 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
     compact_lake(spark, LakeFolder(args.lake), args.output)
 
 
-@_command("--lake", "--table", "--schema", "--save")
+@_command("--lake", "--table", "--schema", "--catalog", "--save")
 def _catalog(spark: SparkSession, args: Arguments) -> DataFrame | None:
-    """Register the lake in the session's catalog, with discovered or given columns."""
+    """Register the lake in the session's catalog with given columns, or discover them and keep them for later."""
     if args.schema:
         return register_lake(spark, LakeFolder(args.lake), args.table, args.schema)
-    return catalog_lake(spark, LakeFolder(args.lake), args.table)
+    return catalog_lake(spark, LakeFolder(args.lake), args.table, store=_store(args))
 
 
-@_command("statement", "--lake", "--table", "--save")
+@_command("statement", "--lake", "--table", "--catalog", "--save")
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Run an SQL query on the lake."""
-    return query_lake(spark, LakeFolder(args.lake), args.statement, args.table)
+    """Run an SQL query on the lake, with the columns that the catalog command has found, or else the usual ones."""
+    if not StoredTable(spark, _store(args)).exists:
+        return query_lake(spark, LakeFolder(args.lake), args.statement, args.table)
+    register_stored(spark, LakeFolder(args.lake), _store(args), args.table, temporary=True)
+    return spark.sql(args.statement)
 
 
 @_command("--data", "--output", "--limit", "--save")
@@ -213,7 +212,6 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
 def _parser() -> argparse.ArgumentParser:
     positionals = {
         "statement": {},
-        "index": {},
         "job": {"choices": _WATCHERS},
         "name": {"choices": all_queries(), "metavar": "name"},
     }

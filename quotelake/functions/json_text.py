@@ -1,14 +1,17 @@
 """Strict JSON reading on top of `from_json`.
 
 Left alone, `from_json` accepts single quotes and ignores whatever follows the first value. Here a
-text is parsed as part of the pair `[text,null]`, which is only a pair if the text is exactly one
-value. The expressions are SQL text, because the lake's catalog view needs them in that form.
+text is parsed as part of the pair `[text,seal]`, where the seal holds the text's own hash. No text
+can supply that, so the pair ends in the seal only if the text is exactly one value. The expressions
+are SQL text, because the lake's catalog view needs them in that form.
 """
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from quotelake.functions import ColumnOrName, as_column
 from quotelake.functions.sql_text import identifier, literal
@@ -16,6 +19,8 @@ from quotelake.functions.sql_text import identifier, literal
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _REST_OF_STRING = r'((?:[^"\\]++|\\.)*+)"'
 _MARK = "s"
+_NO_BRACE = r'[^{}"]++|"(?:[^"\\]++|\\.)*+"'
+_USUAL_NESTING = 8
 
 
 def text_struct(keys: Iterable[str]) -> str:
@@ -23,14 +28,57 @@ def text_struct(keys: Iterable[str]) -> str:
     return f"struct<{', '.join(f'{identifier(key)}: string' for key in keys)}>"
 
 
-def parse_pair(text_sql: str, data_type: str) -> str:
-    """SQL that parses a text as `data_type`, for `only_value` to unwrap."""
-    return f"from_json(concat('[', {text_sql}, ',null]'), {literal(f'array<{data_type}>')}, {_STRICT})"
+def parse_pair(text: str, data_type: str) -> str:
+    """SQL that parses the column `text` as `data_type`, which holds only texts, for `only_value` to unwrap."""
+    opening, closing, _ = _seal(DataType.fromDDL(data_type), "")
+    pair = f"concat('[', {text}, {literal(f',{opening}')}, xxhash64({text}), {literal(f'{closing}]')})"
+    return f"from_json({pair}, {literal(f'array<{data_type}>')}, {_STRICT})"
 
 
-def only_value(pair: str) -> str:
-    """SQL for the value in the column `pair`; null unless the text was one value of the right type."""
-    return f"if(size({pair}) = 2 and {pair}[1] is null, {pair}[0], null)"
+def only_value(pair: str, text: str, data_type: str) -> str:
+    """SQL for the value in `pair`, a result of `parse_pair`; null unless the text was one value of the right type."""
+    *_, found_hash = _seal(DataType.fromDDL(data_type), f"get({pair}, 1)")
+    return f"if(size({pair}) = 2 and {found_hash} = string(xxhash64({text})), {pair}[0], null)"
+
+
+def _seal(kind: DataType, seal_sql: str) -> tuple[str, str, str]:
+    """The JSON before and after the hash in a seal of this type, and the SQL that takes the hash out again."""
+    if isinstance(kind, ArrayType):
+        opening, closing, found = _seal(kind.elementType, f"get({seal_sql}, 0)")
+        return f"[{opening}", f"{closing}]", found
+    if isinstance(kind, StructType):
+        # By position, since two keys may differ in case alone.
+        renamed = f"cast({seal_sql} as {text_struct(f'c{place}' for place in range(len(kind)))})"
+        return f'{{{json.dumps(kind.names[0])}:"', '"}', f"{renamed}.c0"
+    return ('{"":"', '"}', f"{seal_sql}['']") if isinstance(kind, MapType) else ('"', '"', seal_sql)
+
+
+def object_texts(array: ColumnOrName, count: Column) -> Column:
+    """The `count` objects of a valid JSON array as they were written, but on one line each.
+
+    Parsing and printing them would round their numbers.
+    """
+    text = F.regexp_replace(array, r"[\r\n]\s*+", "")
+    one_object = "(?!)"
+    for _ in range(_USUAL_NESTING):
+        one_object = rf"\{{(?:{_NO_BRACE}|{one_object})*+\}}"
+    found = F.array(F.regexp_extract_all(text, F.lit(rf"\G[^{{]*+({one_object})"), 1))
+    complete = F.filter(found, lambda objects: F.size(objects) == count)
+    return F.coalesce(F.get(complete, 0), _by_counting_braces(text))
+
+
+def _by_counting_braces(text: Column) -> Column:
+    """The outermost objects of a JSON text, however deeply they nest."""
+
+    def step(state: Column, stretch: Column) -> Column:
+        depth = state["depth"] + F.when(stretch.endswith("{"), 1).otherwise(-1)
+        begun = F.when(state["depth"] == 0, "{").otherwise(F.concat(state["begun"], stretch))
+        done = F.when(depth == 0, F.array_append(state["done"], begun)).otherwise(state["done"])
+        return F.struct(depth.alias("depth"), begun.alias("begun"), done.alias("done"))
+
+    stretches = F.regexp_extract_all(text, F.lit(rf"\G(?:{_NO_BRACE})*+[{{}}]"), 0)
+    nothing = F.expr("struct(0 as depth, '' as begun, cast(array() as array<string>) as done)")
+    return F.aggregate(stretches, nothing, step)["done"]
 
 
 def mark_strings(text_sql: str) -> str:

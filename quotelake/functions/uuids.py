@@ -13,8 +13,7 @@ _STEPS_PER_MICRO = 10
 _CLOCK_SEQUENCES = 1 << 14
 _VARIANT_BITS = 0x8000
 _NODE_MASK = (1 << 48) - 1
-
-MAX_STAMPS_PER_SOURCE = _STEPS_PER_MICRO * _CLOCK_SEQUENCES
+_STAMPS_PER_NODE = _STEPS_PER_MICRO * _CLOCK_SEQUENCES
 
 _USUAL_FORM = r"\A\p{XDigit}{8}-\p{XDigit}{4}-1\p{XDigit}{3}-\p{XDigit}{4}-\p{XDigit}{12}\z"
 _WRAPPING = r"(?s)\A(?:urn:uuid:)?(?:\{(.*)\}|(.*))\z"
@@ -72,14 +71,15 @@ def stamp_uuid(time: ColumnOrName, source_id: ColumnOrName, position: ColumnOrNa
     """Make the version-1 UUID of the row at `position` in a source, such as a page.
 
     It depends on its arguments alone, so a retried task or a rerun stamps the same ids. The node
-    holds the 64-bit source id with its top 16 bits hashed in. The position, which must be below
-    `MAX_STAMPS_PER_SOURCE`, fills the clock sequence and the digit below the microsecond.
+    holds the 64-bit source id with its top 16 bits hashed in. The position fills the clock sequence
+    and the digit below the microsecond, and whatever doesn't fit there is hashed into the node too.
     """
     source_id = as_column(source_id).cast("long")
-    position = as_column(position)
+    overflow = F.nullif(F.floor(as_column(position) / _STAMPS_PER_NODE), F.lit(0))
+    position = as_column(position) % _STAMPS_PER_NODE
     steps = (F.unix_micros(time) + _EPOCH_GAP) * _STEPS_PER_MICRO + F.floor(position / _CLOCK_SEQUENCES)
     clock = _hex(steps, 15)
-    node = source_id.bitwiseXOR(F.xxhash64(F.shiftright(source_id, 48))).bitwiseAND(_NODE_MASK)
+    node = source_id.bitwiseXOR(F.xxhash64(F.shiftright(source_id, 48), overflow)).bitwiseAND(_NODE_MASK)
     groups = (
         clock.substr(8, 8),
         clock.substr(4, 4),

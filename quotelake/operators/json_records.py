@@ -11,8 +11,9 @@ from quotelake.functions.sql_text import identifier
 
 def with_json_value(rows: DataFrame, name: str, text_sql: str, data_type: str) -> DataFrame:
     """Add the column `name`: the one JSON value of `data_type` in a text, or else null."""
-    paired = rows.selectExpr("*", f"{parse_pair(text_sql, data_type)} as _pair")
-    return paired.select(*rows.columns, F.expr(f"explode(array({only_value('_pair')})) as {name}"))
+    texts = rows.selectExpr("*", f"string({text_sql}) as _text")
+    paired = texts.selectExpr("*", f"{parse_pair('_text', data_type)} as _pair")
+    return paired.select(*rows.columns, F.expr(f"explode(array({only_value('_pair', '_text', data_type)})) as {name}"))
 
 
 def with_object_fields(rows: DataFrame, text_sql: str, keys: Mapping[str, str]) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.json_text import only_value, parse_pair, text_struct
+from quotelake.functions.json_text import object_texts, only_value, parse_pair, text_struct
 from quotelake.operators.json_records import with_json_value
 from quotelake.schema import QUOTE_COLUMNS, QUOTE_KEYS
 from quotelake.sources.inbox import is_eligible
@@ -26,34 +26,35 @@ def record_rows(parsed_files: DataFrame, *file_columns: str) -> DataFrame:
 
 
 def record_messages(parsed_files: DataFrame) -> DataFrame:
-    """One message per record, in the file's order: the rank as key and the whole record as value."""
+    """One message per record, in the file's order: the rank as key and the record as written as value."""
     snapshots = parsed_files.where(F.col("records").isNotNull()).withColumn("key", F.col("records.coin_rank"))
-    snapshots = with_json_value(snapshots, "value", "file_text", "array<string>")
+    snapshots = snapshots.withColumn("value", object_texts("file_text", F.size("records")))
     return snapshots.select("file_id", F.posexplode(F.arrays_zip("key", "value"))).selectExpr(
         "file_id as partition_id", "pos as msg_offset", "binary(col.key) as msg_key", "binary(col.value) as msg_value"
     )
 
 
 def receipts_for(parsed_files: DataFrame, *extra: str) -> DataFrame:
-    """Account for each file. A rejected one keeps its bytes in `content`, beside the `reason`."""
+    """Account for each file. A rejected one has a `reason`, and keeps its bytes in `content` if they could be read."""
     is_rejected = F.col("records").isNull()
+    read_error = F.col("read_error") if "read_error" in parsed_files.columns else F.lit(None)
     return parsed_files.select(
         "file_id",
         "folder",
         "file_name",
         F.when(is_rejected, "rejected").otherwise("consumed").alias("outcome"),
         F.zeroifnull(F.array_size("records")).cast("bigint").alias("n_records"),
-        F.when(is_rejected, _reject_reason()).alias("reason"),
+        F.when(is_rejected, F.coalesce(read_error, _reject_reason())).alias("reason"),
         F.when(is_rejected, F.col("file_text").cast("binary")).alias("content"),
         *extra,
     )
 
 
 def _reject_reason() -> Column:
-    text = F.col("file_text")
+    text, any_array = F.col("file_text"), ("file_text", "array<string>")
     return (
         F.when(text.isNull() | ~text.rlike(r"\S"), "empty")
         .when(~text.rlike(r"\A\s*\["), "not_an_array")
-        .when(F.expr(only_value(parse_pair("file_text", "array<string>"))).isNull(), "malformed")
+        .when(F.expr(only_value(parse_pair(*any_array), *any_array)).isNull(), "malformed")
         .otherwise("not_only_objects")
     )

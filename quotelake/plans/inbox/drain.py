@@ -28,7 +28,7 @@ def drain_inbox(spark: SparkSession, inbox: InboxFolder, store: str, clean_up: b
 
     receipts = drained.read().select(*_FILE, "outcome", "n_records")
     if clean_up:
-        failures = inbox.remove(receipts)
+        failures = inbox.remove(drained.read().where("outcome = 'consumed' or content is not null"))
         remaining = inbox.listing(spark).join(failures, "file_id", "left")
     else:
         remaining = listed.withColumn("error", F.lit(None).cast("string"))

@@ -13,10 +13,17 @@ from quotelake.operators.json_records import with_members
 from quotelake.schema import LAKE_KEYS
 from quotelake.session import default_settings
 from quotelake.sources.lake import Lake, LakeArchive, read_lines
-from quotelake.workspace import materialize
+from quotelake.sources.stored import StoredTable
+from quotelake.workspace import as_table
 
 DEFAULT_TABLE = "quotes"
-MAX_COLUMNS = 10_000
+# Spark can't plan a table of any width. Keys beyond this many are found in one map column.
+MAX_COLUMNS = 1_000
+ALL_KEYS = "all_keys"
+
+# An array or object that comes in more shapes than this, counted in bytes of their types, is read as texts.
+_MAX_SHAPE_BYTES = 100_000
+_UNTYPED = {"array": "array<string>", "struct": "map<string, string>"}
 
 # The lake as the ingest job writes it: twelve columns of text.
 STORED_SCHEMA = ", ".join(f"{identifier(key)} string" for key in LAKE_KEYS.values())
@@ -39,31 +46,37 @@ GROUP BY dates, Symbol
 def discover_columns(lines: DataFrame) -> DataFrame:
     """Profile every top-level key of the records among `lines`, however rare, in one pass.
 
-    Returns `column_name`, `data_type`, `filled_records`, `total_records` and, for arrays and
-    structs, the type of their contents as `nested_type`.
+    Returns `column_name`, `data_type`, `filled_records`, `total_records` and, for arrays and structs
+    whose contents have a common type of manageable size, that `nested_type`.
     """
     members = with_members(lines, "line").select(F.posexplode_outer("members")).select("pos", "col.*")
     kind = F.col("kind")
     nested = F.when(kind.isin("array", "object"), F.try_parse_json(unmarked_json("value")))
-    counts = materialize(
+    tallies = {
+        "filled_records": F.count("value"),
+        "records_begun": F.count_if(F.zeroifnull("pos") == 0),
+        "n_integer": F.count(F.when(kind == "number", F.col("value").try_cast("bigint"))),
+        **{f"n_{name}": F.count_if(kind == name) for name in ("number", "boolean", "array", "object")},
+    }
+    shapes = as_table(
         members.withColumn("kind", marked_kind("value"))
-        .groupBy("key")
-        .agg(
-            F.count("value").alias("filled_records"),
-            F.count_if(F.zeroifnull("pos") == 0).alias("records_begun"),
-            F.count(F.when(kind == "number", F.col("value").try_cast("bigint"))).alias("n_integer"),
-            *(F.count_if(kind == name).alias(f"n_{name}") for name in ("number", "boolean", "array", "object")),
-            F.schema_of_variant_agg(nested).alias("nested_type"),
-        )
+        .groupBy("key", F.schema_of_variant(nested).alias("shape"))
+        .agg(*(tally.alias(name) for name, tally in tallies.items()), F.any_value("value").alias("example"))
+    )
+    counts = shapes.groupBy("key").agg(
+        *(F.sum(name).alias(name) for name in tallies), F.sum(F.octet_length("shape")).alias("shape_bytes")
     )
+    regular = shapes.where("shape is not null").join(counts.where(f"shape_bytes <= {_MAX_SHAPE_BYTES}"), "key", "semi")
+    common_type = F.schema_of_variant_agg(F.try_parse_json(unmarked_json("example"))).alias("nested_type")
+    profile = counts.where("key is not null").join(regular.groupBy("key").agg(common_type), "key", "left")
     types = {"integer": "bigint", "number": "double", "boolean": "boolean", "array": "array", "object": "struct"}
     filled = F.nullif("filled_records", F.lit(0))
     data_type = F.coalesce(*(F.when(F.col(f"n_{name}") == filled, sql) for name, sql in types.items()), F.lit("string"))
-    return counts.where("key is not null").select(
+    return profile.select(
         unmarked_key("key").alias("column_name"),
         data_type.alias("data_type"),
         "filled_records",
-        counts.agg(F.sum("records_begun")).scalar().alias("total_records"),
+        shapes.agg(F.sum("records_begun")).scalar().alias("total_records"),
         "nested_type",
     )
 
@@ -83,36 +96,58 @@ def register_lake(
     _create_view(spark, lake, table, {field.name: _type_sql(field) for field in fields}, temporary)
 
 
-def catalog_lake(spark: SparkSession, lake: Lake, table: str = DEFAULT_TABLE, temporary: bool = False) -> DataFrame:
-    """Discover the lake's columns, register or refresh `table` with them, and return their profile."""
-    profile = discover_columns(read_lines(spark, lake))
-    found = profile.select("column_name", "data_type", "nested_type").orderBy("column_name").take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"the lake has over {MAX_COLUMNS} keys; register it with an explicit schema")
-    types = {name: _discovered_type_sql(data_type, nested) for name, data_type, nested in found}
-    usual_first = {key: types[key] for key in LAKE_KEYS.values() if key in types} | types
-    _create_view(spark, lake, table, usual_first or dict.fromkeys(LAKE_KEYS.values(), "string"), temporary)
+def catalog_lake(
+    spark: SparkSession, lake: Lake, table: str = DEFAULT_TABLE, temporary: bool = False, store: str | None = None
+) -> DataFrame:
+    """Discover the lake's columns, register or refresh `table` with them, and return the profile of all.
+
+    Should there be more than `MAX_COLUMNS`, the most filled get columns, and a last one, `all_keys`, maps
+    every key of a record to its text. With a `store`, the profile is kept there for `register_stored`.
+    """
+    profile = as_table(discover_columns(read_lines(spark, lake)))
+    if store is not None:
+        StoredTable(spark, store).replace(profile)
+    _register_profile(lake, profile, table, temporary)
     return profile.drop("nested_type")
 
 
+def register_stored(
+    spark: SparkSession, lake: Lake, store: str, table: str = DEFAULT_TABLE, temporary: bool = False
+) -> None:
+    """Register `table` with the columns that `catalog_lake` left in `store`, in any session and without a scan."""
+    _register_profile(lake, StoredTable(spark, store).read(), table, temporary)
+
+
 def query_lake(spark: SparkSession, lake: Lake, statement: str, table: str = DEFAULT_TABLE) -> DataFrame:
     """Run any SQL query, in which `table` stands for the lake with its stored column names."""
     register_lake(spark, lake, table, temporary=True)
     return spark.sql(statement)
 
 
-def _create_view(spark: SparkSession, lake: Lake, table: str, types: Mapping[str, str], temporary: bool) -> None:
+def _register_profile(lake: Lake, profile: DataFrame, table: str, temporary: bool) -> None:
+    found = profile.orderBy(F.desc("filled_records"), "column_name").take(MAX_COLUMNS + 1)
+    chosen = sorted(found[:MAX_COLUMNS])
+    types = {row.column_name: _discovered_type_sql(row.data_type, row.nested_type) for row in chosen}
+    usual_first = {key: types[key] for key in LAKE_KEYS.values() if key in types} | types
+    columns = usual_first or dict.fromkeys(LAKE_KEYS.values(), "string")
+    _create_view(profile.sparkSession, lake, table, columns, temporary, with_all_keys=len(found) > MAX_COLUMNS)
+
+
+def _create_view(
+    spark: SparkSession, lake: Lake, table: str, types: Mapping[str, str], temporary: bool, with_all_keys: bool = False
+) -> None:
     """Read every key as text and convert it afterwards, so that one odd value can't spoil its record."""
     texts = [f"c{index}" for index in range(len(types))]
-    columns = (
-        f"{_converted_sql(text, data_type)} AS {identifier(name)}"
-        for text, name, data_type in zip(texts, _column_names(types), types.values())
-    )
+    values = list(map(_converted_sql, texts, types.values()))
+    if with_all_keys:
+        values.append(_converted_sql("line", _UNTYPED["struct"]))
+    columns = (f"{value} AS {identifier(name)}" for value, name in zip(values, _column_names([*types, ALL_KEYS])))
+    record = "line", text_struct(types)
     statement = f"""
         CREATE OR REPLACE {"TEMPORARY" if temporary else ""} VIEW {".".join(map(identifier, table.split(".")))} AS
         SELECT {", ".join(columns)}
-        FROM (SELECT {parse_pair("line", text_struct(types))} AS pair FROM ({lake.lines_sql(spark)}))
-        LATERAL VIEW inline(slice(pair, 1, int({only_value("pair")} IS NOT NULL))) AS {", ".join(texts)}
+        FROM (SELECT line, {parse_pair(*record)} AS pair FROM ({lake.lines_sql(spark)}))
+        LATERAL VIEW inline(slice(pair, 1, int({only_value("pair", *record)} IS NOT NULL))) AS {", ".join(texts)}
     """
     # The names come from the data, and Spark would expand `${...}` even inside quotes.
     with default_settings(spark, {"spark.sql.variable.substitute": "false"}):
@@ -138,10 +173,12 @@ def _type_sql(field: StructField) -> str:
     return StructType().add("c", field.dataType).toDDL().removeprefix("c ")
 
 
-def _discovered_type_sql(data_type: str, nested_type: str) -> str:
+def _discovered_type_sql(data_type: str, nested_type: str | None) -> str:
     """Turn the schema of a variant into a table type; quoted field names are left as they are."""
     if data_type not in ("array", "struct"):
         return data_type
+    if nested_type is None:
+        return _UNTYPED[data_type]
     table_types = {"OBJECT<": "STRUCT<", "VOID": "STRING"}
     return re.sub(r"`[^`]*`|OBJECT<|\bVOID\b(?!:)", lambda word: table_types.get(word[0], word[0]), nested_type)
 

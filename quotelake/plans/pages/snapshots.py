@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.clock import wall_clock
-from quotelake.functions.uuids import MAX_STAMPS_PER_SOURCE, stamp_uuid
+from quotelake.functions.uuids import stamp_uuid
 from quotelake.operators.extraction import LISTING, ROW_LIMIT, Layout, first_rows_per_crawl, parse_pages
 from quotelake.operators.snapshots import record_rows, with_records
 from quotelake.schema import MISSING, QUOTE_COLUMNS, QUOTE_KEYS
-from quotelake.sources.files import Folder, write_named_files
+from quotelake.sources.files import write_named_files
 from quotelake.sources.inbox import SNAPSHOT_ENDING, InboxFolder
 from quotelake.sources.tables import read_table
 from quotelake.workspace import materialize, new_folder
@@ -21,11 +21,11 @@ def write_snapshots(pages: DataFrame, folder: str, limit: int = ROW_LIMIT, layou
     The ids keep pages of the same second apart. Names and contents follow from the pages alone, so
     a rerun finds its files in place and adds none.
     """
-    if not 0 < limit <= MAX_STAMPS_PER_SOURCE:
-        raise ValueError(f"the row limit must be from 1 to {MAX_STAMPS_PER_SOURCE}")
+    if limit < 1:
+        raise ValueError("the row limit must be at least 1")
     parsed = parse_pages(pages, layout, "page_id", "crawl_id", "page_no", "url", "fetched_at")
     parsed = materialize(parsed.withColumn("rows", F.slice("rows", 1, limit)))
-    write_named_files(_snapshot_files(first_rows_per_crawl(parsed, limit), layout), Folder(pages.sparkSession, folder))
+    write_named_files(_snapshot_files(first_rows_per_crawl(parsed, limit), layout), folder)
     return parsed.where(F.col("next_url").isNotNull()).select("page_id", "crawl_id", "url", "next_url")
 
 

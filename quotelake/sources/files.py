@@ -1,13 +1,15 @@
 """Access to single files.
 
 The application's main process uses Hadoop's file systems, exactly as Spark does. Python tasks have
-no JVM, so they reach the same paths through Arrow.
+no JVM, so they reach the same paths through Arrow, with the same settings.
 """
 
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
-from urllib.parse import quote
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
+from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -16,6 +18,63 @@ from pyspark.sql import functions as F
 
 from quotelake.operators.tuning import over_all_cores
 
+# A call to a remote file system is mostly waiting, so each task makes several at a time.
+CALLS_AT_ONCE = 8
+
+# Option of Arrow's S3 file system -> the setting of Hadoop's that means the same.
+_S3_SETTINGS = {
+    "access_key": "access.key",
+    "secret_key": "secret.key",
+    "session_token": "session.token",
+    "endpoint_override": "endpoint",
+    "region": "endpoint.region",
+}
+
+
+@dataclass(frozen=True)
+class TaskFolder:
+    """What a Python task needs to reach a folder: the class and options of Arrow's file system, and the path."""
+
+    file_system: str
+    root: str
+    options: dict = field(default_factory=dict, repr=False)
+
+    def open(self) -> arrow_fs.FileSystem:
+        """Connect to the file system."""
+        options = self.options
+        if self.file_system == "S3FileSystem" and not {"region", "endpoint_override"} & set(options):
+            options = options | {"region": arrow_fs.resolve_s3_region(self.root.partition("/")[0])}
+        return getattr(arrow_fs, self.file_system)(**options)
+
+
+def task_folder(spark: SparkSession, path: str) -> TaskFolder:
+    """Describe a folder for tasks, with the session's settings for its file system; refuse one they can't reach."""
+    uri = str(path) if "://" in str(path) and not str(path).startswith("file:") else Folder(spark, path).uri
+    scheme, _, rest = uri.rstrip("/").partition(":")
+    if scheme == "file":
+        return TaskFolder("LocalFileSystem", rest)
+    authority, _, below = rest.removeprefix("//").partition("/")
+    hadoop = spark._jsparkSession.sessionState().newHadoopConf()
+    if scheme in ("s3", "s3a"):
+        return TaskFolder("S3FileSystem", rest.removeprefix("//"), _s3_options(hadoop, authority))
+    if scheme == "gs":
+        return TaskFolder("GcsFileSystem", rest.removeprefix("//"))
+    if scheme in ("hdfs", "viewfs"):
+        settings = dict(hadoop.getValByRegex(r"^(dfs\.|fs\.viewfs\.|fs\.defaultFS)"))
+        host = f"{scheme}://{authority}" if authority else "default"
+        return TaskFolder("HadoopFileSystem", f"/{below}", {"host": host, "port": 0, "extra_conf": settings})
+    raise ValueError(f"tasks can't open single files at {uri}; use a file, hdfs, viewfs, s3a or gs path")
+
+
+def _s3_options(hadoop, bucket: str) -> dict[str, str]:
+    def setting(name: str) -> str | None:
+        # Unlike a plain lookup, this also asks Hadoop's credential stores.
+        found = hadoop.getPassword(f"fs.s3a.bucket.{bucket}.{name}") or hadoop.getPassword(f"fs.s3a.{name}")
+        return "".join(found).strip() if found else None
+
+    options = {option: value for option, name in _S3_SETTINGS.items() if (value := setting(name))}
+    return options | {"scheme": "http" if setting("connection.ssl.enabled") == "false" else "https"}
+
 
 class Folder:
     """A folder on any file system that Spark can write to."""
@@ -80,29 +139,23 @@ def draft_name() -> str:
     return f".draft-{uuid.uuid4().hex}"
 
 
-def open_in_task(uri: str) -> tuple[arrow_fs.FileSystem, str]:
-    """Return the Arrow file system and path for a `Folder.uri`."""
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return arrow_fs.LocalFileSystem(), rest
-    return arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
-
-
-def write_named_files(files: DataFrame, folder: Folder) -> int:
+def write_named_files(files: DataFrame, folder: str) -> int:
     """Store each row's `content` at its `location` below `folder`, and count the new files.
 
     Spark's writers choose file names themselves, so the tasks write these directly. A file appears
     whole or not at all, and one that exists already, after a retry or a rerun, is left alone.
     """
-    uri = folder.create().uri
+    target = task_folder(files.sparkSession, folder)
+    Folder(files.sparkSession, folder).create()
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = open_in_task(uri)
-        for batch in batches:
-            added = sum(
-                _add_file(file_system, f"{root}/{row['location']}", row["content"]) for row in batch.to_pylist()
-            )
-            yield pa.record_batch({"added": [added]})
+        file_system = target.open()
+        with ThreadPoolExecutor(CALLS_AT_ONCE) as pool:
+            for batch in batches:
+                paths = [f"{target.root}/{location}" for location in batch["location"].to_pylist()]
+                list(pool.map(file_system.create_dir, set(map(posixpath.dirname, paths))))
+                added = pool.map(partial(_add_file, file_system), paths, batch["content"].to_pylist())
+                yield pa.record_batch({"added": [sum(added)]})
 
     # The time goes into waiting for the file system, not into bytes, so every core should take part.
     contents = files.select("location", F.col("content").cast("binary"))
@@ -113,9 +166,7 @@ def write_named_files(files: DataFrame, folder: Folder) -> int:
 def _add_file(file_system: arrow_fs.FileSystem, path: str, content: bytes) -> bool:
     if file_system.get_file_info(path).is_file:
         return False
-    parent = posixpath.dirname(path)
-    file_system.create_dir(parent)
-    draft = f"{parent}/{draft_name()}"
+    draft = f"{posixpath.dirname(path)}/{draft_name()}"
     with file_system.open_output_stream(draft, compression=None) as stream:
         stream.write(content)
     file_system.move(draft, path)

@@ -5,22 +5,25 @@ removes a file from a folder that it was given. Only a `WorkingInbox` removes fi
 """
 
 import logging
-import uuid
-from collections.abc import Iterable, Iterator
+import time
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from threading import Thread
 from typing import Protocol
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.operators.tuning import over_all_cores
 from quotelake.schema import schema_plus
-from quotelake.sources.files import Folder, open_in_task, write_named_files
-from quotelake.sources.tables import FILES_PER_BATCH, stream_table
-from quotelake.workspace import materialize, new_folder
+from quotelake.sources.files import CALLS_AT_ONCE, Folder, TaskFolder, task_folder, write_named_files
+from quotelake.sources.tables import file_stream, stream_table
+from quotelake.workspace import as_table, new_folder, temporary_tables
 
 FILE_COLUMNS = ("file_id", "folder", "file_name", "modified_at", "file_text")
 
@@ -28,12 +31,13 @@ FILE_COLUMNS = ("file_id", "folder", "file_name", "modified_at", "file_text")
 SNAPSHOT_ENDING = ".json"
 FEED_EXPORT = "output.json"
 
-_BINARY_FILE = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 _LISTED = "file_id bigint, folder string, file_name string, modified_at timestamp_ltz, location string"
-_LEVELS_DEALT_OUT = 2
-_NAMES_PER_INDEX_FILE = 50_000
+_NAMES_AT_ONCE = 50_000
+_FILES_AT_ONCE = 256
 _log = logging.getLogger(__name__)
 
+Starter = Callable[[DataFrame], StreamingQuery]
+
 
 def is_eligible(file_name: str = "file_name") -> Column:
     """True for the names of files that should hold snapshots."""
@@ -43,8 +47,8 @@ def is_eligible(file_name: str = "file_name") -> Column:
 class FileSource(Protocol):
     """Anything that inbox files arrive from."""
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """Deliver each eligible file once, as it appears."""
+    def watch(self, spark: SparkSession, checkpoint: str, start: Starter, follow: bool) -> StreamingQuery:
+        """Have `start` run a query, whose `checkpoint` is given, on a stream with each eligible file once."""
 
 
 @dataclass(frozen=True)
@@ -53,60 +57,86 @@ class RecordedInbox:
 
     data_dir: str
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """Deliver each eligible file once."""
-        return stream_table(spark, self.data_dir, "inbox_files").where(is_eligible())
+    def watch(self, spark: SparkSession, checkpoint: str, start: Starter, follow: bool) -> StreamingQuery:
+        """Have `start` run a query on a stream with each eligible file once."""
+        return start(stream_table(spark, self.data_dir, "inbox_files").where(is_eligible()))
 
 
 class InboxFolder:
-    """A folder of snapshot files, with any subfolders.
+    """A folder of snapshot files, with any subfolders. Tasks list it and open the files.
 
     A path is read once, so files must be moved in whole and never take the name of an earlier one.
     """
 
-    def __init__(self, path: str, files_per_batch: int = 100_000):
+    def __init__(self, path: str, poll_seconds: float = 2):
         self.path = str(path)
-        self._files_per_batch = files_per_batch
+        self._poll_seconds = poll_seconds
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """Deliver each eligible file once, as it appears; others are never opened.
+    def watch(self, spark: SparkSession, checkpoint: str, start: Starter, follow: bool) -> StreamingQuery:
+        """Have `start` run a query on a stream with each eligible file once, whatever its age, size or name.
 
-        Spark passes over files without bytes and names that start with `.` or `_`. `read` sees them.
+        The stream follows an index of the files, which lies in `checkpoint`. New files are added to it now
+        and, with `follow`, for as long as the query runs. Other files are never opened.
         """
-        uri = Folder(spark, self.path).create().uri
-        options = {
-            "recursiveFileLookup": True,
-            "pathGlobFilter": f"*{SNAPSHOT_ENDING}",
-            "maxFilesPerTrigger": self._files_per_batch,
-            "ignoreMissingFiles": True,
-        }
-        found = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**options).load(uri)
-        files = found.where(is_eligible("_metadata.file_name")).select(
-            F.substr("path", F.lit(len(uri) + 2)).alias("location"),
-            F.col("modificationTime").alias("modified_at"),
-            F.col("content").cast("string").alias("file_text"),
-        )
-        return self._identify(files).select(*FILE_COLUMNS)
+        index = Folder(spark, f"{checkpoint}/inbox_index").create()
+        self._announce(spark, index)
+        query = start(self.read(file_stream(spark, _LISTED).parquet(index.uri, recursiveFileLookup=True)))
+        if follow:
+            Thread(target=self._keep_announcing, args=(spark, index, query), daemon=True).start()
+        return query
 
     def listing(self, spark: SparkSession) -> DataFrame:
         """Return `file_id`, `folder`, `file_name`, `modified_at` and `location` of all files as of now.
 
-        The folders of the upper levels are dealt out to many tasks, which list them in parallel.
+        Level by level, the folders are dealt out to many tasks, each of which lists only their own entries.
         """
-        uri = Folder(spark, self.path).uri
-        schema = "location string, modified_at timestamp_ltz, is_file boolean"
-        entries = spark.range(1, numPartitions=1).selectExpr("'' as location", "false as is_file")
-        for _ in range(_LEVELS_DEALT_OUT):
-            entries = over_all_cores(entries.mapInArrow(partial(_expand_folders, uri, False), schema), "location")
-        files = entries.mapInArrow(partial(_expand_folders, uri, True), schema).where("is_file").drop("is_file")
-        return materialize(self._identify(files))
+        expand = partial(_entries_of, task_folder(spark, self.path))
+        folders, levels = spark.range(1, numPartitions=1).selectExpr("'' as location"), []
+        while True:
+            found = Observation()
+            entries = folders.mapInArrow(expand, "location string, modified_at timestamp_ltz, is_file boolean")
+            levels.append(as_table(entries.observe(found, F.count_if(~F.col("is_file")).alias("folders"))))
+            if not found.get["folders"]:
+                return self._identify(reduce(DataFrame.union, levels).where("is_file").drop("is_file"))
+            folders = over_all_cores(levels[-1].where("not is_file").select("location"), "location")
 
     def read(self, listed: DataFrame) -> DataFrame:
-        """Add `file_text` to the eligible files among rows of `listing`."""
-        uri = Folder(listed.sparkSession, self.path).uri
+        """Add `file_text` to the eligible files among rows of `listing`.
+
+        Where that fails, it is null and `read_error` is 'vanished' or 'unreadable'.
+        """
         eligible = over_all_cores(listed.where(is_eligible()), "file_id")
-        loaded = eligible.mapInArrow(partial(_load, uri), schema_plus(eligible, "content binary"))
-        return loaded.withColumn("file_text", F.col("content").cast("string")).select(*FILE_COLUMNS)
+        load = partial(_load, task_folder(listed.sparkSession, self.path))
+        loaded = eligible.mapInArrow(load, schema_plus(eligible, "content binary, read_error string"))
+        return loaded.withColumn("file_text", F.col("content").cast("string")).select(*FILE_COLUMNS, "read_error")
+
+    def _announce(self, spark: SparkSession, index: Folder) -> None:
+        """Add the new files to the index. Its parts are numbered, so of two simultaneous calls only one adds any."""
+        parts = [f"{index.uri}/{name}" for name in index.names() if name.isdigit()]
+        with temporary_tables():
+            new = self.listing(spark).where(is_eligible())
+            if parts:
+                new = as_table(new.join(spark.read.schema(_LISTED).parquet(*parts), "location", "anti"))
+            if new.isEmpty():
+                return
+            try:
+                index.write_parquet(str(len(parts)), new.hint("rebalance"), maxRecordsPerFile=_NAMES_AT_ONCE)
+            except FileExistsError:
+                self._announce(spark, index)
+
+    def _keep_announcing(self, spark: SparkSession, index: Folder, query: StreamingQuery) -> None:
+        took = 0.0
+        while True:
+            # However large the inbox, at most a third of the time goes into listing it.
+            time.sleep(max(self._poll_seconds, 2 * took))
+            if not query.isActive:
+                return
+            began = time.monotonic()
+            try:
+                self._announce(spark, index)
+            except Exception:
+                _log.exception("%s could not be listed; trying again", self.path)
+            took = time.monotonic() - began
 
     def _identify(self, files: DataFrame) -> DataFrame:
         return files.withColumns(
@@ -118,49 +148,23 @@ class InboxFolder:
         )
 
 
-class IndexedInbox(InboxFolder):
-    """An inbox with too many files for Spark's file source, which keeps all their names in one process.
-
-    `update_index` lists the files in parallel and adds the new ones to a Parquet table. The stream
-    follows that table, and its tasks open the files.
-    """
-
-    def __init__(self, path: str, index: str):
-        super().__init__(path)
-        self._index = index
-
-    def update_index(self, spark: SparkSession) -> None:
-        """Announce the files that have appeared since the last call."""
-        index = Folder(spark, self._index).create()
-        known = spark.read.schema(_LISTED).parquet(index.uri, recursiveFileLookup=True)
-        new = self.listing(spark).join(known, "location", "anti")
-        index.write_parquet(uuid.uuid4().hex, new, maxRecordsPerFile=_NAMES_PER_INDEX_FILE)
-
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """Deliver each eligible file once, as it is announced."""
-        reader = spark.readStream.schema(_LISTED).option("maxFilesPerTrigger", FILES_PER_BATCH)
-        return self.read(reader.parquet(Folder(spark, self._index).create().uri, recursiveFileLookup=True))
-
-
 class WorkingInbox(InboxFolder):
     """A new inbox in the shared workspace, filled with copies of `files`, which it may also remove."""
 
     def __init__(self, files: DataFrame):
-        spark = files.sparkSession
-        folder = Folder(spark, new_folder(spark, "inbox"))
-        super().__init__(folder.uri)
+        super().__init__(new_folder(files.sparkSession, "inbox"))
         # Names in the data never become paths: a copy is named by its id and whether it is eligible.
         ending = F.when(is_eligible(), SNAPSHOT_ENDING).otherwise(".other")
         subfolders = (F.pmod(F.xxhash64("file_id", F.lit(level)), F.lit(64)) for level in range(2))
         placed = files.withColumn("location", F.format_string("%d/%d/%d%s", *subfolders, "file_id", ending))
-        write_named_files(placed.withColumn("content", F.coalesce("file_text", F.lit(""))), folder)
+        write_named_files(placed.withColumn("content", F.coalesce("file_text", F.lit(""))), self.path)
         self._made = placed.select("location", "file_id", "folder", "file_name")
 
     def remove(self, files: DataFrame) -> DataFrame:
         """Remove the copies with the `file_id`s in `files`. Return those that stayed, with the `error`."""
         own = self._made.join(files.select("file_id"), "file_id", "semi").select("file_id", "location")
-        own = over_all_cores(own, "file_id")
-        failures = materialize(own.mapInArrow(partial(_remove, self.path), "file_id bigint, error string"))
+        remove = partial(_remove, task_folder(files.sparkSession, self.path))
+        failures = as_table(over_all_cores(own, "file_id").mapInArrow(remove, "file_id bigint, error string"))
         if n_failed := failures.count():
             _log.warning("%d finished files could not be removed from %s", n_failed, self.path)
         return failures
@@ -175,41 +179,49 @@ def require_own_inbox(inbox: FileSource, clean_up: bool) -> None:
         raise ValueError("clean-up needs a WorkingInbox; for other inboxes, the receipts list the finished files")
 
 
-def _expand_folders(uri: str, recursive: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, root = open_in_task(uri)
+def _entries_of(inbox: TaskFolder, folders: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system = inbox.open()
     schema = pa.schema({"location": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "is_file": pa.bool_()})
-    for batch in batches:
-        entries = batch.to_pylist()
-        yield pa.RecordBatch.from_pylist([entry for entry in entries if entry["is_file"]], schema)
-        for folder in (entry["location"] for entry in entries if not entry["is_file"]):
-            selector = arrow_fs.FileSelector(f"{root}/{folder}".rstrip("/"), recursive=recursive)
-            found = [
-                {"location": info.path[len(root) + 1 :], "modified_at": info.mtime, "is_file": info.is_file}
-                for info in file_system.get_file_info(selector)
-            ]
-            yield pa.RecordBatch.from_pylist(found, schema)
-
-
-def _load(uri: str, batches: Iterable[pa.RecordBatch], files_at_once: int = 256) -> Iterator[pa.RecordBatch]:
-    file_system, root = open_in_task(uri)
-
-    def content(location: str) -> bytes:
-        with file_system.open_input_stream(f"{root}/{location}", compression=None) as stream:
-            return stream.readall()
-
-    for batch in batches:
-        for start in range(0, len(batch), files_at_once):
-            part = batch.slice(start, files_at_once)
-            yield part.append_column("content", pa.array(map(content, part["location"].to_pylist()), pa.binary()))
-
-
-def _remove(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, root = open_in_task(uri)
+    for folder in (location for batch in folders for location in batch["location"].to_pylist()):
+        selector = arrow_fs.FileSelector(f"{inbox.root}/{folder}".rstrip("/"), allow_not_found=True)
+        found = file_system.get_file_info(selector)
+        for start in range(0, len(found), _NAMES_AT_ONCE):
+            entries = (
+                (info.path[len(inbox.root) + 1 :], info.mtime, info.type != arrow_fs.FileType.Directory)
+                for info in found[start : start + _NAMES_AT_ONCE]
+            )
+            yield pa.record_batch(list(zip(*entries)), schema=schema)
+
+
+def _load(inbox: TaskFolder, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system = inbox.open()
+
+    def read(location: str) -> tuple[bytes | None, str | None]:
+        try:
+            with file_system.open_input_stream(f"{inbox.root}/{location}", compression=None) as stream:
+                return stream.readall(), None
+        except OSError as error:
+            # If the whole inbox is out of reach, the file is not to blame, and Spark should try again.
+            if file_system.get_file_info(inbox.root).type != arrow_fs.FileType.Directory:
+                raise
+            return None, "vanished" if isinstance(error, FileNotFoundError) else "unreadable"
+
+    with ThreadPoolExecutor(CALLS_AT_ONCE) as pool:
+        for batch in batches:
+            for start in range(0, len(batch), _FILES_AT_ONCE):
+                part = batch.slice(start, _FILES_AT_ONCE)
+                contents, errors = zip(*pool.map(read, part["location"].to_pylist()))
+                part = part.append_column("content", pa.array(contents, pa.binary()))
+                yield part.append_column("read_error", pa.array(errors, pa.string()))
+
+
+def _remove(inbox: TaskFolder, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system = inbox.open()
     for batch in batches:
         failures = []
         for row in batch.to_pylist():
             try:
-                file_system.delete_file(f"{root}/{row['location']}")
+                file_system.delete_file(f"{inbox.root}/{row['location']}")
             except FileNotFoundError:
                 continue
             except OSError as error:

@@ -1,5 +1,6 @@
 """The JSON lake: one object per line, in a folder or archived in a table of files."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -12,12 +13,12 @@ from quotelake.operators.json_records import with_object_fields
 from quotelake.operators.tuning import leaves_cores_idle
 from quotelake.schema import LAKE_KEYS, to_stored_names
 from quotelake.session import parallelism
-from quotelake.sources.files import Folder
+from quotelake.sources.files import Folder, draft_name
 from quotelake.sources.tables import scan_table, table_path
 
 # Spark's file sink lists its committed files here, and Spark's readers then see no others.
 _COMMIT_LOG = "_spark_metadata"
-_BACKFILL = "backfill"
+_BACKFILLED = "backfill-"
 
 
 class Lake(Protocol):
@@ -35,23 +36,34 @@ class LakeFolder:
 
     def lines_sql(self, spark: SparkSession) -> str:
         """A query for the `line`s of the committed files, and whether each `is_backfilled`."""
-        folder = Folder(spark, self.path)
-        parts = {folder.uri: False} | ({f"{folder.uri}/{_BACKFILL}": True} if folder.has(_BACKFILL) else {})
-        return " UNION ALL ".join(
-            f"SELECT value AS line, {flag} AS is_backfilled FROM text.{identifier(uri)} WITH ('lineSep' = '\\n')"
-            for uri, flag in parts.items()
-        )
+        uri = Folder(spark, self.path).uri
+        # Given a pattern, even one that fits this folder alone, Spark lists the files and ignores the commit log.
+        pattern = re.sub("(.)$", r"[\1]", uri)
+        return f"""
+            SELECT value AS line, false AS is_backfilled FROM text.{identifier(uri)} WITH ('lineSep' = '\\n')
+            WHERE NOT startswith(_metadata.file_name, '{_BACKFILLED}')
+            UNION ALL
+            SELECT value, true FROM text.{identifier(pattern)}
+            WITH ('lineSep' = '\\n', 'pathGlobFilter' = '{_BACKFILLED}*')
+        """
 
     def writer(self, lake_rows: DataFrame) -> DataStreamWriter:
         """Append a stream of lake rows as JSON lines, each batch exactly once."""
         folder = Folder(lake_rows.sparkSession, self.path)
-        if not folder.has(_COMMIT_LOG) and set(folder.names()) - {_BACKFILL}:
+        if not folder.has(_COMMIT_LOG) and any(not name.startswith((_BACKFILLED, ".", "_")) for name in folder.names()):
             raise ValueError(f"{folder.uri} holds files that no stream wrote; streaming into it would hide them")
         return to_stored_names(lake_rows, LAKE_KEYS).writeStream.format("json").option("path", folder.uri)
 
     def backfill(self, lake_rows: DataFrame) -> None:
-        """Append lake rows beside the stream's files, whose commit log only the stream may extend."""
-        to_stored_names(lake_rows, LAKE_KEYS).write.mode("append").json(f"{self.path}/{_BACKFILL}")
+        """Append lake rows as files named `backfill-*.json`, each of which appears whole or not at all.
+
+        Only the stream may extend its commit log, so readers that go by that log alone don't see these files.
+        """
+        folder, draft = Folder(lake_rows.sparkSession, self.path), draft_name()
+        to_stored_names(lake_rows, LAKE_KEYS).hint("rebalance").write.json(f"{folder.uri}/{draft}")
+        for name in folder.names(draft):
+            if name.startswith("part-"):
+                folder.reveal(f"{draft}/{name}", _BACKFILLED + name)
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,7 @@
 """The Parquet tables of a data folder, each a file or a folder named `<table>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from quotelake.operators.tuning import leaves_cores_idle, over_all_cores
 from quotelake.schema import LISTING_COLUMNS
@@ -22,6 +23,8 @@ SCHEMAS = {
 }
 
 FILES_PER_BATCH = 1_000
+# Left alone, Spark silently passes over files that are a week older than the newest that it has seen.
+_ANY_AGE = "100000000d"
 
 _SPREAD_BY = {
     "raw_quotes": "uuid",
@@ -53,9 +56,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _spread_if_small(scan, scan, name)
 
 
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
+    """A reader that takes every new file once, however long ago it was modified."""
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Replay a table as a stream, `files_per_batch` files at a time."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, SCHEMAS[name], files_per_batch)
     # A stream takes a folder or a pattern, and this pattern fits a table that is one file too.
     stream = reader.parquet(table_path(data_dir, f"{{{name}}}"))
     return _spread_if_small(stream, scan_table(spark, data_dir, name), name)

@@ -6,7 +6,7 @@ from quotelake.operators.extraction import ROW_LIMIT
 from quotelake.plans.lake.catalog import DEFAULT_TABLE, query_lake
 from quotelake.plans.pages.snapshots import write_snapshots
 from quotelake.schema import LAKE_KEYS, from_stored_names
-from quotelake.sources.inbox import IndexedInbox
+from quotelake.sources.inbox import InboxFolder
 from quotelake.sources.lake import LakeFolder
 from quotelake.sources.tables import read_table
 from quotelake.sources.topics import ParquetTopic, Topic, WithoutResends
@@ -24,10 +24,9 @@ def run_chain(pages: DataFrame, root: str, topic: Topic | None = None, limit: in
     """
     spark = pages.sparkSession
     topic = topic or ParquetTopic(f"{root}/topic")
-    inbox = IndexedInbox(f"{root}/inbox", f"{root}/inbox_index")
+    inbox = InboxFolder(f"{root}/inbox")
     lake = LakeFolder(f"{root}/lake")
     write_snapshots(pages, inbox.path, limit)
-    inbox.update_index(spark)
     start_relay(spark, inbox, topic, f"{root}/receipts", f"{root}/checkpoints/relay", DRAIN).awaitTermination()
     # Every extracted row has its own uuid, so here two equal messages can only be a resend.
     source = WithoutResends(topic) if topic.repeats_replayed_batches else topic

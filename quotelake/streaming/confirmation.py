@@ -1,8 +1,8 @@
 """Confirming that the records in the inbox reach the topic in time.
 
 A join of the two streams would need watermarks to show the unconfirmed records, and would pair every
-copy of a record with every resend. Instead both sides are stored by the day in their uuid, and each
-batch is matched against them as an as-of join.
+copy of a record with every resend. Instead both sides are stored by the time in their uuid, and each
+batch is matched, as an as-of join, against those of its own periods.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +16,10 @@ from quotelake.operators.lookup import Lookup
 from quotelake.operators.messages import parse_quotes
 from quotelake.operators.snapshots import record_rows, with_records
 from quotelake.sources.inbox import FileSource, RecordedInbox
-from quotelake.sources.stored import Batch, StoredTable, days_of
+from quotelake.sources.stored import SECOND, Batch, StoredTable, days_of
 from quotelake.sources.topics import MessageSource, RecordedTopic
-from quotelake.streaming.runner import DEFAULT_INTERVAL, cached, replay, start_batches
+from quotelake.streaming.runner import DEFAULT_INTERVAL, DRAIN, cached, replay, start_batches
+from quotelake.streaming.surroundings import overlapping
 
 _RECORD = ("file_id", "pos", "uuid", "quote_day", "at")
 _SEND = ("uuid", "quote_day", "at")
@@ -53,19 +54,27 @@ def start_delivery_confirmation(
             stored_records, stored_sends = _stored_with_same_uuid(arrived, records, sends)
             waiting = waiting.unionByName(stored_records.selectExpr(*_RECORD, "confirmed_at", "false as is_new"))
             offered = offered.unionByName(stored_sends)
-        records.add(_confirmations(waiting, offered, deadline_seconds), batch)
-        sends.add(new_sends, batch)
+        records.add(_with_second(_confirmations(waiting, offered, deadline_seconds)), batch)
+        sends.add(_with_second(new_sends), batch)
 
-    files = record_rows(with_records(inbox.stream(spark), ["uuid"]), "file_id", "modified_at")
-    messages = parse_quotes(topic.stream(spark), ["uuid"]).select("uuid", F.col("msg_time").alias("at"))
-    both = files.withColumnRenamed("modified_at", "at").unionByName(messages, allowMissingColumns=True)
-    return start_batches(both.withColumn("quote_day", utc_day(uuid_time("uuid"))), cached(match), checkpoint, interval)
+    def start(files: DataFrame) -> StreamingQuery:
+        records = record_rows(with_records(files, ["uuid"]), "file_id", "modified_at")
+        messages = parse_quotes(topic.stream(spark), ["uuid"]).select("uuid", F.col("msg_time").alias("at"))
+        both = records.withColumnRenamed("modified_at", "at").unionByName(messages, allowMissingColumns=True)
+        dated = both.withColumn("quote_day", utc_day(uuid_time("uuid")))
+        return start_batches(dated, cached(match), checkpoint, interval)
+
+    return inbox.watch(spark, checkpoint, start, follow=interval is not DRAIN)
+
+
+def _with_second(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(SECOND, F.unix_seconds(uuid_time("uuid")))
 
 
 def _stored_with_same_uuid(arrived: DataFrame, *tables: StoredTable) -> list[DataFrame]:
-    mentioned = Lookup.of(arrived.select("uuid", "quote_day").distinct(), "uuid", "quote_day")
-    days = days_of(mentioned.table)
-    return [table.read(days, narrow=lambda rows: mentioned.join(rows, "semi")) for table in tables]
+    mentioned = Lookup.of(_with_second(arrived.select("uuid", "quote_day").distinct()), "uuid", "quote_day")
+    days, in_reach = days_of(mentioned.table), overlapping(mentioned.table)
+    return [table.read(days, narrow=lambda rows: mentioned.join(rows.where(in_reach), "semi")) for table in tables]
 
 
 def _confirmations(waiting: DataFrame, sends: DataFrame, deadline_seconds: int) -> DataFrame:

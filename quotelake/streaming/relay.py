@@ -8,7 +8,7 @@ from quotelake.operators.snapshots import receipts_for, record_messages, with_re
 from quotelake.sources.inbox import FileSource, RecordedInbox, require_own_inbox
 from quotelake.sources.stored import Batch, StoredTable
 from quotelake.sources.topics import ParquetTopic, Topic
-from quotelake.streaming.runner import cached, replay, start_batches
+from quotelake.streaming.runner import DRAIN, cached, replay, start_batches
 from quotelake.workspace import new_folder
 
 POLL_INTERVAL = "2 seconds"
@@ -27,6 +27,7 @@ def start_relay(
 
     Once a file's records are all published, it gets a row in the table `receipts`, and only then
     does `clean_up` remove it. An unreadable file is kept there with a reason and holds up no other.
+    The records of one file keep their order; files are sent side by side.
     """
     require_own_inbox(inbox, clean_up)
 
@@ -36,9 +37,12 @@ def start_relay(
             topic.publish(record_messages(files), batch)
             finished.add(receipts_for(files), batch)
         if clean_up:
-            inbox.remove(files)
+            inbox.remove(files.where("read_error is null"))
 
-    return start_batches(with_records(inbox.stream(spark), ["coin_rank"]), cached(relay), checkpoint, interval)
+    def start(files: DataFrame) -> StreamingQuery:
+        return start_batches(with_records(files, ["coin_rank"]), cached(relay), checkpoint, interval)
+
+    return inbox.watch(spark, checkpoint, start, follow=interval is not DRAIN)
 
 
 def inbox_relay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Finding the stored rows next to which a batch's rows belong.
+"""Finding the stored rows next to which a batch's rows belong, at a cost that doesn't grow with history.
 
 A late row must be slotted in between its coin's rows before and after it, which may lie days apart.
-An index of the time slices that each coin has rows in tells which few slices to read for that, so a
-batch never sorts a coin's whole history.
+One index tells on which days a coin has rows, and another in which time slices of those days. Only
+the periods of the slices next to the batch are then read from the table itself.
 """
 
 from collections.abc import Sequence
@@ -10,39 +10,73 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quotelake.functions.clock import HOUR
 from quotelake.operators.lookup import Lookup
-from quotelake.sources.stored import Batch, StoredTable, days_of
-from quotelake.workspace import materialize
+from quotelake.sources.stored import DAY, SECOND, Batch, StoredTable, days_of
+from quotelake.workspace import as_table
+
+_MAX_PERIODS = 32
+
+
+def overlapping(rows: DataFrame, first: str = SECOND, margin: int = 0) -> Column:
+    """A filter that a scan can apply. It keeps at least the stored rows within `margin` seconds of any of `rows`.
+
+    On both sides, a row lasts from the second in the column `first` to that in `_second`.
+    """
+    hours = sorted(rows.groupBy(F.floor(F.col(first) / HOUR)).agg(F.min(first), F.max(SECOND)).collect())
+    # Only the widest pauses part periods, which keeps the filter short.
+    by_pause = sorted(range(1, len(hours)), key=lambda hour: hours[hour - 1][2] - hours[hour][1])
+    cuts = sorted({0, *by_pause[: _MAX_PERIODS - 1], len(hours)})
+    periods = ((hours[start][1], max(hour[2] for hour in hours[start:end])) for start, end in zip(cuts, cuts[1:]))
+    tests = [f"{SECOND} >= {low - margin}L and {first} <= {high + margin}L" for low, high in periods]
+    return F.expr(" or ".join(tests) or "false")
 
 
 class SlicedSeries:
-    """A table of rows per `coin` and `quote_day` at `path`, with an index of their `slices` beside it."""
+    """A table of rows per `coin` and `quote_day` at `path`, with the indexes of their days and `slices` beside it.
+
+    `slices` must rise with the order of the rows, and `slice_start` is the second at which a slice begins.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, slices: Column, keys: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, slices: Column, slice_start: Column, keys: Sequence[str] = ()):
         self.table = StoredTable(spark, path, keys)
+        self._days = StoredTable(spark, f"{path}_days")
         self._index = StoredTable(spark, f"{path}_slices")
-        self._slices = slices
+        self._slices, self._slice_start = slices, slice_start
 
     def around(self, rows: DataFrame) -> DataFrame:
         """The stored rows in the slices of `rows`, and in the nearest filled slice on either side."""
-        touched = materialize(self._slices_of(rows))
-        filled = self._index.read().join(touched, "coin", "semi")
-        slices = touched.withColumn("is_touched", F.lit(True)).unionByName(
-            filled.withColumn("is_touched", F.lit(False))
-        )
-        slices = slices.groupBy("coin", "slice", "day").agg(F.max("is_touched").alias("is_touched"))
-        is_near = F.max("is_touched").over(Window.partitionBy("coin").orderBy("slice").rowsBetween(-1, 1))
-        near = Lookup.of(
-            slices.select("coin", "slice", "day", is_near.alias("is_near")).where("is_near"), "coin", "slice"
-        )
+        touched = as_table(self._slices_of(rows))
+        near_days = _next_to(_coin_days(touched), self._days.read(), "day")
+        # Rows without a valid day can lie anywhere in the order.
+        filled = self._index.read({None, *days_of(near_days, "day")} if None not in days_of(touched) else None)
+        near = Lookup.of(_next_to(touched, filled, "slice"), "coin", "slice")
+        in_reach = overlapping(near.table.withColumnRenamed("start", SECOND))
         return self.table.read(
-            days_of(near.table, "day"), lambda stored: near.join(stored.withColumn("slice", self._slices), "semi")
+            days_of(near.table),
+            lambda stored: near.join(stored.where(in_reach).withColumn("slice", self._slices), "semi"),
         )
 
     def add(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Store `rows`. The index goes first: slices that a stopped batch left in it are its own."""
-        self._index.add(self._slices_of(rows), batch)
-        self.table.add(rows, batch)
+        """Store `rows`. The indexes go first: entries that a stopped batch left in them are its own."""
+        slices = as_table(self._slices_of(rows))
+        new_days = _coin_days(slices).subtract(self._days.read()) if self._days.exists else _coin_days(slices)
+        self._days.add(new_days, batch)
+        self._index.add(slices, batch)
+        self.table.add(rows.withColumn(SECOND, self._slice_start), batch)
 
     def _slices_of(self, rows: DataFrame) -> DataFrame:
-        return rows.select("coin", self._slices.alias("slice"), F.col("quote_day").alias("day")).distinct()
+        return rows.select("coin", DAY, self._slices.alias("slice"), self._slice_start.alias("start")).distinct()
+
+
+def _coin_days(slices: DataFrame) -> DataFrame:
+    return slices.select("coin", F.col(DAY).alias("day")).distinct()
+
+
+def _next_to(touched: DataFrame, filled: DataFrame, order: str) -> DataFrame:
+    """The `touched` entries of an index, and each coin's `filled` ones just before and after them."""
+    known = filled.join(touched, "coin", "semi").withColumn("is_touched", F.lit(False))
+    entries = touched.withColumn("is_touched", F.lit(True)).unionByName(known)
+    entries = entries.groupBy(*touched.columns).agg(F.max("is_touched").alias("is_touched"))
+    is_near = F.max("is_touched").over(Window.partitionBy("coin").orderBy(order).rowsBetween(-1, 1))
+    return entries.withColumn("is_near", is_near).where("is_near").select(*touched.columns)

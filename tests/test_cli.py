@@ -22,6 +22,8 @@ def test_stages_hand_over_through_their_folders(spark, tmp_path, capsys):
     main(["catalog", lake, "--table=from_cli"])
     assert "Change (24h)" in capsys.readouterr().out
     assert spark.table("from_cli").count() == 3
+    main(["sql", "SELECT count(uuid) AS n FROM quotes", lake, f"--save={tmp_path}/by_catalog"])
+    assert pq.read_table(tmp_path / "by_catalog").to_pydict() == {"n": [3]}
 
 
 def test_the_other_commands_reach_their_jobs(spark, tmp_path):
@@ -37,12 +39,11 @@ def test_the_other_commands_reach_their_jobs(spark, tmp_path):
         return StoredTable(spark, output / table).read().count()
 
     main(["chain", data, f"--output={tmp_path}/chain"])
-    main(["index", f"{tmp_path}/index", inbox])
     main(["extract", data, "--rows=p", "--field=bold=b::text", f"--save={tmp_path}/rows"])
     assert pq.read_table(tmp_path / "rows").num_rows == 2
     assert count("quarantine", "watch", "quarantine") == 2
     assert count("history", "merge", data) == 2
-    assert count("records", "confirm", inbox, f"--index={tmp_path}/index") == 2
+    assert count("records", "confirm", inbox) == 2
     assert count("", "drain", inbox, is_stream=False) == 1
     assert count("quotes", "compact", lake, is_stream=False) == 2
 

@@ -1,12 +1,17 @@
 """The relay and the drain on real folders. The corrupt files are made up for the tests."""
 
 import json
+import os
+import time
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from quotelake.plans.inbox.drain import drain_inbox, drained_records, rejected_files
+from quotelake.sources.files import task_folder
 from quotelake.sources.inbox import InboxFolder, WorkingInbox
+from quotelake.sources.stored import StoredTable
 from quotelake.sources.topics import ParquetTopic
 from quotelake.streaming.chain import run_chain
 from quotelake.streaming.relay import start_relay
@@ -25,6 +30,8 @@ FILES = {
     "notes.txt": b'[{"Rank": "9"}]',
 }
 REJECTED = {"cut.json": ("malformed", FILES["b/c/cut.json"]), "lone.json": ("not_an_array", FILES["b/lone.json"])}
+# A relay first commits its index of the files, then the messages, then the receipts.
+PUBLICATION = 2
 
 
 def fill(folder, files):
@@ -54,7 +61,7 @@ def test_relay_sends_each_file_once_and_leaves_a_given_inbox_alone(spark, tmp_pa
     def run():
         start_relay(spark, inbox, topic, tmp_path / "receipts", tmp_path / "checkpoint", DRAIN).awaitTermination()
 
-    with stopping_at_commit(1, after=True):
+    with stopping_at_commit(PUBLICATION, after=True):
         run()
     fill(tmp_path / "inbox", {"later.json": b'[{"Rank": "7"}]'})
     run()
@@ -71,12 +78,85 @@ def test_relay_sends_each_file_once_and_leaves_a_given_inbox_alone(spark, tmp_pa
     assert len(files_in(inbox)) == len(FILES) + 1
 
 
+def relay(spark, inbox, folder, interval=DRAIN):
+    return start_relay(spark, inbox, ParquetTopic(folder / "topic"), folder / "receipts", folder / "progress", interval)
+
+
+def published(spark, folder, column="msg_key"):
+    return [row[column] for row in rows_of(ParquetTopic(folder / "topic").read(spark).orderBy("msg_offset", column))]
+
+
 def test_relay_never_opens_foreign_files(spark, tmp_path):
     inbox = fill(tmp_path / "inbox", {"1.json": b"[{}]", "output.json": b" " * 100, "1.txt": b" " * 100})
-    topic = ParquetTopic(tmp_path / "topic")
-    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "10"}):
-        start_relay(spark, inbox, topic, tmp_path / "receipts", tmp_path / "checkpoint", DRAIN).awaitTermination()
-    assert topic.read(spark).count() == 1
+    for path in files_in(inbox):
+        os.utime(path, (0, 0))
+    relay(spark, inbox, tmp_path).awaitTermination()
+    assert published(spark, tmp_path, "msg_value") == [b"{}"]
+    assert {path.name for path in files_in(inbox) if path.stat().st_atime} <= {"1.json"}
+
+
+def test_every_eligible_file_gets_a_receipt_and_none_blocks_the_relay(spark, tmp_path):
+    folder = tmp_path / "inbox"
+    inbox = fill(folder, {"first.json": b'[{"Rank": "1"}]'})
+    relay(spark, inbox, tmp_path).awaitTermination()
+    late = {"old.json": b'[{"Rank": "2"}]', "_u.json": b'[{"Rank": "3"}]', "a/b/c/.d/e/deep.json": b'[{"Rank": "4"}]'}
+    broken = {"empty.json": b"", "gone.json": b"[]", "blocked.json": b"[]", "trailer.json": b'[{"Rank":"1"}],null]junk'}
+    fill(folder, late | broken)
+    os.utime(folder / "old.json", (time.time() - 30 * 86_400,) * 2)
+    with stopping_at_commit(1, after=True):
+        relay(spark, inbox, tmp_path)
+    (folder / "gone.json").unlink()
+    (folder / "blocked.json").unlink()
+    (folder / "blocked.json").mkdir()
+    relay(spark, inbox, tmp_path).awaitTermination()
+
+    assert published(spark, tmp_path) == [b"1", b"2", b"3", b"4"]
+    assert StoredTable(spark, tmp_path / "receipts").read().count() == 8
+    assert rejections(spark, tmp_path / "receipts") == {
+        "empty.json": ("empty", b""),
+        "gone.json": ("vanished", None),
+        "blocked.json": ("unreadable", None),
+        "trailer.json": ("malformed", broken["trailer.json"]),
+    }
+
+
+def test_a_running_relay_finds_new_files_by_itself(spark, tmp_path):
+    query = relay(spark, InboxFolder(tmp_path / "inbox", poll_seconds=0.1), tmp_path, "100 milliseconds")
+    try:
+        fill(tmp_path / "arriving", {"new/later.json": b'[{"Rank": "7"}]'})
+        (tmp_path / "arriving").rename(tmp_path / "inbox")
+        deadline = time.monotonic() + 120
+        while not StoredTable(spark, tmp_path / "receipts").exists:
+            assert not query.awaitTermination(0.2) and time.monotonic() < deadline
+    finally:
+        query.stop()
+    assert published(spark, tmp_path) == [b"7"]
+
+
+@pytest.mark.parametrize("nesting", [1, 40])
+def test_relayed_records_keep_their_numbers_as_written(spark, tmp_path, nesting):
+    inner = '{"a": [' * nesting + "1.10" + "]}" * nesting
+    text = f'[\n {{"Big": 1e400,\n  "Fine": 12345678901234.123456789012}},\n {{"N}}\\"": "{{\\\\", "In": {inner}}}, {{}}]'
+    relay(spark, fill(tmp_path / "inbox", {"1.json": text.encode()}), tmp_path).awaitTermination()
+    found = [json.loads(value, parse_float=Decimal) for value in published(spark, tmp_path, "msg_value")]
+    assert found == json.loads(text, parse_float=Decimal)
+
+
+def test_object_store_settings_reach_the_tasks(spark):
+    # The keys and the address are made up for the test; nothing is contacted.
+    store = {"access.key": "made-up-id", "secret.key": "shared", "bucket.quotes.secret.key": "made-up-key"}
+    store |= {"endpoint": "store.example:9000", "endpoint.region": "eu-west-1", "connection.ssl.enabled": "false"}
+    with settings(spark, {f"fs.s3a.{name}": value for name, value in store.items()}):
+        folder = task_folder(spark, "s3a://quotes/inbox/")
+    in_task = spark.sparkContext.parallelize([0], 1).map(lambda _: folder.open().__reduce__()[1][0]).first()
+    names = ("access_key", "secret_key", "endpoint_override", "region", "scheme")
+    assert [in_task[name] for name in names] == ["made-up-id", "made-up-key", "store.example:9000", "eu-west-1", "http"]
+    assert folder.root == "quotes/inbox" and "made-up-key" not in repr(folder)
+
+
+def test_a_file_system_that_tasks_cannot_reach_is_refused_at_the_start(spark, tmp_path):
+    with pytest.raises(ValueError, match="tasks can't open single files at ftp://"):
+        relay(spark, InboxFolder("ftp://host.example/inbox"), tmp_path)
 
 
 def test_a_given_inbox_is_never_cleaned_up(spark, tmp_path):
@@ -95,7 +175,7 @@ def test_relay_removes_working_copies_only_once_published(spark, tmp_path, worki
             spark, working_inbox, topic, tmp_path / "r", tmp_path / "c", DRAIN, clean_up=True
         ).awaitTermination()
 
-    with stopping_at_commit(1, after=False):
+    with stopping_at_commit(PUBLICATION, after=False):
         run()
     assert len(files_in(working_inbox)) == 3
     run()
@@ -146,7 +226,7 @@ class ResendingTopic(ParquetTopic):
 def test_the_chain_resumes_after_a_stop(spark, tmp_path, topic_class):
     pages = frame(spark, "listing_pages", [listing_page(page, page, 1, range(3)) for page in range(2)])
     topic = topic_class(tmp_path / "topic")
-    with stopping_at_commit(1, after=True):
+    with stopping_at_commit(PUBLICATION, after=True):
         run_chain(pages, tmp_path, topic)
     ids = [row["uuid"] for row in rows_of(run_chain(pages, tmp_path, topic))]
     assert len(ids) == len(set(ids)) == 6

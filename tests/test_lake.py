@@ -1,12 +1,17 @@
 """Catalog and upkeep on a real lake folder. The broken lines are made up for the tests."""
 
+import json
+
 import pytest
 
-from quotelake.plans.lake.catalog import catalog_lake, register_lake
+from quotelake.plans.lake.catalog import catalog_lake, register_lake, register_stored
 from quotelake.plans.lake.upkeep import backfill_lake, compact_lake
 from quotelake.sources.lake import LakeFolder, read_records
 from quotelake.sources.stored import StoredTable
-from tests.support import assert_same_rows, at, frame, inbox_file, quote, rows_of, uuid_at
+from quotelake.sources.topics import RecordedTopic
+from quotelake.streaming.ingest import start_lake_ingest
+from quotelake.streaming.runner import DRAIN
+from tests.support import add_to_table, assert_same_rows, at, frame, inbox_file, message, quote, rows_of, uuid_at
 
 
 @pytest.fixture
@@ -61,3 +66,33 @@ def test_backfill_inserts_each_quote_once_and_rewrites_nothing(spark, folder):
     prices = sorted(row["price"] for row in rows_of(read_records(spark, LakeFolder(folder))))
     assert prices == [" 1 50", " 1 50", " 2", " 3"]
     assert (folder / "first.json").stat().st_mtime_ns == before.st_mtime_ns
+    assert spark.read.json(str(folder)).where("uuid is not null").count() == 4
+
+
+def test_a_table_registered_before_a_backfill_shows_its_rows(spark, tmp_path):
+    topic = RecordedTopic(add_to_table(tmp_path, "quote_messages", [message(0, quote(at(), price="$1"))]))
+    lake = LakeFolder(tmp_path / "streamed")
+    start_lake_ingest(spark, topic, lake.path, tmp_path / "checkpoint", DRAIN).awaitTermination()
+    (lake.path / "part-of-a-failed-batch.json").write_text('{"Price": "lost"}\n')
+    register_lake(spark, lake, "early")
+    assert spark.table("early").count() == 1
+    backfill_lake(frame(spark, "inbox_files", [inbox_file(1, [quote(at()), quote(at(1), price="$2")])]), lake)
+    assert sorted(row["Price"] for row in rows_of(spark.table("early"))) == [" 1", " 2"]
+
+
+def test_another_session_registers_the_stored_columns_without_a_scan(spark, folder, tmp_path):
+    catalog_lake(spark, LakeFolder(folder), temporary=True, store=tmp_path / "catalog")
+    (folder / "second.json").write_text('{"Rank": 7, "Unseen": 1}\n')
+    later = spark.newSession()
+    register_stored(later, LakeFolder(folder), tmp_path / "catalog", "kept", temporary=True)
+    assert later.table("kept").dtypes == [("Rank", "bigint"), ("Price", "string"), ("uuid", "string")]
+    assert rows_of(later.sql("SELECT sum(Rank) AS total FROM kept")) == [{"total": 9}]
+
+
+def test_any_number_of_keys_is_profiled_and_stays_reachable(spark, folder):
+    many = {f"k{number}": number for number in range(10_001)}
+    (folder / "wide.json").write_text(f"{json.dumps(many | {'Inner': many})}\n")
+    profile = rows_of(catalog_lake(spark, LakeFolder(folder), "wide", temporary=True))
+    assert {row["column_name"] for row in profile} == {*many, "Inner", "Rank", "Price", "uuid"}
+    found = spark.sql("SELECT k1, all_keys['k9999'] AS last, `Inner`['k7'] AS nested FROM wide WHERE k0 = 0")
+    assert rows_of(found) == [{"k1": 1, "last": "9999", "nested": "7"}]
