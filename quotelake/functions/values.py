@@ -3,8 +3,6 @@
 A text outside its form has no value and gives null. Outer spaces are padding.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +14,8 @@ DOUBLE = "double"
 UNITS_PER_ONE = 10**12
 
 _WHOLE_NUMBER = "decimal(38,0)"
+# A whole number is multiplied in three limbs, whose products fit a decimal with room to spare.
+_LIMBS, _LIMB_DIGITS = 3, 13
 
 # Suffix of an amount -> power of ten.
 _MAGNITUDES = {"K": 3, "M": 6, "B": 9, "T": 12}
@@ -120,22 +120,49 @@ def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     return units(numerator).cast("double") / units(denominator).cast("double")
 
 
-def holds_exactly(test: Callable[..., Column], *values: ColumnOrName) -> Column:
-    """Evaluate without rounding a comparison between sums of small whole multiples of `values`.
+def weighted_sum(*terms: tuple[int, ColumnOrName]) -> Column:
+    """Add up small whole multiples of exact values. The result is a double, but its sign is always exact.
 
-    Only values above 10^20, whose multiples might not fit 38 digits, are compared as doubles.
+    Whole parts and fractions are summed apart, since together they could exceed 38 digits.
     """
-    doubles = [as_column(value).cast(DOUBLE) for value in values]
-    fit = F.greatest(*map(F.abs, doubles)) < 1e20
-    return F.when(fit, test(*map(units, values))).otherwise(test(*doubles))
+    wholes = sum(weight * F.floor(value) for weight, value in terms)
+    fractions = sum(weight * (F.pmod(value, F.lit(1)) * UNITS_PER_ONE).cast("bigint") for weight, value in terms)
+    carry = F.call_function("div", fractions, F.lit(UNITS_PER_ONE))
+    return (wholes + carry).cast(DOUBLE) + fractions % UNITS_PER_ONE / UNITS_PER_ONE
+
+
+def compare_products(a: Column, b: Column, c: Column, d: Column) -> Column:
+    """The exact sign of `a * b - c * d`, for whole numbers of up to 38 digits each."""
+    a, b, c, d = (number.cast(_WHOLE_NUMBER) for number in (a, b, c, d))
+
+    def limbs(number: Column) -> Column:
+        # Spark's `abs` would round to 34 digits.
+        digits = F.lpad(F.replace(number.cast("string"), F.lit("-")), _LIMBS * _LIMB_DIGITS, "0")
+        parts = (digits.substr(1 + limb * _LIMB_DIGITS, _LIMB_DIGITS).cast("bigint") for limb in range(_LIMBS))
+        return F.array(*((part * F.signum(number).cast("int")).cast(f"decimal({_LIMB_DIGITS},0)") for part in parts))
+
+    def by_long_multiplication(factors: Column) -> Column:
+        # From the leading limbs down. A total beyond `decided` keeps its sign whatever follows.
+        total, decided = F.lit(0), F.lit(10 ** (_LIMB_DIGITS + 2))
+        for place in range(2 * _LIMBS - 1):
+            pairs = [(one, place - one) for one in range(_LIMBS) if 0 <= place - one < _LIMBS]
+            column = sum(factors[0][i] * factors[1][j] - factors[2][i] * factors[3][j] for i, j in pairs)
+            total = F.greatest(F.least(total, decided), -decided).cast(_WHOLE_NUMBER) * 10**_LIMB_DIGITS + column
+        return total
+
+    directly = F.try_subtract(F.try_multiply(a, b), F.try_multiply(c, d))
+    in_limbs = F.transform(F.array(F.transform(F.array(a, b, c, d), limbs)), by_long_multiplication)[0]
+    return F.signum(F.coalesce(directly, in_limbs))
 
 
 def differs_by(value: ColumnOrName, base: ColumnOrName, basis_points: int) -> Column:
     """True if `value` lies at least this share of `base` above or below it."""
-    return holds_exactly(lambda new, old: 10_000 * F.abs(new - old) >= basis_points * old, value, base)
+    above, below = (weighted_sum((10_000, value), (-10_000 - side * basis_points, base)) for side in (1, -1))
+    return (above >= 0) | (below <= 0)
 
 
 def difference(minuend: ColumnOrName, subtrahend: ColumnOrName) -> Column:
     """Subtract exact amounts. Spark's own minus would drop the last fraction digit to make room for a carry."""
     a, b = as_column(minuend), as_column(subtrahend)
-    return F.coalesce(a.try_cast("decimal(37,12)") - b.try_cast("decimal(37,12)"), (a - b).cast(EXACT))
+    in_units = F.concat((units(a) - units(b)).cast("string"), F.lit("E-12")).cast(EXACT)
+    return F.coalesce(a.try_cast("decimal(37,12)") - b.try_cast("decimal(37,12)"), in_units)

@@ -6,16 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.clock import MICROS
-from quotelake.operators.ordered import SLICE_SECONDS, accumulate, running_max, running_min, time_slice
+from quotelake.operators.ordered import SLICE, accumulate, running_max, running_min
 
 
 def nearest_event(
-    timeline: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    within_seconds: int,
-    forward: bool = False,
-    slice_seconds: int = SLICE_SECONDS,
+    timeline: DataFrame, keys: Sequence[str], time: str, within_seconds: int, forward: bool = False
 ) -> DataFrame:
     """Fill the struct column `event` in the rows that lack one, and return only those rows.
 
@@ -25,12 +20,13 @@ def nearest_event(
     is_event = F.col("event").isNotNull()
     stamped = F.when(is_event, F.struct(F.col(time).alias("time"), "event"))
     # At equal times the events must be passed first, in whichever direction the scan runs.
-    order = [time, is_event if forward else ~is_event]
-    nearest = running_min(stamped) if forward else running_max(stamped)
-    scanned = accumulate(timeline, keys, time_slice(time, slice_seconds), order, descending=forward, _nearest=nearest)
+    # The hash lets even one instant be spread over several slices.
+    order = [time, is_event if forward else ~is_event, F.xxhash64(*timeline.columns)]
+    nearest = running_min(stamped).backwards() if forward else running_max(stamped)
+    scanned = accumulate(timeline, keys, order, _nearest=nearest)
     distance = F.abs(F.unix_micros(time) - F.unix_micros("_nearest.time"))
     match = F.when(distance <= within_seconds * MICROS, F.col("_nearest.event"))
-    return scanned.where(~is_event).withColumn("event", match).drop("_nearest")
+    return scanned.where(~is_event).withColumn("event", match).drop("_nearest", SLICE)
 
 
 def asof_join(

@@ -1,103 +1,95 @@
 """Running aggregates along an order, without putting a whole key into one task.
 
 A window over a coin would sort all of that coin's rows on one core, and one coin may hold a third
-of the data. So the order is cut into slices, such as five minutes. Windows run inside each slice,
-and what the earlier slices contribute comes from a second window over one summary row per slice.
+of the data, even within a minute. So the rows are cut by range into slices of about equal size.
+Windows run inside each slice, and what the earlier slices contribute to a key is put in front as
+one more row, which comes from a window over one summary per slice.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions import ColumnOrName, as_column
-from quotelake.functions.clock import MINUTE, period_number
 from quotelake.functions.values import UNITS_PER_ONE
-from quotelake.workspace import materialize
+from quotelake.session import parallelism
+from quotelake.workspace import as_table
 
-SLICE_SECONDS = 5 * MINUTE
+SLICE = "_slice"
+# The bounds of slices come from a sample. Several slices to a task even out its errors.
+_SLICES_PER_TASK = 2
 
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over the earlier rows, and how to merge two of its partial results."""
+    """An aggregate over the rows before, or those after. With its own row, it includes those that tie with it."""
 
     value: Column
     aggregate: Callable[[Column], Column]
-    merge: Callable[[Column, Column], Column]
     include_own_row: bool
+    if_empty: int | None = None
+    is_backwards: bool = False
+
+    def backwards(self) -> "Running":
+        """The same aggregate, taken from the other end of the order."""
+        return replace(self, is_backwards=not self.is_backwards)
 
 
 def running_sum(value: ColumnOrName, include_own_row: bool = True) -> Running:
     """The sum so far, 0 where nothing came before."""
-    return Running(as_column(value), F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b), include_own_row)
+    return Running(as_column(value), F.sum, include_own_row, if_empty=0)
 
 
 def running_max(value: ColumnOrName, include_own_row: bool = True) -> Running:
     """The greatest value so far. For a struct that starts with the order, this is the latest one."""
-    return Running(as_column(value), F.max, F.greatest, include_own_row)
+    return Running(as_column(value), F.max, include_own_row)
 
 
 def running_min(value: ColumnOrName, include_own_row: bool = True) -> Running:
-    """The least value so far. In descending order, this finds the row that comes next."""
-    return Running(as_column(value), F.min, F.least, include_own_row)
-
-
-def time_slice(time: ColumnOrName, seconds: int = SLICE_SECONDS) -> Column:
-    """Slices for an order that starts with a time. The calendar bounds their number per key."""
-    return F.coalesce(period_number(time, seconds), F.lit(0))
+    """The least value so far. Backwards, this finds the row that comes next."""
+    return Running(as_column(value), F.min, include_own_row)
 
 
 def magnitude_slice(value: ColumnOrName, resolution: int) -> Column:
-    """Slices for an order that starts with a number; each spans `1 / resolution` of its magnitude."""
+    """Bands that rise with a number; each spans `1 / resolution` of its magnitude."""
     number = as_column(value).cast("double") * UNITS_PER_ONE
     return F.coalesce(F.floor(F.signum(number) * F.log1p(F.abs(number)) * resolution), F.lit(0))
 
 
-def with_range_slice(rows: DataFrame, name: str, *order: str) -> DataFrame:
-    """Add slices of about equal size for an order without a natural scale, such as file names.
+def in_slices(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
+    """Add `_slice`, which cuts `order` into ranges of about equal size and keeps equal rows together.
 
-    Spark draws the boundaries from a sample, so the result is stored to keep them fixed.
+    The result is stored, so the bounds stay fixed and `rows` are not computed again for every use.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
+    count = _SLICES_PER_TASK * parallelism(rows.sparkSession)
+    return as_table(rows.repartitionByRange(count, *order).withColumn(SLICE, F.spark_partition_id()))
 
 
-def accumulate(
-    rows: DataFrame,
-    keys: Sequence[str],
-    slices: ColumnOrName,
-    order: Sequence[ColumnOrName],
-    descending: bool = False,
-    **outputs: Running,
-) -> DataFrame:
-    """Add `outputs`, each accumulated over the rows with the same `keys` along `order`.
+def accumulate(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **outputs: Running) -> DataFrame:
+    """Add `outputs`, each accumulated over the rows with the same `keys` along `order`, and `_slice`.
 
-    `slices` must never fall while `order` rises. Neither it nor a key may be null. If it names a
-    column, later steps on the keys and that column need no further shuffle.
+    Later steps on the keys and `_slice` need no further shuffle.
     """
 
-    def so_far(partition: Sequence[str], by: Sequence[ColumnOrName], include_own_row: bool) -> WindowSpec:
-        by = [F.desc(column) if descending else column for column in by]
-        last_row = Window.currentRow if include_own_row else -1
-        return Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, last_row)
-
-    sliced, slice_name = (rows, slices) if isinstance(slices, str) else (rows.withColumn("_slice", slices), "_slice")
-    slice_keys = [*keys, slice_name]
-    summaries = sliced.groupBy(*slice_keys).agg(
-        *(out.aggregate(out.value).alias(name) for name, out in outputs.items())
-    )
-    earlier_slices = so_far(keys, [slice_name], include_own_row=False)
-    carried = summaries.select(
-        *slice_keys,
-        *(out.aggregate(F.col(name)).over(earlier_slices).alias(f"_carried_{name}") for name, out in outputs.items()),
-    )
+    def running(name: str, partition: Sequence[str], by: Sequence[Column], include_own_row: bool) -> Column:
+        window = Window.partitionBy(*partition).orderBy(*by)
+        frame = window if include_own_row else window.rowsBetween(Window.unboundedPreceding, -1)
+        return outputs[name].aggregate(F.col(name)).over(frame)
+
+    def directed(out: Running, columns: Sequence[ColumnOrName]) -> list[Column]:
+        return list(map(F.desc if out.is_backwards else F.asc, columns))
+
+    sliced = in_slices(rows, *keys, *order).withColumns({name: out.value for name, out in outputs.items()})
+    totals = (out.aggregate(F.col(name)).alias(name) for name, out in outputs.items())
+    carried = {name: running(name, keys, directed(out, [SLICE]), False) for name, out in outputs.items()}
+    carries = sliced.groupBy(SLICE, *keys).agg(*totals).withColumns(carried).dropna("all", subset=list(outputs))
+    together = sliced.unionByName(carries.withColumn("_is_carry", F.lit(True)), allowMissingColumns=True)
     results = {
-        name: out.merge(
-            F.col(f"_carried_{name}"), out.aggregate(out.value).over(so_far(slice_keys, order, out.include_own_row))
-        )
+        name: running(name, [SLICE, *keys], [F.desc("_is_carry"), *directed(out, order)], out.include_own_row)
         for name, out in outputs.items()
     }
-    # The summaries grow with the data, and a merge join leaves the rows as the window needs them.
-    joined = sliced.join(carried.hint("merge"), slice_keys)
-    return joined.select(*rows.columns, *(result.alias(name) for name, result in results.items()))
+    scanned = together.repartitionById(parallelism(rows.sparkSession), SLICE).withColumns(results)
+    filled = (F.coalesce(name, F.lit(out.if_empty)).alias(name) for name, out in outputs.items())
+    return scanned.where("_is_carry is null").select(*rows.columns, SLICE, *filled)

@@ -5,19 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.operators.ordered import time_slice
+from quotelake.operators.ordered import SLICE, in_slices
 
 
-def tick_runs(ticks: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Condense the ticks of each key into runs of equal `values`, null equalling null.
+def with_run_numbers(ticks: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Add `run_no`, which counts from 1 the runs of equal `values` among the ticks of a key, null equalling null.
 
-    Returns the keys and values with `run_no` (from 1), `first_uuid`, `run_start`, `run_end` and
-    `n_ticks`. Runs are first found inside slices of time, then joined where they meet.
+    Runs are first found inside slices, then joined where they meet.
     """
-    slice_keys = [*keys, "_slice"]
-    sliced = ticks.select(
-        *keys, "quote_time", "uuid", time_slice("quote_time").alias("_slice"), F.struct(*values).alias("_value")
-    )
+    slice_keys = [*keys, SLICE]
+    sliced = in_slices(ticks, *keys, "quote_time", "uuid").withColumn("_value", F.struct(*values))
     in_slice = Window.partitionBy(*slice_keys).orderBy("quote_time", "uuid")
     starts_run = ~F.col("_value").eqNullSafe(F.lag("_value").over(in_slice))
     numbered = sliced.withColumn("_starts", starts_run.cast("int")).withColumn(
@@ -29,21 +26,22 @@ def tick_runs(ticks: DataFrame, keys: Sequence[str], values: Sequence[str]) -> D
         F.max_by("_value", "_piece").alias("_last"),
         F.max("_piece").alias("_pieces"),
     )
-    across = Window.partitionBy(*keys).orderBy("_slice")
+    across = Window.partitionBy(*keys).orderBy(SLICE)
     continues = F.col("_first").eqNullSafe(F.lag("_last").over(across))
     offsets = slices.withColumn("_new", F.col("_pieces") - continues.cast("int")).select(
         *slice_keys, (F.sum("_new").over(across) - F.col("_pieces")).alias("_offset")
     )
 
     run_no = (F.col("_offset") + F.col("_piece")).alias("run_no")
-    runs = (
-        numbered.join(offsets.hint("merge"), slice_keys)
-        .groupBy(*keys, run_no, "_value")
-        .agg(
-            F.min(F.struct("quote_time", "uuid"))["uuid"].alias("first_uuid"),
-            F.min("quote_time").alias("run_start"),
-            F.max("quote_time").alias("run_end"),
-            F.count("*").alias("n_ticks"),
-        )
+    return numbered.join(offsets.hint("merge"), slice_keys).select(*ticks.columns, run_no)
+
+
+def tick_runs(ticks: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Condense ticks into runs: keys and values, `run_no`, `first_uuid`, `run_start`, `run_end` and `n_ticks`."""
+    numbered = with_run_numbers(ticks.select(*keys, *values, "quote_time", "uuid"), keys, values)
+    return numbered.groupBy(*keys, *values, "run_no").agg(
+        F.min(F.struct("quote_time", "uuid"))["uuid"].alias("first_uuid"),
+        F.min("quote_time").alias("run_start"),
+        F.max("quote_time").alias("run_end"),
+        F.count("*").alias("n_ticks"),
     )
-    return runs.select("*", "_value.*").drop("_value")

@@ -6,13 +6,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions import ColumnOrName
+from quotelake.session import parallelism
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], places: int) -> DataFrame:
     """Keep the first `places` rows of each group by `order`, and add their `place` from 1.
 
     Spark recognises this shape and cuts each task's rows before the shuffle, so a group of any size
-    arrives as a few rows per task. That holds up to `spark.sql.optimizer.windowGroupLimitThreshold`.
+    arrives as a few rows per task. For more places than Spark does that for, parts of each group are cut first.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= places)
+
+    def cut(rows: DataFrame, *parts: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*keys, *parts).orderBy(*order))
+        return rows.withColumn("place", place).where(F.col("place") <= places).drop(*parts)
+
+    if places > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        part = F.pmod(F.xxhash64(*rows.columns), F.lit(parallelism(rows.sparkSession)))
+        rows = cut(rows.withColumn("_part", part), "_part")
+    return cut(rows)

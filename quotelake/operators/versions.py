@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.values import label
-from quotelake.operators.ordered import accumulate, running_min
+from quotelake.operators.ordered import SLICE, accumulate, running_min
 from quotelake.schema import LAKE_KEYS, OPEN_END
 
 VERSION_KEY = ("coin", "start_date", "uuid")
@@ -37,8 +37,8 @@ def distinct_versions(history: DataFrame) -> DataFrame:
 
 def closed(versions: DataFrame) -> DataFrame:
     """Set `end_date` and `is_current`: each version ends where its coin's next one starts."""
-    following = running_min("start_date", include_own_row=False)
-    chained = accumulate(versions, ["coin"], start_slice(), ["start_date", "uuid"], descending=True, _next=following)
+    following = running_min("start_date", include_own_row=False).backwards()
+    chained = accumulate(versions, ["coin"], ["start_date", "uuid"], _next=following)
     is_current = F.when(F.col("_next").isNull(), "Y").otherwise("N")
     end_date = F.coalesce("_next", F.lit(OPEN_END))
-    return chained.withColumns({"end_date": end_date, "is_current": is_current}).drop("_next")
+    return chained.withColumns({"end_date": end_date, "is_current": is_current}).drop("_next", SLICE)

@@ -9,11 +9,12 @@ from quotelake.functions.values import (
     DOUBLE,
     UNITS_PER_ONE,
     amount,
+    compare_products,
     difference,
-    holds_exactly,
     is_percent,
     percent,
     units,
+    weighted_sum,
 )
 from quotelake.operators.asof import nearest_event
 from quotelake.operators.lookup import Lookup
@@ -71,14 +72,16 @@ def find_price_outliers(quotes: DataFrame, min_ticks: int = 5, deviations: int =
     distances = medians.join(prices).withColumn("beyond", beyond)
     spreads = Lookup.of(middle_values(distances, [*group, "low", "high"], "beyond", "count"), *group)
 
-    def is_far(price: Column, low: Column, high: Column, lower: Column, upper: Column) -> Column:
-        distance_x2 = F.abs(2 * price - low - high)
-        deviation_x2 = lower + upper + high - low
-        return (distance_x2 > deviations * deviation_x2) & (100 * distance_x2 > min_percent * (low + high))
+    def is_far(side: int) -> Column:
+        distance_x2 = [(2 * side, "price"), (-side, "low"), (-side, "high")]
+        deviation_x2 = [(1, "lower"), (1, "upper"), (1, "high"), (-1, "low")]
+        beyond_spread = weighted_sum(*distance_x2, *((-deviations * weight, name) for weight, name in deviation_x2))
+        percent_x2 = [(100 * weight, name) for weight, name in distance_x2]
+        return (beyond_spread > 0) & (weighted_sum(*percent_x2, (-min_percent, "low"), (-min_percent, "high")) > 0)
 
     # The cheap test in doubles spares nearly all ticks the exact one.
     suspects = spreads.join(ticks).where(f"abs(2 * double(price) / (double(low) + high) - 1) > {min_percent / 200}")
-    return suspects.where(holds_exactly(is_far, "price", "low", "high", "lower", "upper")).select(
+    return suspects.where(is_far(1) | is_far(-1)).select(
         "uuid",
         "coin",
         "quote_time",
@@ -108,7 +111,7 @@ def check_reported_changes(quotes: DataFrame, tolerance_points: int = 2) -> Data
     )
     computed = 100 * F.col("move").cast(DOUBLE) / F.col("base").cast(DOUBLE)
     reported = F.col("change_24h").cast(DOUBLE)
-    is_mismatch = F.coalesce(_exact_mismatch(tolerance_points), F.abs(computed - reported) > tolerance_points)
+    is_mismatch = (_against_reported(tolerance_points) > 0) | (_against_reported(-tolerance_points) < 0)
     return in_units.select(
         "uuid",
         "coin",
@@ -120,11 +123,10 @@ def check_reported_changes(quotes: DataFrame, tolerance_points: int = 2) -> Data
     )
 
 
-def _exact_mismatch(points: int) -> Column:
-    """The test with both sides multiplied by the base; null where that would exceed 38 digits."""
-    computed = F.try_multiply("move", F.lit(100 * UNITS_PER_ONE))
-    reported = F.try_multiply("base", units("change_24h"))
-    return F.abs(F.try_subtract(computed, reported)) > F.try_multiply("base", F.lit(points * UNITS_PER_ONE))
+def _against_reported(points: int) -> Column:
+    """Compare the computed change with the reported one plus `points`, both multiplied by the base."""
+    bound = units("change_24h") + points * UNITS_PER_ONE
+    return compare_products(F.col("move"), F.lit(100 * UNITS_PER_ONE), F.col("base"), bound)
 
 
 def quote_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

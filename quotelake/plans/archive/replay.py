@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.uuids import uuid_time
 from quotelake.functions.values import label
 from quotelake.operators.messages import decode_messages, encode_quotes, parse_quotes
-from quotelake.operators.ordered import accumulate, running_sum, time_slice
+from quotelake.operators.ordered import accumulate, running_sum
 from quotelake.operators.tuning import computed_once
 from quotelake.sources.tables import read_quotes
 from quotelake.sources.topics import ParquetTopic, Topic
@@ -17,9 +17,7 @@ def republish_by_coin(quotes: DataFrame, topic: Topic) -> None:
     """Publish each distinct quote that has a time and a coin, keyed by coin and in order of time."""
     keyed = quotes.withColumns({"coin": label("symbol"), "quote_time": uuid_time("uuid")})
     usable = computed_once(keyed, "coin", "quote_time").where("coin is not null and quote_time is not null").distinct()
-    numbered = accumulate(
-        usable, ["coin"], time_slice("quote_time"), ["quote_time", "uuid"], msg_offset=running_sum(F.lit(1))
-    )
+    numbered = accumulate(usable, ["coin"], ["quote_time", "uuid"], msg_offset=running_sum(F.lit(1)))
     messages = encode_quotes(numbered, key="coin")
     topic.publish_in_order(
         messages.select(F.xxhash64("coin").alias("partition_id"), "msg_offset", "msg_key", "msg_value")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.uuids import has_time
 from quotelake.operators.lookup import Lookup
 from quotelake.operators.messages import parse_quotes
-from quotelake.operators.ordered import accumulate, running_sum, with_range_slice
+from quotelake.operators.ordered import accumulate, running_sum
 from quotelake.operators.snapshots import record_rows, with_records
 from quotelake.schema import QUOTE_COLUMNS
 from quotelake.sources.tables import read_messages, read_table
@@ -21,10 +21,9 @@ def scan_snapshots(files: DataFrame) -> DataFrame:
     """
     parsed = materialize(with_records(files).where(F.size("records") > 0).drop("file_text"))
     sizes = parsed.select("file_id", "folder", "file_name", F.size("records").alias("n_records"))
-    sliced = with_range_slice(sizes, "slice", "folder", "file_name", "file_id")
     sent_before = running_sum("n_records", include_own_row=False)
-    offsets = accumulate(sliced, ["folder"], "slice", ["file_name", "file_id"], sent_before=sent_before)
-    placed = Lookup.of(offsets.select("file_id", "sent_before"), "file_id").join(parsed, keys_like=sliced)
+    offsets = accumulate(sizes, ["folder"], ["file_name", "file_id"], sent_before=sent_before)
+    placed = Lookup.of(offsets.select("file_id", "sent_before"), "file_id").join(parsed, keys_like=sizes)
     send_order = (F.col("sent_before") + F.col("pos") + 1).alias("send_order")
     records = record_rows(placed, "file_id", "folder", "file_name", "sent_before")
     return records.select("file_id", "folder", "file_name", "pos", send_order, *QUOTE_COLUMNS)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.values import is_percent, is_rank
 from quotelake.operators.lookup import Lookup
-from quotelake.operators.ordered import accumulate, magnitude_slice, running_sum
+from quotelake.operators.ordered import accumulate, running_sum
 from quotelake.operators.ticks import by_day, last_market_caps, last_ticks
 from quotelake.operators.top import top_per_group
 from quotelake.sources.tables import read_quotes
@@ -25,22 +25,15 @@ def find_top_movers(quotes: DataFrame, places: int = 10) -> DataFrame:
 def measure_dominance(quotes: DataFrame) -> DataFrame:
     """Rank each day's coins by market cap, with their shares and the day's Herfindahl concentration.
 
-    A day holds every coin, so its ranking is cut into bands of market cap that are sorted apart.
+    A day holds every coin, so its ranking is cut into ranges of market cap that are sorted apart.
     """
     caps = last_market_caps(quotes, by_day()).selectExpr(
         "quote_day", "coin", "market_cap", "double(market_cap) as size"
     )
     caps = materialize(caps)
     totals = caps.groupBy("quote_day").agg(F.sum("size").alias("total"), F.expr("sum(size * size) as squares"))
-    largest_first = -F.col("market_cap")
-    ranked = accumulate(
-        caps,
-        ["quote_day"],
-        magnitude_slice(largest_first, resolution=100),
-        [largest_first, "coin"],
-        place=running_sum(F.lit(1)),
-        so_far=running_sum("size"),
-    )
+    largest_first = [-F.col("market_cap"), "coin"]
+    ranked = accumulate(caps, ["quote_day"], largest_first, place=running_sum(F.lit(1)), so_far=running_sum("size"))
     return Lookup.of(totals, "quote_day").join(ranked, keys_like=caps).selectExpr(
         "quote_day",
         "coin",

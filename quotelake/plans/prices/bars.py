@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.clock import DAY, HOUR, MICROS, utc_day
 from quotelake.functions.values import DOUBLE
-from quotelake.operators.ordered import accumulate, running_min, time_slice
+from quotelake.operators.ordered import accumulate, running_min
 from quotelake.operators.series import days_away
 from quotelake.operators.ticks import TICK_ORDER, by_day, by_hour, candle, distinct_ticks, tick_rows, with_values
 from quotelake.sources.stored import StoredTable
@@ -63,8 +63,8 @@ def weight_by_time(quotes: DataFrame, max_hold_seconds: int = HOUR) -> DataFrame
     """Each coin's daily mean price, where a price holds until the next tick or for `max_hold_seconds`."""
     last_price = F.max(F.struct("uuid", "price"))["price"].alias("price")
     instants = tick_rows(quotes, number_type=DOUBLE).groupBy("coin", "quote_time").agg(last_price)
-    following = running_min(F.unix_micros("quote_time"), include_own_row=False)
-    chained = accumulate(instants, ["coin"], time_slice("quote_time"), ["quote_time"], descending=True, next=following)
+    following = running_min(F.unix_micros("quote_time"), include_own_row=False).backwards()
+    chained = accumulate(instants, ["coin"], ["quote_time"], next=following)
     start = F.unix_micros("quote_time")
     holds = chained.withColumn("end", F.least("next", start + max_hold_seconds * MICROS))
 

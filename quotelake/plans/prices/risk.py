@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.clock import utc_day
-from quotelake.functions.values import holds_exactly, is_amount, ratio
-from quotelake.operators.ordered import accumulate, running_max, time_slice
+from quotelake.functions.values import is_amount, ratio, weighted_sum
+from quotelake.operators.ordered import SLICE, accumulate, running_max
 from quotelake.operators.series import hourly_returns
 from quotelake.operators.ticks import TICK_ORDER, by_day, distinct_ticks, last_ticks
 from quotelake.sources.tables import read_quotes
@@ -29,22 +29,21 @@ def measure_volatility(quotes: DataFrame) -> DataFrame:
 def find_max_drawdowns(quotes: DataFrame) -> DataFrame:
     """Each coin's deepest fall from its high so far, with the peak before it and the recovery after it.
 
-    A price has recovered when it is the high again. Each time slice reports its own deepest fall,
+    A price has recovered when it is the high again. Each slice reports its own deepest fall,
     and the first time it stood at the high, which settles recoveries left open by earlier slices.
     """
-    ticks = distinct_ticks(quotes).withColumn("slice", time_slice("quote_time"))
     earliest_high = running_max(F.struct("price", (-F.unix_micros("quote_time")).alias("earliness")))
-    scanned = accumulate(ticks, ["coin"], "slice", TICK_ORDER, peak=earliest_high)
+    scanned = accumulate(distinct_ticks(quotes), ["coin"], TICK_ORDER, peak=earliest_high)
 
     time_at_high = F.when(F.col("price") == F.col("peak.price"), F.col("quote_time"))
-    later_in_slice = Window.partitionBy("coin", "slice").orderBy(*map(F.desc, TICK_ORDER))
+    later_in_slice = Window.partitionBy("coin", SLICE).orderBy(*map(F.desc, TICK_ORDER))
     fall = F.struct(ratio("price", "peak.price").alias("kept"), *TICK_ORDER, "peak", "recovery")
     slices = (
         scanned.withColumn("recovery", F.min(time_at_high).over(later_in_slice))
-        .groupBy("coin", "slice")
+        .groupBy("coin", SLICE)
         .agg(F.min(F.when(time_at_high.isNull(), fall)).alias("fall"), F.min(time_at_high).alias("first_high"))
     )
-    later_slices = Window.partitionBy("coin").orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
+    later_slices = Window.partitionBy("coin").orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
     deepest = (
         slices.withColumn("recovery_time", F.coalesce("fall.recovery", F.min("first_high").over(later_slices)))
         .groupBy("coin")
@@ -74,9 +73,7 @@ def find_volume_spikes(quotes: DataFrame, days: int = 7, min_days: int = 3, fact
     )
     volume = F.col("volume_24h").cast("double")
     baseline = F.expr("(double(lower) + upper) / 2")
-    reaches = holds_exactly(
-        lambda own, lower, upper: 2 * own >= factor * (lower + upper), "volume_24h", "lower", "upper"
-    )
+    reaches = weighted_sum((2, "volume_24h"), (-factor, "lower"), (-factor, "upper")) >= 0
     is_spike = (F.col("upper") > 0) & reaches
     return recent.where(is_spike).select(
         "coin",

@@ -1,82 +1,61 @@
 """Figures for every single tick that look back in time."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.functions.clock import HOUR, MINUTE, shifted
-from quotelake.functions.values import DOUBLE, rank
+from quotelake.functions.clock import HOUR, period_number, shifted
+from quotelake.functions.values import DOUBLE
 from quotelake.operators.asof import nearest_event
-from quotelake.operators.ordered import SLICE_SECONDS, time_slice
-from quotelake.operators.ticks import distinct_ticks, tick_texts
+from quotelake.operators.ordered import accumulate, running_max, running_min, running_sum
+from quotelake.operators.ticks import distinct_ticks
 from quotelake.sources.tables import read_quotes
-
-# Statistic -> how to compute it from prices, and how to combine it from parts.
-_STATISTICS = {"n": (F.count, F.sum), "sum": (F.sum, F.sum), "low": (F.min, F.min), "high": (F.max, F.max)}
-_PARTS = ("oldest", "middle", "newest")
+from quotelake.workspace import as_table
 
 
 def trailing_statistics(quotes: DataFrame, hours: int = 24) -> DataFrame:
     """Give each tick the count, mean, low and high of its coin's ticks in the `hours` up to it.
 
-    A sliding frame would revisit a day of ticks for every tick. Instead a window is put together
-    from three parts: the end of its oldest time slice, the whole slices in the middle, which come
-    from one summary row each, and the start of its newest slice. To bring the first and last part
-    into one place, every tick is echoed `hours` later. The work stays linear in the ticks.
+    A sliding frame would revisit a day of ticks for every tick. Instead time is cut into periods as long
+    as the window, so that every window is the end of one period and the start of the next: two running
+    aggregates. To bring both into one place, every tick is echoed `hours` later. The work stays linear.
     """
-    ticks = distinct_ticks(quotes, number_type=DOUBLE)
-    slices = ticks.groupBy("coin", time_slice("quote_time").alias("slice")).agg(
-        *(compute("price").alias(name) for name, (compute, _) in _STATISTICS.items())
-    )
-    between = Window.partitionBy("coin").orderBy("slice").rangeBetween(1 - hours * HOUR // SLICE_SECONDS, -1)
-    middle = slices.select(
-        "coin",
-        "slice",
-        *(combine(name).over(between).alias(f"middle_{name}") for name, (_, combine) in _STATISTICS.items()),
-    )
-
-    is_echo = F.col("is_echo")
+    is_tick = F.col("is_tick")
     timeline = (
-        ticks.withColumn("is_echo", F.explode(F.lit([False, True])))
-        .withColumn("uuid", F.when(~is_echo, F.col("uuid")))
-        .withColumn("quote_time", F.when(is_echo, shifted("quote_time", hours * HOUR)).otherwise(F.col("quote_time")))
-        .withColumn("slice", time_slice("quote_time"))
-        .join(middle.hint("merge"), ["coin", "slice"])
+        distinct_ticks(quotes, number_type=DOUBLE)
+        .withColumn("is_tick", F.explode(F.lit([True, False])))
+        .withColumn("uuid", F.when(is_tick, F.col("uuid")))
+        .withColumn("quote_time", F.when(is_tick, F.col("quote_time")).otherwise(shifted("quote_time", hours * HOUR)))
+        .withColumn("period", period_number("quote_time", hours * HOUR))
     )
-    in_slice = Window.partitionBy("coin", "slice")
-    up_to_now = in_slice.orderBy("quote_time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    after_now = in_slice.orderBy(F.desc("quote_time"), is_echo).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    parts = timeline.select("*", *_part("newest", ~is_echo, up_to_now), *_part("oldest", is_echo, after_now))
-
-    n_ticks, total = (sum(F.zeroifnull(f"{part}_{name}") for part in _PARTS) for name in ("n", "sum"))
-    return parts.where(~is_echo).select(
+    parts = {}
+    for part, belongs in (("new", is_tick), ("old", ~is_tick)):
+        price = F.when(belongs, F.col("price"))
+        statistics = {
+            "n": running_sum(belongs.cast("int")),
+            "sum": running_sum(price),
+            "low": running_min(price),
+            "high": running_max(price),
+        }
+        parts |= {f"{part}_{name}": out if part == "new" else out.backwards() for name, out in statistics.items()}
+    return accumulate(timeline, ["coin", "period"], ["quote_time", "is_tick"], **parts).where(is_tick).selectExpr(
         "uuid",
         "coin",
         "quote_time",
         "price",
-        n_ticks.alias("n_ticks"),
-        (total / n_ticks).alias("mean_price"),
-        F.least(*(f"{part}_low" for part in _PARTS)).alias("low_price"),
-        F.greatest(*(f"{part}_high" for part in _PARTS)).alias("high_price"),
+        "old_n + new_n as n_ticks",
+        "(old_sum + new_sum) / (old_n + new_n) as mean_price",
+        "least(old_low, new_low) as low_price",
+        "greatest(old_high, new_high) as high_price",
     )
 
 
-def _part(part: str, belongs: Column, frame: WindowSpec) -> list[Column]:
-    price = F.when(belongs, F.col("price"))
-    return [compute(price).over(frame).alias(f"{part}_{name}") for name, (compute, _) in _STATISTICS.items()]
-
-
 def cross_rates(quotes: DataFrame, max_age_seconds: int = HOUR) -> DataFrame:
     """Divide each tick's price by the latest price of the leader: the coin most often ranked first."""
-    ranked_first = (
-        tick_texts(quotes.where(rank("coin_rank") == 1)).groupBy("coin").agg(F.count_distinct("uuid").alias("n"))
-    )
-    leader = ranked_first.orderBy(F.desc("n"), "coin").first()
+    ticks = as_table(distinct_ticks(quotes, "coin_rank", number_type=DOUBLE))
+    leader = ticks.where("coin_rank = 1").groupBy("coin").count().orderBy(F.desc("count"), "coin").first()
     event = F.when(F.col("coin") == F.lit(leader["coin"] if leader else None), F.struct("uuid", "price"))
-    timeline = distinct_ticks(quotes, number_type=DOUBLE).where(F.lit(leader is not None)).withColumn("event", event)
-    # All coins share one timeline, so its slices are finer than usual.
-    return nearest_event(timeline, [], "quote_time", max_age_seconds, slice_seconds=MINUTE).selectExpr(
+    timeline = ticks.drop("coin_rank").where(F.lit(leader is not None)).withColumn("event", event)
+    return nearest_event(timeline, [], "quote_time", max_age_seconds).selectExpr(
         "uuid",
         "coin",
         "quote_time",

@@ -11,11 +11,10 @@ from quotelake.operators.messages import parse_quotes
 from quotelake.operators.ordered import accumulate, running_max
 from quotelake.operators.tuning import computed_once
 from quotelake.sources.tables import read_messages, scan_table
-from quotelake.workspace import materialize
+from quotelake.workspace import as_table, materialize
 
 WAITS = (0, 30, 600, 3_600, 86_400)
 
-_OFFSET_SLICE_BITS = 16
 _QUANTILES = {"p50_lag": 0.5, "p95_lag": 0.95, "p99_lag": 0.99}
 
 
@@ -34,7 +33,6 @@ def measure_partitions(messages: DataFrame) -> DataFrame:
     )
     has_key = F.col("msg_key").isNotNull()
     top_key = F.min(F.when(has_key, F.struct(-F.col("n"), "msg_key")))["msg_key"]
-    mean_load = messages.groupBy("partition_id").count().agg(F.avg("count")).scalar()
     partitions = keys.groupBy("partition_id").agg(
         F.sum("n").alias("n_messages"),
         F.sum("bytes").alias("value_bytes"),
@@ -44,6 +42,8 @@ def measure_partitions(messages: DataFrame) -> DataFrame:
         F.make_valid_utf8(top_key.cast("string")).alias("top_key"),
         F.max(F.when(has_key, F.col("n")).otherwise(0)).alias("top_key_messages"),
     )
+    partitions = as_table(partitions)
+    mean_load = partitions.agg(F.avg("n_messages")).scalar()
     return partitions.join(_offset_holes(messages), "partition_id").select(
         "partition_id",
         "n_messages",
@@ -77,8 +77,7 @@ def _offset_holes(messages: DataFrame) -> DataFrame:
 def profile_lateness(messages: DataFrame, waits: Sequence[int] = WAITS) -> DataFrame:
     """Per partition and wait: how many quotes arrive further behind the newest one before them."""
     timed = materialize(_timed(messages, "partition_id", "msg_offset"))
-    slices = F.shiftright("msg_offset", _OFFSET_SLICE_BITS)
-    scanned = accumulate(timed, ["partition_id"], slices, ["msg_offset"], newest=running_max("quote_time"))
+    scanned = accumulate(timed, ["partition_id"], ["msg_offset"], newest=running_max("quote_time"))
     lateness = F.unix_micros("newest") - F.unix_micros("quote_time")
     late = (
         F.struct(F.lit(wait).alias("wait_seconds"), F.count_if(lateness > wait * MICROS).alias("n_late"))

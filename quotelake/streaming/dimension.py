@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quotelake.functions.clock import parse_wall_clock
 from quotelake.operators.cleaning import as_history_rows
 from quotelake.operators.messages import parse_quotes
 from quotelake.operators.versions import VERSION_KEY, closed, copy_preference, distinct_versions, start_slice
@@ -12,7 +13,7 @@ from quotelake.sources.tables import read_history
 from quotelake.sources.topics import MessageSource, RecordedTopic
 from quotelake.streaming.runner import DEFAULT_INTERVAL, replay, start_batches
 from quotelake.streaming.surroundings import SlicedSeries
-from quotelake.workspace import materialize
+from quotelake.workspace import as_table
 
 
 def start_history_merge(
@@ -30,16 +31,17 @@ def start_history_merge(
     """
 
     def open_table() -> SlicedSeries:
-        return SlicedSeries(spark, f"{output}/history", start_slice(), VERSION_KEY)
+        slice_start = F.zeroifnull(F.unix_seconds(parse_wall_clock(F.concat(start_slice(), F.lit("0:00")))))
+        return SlicedSeries(spark, f"{output}/history", start_slice(), slice_start, VERSION_KEY)
 
     def merge(rows: DataFrame, batch: Batch) -> None:
         stored = open_table()
         if not stored.table.holds(batch):
-            arrived = materialize(_versions(rows, "topic"))
-            stored.add(materialize(_changes(stored.around(arrived), arrived)), batch)
+            arrived = as_table(_versions(rows, "topic"))
+            stored.add(as_table(_changes(stored.around(arrived), arrived)), batch)
 
     if not (stored := open_table()).table.exists:
-        stored.add(materialize(closed(_versions(history, "table"))))
+        stored.add(as_table(closed(_versions(history, "table"))))
     return start_batches(as_history_rows(parse_quotes(topic.stream(spark))), merge, checkpoint, interval)
 
 

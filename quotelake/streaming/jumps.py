@@ -4,19 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quotelake.functions.clock import MINUTE, period_number
 from quotelake.functions.values import differs_by, ratio
 from quotelake.operators.messages import parse_quotes
-from quotelake.operators.ordered import accumulate, running_max, time_slice
+from quotelake.operators.ordered import accumulate, running_max
 from quotelake.operators.ticks import TICK_ORDER, by_day, tick_rows
 from quotelake.sources.stored import WITHDRAWN, Batch, StoredTable
 from quotelake.sources.topics import MessageSource, RecordedTopic
 from quotelake.streaming.runner import DEFAULT_INTERVAL, replay, start_batches
 from quotelake.streaming.surroundings import SlicedSeries
-from quotelake.workspace import materialize
+from quotelake.workspace import as_table
 
 # Of ticks equal in these columns, all but the first follow an equal price and can't alert.
 _TICK = ("coin", "quote_day", *TICK_ORDER)
 _ALERT_KEY = ("coin", "uuid", "exact_price")
+_SLICE_SECONDS = 5 * MINUTE
 
 
 def start_price_jumps(
@@ -34,13 +36,14 @@ def start_price_jumps(
     """
 
     def update(arrived: DataFrame, batch: Batch) -> None:
-        known = SlicedSeries(spark, f"{output}/ticks", time_slice("quote_time"))
+        slices = period_number("quote_time", _SLICE_SECONDS)
+        known = SlicedSeries(spark, f"{output}/ticks", slices, slices * _SLICE_SECONDS)
         if known.table.holds(batch):
             return
-        ticks = materialize(arrived.distinct().withColumn("is_new", F.lit(True)))
+        ticks = as_table(arrived.distinct().withColumn("is_new", F.lit(True)))
         if known.table.exists:
             both = ticks.unionByName(known.around(ticks).withColumn("is_new", F.lit(False)))
-            ticks = materialize(both.groupBy(*_TICK).agg(F.min("is_new").alias("is_new")))
+            ticks = as_table(both.groupBy(*_TICK).agg(F.min("is_new").alias("is_new")))
         StoredTable(spark, f"{output}/alerts", _ALERT_KEY).add(_alert_changes(ticks, basis_points), batch)
         known.add(ticks.where("is_new").select(*_TICK), batch)
 
@@ -51,7 +54,7 @@ def start_price_jumps(
 def _alert_changes(ticks: DataFrame, basis_points: int) -> DataFrame:
     """Test the new ticks and those that now follow one; the latter may have an alert to withdraw."""
     before = running_max(F.struct(*TICK_ORDER, "is_new"), include_own_row=False)
-    paired = accumulate(ticks, ["coin"], time_slice("quote_time"), TICK_ORDER, before=before)
+    paired = accumulate(ticks, ["coin"], TICK_ORDER, before=before)
     tested = paired.where("is_new or before.is_new").withColumn(
         "is_jump", differs_by("price", "before.price", basis_points)
     )

@@ -12,12 +12,14 @@ from quotelake.functions.clock import MINUTE, period_number, seconds_between
 from quotelake.functions.uuids import uuid_collector, uuid_time
 from quotelake.functions.values import is_amount
 from quotelake.operators.messages import parse_quotes
-from quotelake.sources.stored import WITHDRAWN, Batch, StoredTable
+from quotelake.sources.stored import SECOND, WITHDRAWN, Batch, StoredTable
 from quotelake.sources.topics import MessageSource, RecordedTopic
 from quotelake.streaming.runner import DEFAULT_INTERVAL, replay, start_batches
-from quotelake.workspace import materialize
+from quotelake.streaming.surroundings import overlapping
+from quotelake.workspace import as_table
 
 SESSION_KEY = ("collector", "session_start")
+_FIRST_SECOND = "_first_second"
 
 
 def start_collector_sessions(
@@ -31,7 +33,7 @@ def start_collector_sessions(
     """Keep in `table` each collector's stretches of messages without a pause above `max_pause_seconds`.
 
     The messages of one period of that length always share a session, so each period is reduced to
-    one row before anything is sorted.
+    one row before anything is sorted. Only the stored sessions near the batch's times are read.
     """
 
     def update(moments: DataFrame, batch: Batch) -> None:
@@ -42,10 +44,12 @@ def start_collector_sessions(
         pieces = moments.where("collector is not null").groupBy("collector", period).agg(*_totals()).drop("period")
         pieces = pieces.withColumn("is_new", F.lit(True))
         if sessions.exists:
-            pieces = materialize(pieces)
-            stored = sessions.read(narrow=lambda rows: rows.join(pieces, "collector", "semi"))
+            pieces = as_table(pieces)
+            # A session only ever grows, so where an old row of it is in reach, its newer rows are too.
+            in_reach = overlapping(_with_seconds(pieces), _FIRST_SECOND, max_pause_seconds)
+            stored = sessions.read(narrow=lambda rows: rows.where(in_reach).join(pieces, "collector", "semi"))
             pieces = pieces.unionByName(stored.withColumn("is_new", F.lit(False)))
-        sessions.add(_session_changes(pieces, max_pause_seconds), batch)
+        sessions.add(_with_seconds(_session_changes(pieces, max_pause_seconds)), batch)
 
     moments = parse_quotes(topic.stream(spark), ["uuid", "price"]).select(
         uuid_collector("uuid").alias("collector"),
@@ -57,6 +61,10 @@ def start_collector_sessions(
     return start_batches(moments, update, checkpoint, interval)
 
 
+def _with_seconds(sessions: DataFrame) -> DataFrame:
+    return sessions.withColumns({_FIRST_SECOND: F.unix_seconds("session_start"), SECOND: F.unix_seconds("session_end")})
+
+
 def _totals() -> list[Column]:
     aggregates = {"session_start": F.min, "session_end": F.max, "n_messages": F.sum, "n_unpriced": F.sum}
     return [aggregate(name).alias(name) for name, aggregate in aggregates.items()]

@@ -132,6 +132,23 @@ def rows_of(result):
     return result.toArrow().to_pylist()
 
 
+def rows_read(spark, work):
+    """How many rows all tasks read from files and caches while `work` runs, by Spark's own events."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while newest_first.hasNext():
+            yield newest_first.next()
+
+    last_before = next(stages()).stageId()
+    work()
+    new_stages = itertools.takewhile(lambda stage: stage.stageId() > last_before, stages())
+    return sum(stage.inputRecords() for stage in new_stages)
+
+
 @contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name, None) for name in values}

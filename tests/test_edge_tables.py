@@ -4,7 +4,7 @@ import pytest
 
 from quotelake.queries import all_queries
 from quotelake.sources.tables import SCHEMAS
-from tests.support import add_to_table, at, message, quote, rows_of
+from tests.support import add_to_table, at, message, quote, rows_of, time_of
 
 QUERIES = all_queries()
 LARGEST, SMALLEST = "$99,999,999,999,999.999999999999T", "$0.000000000001"
@@ -59,3 +59,16 @@ def test_extreme_values_overflow_nothing(side_by_side, extreme_dir, query):
     @side_by_side
     def check(spark, query):
         assert rows_of(QUERIES[query](spark, extreme_dir))
+
+
+def test_extreme_values_give_the_answers_worked_out_by_hand(spark, extreme_dir):
+    def column(query, name):
+        return sorted(row[name] for row in rows_of(QUERIES[query](spark, extreme_dir)))
+
+    # On each day the fifth of nine ticks is at the other extreme, and the extremes swap from day to day.
+    assert column("price_outliers", "quote_time") == [at(days=day, minutes=160) for day in range(5)]
+    assert column("volume_spikes", "quote_day") == [at(days=3).date()]
+    assert column("reported_change_check", "is_mismatch") == [True] * 36
+    assert column("max_drawdown", "max_drawdown") == [1.0]
+    jumps = [at(days=day, minutes=minutes) for day in range(5) for minutes in (0, 160, 200)]
+    assert column("stream_price_jumps", "quote_time") == [*jumps, time_of(LATEST)]

@@ -1,6 +1,7 @@
 """The column expressions. All ids and texts, the corrupt ones too, are made up for the tests."""
 
 import json
+import random
 import uuid
 from datetime import UTC, datetime
 from decimal import Decimal
@@ -44,7 +45,7 @@ def test_strict_uuid_time_names_the_bad_id(spark):
 
 
 def test_stamps_are_distinct_version_1_ids_of_their_time(spark):
-    positions = (0, 1, 16_383, 16_384, uuids.MAX_STAMPS_PER_SOURCE - 1)
+    positions = (0, 1, 16_383, 16_384, 163_839, 163_840, 163_841, 327_680, 2**31 - 1)
     rows = [(at(0.999999), source, pos) for source in (0, 1, -1, 1 << 48, (1 << 63) - 1) for pos in positions]
     stamps = evaluate(spark, uuids.stamp_uuid("t", "s", "p"), rows, "t timestamp, s bigint, p int")
     assert len(set(stamps)) == len(rows)
@@ -92,10 +93,32 @@ def test_thresholds_hold_to_the_last_digit(spark):
         (Decimal("0.98"), Decimal(1)): True,
         (2 * vast, vast): True,
         (vast + 1, vast): False,
+        (Decimal(102 * 10**19 - 1), Decimal(10**21)): False,
+        (Decimal(102 * 10**19), Decimal(10**21)): True,
+        (Decimal(98 * 10**23 + 1), vast): False,
+        (Decimal(98 * 10**23), vast): True,
     }
     assert_maps(spark, values.differs_by("a", "b", 200), cases, f"a {values.EXACT}, b {values.EXACT}")
 
 
+def test_the_largest_amounts_keep_their_last_digit(spark):
+    jump = values.differs_by(values.amount("x"), values.amount(F.lit("$1000000000T")), 500)
+    assert_maps(spark, jump, {"$1049999999.999999999999T": False, "$1050000000T": True})
+    less_the_least = values.difference(values.amount("x"), values.amount(F.lit("$0.000000000001")))
+    assert_maps(spark, less_the_least, {"$20000000000000T": Decimal(f"1{'9' * 25}.{'9' * 12}")})
+
+
+def test_products_of_any_size_are_compared_exactly(spark):
+    dice, cases = random.Random(1), {}
+    for _ in range(300):
+        a, b = (dice.choice((1, -1)) * dice.randrange(10 ** dice.randint(1, 38) - 2) for _ in range(2))
+        c, d = dice.choice([(b, a), (a + 1, b - 1), (a, b + 1), (a // 10**9, b), (-a, -b)])
+        cases[tuple(map(Decimal, (a, b, c, d)))] = (a * b > c * d) - (a * b < c * d)
+        cases[tuple(map(Decimal, (a, a, a - 1, a + 1)))] = 1
+    schema = ", ".join(f"{name} decimal(38,0)" for name in "abcd")
+    assert_maps(spark, values.compare_products(*map(F.col, "abcd")), cases, schema)
+
+
 def test_only_one_whole_object_is_parsed(spark):
     cases = {
         '{"a": 1.50, "A": "x"}': {"a": "1.5"},
@@ -103,6 +126,7 @@ def test_only_one_whole_object_is_parsed(spark):
         "{}": {"a": None},
     }
     broken = [None, "", "null", "[{}]", "{} x", "{}{}", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}', '{"a": "1", "b": "']
+    broken += ['{"a":"1"},null]junk', '{"a":"1"},{"a":"2"}]', '{"a":"1"},null']
     texts = spark.createDataFrame([(text,) for text in (*cases, *broken)], "x string")
     parsed = rows_of(with_object_fields(texts, "x", {"a": "a"}))
     assert {row["x"]: {"a": row["a"]} for row in parsed if row["is_object"]} == cases

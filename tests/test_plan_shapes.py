@@ -4,10 +4,12 @@ import contextlib
 import io
 import re
 from collections import Counter
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from quotelake.operators import ordered
 from quotelake.operators.cleaning import as_history_rows
 from quotelake.operators.extraction import LISTING, first_rows_per_crawl, parse_pages
 from quotelake.operators.lookup import Lookup
@@ -73,16 +75,34 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark):
         trailing.trailing_statistics,
     ],
 )
-def test_windows_over_ticks_stay_within_a_time_slice(spark, sample_dir, job):
+def test_windows_over_ticks_stay_within_a_slice(spark, sample_dir, job):
     plan = plan_of(job(scan_table(spark, sample_dir, "raw_quotes")))
     windows = re.findall(r"Window \[.*\], \[([^]]*)\], \[([^]]*)\]$", plan, re.MULTILINE)
-    over_ticks = [partition for partition, order in windows if re.match("quote_time|at#", order)]
+    over_ticks = [partition for partition, order in windows if re.search(r"quote_time|\bat#", order)]
     assert over_ticks and all("slice" in partition for partition in over_ticks)
     assert not re.search("Cartesian|NestedLoop|Broadcast", plan)
 
 
-def test_a_single_coin_is_spread_over_all_tasks(spark):
-    quotes = frame(spark, "raw_quotes", [quote(at(minutes=minute)) for minute in range(1_500)])
-    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "8"}):
-        placed = rows_of(trailing.trailing_statistics(quotes).withColumn("task", F.spark_partition_id()))
-    assert max(Counter(row["task"] for row in placed).values()) < len(placed) / 4
+@pytest.mark.parametrize(
+    "job", [bars.weight_by_time, risk.find_max_drawdowns, trailing.cross_rates, trailing.trailing_statistics]
+)
+def test_the_archive_is_scanned_once(spark, sample_dir, job):
+    quotes, scanned = scan_table(spark, sample_dir, "raw_quotes"), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    assert rows_of(job(quotes.mapInArrow(counting, quotes.schema)))
+    assert scanned.value == quotes.count()
+
+
+@pytest.mark.parametrize("job", [trailing.trailing_statistics, trailing.cross_rates])
+@pytest.mark.parametrize(("count", "seconds_apart"), [(1_500, 60), (20_000, 0.003)])
+def test_a_single_coin_is_spread_over_all_tasks_even_within_a_minute(spark, job, count, seconds_apart):
+    burst = [quote(at(step * seconds_apart), coin_rank="2") for step in range(count)]
+    quotes = frame(spark, "raw_quotes", [quote(at(-1), "LEADER"), *burst])
+    with mock.patch.object(ordered, "parallelism", return_value=8):
+        placed = rows_of(job(quotes).where("coin != 'LEADER'").withColumn("task", F.spark_partition_id()))
+    assert len(placed) == count and max(Counter(row["task"] for row in placed).values()) < count / 4
