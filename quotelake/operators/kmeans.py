@@ -1,8 +1,8 @@
-"""Repeatable k-means for a few standardised features.
+"""Repeatable k-means for standardised features.
 
 Which optimum k-means finds depends on its start, and MLlib's start depends on how the data is
-partitioned. Here many starts are tried on a coarse grid of counts, which is small however many
-points there are, and Spark refines the best one on the points themselves.
+partitioned. Here many starts are tried on the fullest cells of a coarse grid, which are few however
+many points there are, and Spark refines the best one on all the points until it has settled.
 """
 
 from collections.abc import Sequence
@@ -16,22 +16,21 @@ Centres = list[list[float]]
 # Grid cells are a fifth of a standard deviation wide and 41 to a side; the outer ones take the rest.
 _CELLS_PER_DEVIATION = 5
 _OUTER_CELL = 20
-_MAX_FEATURES = 3
+_STARTING_CELLS = 70_000
 _STARTS = 20
-_MAX_PASSES = 100
+_STARTING_PASSES = 100
 _SETTLED_SHARE = 0.02
 _SAME_POINT = 1e-24
 
 
 def fit_centres(points: DataFrame, k: int) -> Centres:
     """The centres of `k` clusters of the rows of `points`, sorted; fewer if there are fewer points."""
-    if len(points.columns) > _MAX_FEATURES:
-        raise ValueError(f"the starting grid stays small for up to {_MAX_FEATURES} features only")
     cell = (
         F.expr(f"greatest(-{_OUTER_CELL}, least({_OUTER_CELL}, rint({name} * {_CELLS_PER_DEVIATION})))")
         for name in points.columns
     )
-    grid = sorted(points.groupBy(*cell).agg(*_mean_and_count(points)).collect())
+    counted = points.groupBy(F.array(*cell).alias("cell")).agg(*_mean_and_count(points))
+    grid = sorted(counted.orderBy(F.desc("n"), F.xxhash64("cell")).take(_STARTING_CELLS))
     if not grid:
         return []
     cells = np.array([row["mean"] for row in grid])
@@ -65,7 +64,7 @@ def _cluster_grid(cells: np.ndarray, weights: np.ndarray, k: int, random: np.ran
         centres = np.vstack([centres, random.choice(cells, p=pull / pull.sum())])
         pull = weights * distances(centres).min(axis=1)
     labels = None
-    for _ in range(_MAX_PASSES):
+    for _ in range(_STARTING_PASSES):
         before, labels = labels, distances(centres).argmin(axis=1)
         if np.array_equal(before, labels):
             break
@@ -77,10 +76,10 @@ def _cluster_grid(cells: np.ndarray, weights: np.ndarray, k: int, random: np.ran
 def _refine(points: DataFrame, centres: Centres, k: int) -> Centres:
     """Run Lloyd's passes until the clusters' own means would move hardly any point.
 
-    A spare centre goes to the point that is worst placed.
+    Every pass lowers the cost, so they come to an end. A spare centre goes to the point that is worst placed.
     """
     previous = None
-    for _ in range(_MAX_PASSES):
+    while True:
         placed = points.withColumn("own", nearest_centre(points.columns, centres))
         moved = F.col("own.number") != nearest_centre(points.columns, previous)["number"] if previous else F.lit(True)
         summary = placed.groupBy("own.number").agg(
@@ -95,4 +94,3 @@ def _refine(points: DataFrame, centres: Centres, k: int) -> Centres:
         distance, worst = max(row["worst"] for row in clusters)
         if len(centres) < k and distance > _SAME_POINT:
             previous, centres = None, [*centres, worst]
-    return centres

@@ -1,5 +1,6 @@
 """Each coin's daily returns as one vector, and the passage of such vectors through Arrow."""
 
+from collections.abc import Iterable, Iterator
 from datetime import date
 from typing import NamedTuple
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from quotelake.operators.series import daily_returns
 from quotelake.workspace import materialize
 
-MAX_DAYS = 2_000
+_VALUES_AT_ONCE = 1 << 20
 
 
 class Profiles(NamedTuple):
@@ -30,18 +31,20 @@ def return_profiles(quotes: DataFrame, min_returns: int = 10) -> Profiles:
         coins.where((F.size("returns") >= min_returns) & F.exists("returns.log_return", lambda r: r != 0))
     )
     days = sorted(day for (day,) in coins.select(F.explode("returns.quote_day")).distinct().collect())
-    if len(days) > MAX_DAYS:
-        raise ValueError(f"the quotes span {len(days)} days; profile at most {MAX_DAYS} at a time")
     calendar = np.array(days, dtype="datetime64[D]")
-
-    @F.arrow_udf("array<double>")
-    def dense(own_days: pa.Array, returns: pa.Array) -> pa.Array:
-        matrix = np.zeros((len(own_days), len(calendar)))
-        places = np.searchsorted(calendar, own_days.flatten().to_numpy(zero_copy_only=False))
-        matrix[own_days.value_parent_indices(), places] = returns.flatten()
-        return from_matrix(matrix)
-
-    return Profiles(coins.select("coin", dense("returns.quote_day", "returns.log_return").alias("vector")), days)
+    coins_at_once = 1 + _VALUES_AT_ONCE // (len(days) + 1)
+
+    def dense(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), coins_at_once):
+                names, own_days, returns = batch.slice(start, coins_at_once).columns
+                matrix = np.zeros((len(names), len(calendar)))
+                places = np.searchsorted(calendar, own_days.flatten().to_numpy(zero_copy_only=False))
+                matrix[own_days.value_parent_indices(), places] = returns.flatten()
+                yield pa.record_batch({"coin": names, "vector": from_matrix(matrix)})
+
+    sparse = coins.select("coin", "returns.quote_day", "returns.log_return")
+    return Profiles(sparse.mapInArrow(dense, "coin string, vector array<double>"), days)
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

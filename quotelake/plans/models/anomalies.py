@@ -1,20 +1,25 @@
-"""Scores for ticks whose price, market cap, volume and rank don't fit together.
+"""Scores for ticks whose price, market cap, volume and rank don't fit together, or don't move.
 
 Each figure is measured, in logarithms, against what is usual for the coin that day. The model is the
 covariance of these deviations among ordinary ticks, and the score is the Mahalanobis distance. So a
 price and a market cap that rise together are normal, while either one rising alone is not.
+
+A stale page shows nothing unusual but that it stands still. So the score also counts how unlikely it
+is that a collector saw the same price and volume so many times in a row.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.functions.uuids import uuid_collector
 from quotelake.functions.values import DOUBLE
 from quotelake.operators.lookup import Lookup
+from quotelake.operators.runs import with_run_numbers
 from quotelake.operators.ticks import by_day, distinct_ticks
 from quotelake.sources.documents import MODEL, read_document, write_document
 from quotelake.sources.tables import read_quotes
-from quotelake.workspace import materialize, new_folder
+from quotelake.workspace import as_table, new_folder
 
 # Supply is the number of coins that price and market cap imply, which should hardly move. Ranks are
 # shifted, or a swap of the first two places would count as a doubling.
@@ -24,8 +29,13 @@ FIGURES = {
     "volume": "ln(volume_24h)",
     "rank": "ln(coin_rank + 10)",
 }
+THRESHOLD = 15.0
 
-_MIN_TICKS_PER_DAY = 3
+_RUN = ("collector", "coin", "run_no")
+# Any coin may show the same figures twice, however lively it is otherwise.
+_MIN_REPEAT_CHANCE = 0.01
+# A run that is this unlikely reaches the threshold by itself.
+_STALE_CHANCE = 0.002
 _ORDINARY_SHARE = 0.99
 # Pages show few digits, so no figure is trusted to better than half a percent.
 _NOISE = 0.005
@@ -33,29 +43,43 @@ _SKETCH_ACCURACY = 1_000
 
 
 def tick_deviations(quotes: DataFrame) -> DataFrame:
-    """Each tick's `FIGURES` less the coin's medians of the day, or of three days if that one has few ticks."""
+    """Each tick's `FIGURES` less what is usual for its coin, and the `stillness` of its run.
+
+    What is usual is the median of the day. The medians of the calendar days before and after count in it
+    as one more tick each, so they matter only where ticks are scarce.
+    """
+
+    def medians(rows: DataFrame) -> DataFrame:
+        figures = (F.percentile_approx(name, 0.5, _SKETCH_ACCURACY).alias(name) for name in FIGURES)
+        return rows.groupBy("coin", "quote_day").agg(*figures)
+
     values = distinct_ticks(quotes, "market_cap", "volume_24h", "coin_rank", number_type=DOUBLE)
+    values = with_run_numbers(values.withColumn("collector", uuid_collector("uuid")), _RUN[:2], ["price", "volume_24h"])
     figures = (F.expr(formula).alias(name) for name, formula in FIGURES.items())
-    ticks = materialize(values.select("uuid", "coin", "quote_time", by_day(), *figures))
-    days = ticks.groupBy("coin", "quote_day").agg(
-        F.count("*").alias("n_ticks"),
-        *(F.percentile_approx(name, 0.5, _SKETCH_ACCURACY).alias(name) for name in FIGURES),
-    )
-    is_dense = F.col("n_ticks") >= _MIN_TICKS_PER_DAY
-    nearby = Window.partitionBy("coin").orderBy("quote_day").rowsBetween(-1, 1)
-    usual = (
-        F.when(is_dense, F.col(name)).otherwise(F.percentile(name, 0.5).over(nearby)).alias(f"usual_{name}")
-        for name in FIGURES
-    )
-    compared = Lookup.of(days.select("coin", "quote_day", *usual), "coin", "quote_day").join(ticks)
-    return compared.select(
+    ticks = as_table(values.select("uuid", *_RUN, "quote_time", by_day(), *figures))
+    own = ticks.select("coin", "quote_day", *FIGURES)
+    lent = medians(own).withColumn("quote_day", F.expr("explode(array(quote_day - 1, quote_day + 1))"))
+    usual = medians(own.unionByName(lent)).withColumnsRenamed({name: f"usual_{name}" for name in FIGURES})
+    compared = Lookup.of(usual, "coin", "quote_day").join(ticks)
+    return Lookup.of(_stillness(ticks), *_RUN).join(compared, "left", keys_like=ticks).select(
         "uuid",
         "coin",
         "quote_time",
         *(F.zeroifnull(F.col(name) - F.col(f"usual_{name}")).alias(name) for name in FIGURES),
+        F.zeroifnull("stillness").alias("stillness"),
     )
 
 
+def _stillness(ticks: DataFrame) -> DataFrame:
+    """For each run of equal ticks, minus the logarithm of its chance, going by the coin's other ticks."""
+    runs = ticks.groupBy(*_RUN).agg((F.count("*") - 1).alias("repeats"))
+    coins = runs.groupBy("coin").agg(F.sum("repeats").alias("all_repeats"), F.count("*").alias("all_runs"))
+    others = F.col("all_repeats") - F.col("repeats")
+    chance = F.greatest(others / (others + F.col("all_runs")), F.lit(_MIN_REPEAT_CHANCE))
+    rated = Lookup.of(coins, "coin").join(runs.where("repeats > 0"))
+    return rated.select(*_RUN, (-F.col("repeats") * F.log(chance)).alias("stillness"))
+
+
 def learn_normal(deviations: DataFrame, folder: str) -> None:
     """Store the covariance of the deviations, leaving out the extreme ticks that would mask themselves."""
     quantiles = (F.percentile_approx(F.abs(name), _ORDINARY_SHARE, _SKETCH_ACCURACY) for name in FIGURES)
@@ -69,13 +93,14 @@ def learn_normal(deviations: DataFrame, folder: str) -> None:
     )
 
 
-def score_anomalies(deviations: DataFrame, folder: str, threshold: float = 15.0) -> DataFrame:
+def score_anomalies(deviations: DataFrame, folder: str, threshold: float = THRESHOLD) -> DataFrame:
     """Score each tick by the stored model, name the figure that adds most, and flag scores above `threshold`."""
     precision = np.linalg.inv(read_document(deviations.sparkSession, folder, MODEL)["covariance"]).tolist()
     shares = {
         name: F.expr(f"{name} * ({' + '.join(f'{weight:e} * {other}' for weight, other in zip(row, FIGURES))})")
         for name, row in zip(FIGURES, precision)
     }
+    shares["stillness"] = F.col("stillness") * float(THRESHOLD**2 / -np.log(_STALE_CHANCE))
     score = F.sqrt(F.greatest(sum(shares.values()), F.lit(0.0)))
     cause = F.greatest(*(F.struct(share.alias("share"), F.lit(name).alias("figure")) for name, share in shares.items()))
     return deviations.select(
@@ -90,7 +115,7 @@ def score_anomalies(deviations: DataFrame, folder: str, threshold: float = 15.0)
 
 def quote_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn how a coin's figures normally move together, and score each tick for manipulation or faults."""
-    deviations = materialize(tick_deviations(read_quotes(spark, data_dir)))
+    deviations = as_table(tick_deviations(read_quotes(spark, data_dir)))
     folder = new_folder(spark, "anomalies")
     learn_normal(deviations, folder)
     return score_anomalies(deviations, folder)

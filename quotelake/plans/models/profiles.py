@@ -1,45 +1,26 @@
 """What the coins' daily returns have in common: market factors, and each coin's look-alikes."""
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.operators.neighbours import nearest_neighbours
-from quotelake.operators.vectors import Profiles, return_profiles, to_matrix
+from quotelake.operators.singular import leading_singular_vectors
+from quotelake.operators.vectors import Profiles, return_profiles
 from quotelake.sources.documents import MODEL, read_document, write_document
 from quotelake.sources.tables import read_quotes
 from quotelake.workspace import new_folder
 
 
 def learn_factors(profiles: Profiles, folder: str, n_factors: int = 3) -> None:
-    """Store the daily values of the leading right singular vectors of the coin-by-day matrix.
-
-    They are the eigenvectors of its day-by-day Gram matrix, which the tasks sum up in parts and
-    whose size doesn't depend on the number of coins.
-    """
-    n_days = len(profiles.days)
-    parts = profiles.vectors.select("vector").mapInArrow(_partial_gram, "entry bigint, value double")
-    entries = parts.groupBy("entry").agg(F.sum("value").alias("value")).toArrow()
-    gram = np.zeros(n_days * n_days)
-    gram[entries["entry"].to_numpy()] = entries["value"].to_numpy()
-
-    factors = np.zeros((n_factors, n_days))
-    for factor, vector in zip(factors, np.linalg.eigh(gram.reshape(n_days, n_days)).eigenvectors.T[::-1]):
+    """Store the daily values of the leading right singular vectors of the coin-by-day matrix."""
+    factors = np.zeros((n_factors, len(profiles.days)))
+    for factor, vector in zip(factors, leading_singular_vectors(profiles.vectors, len(profiles.days), n_factors)):
         factor[:] = vector * np.sign(vector[np.abs(vector).round(12).argmax()])
     model = {"days": [day.isoformat() for day in profiles.days], "factors": factors.tolist()}
     write_document(profiles.vectors.sparkSession, folder, MODEL, model)
 
 
-def _partial_gram(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    matrices = (to_matrix(batch["vector"]) for batch in batches if len(batch))
-    gram = sum(matrix.T @ matrix for matrix in matrices)
-    if np.ndim(gram):
-        yield pa.record_batch({"entry": np.arange(gram.size), "value": gram.ravel()})
-
-
 def factor_exposures(profiles: Profiles, folder: str) -> DataFrame:
     """Each coin's exposure to the stored factors, and the share of its squared returns that they explain."""
     model = read_document(profiles.vectors.sparkSession, folder, MODEL)

@@ -36,21 +36,36 @@ def roc_area(scores, labels):
     return (scores.rank()[labels].sum() - ups * (ups + 1) / 2) / (ups * (~labels).sum())
 
 
-def test_factors_equal_the_singular_vectors(spark, any_dir):
-    matrix = profile_matrix(any_dir)
+@pytest.fixture(scope="module")
+def long_dir(tmp_path_factory):
+    """Returns on 2,001 days, of more coins than one pass over the days can tell apart."""
+    dice = np.random.default_rng(4)
+    moves = dice.normal(0, 0.01, (40, 2_002)) + dice.normal(size=(40, 2)) @ dice.normal(0, 0.01, (2, 2_002))
+    prices = 1_000 * np.exp(moves.cumsum(axis=1))
+    quotes = (quote(at(days=day), f"C{coin}", f"${price:.8f}", coin) for (coin, day), price in np.ndenumerate(prices))
+    return add_to_table(tmp_path_factory.mktemp("long"), "raw_quotes", quotes)
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir", "long_dir"])
+def archive_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_factors_equal_the_singular_vectors(spark, archive_dir):
+    matrix = profile_matrix(archive_dir)
     factors = np.linalg.svd(matrix.to_numpy())[2][:3]
     exposures = matrix.to_numpy() @ (factors.T * np.sign(factors[range(3), np.abs(factors).argmax(axis=1)]))
-    found = table_of(profiles.market_factors(spark, any_dir)).set_index("coin").sort_index()
+    found = table_of(profiles.market_factors(spark, archive_dir)).set_index("coin").sort_index()
     assert list(found.index) == list(matrix.index)
     shares = (exposures**2).sum(axis=1) / (matrix**2).sum(axis=1)
     assert np.allclose(found, np.column_stack([exposures, shares]), atol=1e-8)
 
 
-def test_similar_coins(spark, any_dir):
-    matrix = profile_matrix(any_dir)
+def test_similar_coins(spark, archive_dir):
+    matrix = profile_matrix(archive_dir)
     unit = matrix.div(np.linalg.norm(matrix, axis=1), axis=0)
     true = unit @ unit.T - 9 * np.eye(len(unit))
-    found = table_of(profiles.approx_similar_coins(spark, any_dir)).sort_values(["coin", "similarity"], ascending=False)
+    found = table_of(profiles.approx_similar_coins(spark, archive_dir)).sort_values(["coin", "similarity"], ascending=False)
     assert list(found.place) == [1, 2, 3, 4, 5] * len(matrix)
     assert np.allclose(found.similarity, [true.at[pair] for pair in zip(found.coin, found.neighbour)], atol=1e-9)
     assert np.mean(found.similarity >= [true[coin].nlargest(5).min() - 1e-9 for coin in found.coin]) >= 0.85
@@ -159,8 +174,20 @@ def test_planted_faults_get_the_highest_anomaly_scores(spark, tmp_path):
             quote(at(minutes=5 * no), f"C{no % 3}", f"${level * price:.4f}", coin_rank=str(5 * rank), **amounts)
         )
     quotes.append(quote(at(1), "C0", "$1", market_cap="N/A", volume_24h="$0", coin_rank=None))
+    # One collector is served the same page three times. Twice can be chance.
+    frozen = (900, 903, 906)
+    for no, shown in (*((no, 900) for no in frozen), (805, 802)):
+        quotes[no] = quotes[shown] | {"uuid": quotes[no]["uuid"]}
 
     scores = rows_of(anomalies.quote_anomaly_scores(spark, add_to_table(tmp_path, "raw_quotes", quotes * 2)))
     assert len(scores) == len(quotes)
     flagged = {row["uuid"]: row["main_cause"] for row in scores if row["is_anomaly"]}
-    assert flagged == {quotes[no]["uuid"]: cause for no, (_, cause) in faults.items()}
+    causes = {no: cause for no, (_, cause) in faults.items()} | dict.fromkeys(frozen, "stillness")
+    assert flagged == {quotes[no]["uuid"]: cause for no, cause in causes.items()}
+
+
+def test_a_lone_tick_is_compared_with_the_days_next_to_it_and_no_others(spark):
+    prices = {0: "$1", 1: "$50", 2: "$2", 20: "$900", 40: "$3"}
+    quotes = frame(spark, "raw_quotes", [quote(at(days=day), price=price) for day, price in prices.items()])
+    found = {row["quote_time"]: row["price"] for row in rows_of(anomalies.tick_deviations(quotes))}
+    assert found[at(days=1)] == pytest.approx(np.log(25)) and found[at(days=20)] == 0

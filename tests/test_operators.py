@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from quotelake.operators.asof import asof_join
 from quotelake.operators.components import connected_components
 from quotelake.operators.correlation import correlation_matrix
+from quotelake.operators.kmeans import fit_centres
 from quotelake.operators.lookup import Lookup
 from quotelake.operators.medians import middle_values
 from quotelake.operators.messages import decode_messages, encode_quotes, parse_quotes
 from quotelake.operators.neighbours import nearest_neighbours
-from quotelake.operators.ordered import accumulate, magnitude_slice, running_max, running_sum
+from quotelake.operators.ordered import accumulate, running_max, running_sum
 from quotelake.operators.paths import START, hop_counts
 from quotelake.operators.smoothing import Smoothed, smooth
+from quotelake.operators.top import top_per_group
 from quotelake.schema import QUOTE_COLUMNS
 from tests.support import NO_BROADCASTS, assert_same_rows, at, frame, message, quote, rows_of, settings
 
@@ -54,14 +56,12 @@ def test_accumulate_equals_one_window_per_key(spark, dice, descending):
     rows = [
         (dice.choice("aab"), dice.randint(-50, 50) ** 3, serial, dice.choice([None, serial])) for serial in range(300)
     ]
+    outputs = {"total": running_sum("value"), "best_before": running_max("value", include_own_row=False)}
     found = accumulate(
         spark.createDataFrame(rows, "key string, at bigint, serial bigint, value bigint"),
         ["key"],
-        magnitude_slice("at", resolution=1),
         ["at", "serial"],
-        descending,
-        total=running_sum("value"),
-        best_before=running_max("value", include_own_row=False),
+        **{name: out.backwards() if descending else out for name, out in outputs.items()},
     )
     expected, seen = [], defaultdict(list)
     for key, _, serial, value in sorted(rows, reverse=descending):
@@ -184,3 +184,15 @@ def test_neighbours_reach_their_recall_with_crowded_cells(spark):
     assert np.allclose([row["similarity"] for row in found], true[pairs], atol=1e-9)
     reaches_fifth_best = true[pairs] >= np.sort(true, axis=1)[pairs[0], -5] - 1e-9
     assert reaches_fifth_best[np.array(pairs[0]) < 1_000].mean() >= 0.85
+
+
+def test_more_places_than_spark_cuts_by_itself(spark):
+    found = top_per_group(spark.range(9_000).withColumn("key", F.col("id") < 5), ["key"], [F.desc("id")], 1_200)
+    expected = [{"id": 4 - n, "key": True, "place": n + 1} for n in range(5)]
+    assert_same_rows(found, expected + [{"id": 8_999 - n, "key": False, "place": n + 1} for n in range(1_200)])
+
+
+def test_centres_are_found_for_many_features(spark):
+    points = 3 * np.eye(6)[np.arange(600) % 4] + np.random.default_rng(1).normal(0, 0.3, (600, 6))
+    centres = fit_centres(spark.createDataFrame(points.tolist(), list("abcdef")), 4)
+    assert np.allclose(centres, sorted(points[start::4].mean(axis=0).tolist() for start in range(4)))
