@@ -15,10 +15,19 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotelake.llm.frames import attach, groups_of, keep_where, map_rows, read_documents, text_bytes, with_computed
+from quotelake.llm.frames import (
+    attach,
+    chunks,
+    groups_of,
+    keep_where,
+    map_rows,
+    read_documents,
+    text_bytes,
+    with_computed,
+)
 from quotelake.llm.groups import with_leaders, with_roots
 from quotelake.llm.parity_sketch import Similarity, min_differences
 from quotelake.operators.components import connected_components
@@ -27,6 +36,8 @@ from quotelake.workspace import as_table
 
 TILE_BYTES = 2 << 20
 _BYTES_PER_NODE = 1000
+_BLOCKS_AT_ONCE = 1 << 19
+_BLOCKS_PER_ARRAY = 16
 
 
 def group_near_duplicates(
@@ -85,25 +96,45 @@ def _row_key() -> Column:
 
 def _texts_in_question(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """The hashes of the texts that share enough blocks with other rows to have a partner."""
+    texts = docs.select(F.xxhash64(text_bytes()), text_bytes())
+    sketched = map_rows(texts, partial(_open_blocks, similarity), "text_hash bigint, missing int, blocks array<bigint>")
+    blocks = sketched.select("text_hash", "missing", F.explode("blocks").alias("block"))
+    shared = blocks.withColumn("holders", F.count("*").over(Window.partitionBy("block"))).where("holders > 1")
+    counted = shared.where("text_hash is not null").groupBy("text_hash", "missing").count()
+    return counted.where("count >= missing").select("text_hash").distinct()
 
-    def sketches(rows: Iterator[tuple]) -> Iterator[tuple]:
+
+def _open_blocks(similarity: Similarity, rows: Iterator[tuple]) -> Iterator[tuple]:
+    """For each sketch, the blocks not yet known to be shared, and how many of them must be for it to have a partner.
+
+    A block that repeats within a batch is settled here, and sent once without an owner. So however
+    common it is, it reaches its task only once per batch.
+    """
+
+    def sketches() -> Iterator[tuple]:
         for text_hash, text in rows:
             shingles = similarity.shingles(text)
             for band, leeway in similarity.bands(len(shingles)):
-                yield text_hash, band, leeway, similarity.sketch(shingles, band).view(np.int64)
-
-    texts = docs.select(F.xxhash64(text_bytes()), text_bytes())
-    sketched = map_rows(texts, sketches, "text_hash bigint, band int, leeway int, blocks array<bigint>")
-    # One more block marks each sketch, so that even a text with no block of its own gets a count.
-    marker, owner = F.col("text_hash").bitwiseXOR(F.col("band")), ("text_hash", "band", "leeway")
-    blocks = sketched.select(*owner, F.explode(F.array_append("blocks", marker)).alias("block"))
-    holders = blocks.groupBy("block").agg(F.count("*").alias("holders"), *(F.max(name).alias(name) for name in owner))
-    own = holders.where((F.col("holders") == 1) | (F.col("block") == marker)).groupBy(*owner).count()
-    return own.where("count - 1 <= leeway").select("text_hash").distinct()
+                yield text_hash, leeway, similarity.sketch(shingles, band).view(np.int64)
+
+    for batch in chunks(sketches(), lambda sketch: len(sketch[2]) + _BLOCKS_PER_ARRAY, _BLOCKS_AT_ONCE):
+        values, places, counts = np.unique(
+            np.concatenate([blocks for _, _, blocks in batch]), return_inverse=True, return_counts=True
+        )
+        yield None, None, values[counts > 1]
+        is_open, start, certain = counts[places] == 1, 0, set()
+        for text_hash, leeway, blocks in batch:
+            remaining, start = blocks[is_open[start : start + len(blocks)]], start + len(blocks)
+            if len(remaining) > leeway:
+                yield text_hash, len(remaining) - leeway, remaining
+            else:
+                certain.add(text_hash)
+        # A text that shares enough already says so by a pair of equal blocks.
+        yield from ((text_hash, 0, [text_hash] * 2) for text_hash in certain)
 
 
 def _sketched_nodes(docs: DataFrame, in_question: DataFrame, similarity: Similarity) -> DataFrame:
-    """One row per distinct text in question and band."""
+    """One row, a `member`, per distinct text in question and band."""
 
     def sketches(rows: Iterator[tuple]) -> Iterator[tuple]:
         for node, first_id, text in rows:
@@ -115,41 +146,41 @@ def _sketched_nodes(docs: DataFrame, in_question: DataFrame, similarity: Similar
     copies = Lookup.of(in_question, "text_hash").join(texts).groupBy(F.md5("text"))
     distinct = copies.agg(F.min("doc_id"), F.first("text"))
     schema = "node string, first_id bigint, text binary, band int, leeway int, blocks array<bigint>"
-    return map_rows(distinct, sketches, schema)
+    return map_rows(distinct, sketches, schema).withColumn("member", F.monotonically_increasing_id())
 
 
 def _circles(nodes: DataFrame) -> DataFrame:
-    """The `circle`s to which each node of a band belongs by its rarest blocks, with the node's `weight` in a tile."""
+    """The `circle`s to which each member belongs by its rarest blocks, with its `weight` in a tile."""
+    blocks = nodes.select("member", F.explode("blocks").alias("block"))
+    holders = blocks.groupBy("block").agg(F.count("*").alias("holders"), F.min("member").alias("circle"))
+    shared = Lookup.of(holders.where("holders > 1"), "block").join_salted(blocks)
+    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "circle")))["circle"]
     weight = (F.octet_length("text") + _BYTES_PER_NODE).alias("weight")
-    min_shared = (F.size("blocks") - F.col("leeway")).alias("min_shared")
-    sketches = nodes.select("node", "band", weight, min_shared, "blocks")
-    blocks = sketches.withColumn("block", F.explode("blocks")).drop("blocks")
-    holders = blocks.groupBy("block").agg(F.count("*").alias("holders"), F.min(F.xxhash64("node")).alias("circle"))
-    shared = Lookup.of(holders.where("holders > 1"), "block").join(blocks)
-    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "block", "circle")))["circle"]
-    ranked = shared.groupBy("node", "band", "weight", "min_shared").agg(by_rarity.alias("circles"))
+    members = nodes.select("member", "node", weight, (F.size("blocks") - F.col("leeway")).alias("min_shared"))
+    ranked = shared.groupBy("member").agg(by_rarity.alias("circles")).join(members, "member")
     # The blocks that a node has to itself are the rarest of all, and use up part of its prefix.
     prefix = F.slice("circles", 1, F.greatest(F.size("circles") - F.col("min_shared") + 1, F.lit(0)))
-    return ranked.select("band", F.explode(F.array_distinct(prefix)).alias("circle"), "node", "weight")
+    return ranked.select(F.explode(F.array_distinct(prefix)).alias("circle"), "member", "node", "weight")
 
 
 def _links(nodes: DataFrame, circles: DataFrame, similarity: Similarity, tile_bytes: int) -> DataFrame:
     """Enough links between similar nodes to connect all that are connected at all."""
 
     def compare(seats: DataFrame) -> DataFrame:
-        meeting = ("band", "circle", "host", "guest")
-        seated = seats.join(nodes.select("node", "band", "text"), ["node", "band"])
-        gathered = seated.select(*meeting, "tile", "root", "text").repartition(*meeting).sortWithinPartitions(*meeting)
+        meeting = ("circle", "host", "guest")
+        by_member = seats.groupBy("member").agg(F.collect_list(F.struct(*meeting, "tile", "root")).alias("seats"))
+        seated = Lookup.of(by_member, "member").join(nodes.select("member", "band", "text"))
+        gathered = seated.select(F.inline("seats"), "band", "text").repartition(*meeting).sortWithinPartitions(*meeting)
         return map_rows(gathered, partial(_link_tiles, similarity), "node string, root string")
 
     def tiles(weight: Column) -> Column:
         return F.ceil(weight / tile_bytes)
 
-    sizes = circles.groupBy("band", "circle").agg(tiles(F.sum("weight")).alias("tiles"), F.count("*").alias("members"))
-    members = Lookup.of(sizes.where("members > 1"), "band", "circle").join(circles)
+    sizes = circles.groupBy("circle").agg(tiles(F.sum("weight")).alias("tiles"), F.count("*").alias("members"))
+    members = Lookup.of(sizes.where("members > 1"), "circle").join(circles)
     # A node sits in two tiles, which ties the tiles of a large group together.
     two_tiles = F.array_distinct(F.array(*(_tile(F.col("tiles"), draw) for draw in range(2))))
-    within = members.select("band", "circle", "node", F.explode(two_tiles).alias("tile"))
+    within = members.select("circle", "member", "node", F.explode(two_tiles).alias("tile"))
     links = compare(within.selectExpr("*", "node as root", "tile as host", "tile as guest"))
     spread_out = members.where("tiles > 1")
     if spread_out.isEmpty():
@@ -157,13 +188,13 @@ def _links(nodes: DataFrame, circles: DataFrame, similarity: Similarity, tile_by
 
     roots = connected_components(links)
     spread_out = as_table(with_roots(spread_out.drop("tiles"), roots))
-    components = spread_out.groupBy("band", "circle", "root").agg(F.sum("weight").alias("weight"))
-    splits = components.groupBy("band", "circle").agg(
+    components = spread_out.groupBy("circle", "root").agg(F.sum("weight").alias("weight"))
+    splits = components.groupBy("circle").agg(
         F.max(F.struct("weight", "root"))["root"].alias("main_root"),
         tiles(F.max("weight")).alias("main_tiles"),
         tiles(F.sum("weight") - F.max("weight")).alias("other_tiles"),
     )
-    undecided = Lookup.of(splits.where("other_tiles > 0"), "band", "circle").join(spread_out)
+    undecided = Lookup.of(splits.where("other_tiles > 0"), "circle").join(spread_out)
     return roots.union(compare(_seats_across_tiles(undecided)))
 
 
@@ -176,14 +207,14 @@ def _seats_across_tiles(members: DataFrame) -> DataFrame:
     is_main, others = F.col("root") == F.col("main_root"), F.col("other_tiles")
     tile = F.when(is_main, others + _tile(F.col("main_tiles"), 2)).otherwise(_tile(others, 2))
     partners = F.sequence(F.lit(0).cast("bigint"), F.when(is_main, others).otherwise(others + F.col("main_tiles")) - 1)
-    seats = members.select("band", "circle", "node", "root", tile.alias("tile"), F.explode(partners).alias("partner"))
+    seats = members.select("circle", "member", "node", "root", tile.alias("tile"), F.explode(partners).alias("partner"))
     return seats.selectExpr("*", "least(tile, partner) as host", "greatest(tile, partner) as guest")
 
 
 def _link_tiles(similarity: Similarity, rows: Iterator[tuple]) -> Iterator[tuple]:
     """Link the roots of similar nodes from two tiles, or from within one, skipping those already connected."""
-    for (band, _, host, guest), seated in groups_of(rows, 4):
-        tiles, roots, texts = zip(*sorted(seated))
+    for (_, host, guest), seated in groups_of(rows, 3):
+        tiles, roots, (band, *_), texts = zip(*sorted(seated))
         components = np.unique(roots, return_inverse=True)[1]
         if not components.any():
             continue
