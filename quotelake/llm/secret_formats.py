@@ -20,8 +20,8 @@ class SecretFormat:
     """A kind of secret.
 
     Every match of `pattern` must begin with one of `keywords`, which are ASCII; their case doesn't
-    matter, and any hex digit stands for all of them. A match counts if `is_valid` accepts its value:
-    the group named `value`, or else all of it.
+    matter, and any hex digit stands for all of them. The secret is the group named `value`, or else the
+    whole match, and counts if `is_valid` accepts it.
     """
 
     kind: str
