@@ -96,7 +96,8 @@ def _row_key() -> Column:
 
 def _texts_in_question(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """The hashes of the texts that share enough blocks with other rows to have a partner."""
-    texts = docs.select(F.xxhash64(text_bytes()), text_bytes())
+    # In a fixed order, a task that is run again settles exactly the same blocks.
+    texts = docs.select(F.xxhash64(text_bytes()).alias("text_hash"), text_bytes()).sortWithinPartitions("text_hash")
     sketched = map_rows(texts, partial(_open_blocks, similarity), "text_hash bigint, missing int, blocks array<bigint>")
     blocks = sketched.select("text_hash", "missing", F.explode("blocks").alias("block"))
     shared = blocks.withColumn("holders", F.count("*").over(Window.partitionBy("block"))).where("holders > 1")

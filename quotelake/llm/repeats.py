@@ -3,13 +3,16 @@
 1. Each task sorts the anchored suffixes (see `suffixes`) of a few megabytes of text at a time, and
    sends them to their buckets as front-coded runs.
 2. Each bucket merges its runs with a loser tree, which yields the suffixes in order together with
-   the prefix that each shares with its neighbour.
+   the prefix that each shares with its neighbour. If there are so many buckets that runs would be
+   tiny, they are first merged within ranges of buckets, and cut finer from there.
 3. Neighbours that share an anchor have a window in common wherever what they share to its right
    and to its left adds up to a window's length.
 
 Bytes decide every match; hashes only choose the anchors.
 """
 
+import math
+import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -19,11 +22,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm.frames import attach, chunks, document_key, groups_of, map_rows, read_documents, text_bytes
-from quotelake.llm.sorted_runs import CodedEntry, common_prefixes, decode_run, encode_run, merge_runs
+from quotelake.llm.sorted_runs import CodedEntry, Entry, common_prefixes, decode_run, encode_run, merge_runs
 from quotelake.llm.spans import covered, merge_spans, or_no_spans
 from quotelake.llm.suffixes import SuffixLayout, plan_layout
 
 MIN_LENGTH = 200
+MAX_FAN_OUT = 4096
+_RUNS = "task int, run binary, settled binary"
 _RUN_BYTES = 32 << 20
 _BYTES_PER_SUFFIX = 350
 _NEIGHBOURS_AT_ONCE = 8192
@@ -31,29 +36,34 @@ _NEIGHBOURS_AT_ONCE = 8192
 _NOBODY = (0, 0, -1)
 
 
-def find_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
+def find_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, fan_out: int = MAX_FAN_OUT) -> DataFrame:
     """Add `repeats`: the maximal byte ranges of `text` covered by windows that also start somewhere else.
 
     A window is `min_length` bytes of UTF-8 within one document. Its other occurrence may overlap it or
     lie in any row, so every copy of a passage counts, and so do repeated rows, whatever their ids.
-    Shorter, empty and null texts have no repeats. A column of that name is replaced.
+    Shorter, empty and null texts have no repeats. A column of that name is replaced. `fan_out`, the most
+    runs into which sorted suffixes are cut at once, doesn't affect the result.
     """
     layout = plan_layout(docs, min_length)
     texts = docs.select(document_key().alias("document"), text_bytes().alias("text")).select("document.*", "text")
-    runs = map_rows(texts, partial(_sorted_runs, layout), "bucket int, run binary, settled binary")
-    by_bucket = runs.repartitionById(layout.bucket_count, "bucket")
+    first_width, *later_widths = _range_widths(layout.bucket_count, fan_out)
+    # In a fixed order, a task that is run again sends exactly the same runs.
+    runs = map_rows(texts.sortWithinPartitions("id", "text_hash"), partial(_sorted_runs, layout, first_width), _RUNS)
+    for width in later_widths:
+        runs = map_rows(runs.repartitionById(layout.bucket_count, "task"), partial(_finer_runs, layout, width), _RUNS)
+    by_bucket = runs.repartitionById(layout.bucket_count, "task")
     found = map_rows(by_bucket, partial(_repeated_spans, layout), "id long, text_hash long, start long, end long")
     spans = merge_spans(found.select(F.struct("id", "text_hash").alias("document"), "start", "end"))
     repeats = spans.groupBy("document").agg(F.sort_array(F.collect_list("span")).alias("repeats"))
     return attach(docs, document_key(), repeats).withColumn("repeats", or_no_spans("repeats"))
 
 
-def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, fan_out: int = MAX_FAN_OUT) -> DataFrame:
     """Add `repeats` as `find_repeats` does, and `kept`, the other bytes of the text.
 
     A cut can fall inside a character, so `kept` is binary.
     """
-    return find_repeats(docs, min_length).withColumn("kept", _without(text_bytes(), F.col("repeats")))
+    return find_repeats(docs, min_length, fan_out).withColumn("kept", _without(text_bytes(), F.col("repeats")))
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,16 +77,23 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _sorted_runs(layout: SuffixLayout, rows: Iterator[tuple]) -> Iterator[tuple]:
+def _range_widths(buckets: int, fan_out: int) -> list[int]:
+    """For each exchange, how many buckets one run spans; the last is 1."""
+    levels = max(1, math.ceil(math.log(buckets, fan_out)))
+    step = math.ceil(buckets ** (1 / levels))
+    return [step**level for level in reversed(range(levels))]
+
+
+def _sorted_runs(layout: SuffixLayout, width: int, rows: Iterator[tuple]) -> Iterator[tuple]:
     """Sort suffixes into runs. Those with equal surroundings are `settled` here and sent only once."""
     suffixes = (
         (suffix, before, (doc_id, text_hash, position))
         for doc_id, text_hash, text in rows
         for suffix, before, position in layout.suffixes(text)
     )
-    anchor_length, size = layout.anchor_length, _BYTES_PER_SUFFIX + 2 * layout.min_length
+    size = _BYTES_PER_SUFFIX + 2 * layout.min_length
     for batch in chunks(suffixes, lambda _: size, _RUN_BYTES):
-        owners_of, entries, settled = defaultdict(list), defaultdict(list), []
+        owners_of, entries, settled = defaultdict(list), [], []
         for suffix, before, owner in batch:
             owners_of[suffix, before].append(owner)
         for suffix, before in sorted(owners_of):
@@ -84,10 +101,30 @@ def _sorted_runs(layout: SuffixLayout, rows: Iterator[tuple]) -> Iterator[tuple]
             if len(owners) > 1:
                 settled += [(*key, position - len(before), position + len(suffix)) for *key, position in owners]
                 owners = [_NOBODY]
-            entries[layout.bucket(suffix[:anchor_length])].append((suffix, before, owners[0]))
-        shares = np.array_split(np.array(_joined(settled), "<i8").reshape(-1, 4), len(entries))
-        for (bucket, run), share in zip(entries.items(), shares):
-            yield bucket, encode_run(run), share.tobytes()
+            entries.append((suffix, before, owners[0]))
+        yield from _cut_into_runs(entries, np.array(_joined(settled), "<i8").reshape(-1, 4), layout, width)
+
+
+def _finer_runs(layout: SuffixLayout, width: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+    for merged, settled in _merged(rows):
+        yield from _cut_into_runs((entry[1:] for entry in merged), settled, layout, width)
+
+
+def _cut_into_runs(entries: Iterable[Entry], settled: np.ndarray, layout: SuffixLayout, width: int) -> Iterator[tuple]:
+    """One run per range of `width` buckets, for any of that range's tasks. The settled spans are shared out evenly."""
+    runs, anchor_length = defaultdict(list), layout.anchor_length
+    for entry in entries:
+        runs[layout.bucket(entry[0][:anchor_length]) // width * width].append(entry)
+    for (first, run), share in zip(runs.items(), np.array_split(settled, len(runs))):
+        coded = encode_run(run)
+        yield first + zlib.crc32(coded) % min(width, layout.bucket_count - first), coded, share.tobytes()
+
+
+def _merged(rows: Iterator[tuple]) -> Iterator[tuple[Iterator[CodedEntry], np.ndarray]]:
+    """The entries of a task's runs in order, and the settled spans that came with them; nothing if it got none."""
+    for _, received in groups_of(rows, 1):
+        runs, settled = zip(*sorted(received))
+        yield merge_runs(list(map(decode_run, runs))), np.frombuffer(b"".join(settled), "<i8").reshape(-1, 4)
 
 
 def _joined(spans: list[tuple]) -> list[list[int]]:
@@ -101,10 +138,8 @@ def _joined(spans: list[tuple]) -> list[list[int]]:
 
 
 def _repeated_spans(layout: SuffixLayout, rows: Iterator[tuple]) -> Iterator[tuple]:
-    for _, received in groups_of(rows, 1):
-        for _, settled in received:
-            yield from map(tuple, np.frombuffer(settled, "<i8").reshape(-1, 4).tolist())
-        merged = merge_runs([decode_run(run) for run, _ in received])
+    for merged, settled in _merged(rows):
+        yield from (tuple(span.tolist()) for span in settled)
         for groups in chunks(_sharing_an_anchor(merged, layout.anchor_length), len, _NEIGHBOURS_AT_ONCE):
             yield from _shared_windows([entry for group in groups for entry in group], layout)
 

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quotelake.llm import repeats
-from quotelake.llm.repeats import remove_repeats, suffix_array_dedup
+from quotelake.llm.repeats import MAX_FAN_OUT, remove_repeats, suffix_array_dedup
 from quotelake.llm.sorted_runs import decode_run, encode_run, merge_runs
 from quotelake.llm.suffixes import plan_layout
 from tests import support
@@ -45,8 +45,8 @@ def test_the_sample_matches_counting_all_windows(spark, sample_dir):
     assert_same_rows(suffix_array_dedup(spark, sample_dir), expected)
 
 
-@pytest.mark.parametrize("length", [16, 200])
-def test_odd_texts_and_passages_around_the_least_length_in_many_runs(spark, length):
+@pytest.mark.parametrize(("length", "fan_out"), [(16, MAX_FAN_OUT), (200, MAX_FAN_OUT), (200, 3)])
+def test_odd_texts_and_passages_around_the_least_length_in_many_runs(spark, length, fan_out):
     dice = random.Random(length)
     sources = ["".join(dice.choices(letters, k=5 * length)) for letters in ("ab", "abcdé\x00", "éè", "abcdefgh") * 8]
 
@@ -57,7 +57,7 @@ def test_odd_texts_and_passages_around_the_least_length_in_many_runs(spark, leng
     texts = [(number, f"{passage()}{prose(number, dice.randrange(9))}{passage()}") for number in range(60)]
     texts += [(100, "q" * length), (101, "r" * (length + 1)), (102, "yz" * length), *odd_documents(12_000)]
     with support.settings(spark, NO_BROADCASTS), mock.patch.object(repeats, "_RUN_BYTES", 40_000):
-        rows = checked_rows(remove_repeats(with_clashes(documents(spark, texts), "repeats", "kept"), length))
+        rows = checked_rows(remove_repeats(with_clashes(documents(spark, texts), "repeats", "kept"), length, fan_out))
     assert len(rows) == len(texts)
     expected = by_counting_windows([row["text"] for row in rows], length)
     assert [(pairs_of(row["repeats"]), row["kept"]) for row in rows] == list(expected)
