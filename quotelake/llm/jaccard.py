@@ -1,64 +1,58 @@
-"""Grouping near-duplicate texts by an exact Jaccard join on parity sketches (see `parity_sketch`).
-
-1. The blocks of all sketches are counted. A text that has more blocks to itself than it may differ
-   in has no partner, which rules out most of a corpus.
-2. Of the other texts, equal ones become one **node**. A node that may differ in `d` blocks keeps its
-   `d + 1` rarest, and similar nodes are certain to share one of those.
-3. The nodes that share such a block join the **circle** of the first node that has it.
-4. Circles are cut into tiles of bounded size. In a tile, nodes that are not yet connected are compared
-   by Hamming distance, and then by their shingles.
-5. Tiles meet each other only for the sake of nodes outside their circle's largest component, so a huge
-   group of near copies costs linear work.
+"""Grouping near-duplicate texts by an exact Jaccard join on parity sketches.
+
+`sketch_join` puts any two similar texts into a common circle. Circles are cut into tiles of bounded
+size, and where two tiles meet, their nodes are compared by Hamming distance and then by shingles.
+
+To find the groups, nodes that are connected already need no comparison. So tiles meet each other
+only for the sake of nodes outside their circle's largest component, and a huge group of near copies
+costs linear work.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm.frames import (
-    attach,
-    chunks,
-    groups_of,
-    keep_where,
-    map_rows,
-    read_documents,
-    text_bytes,
-    with_computed,
-)
+from quotelake.llm.frames import attach, groups_of, keep_where, map_rows, read_documents, text_bytes, with_computed
 from quotelake.llm.groups import with_leaders, with_roots
 from quotelake.llm.parity_sketch import Similarity, min_differences
+from quotelake.llm.sketch_join import Candidates, find_candidates, node_of_text
 from quotelake.operators.components import connected_components
 from quotelake.operators.lookup import Lookup
 from quotelake.workspace import as_table
 
 TILE_BYTES = 2 << 20
-_BYTES_PER_NODE = 1000
-_BLOCKS_AT_ONCE = 1 << 19
-_BLOCKS_PER_ARRAY = 16
+_MEETING = ("circle", "host", "guest")
 
 
 def group_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), tile_bytes: int = TILE_BYTES
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_bytes: int = TILE_BYTES, count_links: bool = False
 ) -> DataFrame:
     """Add `component_id`, the least `doc_id` that chains of similar texts lead to, and `is_first`.
 
-    `is_first` marks the row that stands for its group, and any repeats of that row. A text without words,
-    null too, is similar to nothing and stands for itself. Null ids come after all others. Rows are grouped
-    by their whole texts alone, even if they share an id. Columns that have the two new names already are
-    replaced. `tile_bytes` doesn't affect the result.
+    `is_first` marks the row that stands for its group, and any repeats of that row. `count_links` also adds
+    `n_links`, the number of other rows with a similar text; for that, every two distinct texts of a group
+    have to be compared.
+
+    A text without words, null too, is similar to nothing and stands for itself. Null ids come after all
+    others. Rows are grouped by their whole texts alone, even if they share an id. Columns that have the
+    new names already are replaced. `tile_bytes` doesn't affect the result.
     """
-    nodes = as_table(_sketched_nodes(docs, _texts_in_question(docs, similarity), similarity))
-    links = _links(nodes, as_table(_circles(nodes)), similarity, tile_bytes)
-    groups = with_leaders(nodes.select("node", "first_id").distinct(), links)
-    found = attach(docs, _node(), groups.selectExpr("node", "component_id", "node = leader as is_first"))
+    candidates = find_candidates(docs, similarity)
+    nodes = candidates.members.select("node", "first_id", "copies").distinct()
+    groups = with_leaders(nodes, _spanning_links(candidates, similarity, tile_bytes))
+    results = ["node", "component_id", "node = leader as is_first"]
+    if count_links:
+        groups = groups.join(_link_counts(candidates, similarity, tile_bytes), "node", "left")
+        results.append("copies - 1 + coalesce(links, 0) as n_links")
     is_alone = F.isnull("is_first")
-    return found.withColumns(
+    return attach(docs, node_of_text(), groups.selectExpr(*results)).withColumns(
         {
             "component_id": F.when(is_alone, F.col("doc_id")).otherwise(F.col("component_id")),
             "is_first": is_alone | (F.col("is_first") & F.col("doc_id").eqNullSafe(F.col("component_id"))),
+            **({"n_links": F.zeroifnull("n_links")} if count_links else {}),
         }
     )
 
@@ -86,147 +80,119 @@ def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return sized.select("doc_id", "n_shingles", "component_id")
 
 
-def _node() -> Column:
-    return F.md5(text_bytes())
-
-
 def _row_key() -> Column:
     return F.concat_ws(":", "doc_id", F.xxhash64(text_bytes()))
 
 
-def _texts_in_question(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """The hashes of the texts that share enough blocks with other rows to have a partner."""
-    # In a fixed order, a task that is run again settles exactly the same blocks.
-    texts = docs.select(F.xxhash64(text_bytes()).alias("text_hash"), text_bytes()).sortWithinPartitions("text_hash")
-    sketched = map_rows(texts, partial(_open_blocks, similarity), "text_hash bigint, missing int, blocks array<bigint>")
-    blocks = sketched.select("text_hash", "missing", F.explode("blocks").alias("block"))
-    shared = blocks.withColumn("holders", F.count("*").over(Window.partitionBy("block"))).where("holders > 1")
-    counted = shared.where("text_hash is not null").groupBy("text_hash", "missing").count()
-    return counted.where("count >= missing").select("text_hash").distinct()
-
-
-def _open_blocks(similarity: Similarity, rows: Iterator[tuple]) -> Iterator[tuple]:
-    """For each sketch, the blocks not yet known to be shared, and how many of them must be for it to have a partner.
-
-    A block that repeats within a batch is settled here, and sent once without an owner. So however
-    common it is, it reaches its task only once per batch.
-    """
-
-    def sketches() -> Iterator[tuple]:
-        for text_hash, text in rows:
-            shingles = similarity.shingles(text)
-            for band, leeway in similarity.bands(len(shingles)):
-                yield text_hash, leeway, similarity.sketch(shingles, band).view(np.int64)
-
-    for batch in chunks(sketches(), lambda sketch: len(sketch[2]) + _BLOCKS_PER_ARRAY, _BLOCKS_AT_ONCE):
-        values, places, counts = np.unique(
-            np.concatenate([blocks for _, _, blocks in batch]), return_inverse=True, return_counts=True
-        )
-        yield None, None, values[counts > 1]
-        is_open, start, certain = counts[places] == 1, 0, set()
-        for text_hash, leeway, blocks in batch:
-            remaining, start = blocks[is_open[start : start + len(blocks)]], start + len(blocks)
-            if len(remaining) > leeway:
-                yield text_hash, len(remaining) - leeway, remaining
-            else:
-                certain.add(text_hash)
-        # A text that shares enough already says so by a pair of equal blocks.
-        yield from ((text_hash, 0, [text_hash] * 2) for text_hash in certain)
-
-
-def _sketched_nodes(docs: DataFrame, in_question: DataFrame, similarity: Similarity) -> DataFrame:
-    """One row, a `member`, per distinct text in question and band."""
-
-    def sketches(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for node, first_id, text in rows:
-            shingles = similarity.shingles(text)
-            for band, leeway in similarity.bands(len(shingles)):
-                yield node, first_id, text, band, leeway, similarity.sketch(shingles, band).view(np.int64)
-
-    texts = docs.select("doc_id", text_bytes().alias("text"), F.xxhash64(text_bytes()).alias("text_hash"))
-    copies = Lookup.of(in_question, "text_hash").join(texts).groupBy(F.md5("text"))
-    distinct = copies.agg(F.min("doc_id"), F.first("text"))
-    schema = "node string, first_id bigint, text binary, band int, leeway int, blocks array<bigint>"
-    return map_rows(distinct, sketches, schema).withColumn("member", F.monotonically_increasing_id())
-
-
-def _circles(nodes: DataFrame) -> DataFrame:
-    """The `circle`s to which each member belongs by its rarest blocks, with its `weight` in a tile."""
-    blocks = nodes.select("member", F.explode("blocks").alias("block"))
-    holders = blocks.groupBy("block").agg(F.count("*").alias("holders"), F.min("member").alias("circle"))
-    shared = Lookup.of(holders.where("holders > 1"), "block").join_salted(blocks)
-    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "circle")))["circle"]
-    weight = (F.octet_length("text") + _BYTES_PER_NODE).alias("weight")
-    members = nodes.select("member", "node", weight, (F.size("blocks") - F.col("leeway")).alias("min_shared"))
-    ranked = shared.groupBy("member").agg(by_rarity.alias("circles")).join(members, "member")
-    # The blocks that a node has to itself are the rarest of all, and use up part of its prefix.
-    prefix = F.slice("circles", 1, F.greatest(F.size("circles") - F.col("min_shared") + 1, F.lit(0)))
-    return ranked.select(F.explode(F.array_distinct(prefix)).alias("circle"), "member", "node", "weight")
-
-
-def _links(nodes: DataFrame, circles: DataFrame, similarity: Similarity, tile_bytes: int) -> DataFrame:
+def _spanning_links(candidates: Candidates, similarity: Similarity, tile_bytes: int) -> DataFrame:
     """Enough links between similar nodes to connect all that are connected at all."""
 
     def compare(seats: DataFrame) -> DataFrame:
-        meeting = ("circle", "host", "guest")
-        by_member = seats.groupBy("member").agg(F.collect_list(F.struct(*meeting, "tile", "root")).alias("seats"))
-        seated = Lookup.of(by_member, "member").join(nodes.select("member", "band", "text"))
-        gathered = seated.select(F.inline("seats"), "band", "text").repartition(*meeting).sortWithinPartitions(*meeting)
-        return map_rows(gathered, partial(_link_tiles, similarity), "node string, root string")
-
-    def tiles(weight: Column) -> Column:
-        return F.ceil(weight / tile_bytes)
+        seated = _meetings(seats, "root", candidates.members.select("member", "band", "text"))
+        return map_rows(seated, partial(_link_strangers, similarity), "node string, root string")
 
-    sizes = circles.groupBy("circle").agg(tiles(F.sum("weight")).alias("tiles"), F.count("*").alias("members"))
-    members = Lookup.of(sizes.where("members > 1"), "circle").join(circles)
+    members = _with_tile_count(candidates.circles, tile_bytes)
     # A node sits in two tiles, which ties the tiles of a large group together.
     two_tiles = F.array_distinct(F.array(*(_tile(F.col("tiles"), draw) for draw in range(2))))
-    within = members.select("circle", "member", "node", F.explode(two_tiles).alias("tile"))
-    links = compare(within.selectExpr("*", "node as root", "tile as host", "tile as guest"))
+    links = compare(members.withColumn("tile", F.explode(two_tiles)).selectExpr("*", "tile as partner", "node as root"))
     spread_out = members.where("tiles > 1")
     if spread_out.isEmpty():
         return links
-
     roots = connected_components(links)
-    spread_out = as_table(with_roots(spread_out.drop("tiles"), roots))
-    components = spread_out.groupBy("circle", "root").agg(F.sum("weight").alias("weight"))
-    splits = components.groupBy("circle").agg(
-        F.max(F.struct("weight", "root"))["root"].alias("main_root"),
-        tiles(F.max("weight")).alias("main_tiles"),
-        tiles(F.sum("weight") - F.max("weight")).alias("other_tiles"),
-    )
-    undecided = Lookup.of(splits.where("other_tiles > 0"), "circle").join(spread_out)
-    return roots.union(compare(_seats_across_tiles(undecided)))
+    return roots.union(compare(_seats_across_tiles(as_table(with_roots(spread_out, roots)), tile_bytes)))
+
+
+def _link_counts(candidates: Candidates, similarity: Similarity, tile_bytes: int) -> DataFrame:
+    """For each node, the rows of all the other nodes that are similar to it, as `links`."""
+    memberships = candidates.circles.groupBy("member").agg(F.collect_list("circle").alias("circles"))
+    members = _with_tile_count(candidates.circles, tile_bytes).join(memberships, "member")
+    seats = members.select("*", _tile(F.col("tiles"), 0).alias("tile"), _partners(F.col("tiles")))
+    seated = _meetings(seats, "circles", candidates.members.select("member", "node", "copies", "band", "text"))
+    counts = map_rows(seated, partial(_count_links, similarity), "node string, links bigint")
+    return counts.groupBy("node").agg(F.sum("links").alias("links"))
+
+
+def _with_tile_count(circles: DataFrame, tile_bytes: int) -> DataFrame:
+    sizes = circles.groupBy("circle").agg(F.ceil(F.sum("weight") / tile_bytes).alias("tiles"), F.count("*").alias("n"))
+    return Lookup.of(sizes.where("n > 1").drop("n"), "circle").join(circles)
 
 
 def _tile(count: Column, draw: int) -> Column:
     return F.pmod(F.xxhash64("node", "circle", F.lit(draw)), count)
 
 
-def _seats_across_tiles(members: DataFrame) -> DataFrame:
-    """Let every tile outside a circle's main component meet itself and all other tiles."""
+def _partners(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), count - 1)).alias("partner")
+
+
+def _seats_across_tiles(members: DataFrame, tile_bytes: int) -> DataFrame:
+    """Tile each circle anew, so that every tile outside its main component meets itself and all other tiles."""
+    components = members.groupBy("circle", "root").agg(F.sum("weight").alias("weight"))
+    splits = components.groupBy("circle").agg(
+        F.max(F.struct("weight", "root"))["root"].alias("main_root"),
+        F.ceil(F.max("weight") / tile_bytes).alias("main_tiles"),
+        F.ceil((F.sum("weight") - F.max("weight")) / tile_bytes).alias("other_tiles"),
+    )
     is_main, others = F.col("root") == F.col("main_root"), F.col("other_tiles")
     tile = F.when(is_main, others + _tile(F.col("main_tiles"), 2)).otherwise(_tile(others, 2))
-    partners = F.sequence(F.lit(0).cast("bigint"), F.when(is_main, others).otherwise(others + F.col("main_tiles")) - 1)
-    seats = members.select("circle", "member", "node", "root", tile.alias("tile"), F.explode(partners).alias("partner"))
-    return seats.selectExpr("*", "least(tile, partner) as host", "greatest(tile, partner) as guest")
+    partners = _partners(F.when(is_main, others).otherwise(others + F.col("main_tiles")))
+    return Lookup.of(splits.where("other_tiles > 0"), "circle").join(members).select("*", tile.alias("tile"), partners)
+
+
+def _meetings(seats: DataFrame, brought: str, members: DataFrame) -> DataFrame:
+    """Bring together the seats of each `tile` and `partner`, with their column `brought` and those of `members`."""
+    paired = seats.withColumns({"host": F.least("tile", "partner"), "guest": F.greatest("tile", "partner")})
+    by_member = paired.groupBy("member").agg(F.collect_list(F.struct(*_MEETING, "tile", brought)).alias("seats"))
+    seated = Lookup.of(by_member, "member").join(members).select(F.inline("seats"), *members.columns[1:])
+    return seated.repartition(*_MEETING).sortWithinPartitions(*_MEETING)
 
 
-def _link_tiles(similarity: Similarity, rows: Iterator[tuple]) -> Iterator[tuple]:
-    """Link the roots of similar nodes from two tiles, or from within one, skipping those already connected."""
-    for (_, host, guest), seated in groups_of(rows, 3):
+class _Meeting:
+    """The texts of two tiles, the host's first, or of one tile that meets itself."""
+
+    def __init__(self, similarity: Similarity, band: int, texts: Sequence[bytes], hosts: int, is_one_tile: bool):
+        self._similarity, self._is_one_tile, self.hosts = similarity, is_one_tile, range(hosts)
+        self._sets = [similarity.shingles(text) for text in texts]
+        self._sketches = np.array([similarity.sketch(shingles, band) for shingles in self._sets])
+        self.sizes = np.array(list(map(len, self._sets)))
+
+    def guests_of(self, node: int) -> np.ndarray:
+        return np.arange(node + 1 if self._is_one_tile else len(self.hosts), len(self.sizes))
+
+    def near(self, node: int, others: np.ndarray) -> list[int]:
+        """Those of `others` whose sketches don't rule out a link."""
+        differences = min_differences(self._sketches[node], self._sketches[others])
+        return others[self._similarity.allows(self.sizes[node] + self.sizes[others], differences)].tolist()
+
+    def links(self, node: int, other: int) -> bool:
+        return self._similarity.links(self._sets[node], self._sets[other])
+
+
+def _link_strangers(similarity: Similarity, rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Link the roots of similar nodes, skipping those that are connected already."""
+    for (_, host, guest), seated in groups_of(rows, len(_MEETING)):
         tiles, roots, (band, *_), texts = zip(*sorted(seated))
         components = np.unique(roots, return_inverse=True)[1]
         if not components.any():
             continue
-        sets = [similarity.shingles(text) for text in texts]
-        sizes, sketches = np.array(list(map(len, sets))), np.array([similarity.sketch(one, band) for one in sets])
-        hosts = tiles.count(host)
-        for node in range(hosts):
-            first = node + 1 if host == guest else hosts
-            strangers = first + np.flatnonzero(components[first:] != components[node])
-            differences = min_differences(sketches[node], sketches[strangers])
-            for other in strangers[similarity.allows(sizes[node] + sizes[strangers], differences)].tolist():
-                if components[other] != components[node] and similarity.links(sets[node], sets[other]):
+        meeting = _Meeting(similarity, band, texts, tiles.count(host), host == guest)
+        for node in meeting.hosts:
+            guests = meeting.guests_of(node)
+            for other in meeting.near(node, guests[components[guests] != components[node]]):
+                if components[other] != components[node] and meeting.links(node, other):
                     components[components == components[other]] = components[node]
                     yield roots[node], roots[other]
+
+
+def _count_links(similarity: Similarity, rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Count each link once: in the band of the smaller set, and there in the first circle that holds both."""
+    for (circle, host, guest), seated in groups_of(rows, len(_MEETING)):
+        tiles, circles, nodes, copies, (band, *_), texts = zip(*sorted(seated))
+        meeting, links = _Meeting(similarity, band, texts, tiles.count(host), host == guest), [0] * len(nodes)
+        for node in meeting.hosts:
+            guests, own_circles = meeting.guests_of(node), set(circles[node])
+            for other in meeting.near(node, guests[np.minimum(meeting.sizes[guests], meeting.sizes[node]) <= band]):
+                if min(own_circles.intersection(circles[other])) == circle and meeting.links(node, other):
+                    links[node] += copies[other]
+                    links[other] += copies[node]
+        yield from ((node, count) for node, count in zip(nodes, links) if count)

@@ -19,7 +19,7 @@ def shingles_of(text):
     return {tuple(words[start : start + 4]) for start in range(max(len(words) - 3, 1))} if words else set()
 
 
-def by_comparing_all_pairs(rows):
+def links_among_all_pairs(rows):
     def is_link(one, other):
         if not one or 100 * min(len(one), len(other)) < 85 * max(len(one), len(other)):
             return False
@@ -27,7 +27,7 @@ def by_comparing_all_pairs(rows):
         return 100 * common >= 85 * (len(one) + len(other) - common)
 
     sets = [shingles_of(row["text"]) for row in rows]
-    return components(len(rows), ((a, b) for a, b in combinations(range(len(rows)), 2) if is_link(sets[a], sets[b])))
+    return [(a, b) for a, b in combinations(range(len(rows)), 2) if is_link(sets[a], sets[b])]
 
 
 def numbered_words(name, count):
@@ -42,7 +42,7 @@ def test_the_sample_matches_comparing_all_pairs(spark, sample_dir):
             "n_shingles": len(shingles_of(row["text"])),
             "component_id": min(docs[member]["doc_id"] for member in group),
         }
-        for row, group in zip(docs, by_comparing_all_pairs(docs))
+        for row, group in zip(docs, components(len(docs), links_among_all_pairs(docs)))
     ]
     assert_same_rows(ngram_jaccard_join(spark, sample_dir), expected)
 
@@ -66,9 +66,11 @@ def test_families_around_the_threshold_and_odd_rows(spark, tile_bytes, joins):
     docs = [*zip(dice.sample(range(len(texts)), len(texts)), texts), *odd_documents(8_000)]
     with support.settings(spark, joins):
         clashing = with_clashes(documents(spark, docs), "component_id", "is_first")
-        rows = checked_rows(group_near_duplicates(clashing, Similarity(4, 85), tile_bytes))
+        rows = checked_rows(group_near_duplicates(clashing, Similarity(4, 85), tile_bytes, count_links=True))
     assert len(rows) == len(docs)
-    for row, group in zip(rows, by_comparing_all_pairs(rows)):
+    links = links_among_all_pairs(rows)
+    assert [row["n_links"] for row in rows] == np.bincount(np.ravel(links), minlength=len(rows)).tolist()
+    for row, group in zip(rows, components(len(rows), links)):
         assert row["component_id"] == least(rows[member]["doc_id"] for member in group)
         firsts = {(rows[member]["doc_id"], rows[member]["text"]) for member in group if rows[member]["is_first"]}
         assert [doc_id for doc_id, _ in firsts] == [row["component_id"]]
