@@ -16,6 +16,8 @@ _LOWER, _UPPER, _DIGIT, _SPACE, _PUNCTUATION, _SYMBOL = _CLASSES = range(6)
 _PROSE_MARKS = ".,;:'\"()-?¿«»‘’“”–—。、，"
 _SENTENCE_ENDS = (".", "?", "!", '"', "”", "。")
 _SHORT_WORD = 3
+# Any text repeats its words if it is long enough, so distinct words are counted per stretch of this many.
+_STRETCH = 200
 _BASIC_PLANE = 0x10000
 
 
@@ -62,6 +64,7 @@ def _measure(classes: np.ndarray, text: str) -> tuple[Statistics]:
     characters = np.bincount(kinds, minlength=len(_CLASSES)).tolist()
     words, lines = text.split(), [line for line in map(str.strip, text.splitlines()) if line]
     vocabulary = Counter(words)
+    distinct = sum(len(set(words[start : start + _STRETCH])) for start in range(0, len(words), _STRETCH))
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     letters = characters[_LOWER] + characters[_UPPER]
     n_characters, n_words, n_lines = len(text) or 1, len(words) or 1, len(lines) or 1
@@ -70,7 +73,7 @@ def _measure(classes: np.ndarray, text: str) -> tuple[Statistics]:
         mean_word_length=(len(text) - characters[_SPACE]) / n_words,
         words_per_line=len(words) / n_lines,
         short_word_share=np.count_nonzero(lengths <= _SHORT_WORD) / n_words,
-        distinct_word_share=len(vocabulary) / n_words,
+        distinct_word_share=distinct / n_words,
         vocabulary_growth=math.log1p(len(vocabulary)) / math.log1p(n_words),
         top_word_share=max(vocabulary.values(), default=0) / n_words,
         stutter_share=sum(map(operator.eq, words, words[1:])) / n_words,

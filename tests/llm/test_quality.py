@@ -70,6 +70,12 @@ def test_statistics_of_a_short_text(spark):
     assert {name: found[name] for name in expected} == pytest.approx(expected)
 
 
+def test_length_alone_does_not_make_a_text_look_repetitive(spark):
+    rows = rows_of(with_statistics(documents(spark, [(1, prose(1, 400)), (2, prose(2, 100_000))])))
+    short, long = (row["statistics"]["distinct_word_share"] for row in rows)
+    assert long == pytest.approx(short, abs=0.05)
+
+
 def test_a_conjunction_is_found_and_compiled(spark):
     features = dict(zip("abcd", np.random.default_rng(1).random((4, 2_000))))
     labels = ((features["a"] > 0.6) & (features["b"] <= 0.5)).astype(float)
