@@ -21,7 +21,7 @@ _DEFAULTS = {
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the settings that suit these jobs; `settings` take precedence.
 
-    Any other session works too. The library itself changes no setting for good.
+    Any other session works too. The quote jobs change no setting for good.
     """
     return SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
