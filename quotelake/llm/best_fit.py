@@ -1,13 +1,13 @@
-"""Best-fit-decreasing bin packing in bulk-synchronous rounds.
+"""Bulk-synchronous best-fit-decreasing bin packing.
 
-A round range-sorts the waiting pieces and the gaps of the open sequences together, largest first.
-Read in that order, gaps go onto a stack and every piece takes the top one: its successor, the
-tightest gap that no piece of higher rank has claimed. The stack is never built. Its depth is a
+A superstep range-sorts the waiting pieces and the gaps of the open sequences together, largest
+first. Read in that order, gaps go onto a stack and every piece takes the top one: its successor,
+the tightest gap that no piece of higher rank has claimed. The stack is never built. Its depth is a
 prefix sum, which each task continues from a summary of the ranges before its own, and a piece
 belongs to the gap that came last at its depth. The largest pieces without a gap open new
-sequences, the gaps shrink, and the other pieces wait for the next round.
+sequences, the gaps shrink, and the other pieces wait for the next superstep.
 
-The number of rounds depends on the spread of the lengths, not on the number of pieces.
+The number of supersteps depends on the spread of the lengths, not on the number of pieces.
 """
 
 import math
@@ -25,7 +25,7 @@ from quotelake.workspace import as_table
 
 @dataclass(frozen=True)
 class _Sweep:
-    """What the tasks of a round need to know about each other's ranges."""
+    """What the tasks of a superstep need to know about each other's ranges."""
 
     starts: list[dict]
     lowest_level: int
@@ -97,7 +97,7 @@ def _match(ordered: DataFrame, sweep: _Sweep) -> DataFrame:
 def _openings(sweep: _Sweep, capacity: int) -> tuple[int, int]:
     """How many of the largest unmatched pieces go into each new sequence, and how many sequences are opened.
 
-    Room is made only for pieces that can't fit what this round leaves of a gap. Large pieces are taken
+    Room is made only for pieces that can't fit what the sweep leaves of a gap. Large pieces are taken
     class by class (halves, thirds, ...), so that smaller ones remain to fill the gaps beside them.
     Small pieces waste little, and their classes may be ever wider.
     """

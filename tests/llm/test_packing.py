@@ -67,7 +67,8 @@ def test_odd_documents_come_back_whole_from_their_sequences(spark, exact_ids):
     pieces = tokenize_into_pieces(with_clashes(documents(spark, odd_documents()), "length", "ids"))
     packed = pack_pieces(with_clashes(pieces, "sequence_id", "offset", "_piece_id", "size"))
     rows = checked_rows(packed)
-    assert bag(rows, "doc_id", "piece", "start", "length", "ids") == Counter(expected_pieces(odd_documents(), exact_ids))
+    expected = Counter(expected_pieces(odd_documents(), exact_ids))
+    assert bag(rows, "doc_id", "piece", "start", "length", "ids") == expected
     sequences = sequences_of(rows, 2048)
     assert {row["sequence_id"]: (row["ids"], row["doc_ids"]) for row in rows_of(assemble_sequences(packed))} == {
         number: (b"".join(row["ids"] for row in inside), [row["doc_id"] for row in inside])

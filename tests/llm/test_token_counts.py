@@ -42,7 +42,7 @@ def test_the_sample_matches_encoding_whole_texts_before_and_after(spark, sample_
 
 @settings(deadline=None, max_examples=300)
 @given(TEXTS, st.integers(1, 6), st.data())
-def test_counts_stay_exact_over_rounds_of_edits(encoder, exact_count, text, leaf_length, data):
+def test_counts_stay_exact_over_successive_edits(encoder, exact_count, text, leaf_length, data):
     tree = TokenTree.of(text, encoder, leaf_length)
     for _ in range(3):
         cuts = sorted(data.draw(st.lists(st.integers(0, len(text)), max_size=6)))
