@@ -43,19 +43,15 @@ class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`.
 
     For a plain byte-level BPE, ordinary texts are merged by tiktoken from the same vocabulary, which
-    is five times as fast. The vocabulary is broadcast, so workers need no copy of the file and load it once.
+    is five times as fast. The file is broadcast, and each worker builds an engine once, when it needs it.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_path: str | None = None):
         definition = Path(tokenizer_path or default_tokenizer_path()).read_text(encoding="utf-8")
-        parts, tokenizer = json.loads(definition), Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        parts = json.loads(definition)
         self.is_byte_level = _is_plain_byte_level(parts)
         self._added = [token["content"] for token in parts["added_tokens"]]
-        self._tokenizer = spark.sparkContext.broadcast(tokenizer)
-        if self.is_byte_level:
-            self._fast = spark.sparkContext.broadcast(_as_tiktoken(parts["model"]["vocab"], self._added))
+        self._shared = spark.sparkContext.broadcast((definition, {}))
 
     def ids(self, text: str) -> list[int]:
         """The token ids of `text`."""
@@ -63,12 +59,17 @@ class Encoder:
 
     def encoder_for(self, text: str) -> Callable[[str], list[int]]:
         """The quickest function that gives the right ids for `text` and for any part of it."""
-        if not self.is_byte_level or _UNSETTLED.search(text) or _has_long_run(text):
-            return self._exact_ids
-        return self._exact_ids if any(token in text for token in self._added) else self._fast.value.encode_ordinary
+        is_odd = _UNSETTLED.search(text) or _has_long_run(text) or any(token in text for token in self._added)
+        return self._engine(_as_tiktoken).encode_ordinary if self.is_byte_level and not is_odd else self._exact_ids
 
     def _exact_ids(self, text: str) -> list[int]:
-        return self._tokenizer.value.encode(text, add_special_tokens=False).ids
+        return self._engine(_as_tokenizer).encode(text, add_special_tokens=False).ids
+
+    def _engine(self, build: Callable):
+        definition, engines = self._shared.value
+        if build.__name__ not in engines:
+            engines[build.__name__] = build(definition)
+        return engines[build.__name__]
 
 
 def cut_at_boundaries(text: str, min_length: int) -> list[str]:
@@ -101,7 +102,16 @@ def _is_plain_byte_level(parts: dict) -> bool:
     return not any(extras) and merged == sorted(merged)
 
 
-def _as_tiktoken(vocabulary: dict[str, int], added: list[str]) -> tiktoken.Encoding:
+def _as_tokenizer(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def _as_tiktoken(definition: str) -> tiktoken.Encoding:
+    parts = json.loads(definition)
+    vocabulary, added = parts["model"]["vocab"], {token["content"] for token in parts["added_tokens"]}
     others = sorted(set(range(0x100)) - set(_PRINTABLE_BYTES))
     to_bytes = {0x100 + place: byte for place, byte in enumerate(others)}
     ranks = {word.translate(to_bytes).encode("latin-1"): rank for word, rank in vocabulary.items() if word not in added}
