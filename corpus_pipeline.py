@@ -1,20 +1,25 @@
 """From raw documents to packed training sequences. This module belongs to `quotelake.llm`.
 
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
+
 Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the tables `documents`,
 `labels` and `benchmark`. All stages but the last return the columns of the documents, whatever else
 these have. Null texts count as empty, null ids are carried along, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm.decontamination import drop_contaminated
 from quotelake.llm.frames import read_documents, scan
 from quotelake.llm.jaccard import drop_near_duplicates
-from quotelake.llm.packing import pack_pieces, tokenize_into_pieces, with_checksum
+from quotelake.llm.packing import assemble_sequences, pack_pieces, tokenize_into_pieces, with_checksum
 from quotelake.llm.parity_sketch import Similarity
 from quotelake.llm.quality import drop_low_quality, train_quality_model, training_labels
 from quotelake.llm.secrets import redact_secrets
+from quotelake.session import build_session
 from quotelake.workspace import as_table
 
 
@@ -61,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = as_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and store one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session("corpus pipeline"), args.tables)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
