@@ -77,8 +77,8 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
 
 
 def _row_hash(rows: DataFrame) -> Column:
-    """A hash of all columns but those with maps, which Spark doesn't hash."""
-    names = (name.replace("`", "``") for name, kind in rows.dtypes if "map<" not in kind)
+    """A hash of all columns but those with maps or variants, which Spark doesn't hash."""
+    names = (name.replace("`", "``") for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
     return F.xxhash64(*(f"`{name}`" for name in names))
 
 

@@ -1,10 +1,10 @@
 """Dropping repeats from a stream."""
 
-from collections.abc import Iterable, Iterator
-
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def first_seen(stream: DataFrame, identity: str) -> DataFrame:
@@ -12,10 +12,11 @@ def first_seen(stream: DataFrame, identity: str) -> DataFrame:
 
     In a stream, `dropDuplicates` sends every copy to the one task that holds its state, so a flood
     of resends would hold up the batch. Each task therefore first drops the repeats among its own rows.
+    Only the identities pass through Python.
     """
 
-    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(batch[identity].unique(), value_set=batch[identity]))
+    @F.arrow_udf("boolean")
+    def is_first(identities: pa.Array) -> pa.Array:
+        return pa.array(pc.index_in(identities, value_set=identities).to_numpy() == np.arange(len(identities)))
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([identity])
+    return stream.where(is_first.asNondeterministic()(identity)).dropDuplicates([identity])

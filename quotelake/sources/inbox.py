@@ -15,7 +15,7 @@ from typing import Protocol
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -93,12 +93,12 @@ class InboxFolder:
         expand = partial(_entries_of, task_folder(spark, self.path))
         folders, levels = spark.range(1, numPartitions=1).selectExpr("'' as location"), []
         while True:
-            found = Observation()
             entries = folders.mapInArrow(expand, "location string, modified_at timestamp_ltz, is_file boolean")
-            levels.append(as_table(entries.observe(found, F.count_if(~F.col("is_file")).alias("folders"))))
-            if not found.get["folders"]:
+            levels.append(as_table(entries))
+            subfolders = levels[-1].where("not is_file").select("location")
+            if subfolders.isEmpty():
                 return self._identify(reduce(DataFrame.union, levels).where("is_file").drop("is_file"))
-            folders = over_all_cores(levels[-1].where("not is_file").select("location"), "location")
+            folders = over_all_cores(subfolders, "location")
 
     def read(self, listed: DataFrame) -> DataFrame:
         """Add `file_text` to the eligible files among rows of `listing`.

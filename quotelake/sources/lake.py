@@ -1,6 +1,5 @@
 """The JSON lake: one object per line, in a folder or archived in a table of files."""
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -38,7 +37,7 @@ class LakeFolder:
         """A query for the `line`s of the committed files, and whether each `is_backfilled`."""
         uri = Folder(spark, self.path).uri
         # Given a pattern, even one that fits this folder alone, Spark lists the files and ignores the commit log.
-        pattern = re.sub("(.)$", r"[\1]", uri)
+        pattern = f"{uri}*" if uri.endswith("/") else f"{uri[:-1]}[{uri[-1]}]"
         return f"""
             SELECT value AS line, false AS is_backfilled FROM text.{identifier(uri)} WITH ('lineSep' = '\\n')
             WHERE NOT startswith(_metadata.file_name, '{_BACKFILLED}')

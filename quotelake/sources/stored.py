@@ -29,7 +29,7 @@ MAX_WRITES_PER_TIER = 15
 
 # A write of this tier holds thousands of batches. Merging on would hold up a stream for too long.
 _LAST_TIER = 3
-_ROWS_PER_PAGE = 1_000
+_ROWS_PER_PAGE = 128
 _VERSION = "_version"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 

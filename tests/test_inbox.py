@@ -136,7 +136,8 @@ def test_a_running_relay_finds_new_files_by_itself(spark, tmp_path):
 @pytest.mark.parametrize("nesting", [1, 40])
 def test_relayed_records_keep_their_numbers_as_written(spark, tmp_path, nesting):
     inner = '{"a": [' * nesting + "1.10" + "]}" * nesting
-    text = f'[\n {{"Big": 1e400,\n  "Fine": 12345678901234.123456789012}},\n {{"N}}\\"": "{{\\\\", "In": {inner}}}, {{}}]'
+    records = ['{"Big": 1e400,\n  "Fine": 12345678901234.123456789012}', r'{"N}\"": "{\\", "In": ' + inner + "}", "{}"]
+    text = "[\n " + ",\n ".join(records) + "]"
     relay(spark, fill(tmp_path / "inbox", {"1.json": text.encode()}), tmp_path).awaitTermination()
     found = [json.loads(value, parse_float=Decimal) for value in published(spark, tmp_path, "msg_value")]
     assert found == json.loads(text, parse_float=Decimal)

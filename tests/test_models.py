@@ -65,7 +65,8 @@ def test_similar_coins(spark, archive_dir):
     matrix = profile_matrix(archive_dir)
     unit = matrix.div(np.linalg.norm(matrix, axis=1), axis=0)
     true = unit @ unit.T - 9 * np.eye(len(unit))
-    found = table_of(profiles.approx_similar_coins(spark, archive_dir)).sort_values(["coin", "similarity"], ascending=False)
+    found = table_of(profiles.approx_similar_coins(spark, archive_dir))
+    found = found.sort_values(["coin", "similarity"], ascending=False)
     assert list(found.place) == [1, 2, 3, 4, 5] * len(matrix)
     assert np.allclose(found.similarity, [true.at[pair] for pair in zip(found.coin, found.neighbour)], atol=1e-9)
     assert np.mean(found.similarity >= [true[coin].nlargest(5).min() - 1e-9 for coin in found.coin]) >= 0.85
