@@ -23,7 +23,7 @@ from quotelake.operators.components import connected_components
 from quotelake.operators.lookup import Lookup
 from quotelake.workspace import as_table
 
-TILE_BYTES = 2 << 20
+TILE_BYTES = 4 << 20
 _MEETING = ("circle", "host", "guest")
 
 
