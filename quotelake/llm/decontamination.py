@@ -70,8 +70,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report for every document how many of its words repeat ten words of the benchmark, and from which items."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
-    found = find_contamination(docs, scan(spark, data_dir, "benchmark"))
-    return with_computed(found, lambda text: (len(_words(text)),), "n_words bigint", text_bytes()).select(
+    # Counted first, the texts stay out of the join that brings the leaks back.
+    counted = with_computed(docs, lambda text: (len(_words(text)),), "n_words bigint", text_bytes())
+    return find_contamination(counted, scan(spark, data_dir, "benchmark")).select(
         "doc_id",
         "n_words",
         covered(F.col("leaks")).alias("n_hit"),

@@ -1,6 +1,9 @@
 """Made-up documents, and the odd rows that every operator must take."""
 
+import contextlib
+import io
 import random
+import re
 from collections import Counter
 
 import pyarrow as pa
@@ -89,5 +92,12 @@ def least(ids):
     return min((value for value in ids if value is not None), default=None)
 
 
+def text_shuffles(result):
+    """How many joins and aggregations of a plan have to shuffle the column `text`."""
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        result.explain("formatted")
+    return len(re.findall(r"Exchange\nInput.*\btext#.*\nArguments.*ENSURE_REQUIREMENTS", plan.getvalue()))
+
+
 def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()

@@ -1,10 +1,20 @@
 import hashlib
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from quotelake.llm.decontamination import benchmark_decontamination, drop_contaminated, find_contamination
-from tests.llm.corpus import checked_rows, documents, odd_documents, pairs_of, prose, runs_of, with_clashes
+from tests.llm.corpus import (
+    bag,
+    checked_rows,
+    documents,
+    odd_documents,
+    pairs_of,
+    prose,
+    runs_of,
+    text_shuffles,
+    with_clashes,
+)
 from tests.support import NO_BROADCASTS, assert_same_rows, settings, table_rows
 
 ITEMS = "item_id bigint, text string"
@@ -78,6 +88,21 @@ def test_short_repetitive_and_odd_items_and_documents(spark):
         assert (pairs_of(row["leaks"]), row["item_ids"]) == (runs_of(hit), item_ids)
 
 
+def test_the_report_shuffles_no_text_even_without_broadcasts(spark, sample_dir):
+    with settings(spark, NO_BROADCASTS):
+        assert text_shuffles(benchmark_decontamination(spark, sample_dir)) == 0
+
+
+def test_only_the_rows_that_quote_an_item_are_dropped(spark):
+    items = [(1, prose("one", 60)), (None, prose("repeated", 60)), (2, prose("nameless", 60))]
+    judge, rows = by_trying_all_windows(items), [*odd_documents(500), (9001, "")]
+    with settings(spark, NO_BROADCASTS):
+        docs = with_clashes(documents(spark, rows), "count")
+        kept = checked_rows(drop_contaminated(docs, spark.createDataFrame(items, ITEMS)))
+    assert len(kept) == len(rows) - 4
+    assert bag(kept, "doc_id", "text", "count") == Counter((*row, "count") for row in rows if not judge(row[1])[0])
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, [(1, "a b")]), spark.createDataFrame([], ITEMS)).count() == 1
     assert drop_contaminated(documents(spark, []), spark.createDataFrame([(1, "a b")], ITEMS)).count() == 0
