@@ -46,14 +46,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     its id. Rows with one `item_id` count as one item, and an item with a null id causes leaks but isn't
     listed. Columns that have the two new names already are replaced.
     """
-    items = benchmark.select(F.col("item_id").cast("string"), text_bytes())
-    tests = as_table(map_rows(items, partial(_test_seeds, window), f"item_id string, needed int, span int, {_SEED}"))
-    spans = [row.span for row in tests.select("span").distinct().collect()]
-    sieve = Sieve(tests.select("fingerprint"), _SIEVE_BITS)
-    texts = docs.select(document_key().alias("document"), text_bytes())
-    schema = f"document struct<id: bigint, text_hash: bigint>, position bigint, length int, span int, {_SEED}"
-    probes = map_rows(texts, partial(_training_seeds, window, spans, sieve), schema)
-    leaks = merge_spans(_extended_hits(probes, tests), F.collect_set("item_id").alias("item_ids"))
+    leaks = merge_spans(_hits(docs, benchmark, window), F.collect_set("item_id").alias("item_ids"))
     by_document = leaks.groupBy("document").agg(
         F.sort_array(F.collect_list("span")).alias("leaks"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
@@ -64,7 +57,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Keep the documents that repeat no window of `benchmark`, with their columns unchanged."""
-    return keep_where(docs, lambda rows: find_contamination(rows, benchmark, window), "size(leaks) = 0")
+
+    def marked(rows: DataFrame) -> DataFrame:
+        return attach(rows, document_key(), _hits(rows, benchmark, window).groupBy("document").count())
+
+    return keep_where(docs, marked, "count is null")
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +79,17 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _hits(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+    """The ranges `start`..`end` of the words of each `document` that repeat windows of `item_id`; they may overlap."""
+    items = benchmark.select(F.col("item_id").cast("string"), text_bytes())
+    tests = as_table(map_rows(items, partial(_test_seeds, window), f"item_id string, needed int, span int, {_SEED}"))
+    spans = [row.span for row in tests.select("span").distinct().collect()]
+    sieve = Sieve(tests.select("fingerprint"), _SIEVE_BITS)
+    texts = docs.select(document_key().alias("document"), text_bytes())
+    schema = f"document struct<id: bigint, text_hash: bigint>, position bigint, length int, span int, {_SEED}"
+    return _extended_hits(map_rows(texts, partial(_training_seeds, window, spans, sieve), schema), tests)
+
+
 def _words(text: bytes) -> list[bytes]:
     return text.translate(_WORD_BYTES).split()
 
