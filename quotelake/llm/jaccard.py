@@ -75,9 +75,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose sets of 4-word shingles have a Jaccard index of 0.85 or more."""
     similarity = Similarity(words=4, percent=85)
-    groups = group_near_duplicates(read_documents(spark, data_dir).select("doc_id", "text"), similarity)
-    sized = with_computed(groups, lambda text: (len(similarity.shingles(text)),), "n_shingles bigint", text_bytes())
-    return sized.select("doc_id", "n_shingles", "component_id")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    # Measured first, the texts stay out of the join that brings the groups back.
+    sized = with_computed(docs, lambda text: (len(similarity.shingles(text)),), "n_shingles bigint", text_bytes())
+    return group_near_duplicates(sized, similarity).select("doc_id", "n_shingles", "component_id")
 
 
 def _row_key() -> Column:
