@@ -40,21 +40,7 @@ def group_near_duplicates(
     others. Rows are grouped by their whole texts alone, even if they share an id. Columns that have the
     new names already are replaced. `tile_bytes` doesn't affect the result.
     """
-    candidates = find_candidates(docs, similarity)
-    nodes = candidates.members.select("node", "first_id", "copies").distinct()
-    groups = with_leaders(nodes, _spanning_links(candidates, similarity, tile_bytes))
-    results = ["node", "component_id", "node = leader as is_first"]
-    if count_links:
-        groups = groups.join(_link_counts(candidates, similarity, tile_bytes), "node", "left")
-        results.append("copies - 1 + coalesce(links, 0) as n_links")
-    is_alone = F.isnull("is_first")
-    return attach(docs, node_of_text(), groups.selectExpr(*results)).withColumns(
-        {
-            "component_id": F.when(is_alone, F.col("doc_id")).otherwise(F.col("component_id")),
-            "is_first": is_alone | (F.col("is_first") & F.col("doc_id").eqNullSafe(F.col("component_id"))),
-            **({"n_links": F.zeroifnull("n_links")} if count_links else {}),
-        }
-    )
+    return _with_groups(docs, _groups(docs, similarity, tile_bytes, count_links))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -64,10 +50,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
 
     def firsts(rows: DataFrame) -> DataFrame:
-        copies = rows.groupBy(_row_key().alias("key")).agg(F.count("*").alias("copies")).where("copies > 1")
-        marked = attach(group_near_duplicates(rows, similarity), _row_key(), copies)
-        repeated = marked.where("copies is not null").withColumn("key", _row_key()).dropDuplicates(["key"])
-        return marked.where("copies is null").unionByName(repeated.drop("key"))
+        return _with_groups(_without_repeated_rows(rows), _groups(rows, similarity, TILE_BYTES, count_links=False))
 
     return keep_where(docs, firsts, "is_first")
 
@@ -81,8 +64,36 @@ def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_near_duplicates(sized, similarity).select("doc_id", "n_shingles", "component_id")
 
 
-def _row_key() -> Column:
-    return F.concat_ws(":", "doc_id", F.xxhash64(text_bytes()))
+def _groups(docs: DataFrame, similarity: Similarity, tile_bytes: int, count_links: bool) -> DataFrame:
+    """The results for each `node` that may have a partner."""
+    candidates = find_candidates(docs, similarity)
+    nodes = candidates.members.select("node", "first_id", "copies").distinct()
+    groups = with_leaders(nodes, _spanning_links(candidates, similarity, tile_bytes))
+    results = ["node", "component_id", "node = leader as is_first"]
+    if count_links:
+        groups = groups.join(_link_counts(candidates, similarity, tile_bytes), "node", "left")
+        results.append("copies - 1 + coalesce(links, 0) as n_links")
+    return groups.selectExpr(*results)
+
+
+def _with_groups(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    is_alone = F.isnull("is_first")
+    return attach(docs, node_of_text(), groups).withColumns(
+        {
+            "component_id": F.when(is_alone, F.col("doc_id")).otherwise(F.col("component_id")),
+            "is_first": is_alone | (F.col("is_first") & F.col("doc_id").eqNullSafe(F.col("component_id"))),
+            **({"n_links": F.zeroifnull("n_links")} if "n_links" in groups.columns else {}),
+        }
+    )
+
+
+def _without_repeated_rows(docs: DataFrame) -> DataFrame:
+    """One of all rows that are equal in id and text. If there are none, only keys are shuffled."""
+    keyed = docs.withColumn("key", F.concat_ws(":", "doc_id", F.xxhash64(text_bytes())))
+    repeated = Lookup.of(keyed.groupBy("key").count().where("count > 1").select("key"), "key")
+    if repeated.is_empty:
+        return docs
+    return repeated.join(keyed, "anti").unionByName(repeated.join(keyed, "semi").dropDuplicates(["key"])).drop("key")
 
 
 def _spanning_links(candidates: Candidates, similarity: Similarity, tile_bytes: int) -> DataFrame:

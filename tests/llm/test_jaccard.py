@@ -7,10 +7,20 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quotelake.llm.jaccard import TILE_BYTES, group_near_duplicates, ngram_jaccard_join
+from quotelake.llm.jaccard import TILE_BYTES, drop_near_duplicates, group_near_duplicates, ngram_jaccard_join
 from quotelake.llm.parity_sketch import Similarity, min_differences
 from tests import support
-from tests.llm.corpus import checked_rows, components, documents, least, odd_documents, prose, with_clashes
+from tests.llm.corpus import (
+    bag,
+    checked_rows,
+    components,
+    documents,
+    least,
+    odd_documents,
+    prose,
+    text_shuffles,
+    with_clashes,
+)
 from tests.support import NO_BROADCASTS, assert_same_rows, table_rows
 
 
@@ -76,6 +86,26 @@ def test_families_around_the_threshold_and_odd_rows(spark, tile_bytes, joins):
         assert [doc_id for doc_id, _ in firsts] == [row["component_id"]]
 
 
+def test_the_report_gets_its_groups_without_shuffling_text(spark, tmp_path):
+    documents(spark, [(1, "a b"), (2, "A B")]).write.parquet(f"{tmp_path}/documents.parquet")
+    with support.settings(spark, NO_BROADCASTS):
+        assert text_shuffles(ngram_jaccard_join(spark, str(tmp_path))) == 0
+
+
+def test_dropping_copies_joins_the_documents_once(spark):
+    with support.settings(spark, NO_BROADCASTS):
+        kept = drop_near_duplicates(documents(spark, [(1, "a b"), (2, "A B"), (3, "c")]))
+        assert text_shuffles(kept) == 1
+        assert_same_rows(kept, [{"doc_id": 1, "text": "a b"}, {"doc_id": 3, "text": "c"}])
+
+
+def test_one_of_each_repeated_row_stays_without_broadcasts(spark):
+    firsts = [(1, "a b"), (3, ""), (4, ""), (None, None), (None, "c")]
+    with support.settings(spark, NO_BROADCASTS):
+        docs = with_clashes(documents(spark, [*firsts, (2, "A B")] * 2 + [(5, "d")]))
+        assert bag(checked_rows(drop_near_duplicates(docs)), "doc_id", "text") == dict.fromkeys([*firsts, (5, "d")], 1)
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.integers(1, 400), st.integers(0, 40), st.integers(0, 40), st.sampled_from([50, 80, 85, 100]))
 def test_sketches_bound_the_difference_and_similar_sets_share_a_band(common, ours, theirs, percent):
