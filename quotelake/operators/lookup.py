@@ -17,7 +17,7 @@ _HOT_SHARE = 0.001
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table with one row per key, and its measured size."""
+    """A stored table with one row per key, or a few, and its measured size."""
 
     table: DataFrame
     keys: tuple[str, ...]
@@ -35,10 +35,15 @@ class Lookup:
         """Tell whether the table has no rows."""
         return self.size_bytes == 0
 
+    @property
+    def is_small(self) -> bool:
+        """Tell whether the table may be broadcast."""
+        limit = self.table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
+        return self.size_bytes <= int(limit)
+
     def join(self, rows: DataFrame, how: str = "inner", keys_like: DataFrame | None = None) -> DataFrame:
         """Join `rows` to the table: by broadcast if it is small enough, else as `join_salted` does."""
-        limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-        if self.size_bytes <= limit:
+        if self.is_small:
             return rows.join(F.broadcast(self.table), list(self.keys), how)
         return self.join_salted(rows, how, keys_like)
 
