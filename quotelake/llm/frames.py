@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
+from typing import Literal
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from quotelake.llm.hashing import sift
 from quotelake.operators.lookup import Lookup, unused_name
 from quotelake.operators.tuning import leaves_cores_idle, over_all_cores
 from quotelake.session import SMALL_ARROW_BATCHES, parallelism
@@ -17,6 +19,7 @@ from quotelake.sources.tables import table_path
 
 _BATCH_BYTES = 1 << 20
 _BYTES_PER_VALUE = 32
+_SIEVE_BITS = 26
 
 
 def scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -103,12 +106,32 @@ def chunks(items: Iterable, size_of: Callable, limit: int) -> Iterator[list]:
         yield chunk
 
 
-def attach(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
-    """Add to `rows` the columns of `results`, which has one row per value of its first column; null without one."""
+def attach(rows: DataFrame, key: Column, results: DataFrame, sparse: bool = False) -> DataFrame:
+    """Add to `rows` the columns of `results`, which has one row per value of its first column; null without one.
+
+    `sparse` suits large rows of which few have a result; see `join_sparse`.
+    """
     key_name, result = unused_name(rows, "key"), unused_name(rows, "result")
     first, *names = results.columns
     lookup = Lookup.of(results.select(F.col(first).alias(key_name), F.struct(*names).alias(result)), key_name)
-    return _unpacked(lookup.join(rows.withColumn(key_name, key), "left").drop(key_name), result, names)
+    keyed = rows.withColumn(key_name, key)
+    joined = join_sparse(keyed, lookup, "left") if sparse else lookup.join(keyed, "left")
+    return _unpacked(joined.drop(key_name), result, names)
+
+
+def join_sparse(rows: DataFrame, lookup: Lookup, how: Literal["inner", "left"] = "inner") -> DataFrame:
+    """Join `rows` to a table that holds few of their keys, which must have the same types on both sides.
+
+    If the table is too large to broadcast, a sieve of fixed size stands in for it, and only the rows that it
+    admits are shuffled. A left join reads `rows` once more for the others. Beyond some hundred million keys,
+    the sieve admits nearly all rows.
+    """
+    if lookup.is_small:
+        return lookup.join(rows, how)
+    key_hash = F.xxhash64(*lookup.keys)
+    admitted, strangers = sift(rows, key_hash, lookup.table.select(key_hash), _SIEVE_BITS)
+    joined = lookup.join_salted(admitted, how)
+    return joined.unionByName(strangers, allowMissingColumns=True) if how == "left" else joined
 
 
 def keep_where(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], keep: str) -> DataFrame:

@@ -1,12 +1,14 @@
-"""64-bit hashes of words and of their sequences, window minima, and a filter of fixed size."""
+"""64-bit hashes of words and of their sequences, window minima, and filters of fixed size."""
 
 from collections.abc import Sequence
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.workspace import as_table
+
 # Odd multipliers with well-mixed bits, from the SplitMix64 generator.
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -59,9 +61,7 @@ class Sieve:
     """
 
     def __init__(self, hashes: DataFrame, size_bits: int):
-        slot = F.pmod(hashes.columns[0], F.lit(1 << size_bits)).cast("int").alias("slot")
-        bits = hashes.select(slot).selectExpr("slot div 64 as word", "shiftleft(1L, slot % 64) as bit")
-        filled = bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+        filled = _folded(hashes, size_bits).toArrow()
         words = np.zeros(1 << (size_bits - 6), np.int64)
         words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
         self._words = hashes.sparkSession.sparkContext.broadcast(words)
@@ -70,3 +70,21 @@ class Sieve:
         """For each hash, whether it may be a member."""
         words, slots = self._words.value, hashes.view(np.int64)
         return (words.take((slots >> 6) & (len(words) - 1)) >> (slots & 63) & 1).astype(bool)
+
+
+def sift(rows: DataFrame, row_hash: Column, hashes: DataFrame, size_bits: int) -> tuple[DataFrame, DataFrame]:
+    """Split `rows` into those that a `Sieve` of `hashes` would admit and the rest, without a shuffle or Python."""
+    words, slot = F.broadcast(as_table(_folded(hashes, size_bits))), _slot(row_hash, size_bits)
+    is_set = (words["word"] == F.shiftright(slot, 6)) & (F.getbit(words["bits"], slot % 64) == 1)
+    return rows.join(words, is_set, "semi"), rows.join(words, is_set, "anti")
+
+
+def _slot(value: Column, size_bits: int) -> Column:
+    return F.pmod(value, F.lit(1 << size_bits)).cast("int")
+
+
+def _folded(hashes: DataFrame, size_bits: int) -> DataFrame:
+    """The `bits` of each `word` of 64 slots that isn't empty; at most `2 ** size_bits / 64` rows."""
+    slots = hashes.select(_slot(hashes[0], size_bits).alias("slot"))
+    bits = slots.selectExpr("slot div 64 as word", "shiftleft(1L, slot % 64) as bit")
+    return bits.groupBy("word").agg(F.bit_or("bit").alias("bits"))

@@ -50,7 +50,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
 
     def firsts(rows: DataFrame) -> DataFrame:
-        return _with_groups(_without_repeated_rows(rows), _groups(rows, similarity, TILE_BYTES, count_links=False))
+        groups = _groups(rows, similarity, TILE_BYTES, count_links=False)
+        return _with_groups(_without_repeated_rows(rows), groups, sparse=True)
 
     return keep_where(docs, firsts, "is_first")
 
@@ -76,9 +77,9 @@ def _groups(docs: DataFrame, similarity: Similarity, tile_bytes: int, count_link
     return groups.selectExpr(*results)
 
 
-def _with_groups(docs: DataFrame, groups: DataFrame) -> DataFrame:
+def _with_groups(docs: DataFrame, groups: DataFrame, sparse: bool = False) -> DataFrame:
     is_alone = F.isnull("is_first")
-    return attach(docs, node_of_text(), groups).withColumns(
+    return attach(docs, node_of_text(), groups, sparse).withColumns(
         {
             "component_id": F.when(is_alone, F.col("doc_id")).otherwise(F.col("component_id")),
             "is_first": is_alone | (F.col("is_first") & F.col("doc_id").eqNullSafe(F.col("component_id"))),

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.llm.frames import chunks, map_rows, text_bytes
+from quotelake.llm.frames import chunks, join_sparse, map_rows, text_bytes
 from quotelake.llm.parity_sketch import Similarity
 from quotelake.operators.lookup import Lookup
 from quotelake.workspace import as_table
@@ -98,7 +98,7 @@ def _sketched_nodes(docs: DataFrame, in_question: DataFrame, similarity: Similar
                 yield node, first_id, copies, text, band, leeway, similarity.sketch(shingles, band).view(np.int64)
 
     texts = docs.select("doc_id", text_bytes().alias("text"), F.xxhash64(text_bytes()).alias("text_hash"))
-    copies = Lookup.of(in_question, "text_hash").join(texts).groupBy(node_of_text())
+    copies = join_sparse(texts, Lookup.of(in_question, "text_hash")).groupBy(node_of_text())
     distinct = copies.agg(F.min("doc_id"), F.count("*"), F.first("text"))
     schema = "node string, first_id bigint, copies bigint, text binary, band int, leeway int, blocks array<bigint>"
     return map_rows(distinct, sketches, schema).withColumn("member", F.monotonically_increasing_id())
