@@ -59,7 +59,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     """Keep the documents that repeat no window of `benchmark`, with their columns unchanged."""
 
     def marked(rows: DataFrame) -> DataFrame:
-        return attach(rows, document_key(), _hits(rows, benchmark, window).groupBy("document").count())
+        return attach(rows, document_key(), _hits(rows, benchmark, window).groupBy("document").count(), sparse=True)
 
     return keep_where(docs, marked, "count is null")
 
