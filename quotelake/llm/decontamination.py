@@ -5,8 +5,8 @@ After Schleimer, Wilkerson and Aiken, "Winnowing: Local Algorithms for Document
 window that a document shares with an item gives both the same fingerprint, so joining fingerprints
 misses nothing. Each hit is then extended word by word to both sides, so it invents nothing.
 
-Only a sieve of fixed size is broadcast, to keep most of the corpus out of the join. The benchmark
-may be of any size.
+A sieve of fixed size keeps most of the corpus out of the join. The benchmark may be of any size: if it
+is too large to broadcast, a passage that many documents quote is spread over all tasks.
 """
 
 from collections.abc import Iterator, Sequence
@@ -28,11 +28,17 @@ from quotelake.llm.frames import (
 )
 from quotelake.llm.hashing import Sieve, gram_hashes, run_starts, window_minima, word_hashes
 from quotelake.llm.spans import covered, merge_spans, or_no_spans
+from quotelake.operators.lookup import Lookup
 from quotelake.workspace import as_table
 
 WINDOW = 10
 _SIEVE_BITS = 27
-_SEED = "fingerprint bigint, gram binary, before array<binary>, after array<binary>"
+_GRAM = "span int, fingerprint bigint, gram binary"
+_TEST_SEED = f"item_id string, needed int, {_GRAM}, item_before array<binary>, item_after array<binary>"
+_TRAINING_SEED = (
+    "document struct<id: bigint, text_hash: bigint>, position bigint, length int, "
+    f"{_GRAM}, before array<binary>, after array<binary>"
+)
 # ASCII letters in lower case, digits and all bytes of other characters stay; the rest become spaces.
 _WORD_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
 
@@ -82,12 +88,13 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def _hits(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     """The ranges `start`..`end` of the words of each `document` that repeat windows of `item_id`; they may overlap."""
     items = benchmark.select(F.col("item_id").cast("string"), text_bytes())
-    tests = as_table(map_rows(items, partial(_test_seeds, window), f"item_id string, needed int, span int, {_SEED}"))
-    spans = [row.span for row in tests.select("span").distinct().collect()]
-    sieve = Sieve(tests.select("fingerprint"), _SIEVE_BITS)
+    tests = Lookup.of(map_rows(items, partial(_test_seeds, window), _TEST_SEED), "span", "fingerprint", "gram")
+    spans = [row.span for row in tests.table.select("span").distinct().collect()]
+    sieve = Sieve(tests.table.select("fingerprint"), _SIEVE_BITS)
     texts = docs.select(document_key().alias("document"), text_bytes())
-    schema = f"document struct<id: bigint, text_hash: bigint>, position bigint, length int, span int, {_SEED}"
-    return _extended_hits(map_rows(texts, partial(_training_seeds, window, spans, sieve), schema), tests)
+    probes = map_rows(texts, partial(_training_seeds, window, spans, sieve), _TRAINING_SEED)
+    # A salted join reads its rows twice and can't spread equal ones, so it gets them distinct and stored.
+    return _extended(tests.join(probes if tests.is_small else as_table(probes.distinct())))
 
 
 def _words(text: bytes) -> list[bytes]:
@@ -131,10 +138,8 @@ def _training_seeds(window: int, spans: Sequence[int], sieve: Sieve, rows: Itera
                 yield document, position, length, span, fingerprint, *_surroundings(words, position, length, window)
 
 
-def _extended_hits(probes: DataFrame, tests: DataFrame) -> DataFrame:
-    """Join the fingerprints, and keep the hits that extend to a whole window."""
-    tests = tests.withColumnsRenamed({"before": "item_before", "after": "item_after"})
-    hits = probes.join(tests, ["span", "fingerprint", "gram"])
+def _extended(hits: DataFrame) -> DataFrame:
+    """Keep the pairs of equal fingerprints that extend to a whole window."""
     start = F.col("position") - _agreeing("before", "item_before")
     end = F.col("position") + F.col("length") + _agreeing("after", "item_after")
     extended = hits.select("document", "item_id", "needed", start.alias("start"), end.alias("end"))

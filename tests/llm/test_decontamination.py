@@ -3,7 +3,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from quotelake.llm.decontamination import benchmark_decontamination, drop_contaminated, find_contamination
+from pyspark.sql import functions as F
+
+from quotelake.llm.decontamination import WINDOW, _hits, benchmark_decontamination, drop_contaminated, find_contamination
 from tests.llm.corpus import (
     bag,
     checked_rows,
@@ -103,6 +105,16 @@ def test_only_the_rows_that_quote_an_item_are_dropped(spark):
     assert bag(kept, "doc_id", "text", "count") == Counter((*row, "count") for row in rows if not judge(row[1])[0])
 
 
+def test_a_passage_that_all_documents_quote_is_spread_over_tasks(spark):
+    passage = prose("quoted", WINDOW)
+    docs = documents(spark, [(number, f"{number} {passage}") for number in range(900)])
+    with settings(spark, {**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"}):
+        hits = _hits(docs, spark.createDataFrame([(1, passage)], ITEMS), WINDOW)
+        per_task = Counter(task for (task,) in hits.select(F.spark_partition_id()).collect())
+    assert per_task.total() == 900
+    assert max(per_task.values()) < 450
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, [(1, "a b")]), spark.createDataFrame([], ITEMS)).count() == 1
     assert drop_contaminated(documents(spark, []), spark.createDataFrame([(1, "a b")], ITEMS)).count() == 0
