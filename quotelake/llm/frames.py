@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from quotelake.llm.hashing import sift
 from quotelake.operators.lookup import Lookup, unused_name
 from quotelake.operators.tuning import leaves_cores_idle, over_all_cores
-from quotelake.session import SMALL_ARROW_BATCHES, parallelism
+from quotelake.session import keep_batches_small, parallelism
 from quotelake.sources.tables import table_path
 
 _BATCH_BYTES = 1 << 20
@@ -61,7 +61,7 @@ def task_count(spark: SparkSession, size: int, size_per_task: int) -> int:
 
 def with_computed(rows: DataFrame, compute: Callable[..., tuple], schema: str, *inputs: Column) -> DataFrame:
     """Add the columns of `schema`, which `compute` returns for the `inputs` of a row. Only those leave the JVM."""
-    _keep_batches_small(rows.sparkSession)
+    keep_batches_small(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     row_type = to_arrow_type(fields)
 
@@ -76,7 +76,7 @@ def with_computed(rows: DataFrame, compute: Callable[..., tuple], schema: str, *
 
 def map_rows(rows: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """Stream each partition through `work` as tuples, in Arrow batches of about a megabyte each way."""
-    _keep_batches_small(rows.sparkSession)
+    keep_batches_small(rows.sparkSession)
     row_type = to_arrow_type(StructType.fromDDL(schema))
 
     def on_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,13 +149,3 @@ def _size_of(value) -> int:
     if isinstance(value, (tuple, list)):
         return sum(map(_size_of, value))
     return _BYTES_PER_VALUE + (len(value) if isinstance(value, (bytes, str)) else getattr(value, "nbytes", 0))
-
-
-def _keep_batches_small(spark: SparkSession) -> None:
-    """Bound the texts that a Python worker holds at once, unless the user has chosen a batch size.
-
-    Results are computed when the caller asks for them, so this setting has to stay.
-    """
-    for name, value in SMALL_ARROW_BATCHES.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)

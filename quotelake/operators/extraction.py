@@ -11,6 +11,7 @@ from quotelake.functions.markup import Matcher
 from quotelake.functions.urls import resolve_link
 from quotelake.operators.top import top_per_group
 from quotelake.schema import MISSING, schema_plus
+from quotelake.session import keep_batches_small
 
 ROW_LIMIT = 20
 PAGE_ORDER = ("page_no", "page_id")
@@ -49,6 +50,7 @@ LISTING = Layout(
 
 def parse_pages(pages: DataFrame, layout: Layout, *page_columns: str) -> DataFrame:
     """Return `page_columns` with each page's `rows`, as arrays of field texts, and its `next_url`."""
+    keep_batches_small(pages.sparkSession)
     matcher = Matcher(layout.rows, list(layout.fields.values()), [layout.next_link] if layout.next_link else [])
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# A Python task whose answer to one batch overflows its socket's buffer can stall on some kernels.
+# A Python task holds a few times its batch in memory, and on some kernels it can stall if its answer
+# to one batch overflows its socket's buffer.
 SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
 
 _DEFAULTS = {
@@ -21,7 +22,7 @@ _DEFAULTS = {
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the settings that suit these jobs; `settings` take precedence.
 
-    Any other session works too. The quote jobs change no setting for good.
+    Any other session works too. Only `keep_batches_small` changes a setting for good.
     """
     return SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
@@ -38,6 +39,16 @@ def parallelism(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Bound the bytes that a Python worker is handed at once, unless the user has chosen a batch size.
+
+    Results are computed when the caller asks for them, so this setting has to stay.
+    """
+    for name, value in SMALL_ARROW_BATCHES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those of `settings` that the user has not chosen."""
