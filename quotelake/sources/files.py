@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.operators.tuning import over_all_cores
+from quotelake.session import SMALL_ARROW_BATCHES, default_settings
 
 # A call to a remote file system is mostly waiting, so each task makes several at a time.
 CALLS_AT_ONCE = 8
@@ -160,7 +161,8 @@ def write_named_files(files: DataFrame, folder: str) -> int:
     # The time goes into waiting for the file system, not into bytes, so every core should take part.
     contents = files.select("location", F.col("content").cast("binary"))
     written = over_all_cores(contents, "location").mapInArrow(write, "added bigint")
-    return written.agg(F.sum("added")).first()[0] or 0
+    with default_settings(files.sparkSession, SMALL_ARROW_BATCHES):
+        return written.agg(F.sum("added")).first()[0] or 0
 
 
 def _add_file(file_system: arrow_fs.FileSystem, path: str, content: bytes) -> bool:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotelake.operators.extraction import LISTING, extract_rows
+from quotelake.sources.files import write_named_files
 from quotelake.streaming.chain import run_chain
 from tests.support import frame, listing_page
 
@@ -43,3 +44,10 @@ def test_long_pages_reach_the_lake_a_few_at_a_time(long_pages, tmp_path):
 def test_rows_that_are_asked_for_later_are_extracted_a_few_pages_at_a_time(long_pages):
     found = extract_rows(long_pages, LISTING.only("coin_rank"), "page_id")
     assert sorted(map(tuple, found.collect())) == [(number, 0, str(number)) for number in range(1, 21)]
+
+
+def test_files_are_written_a_few_at_a_time(watched, tmp_path):
+    count = 40 * watched.sparkContext.defaultParallelism
+    files = watched.range(count).selectExpr("string(id) as location", "lpad(id, 100000, ' ') as content")
+    assert write_named_files(files, tmp_path) == count
+    assert all((tmp_path / str(number)).read_text() == str(number).rjust(100_000) for number in range(count))
