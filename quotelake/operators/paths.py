@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.operators.lookup import Lookup
+from quotelake.session import keep_batches_small
 from quotelake.workspace import as_table
 
 START = "#start"
@@ -104,6 +105,7 @@ def _search_in_tasks(edges: DataFrame) -> DataFrame:
             ]
             yield pa.RecordBatch.from_pylist(rows, schema)
 
+    keep_batches_small(edges.sparkSession)
     graphs = edges.groupBy("graph").agg(F.collect_list(F.struct("source", "target", "length")).alias("edges"))
     return graphs.mapInArrow(search, "graph bigint, node string, hops int")
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotelake.operators.extraction import LISTING, extract_rows
+from quotelake.operators.paths import START, hop_counts
 from quotelake.sources.files import write_named_files
 from quotelake.streaming.chain import run_chain
 from tests.support import frame, listing_page
@@ -51,3 +52,17 @@ def test_files_are_written_a_few_at_a_time(watched, tmp_path):
     files = watched.range(count).selectExpr("string(id) as location", "lpad(id, 100000, ' ') as content")
     assert write_named_files(files, tmp_path) == count
     assert all((tmp_path / str(number)).read_text() == str(number).rjust(100_000) for number in range(count))
+
+
+def test_graphs_are_searched_a_few_at_a_time(watched):
+    def address(number):
+        return F.lpad(number.cast("string"), 1_000, "0")
+
+    step = F.col("id") % 100
+    edges = watched.range(10_000).select(
+        F.expr("id div 100 as graph"),
+        F.when(step == 0, START).otherwise(address(step)).alias("source"),
+        address(step + 1).alias("target"),
+    )
+    found = hop_counts(edges).selectExpr("graph", "int(node)", "hops").collect()
+    assert sorted(map(tuple, found)) == [(graph, hops, hops) for graph in range(100) for hops in range(1, 101)]
