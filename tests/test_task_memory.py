@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quotelake.operators.extraction import LISTING, extract_rows
 from quotelake.operators.paths import START, hop_counts
+from quotelake.plans.pages.links import find_next_links
 from quotelake.sources.files import write_named_files
 from quotelake.streaming.chain import run_chain
 from tests.support import frame, listing_page
@@ -66,3 +67,8 @@ def test_graphs_are_searched_a_few_at_a_time(watched):
     )
     found = hop_counts(edges).selectExpr("graph", "int(node)", "hops").collect()
     assert sorted(map(tuple, found)) == [(graph, hops, hops) for graph in range(100) for hops in range(1, 101)]
+
+
+def test_next_links_are_found_a_few_pages_at_a_time(long_pages):
+    found = find_next_links(long_pages).select("page_id", "is_stored").collect()
+    assert sorted(map(tuple, found)) == [(number, number < 20) for number in range(1, 21)]
