@@ -1,10 +1,21 @@
 import pyarrow.parquet as pq
+import pytest
 
 from quotelake.cli import main
 from quotelake.sources.stored import StoredTable
 from tests.support import add_to_table, listing_page
 
 
+@pytest.fixture
+def spark(spark):
+    """The shared session. A command applies its own settings to it, which must not reach later tests."""
+    before = spark.conf.getAll
+    yield spark
+    for name, _ in spark.conf.getAll.items() - before.items():
+        if spark.conf.isModifiable(name):
+            spark.conf.set(name, before[name]) if name in before else spark.conf.unset(name)
+
+
 def test_stages_hand_over_through_their_folders(spark, tmp_path, capsys):
     data = add_to_table(tmp_path / "data", "listing_pages", [listing_page(1, 1, 1, range(1, 9))])
     inbox, lake = f"--inbox={tmp_path}/in box", f"--lake={tmp_path}/the lake"
